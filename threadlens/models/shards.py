@@ -1,0 +1,88 @@
+"""Repeated passes over cached training rows, for the models that MLlib cannot fit efficiently."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+
+from threadlens.session import cached
+
+Shared = TypeVar("Shared")
+
+# Task results are cut into pieces, which are added up FAN_IN at a time on the executors until
+# no more than MAX_FETCHED_VALUES numbers, or a single result, are left to fetch.
+PIECE_LENGTH = 250_000
+FAN_IN = 32
+MAX_FETCHED_VALUES = 32_000_000
+
+
+def shard_count(spark: SparkSession, work: int, least: int, most: int) -> int:
+    """How many tasks to give ``work``: enough for all cores, each with ``least`` to ``most``."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, work // least)
+    return max(1, busy_cores, math.ceil(work / most))
+
+
+@dataclass(frozen=True)
+class Shards:
+    """Cached rows in ``count`` partitions."""
+
+    rows: DataFrame
+    count: int
+    max_fetched_values: int = MAX_FETCHED_VALUES
+
+    def total(
+        self,
+        compute: Callable[[Iterator[pa.RecordBatch], Shared], np.ndarray],
+        shared: Shared,
+        like: np.ndarray,
+    ) -> np.ndarray:
+        """Sum ``compute(batches, shared)``, an array shaped and typed ``like``, over the shards."""
+        dtype, size = like.dtype, like.size
+        broadcast = self.rows.sparkSession.sparkContext.broadcast(shared)
+
+        def compute_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            result = compute(batches, broadcast.value).astype(dtype, copy=False).ravel()
+            shard = TaskContext.get().partitionId()
+            for start in range(0, size, PIECE_LENGTH):
+                yield _piece(shard // FAN_IN, start, result[start : start + PIECE_LENGTH])
+
+        def add_pieces(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
+            group, start = (part.as_py() for part in key)
+            added = sum(np.frombuffer(piece.as_buffer(), dtype) for piece in pieces["values"])
+            return pa.table(_piece(group // FAN_IN, start, added))
+
+        schema = "group bigint, start bigint, values binary"
+        pieces, n_results = self.rows.mapInArrow(compute_pieces, schema), self.count
+        while n_results > 1 and n_results * size > self.max_fetched_values:
+            pieces = pieces.groupBy("group", "start").applyInArrow(add_pieces, schema)
+            n_results = math.ceil(n_results / FAN_IN)
+        try:
+            fetched = pieces.toArrow()
+        finally:
+            broadcast.destroy()
+
+        total = np.zeros(size)
+        for start, piece in zip(fetched["start"].to_pylist(), fetched["values"]):
+            total[start : start + PIECE_LENGTH] += np.frombuffer(piece.as_buffer(), dtype)
+        return total.astype(dtype).reshape(like.shape)
+
+
+@contextmanager
+def sharded(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], count: int
+) -> Iterator[Shards]:
+    """Cache ``columns`` dealt and sorted by unique ``keys``: a lost shard comes back the same."""
+    with cached(rows.repartition(count, *keys).sortWithinPartitions(*keys).select(*columns)) as kept:
+        yield Shards(kept, count)
+
+
+def _piece(group: int, start: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"group": [group], "start": [start], "values": [values.tobytes()]})

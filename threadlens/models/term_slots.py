@@ -1,0 +1,48 @@
+"""A fixed number of model parameters for a vocabulary of any size."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class TermSlots:
+    """Maps terms to a model's slots: ``terms``, most frequent first, have one each.
+
+    A vocabulary grows with the corpus, but a model has to fit in memory. Terms beyond the limit
+    are therefore hashed into ``n_shared`` further slots, so they are still learned and scored.
+    """
+
+    terms: pa.Array
+    n_shared: int
+
+    @classmethod
+    def fit(cls, counts: DataFrame, max_terms: int) -> TermSlots:
+        """Choose the slots from rows of ``term`` and ``n_occurrences``."""
+        leading = counts.orderBy(F.desc("n_occurrences"), "term").limit(max_terms + 1).toArrow()
+        n_shared = max(1, max_terms // 10) if len(leading) > max_terms else 0
+        return cls(leading["term"][:max_terms].combine_chunks(), n_shared)
+
+    def __len__(self) -> int:
+        return len(self.terms) + self.n_shared
+
+    def of_each(self, terms: Column) -> Column:
+        """The slot of each element of an array of terms."""
+        known = self.terms
+
+        @F.arrow_udf("array<int>")
+        def own_slots(lists: pa.Array) -> pa.Array:
+            return pa.ListArray.from_arrays(lists.offsets, pc.index_in(lists.values, known))
+
+        def or_shared(term: Column, slot: Column) -> Column:
+            return F.coalesce(slot, len(known) + F.pmod(F.hash(term), F.lit(self.n_shared)))
+
+        return F.zip_with(terms, own_slots(terms), or_shared) if self.n_shared else own_slots(terms)
+
+    def of(self, term: Column) -> Column:
+        return self.of_each(F.array(term))[0]
