@@ -11,8 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.models.shards import deal, shard_count
 from threadlens.operators.rows import stack
-from threadlens.operators.trend import AVERAGES, DAILY_COUNTS
+from threadlens.operators.trend import AVERAGES, DAILY_COUNTS, GRAIN
 from threadlens.sources.tables import local_table
 
 SEED = 529
@@ -31,9 +32,10 @@ _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class TrendEncoding:
-    """The values of each categorical column in the training rows, most frequent first."""
+    """The values of each categorical column in ``n_rows`` training rows, most frequent first."""
 
     categories: dict[str, list[str]]
+    n_rows: int
 
     @classmethod
     def fit(cls, training: DataFrame) -> TrendEncoding:
@@ -42,7 +44,8 @@ class TrendEncoding:
         seen = counts.orderBy(F.desc("count"), "value").take(MAX_CATEGORIES + 1)
         if len(seen) > MAX_CATEGORIES:
             raise ValueError(f"Over {MAX_CATEGORIES} categories; submission_weekday holds free text")
-        return cls({name: [row.value for row in seen if row.column == name] for name in _INDEXES})
+        categories = {name: [row.value for row in seen if row.column == name] for name in _INDEXES}
+        return cls(categories, sum(row["count"] for row in seen) // len(_INDEXES))
 
     @property
     def labels(self) -> list[str]:
@@ -82,10 +85,12 @@ def fit_forest(
     training: DataFrame, encoding: TrendEncoding, trees: int, depth: int, seed: int = SEED
 ) -> PipelineModel:
     """Fit a forest and bundle it with its encoding and label names, ready to be saved."""
-    encoded = encoding.encode(training).withMetadata("label_index", _BINARY_LABEL)
+    n_shards = shard_count(training.sparkSession, encoding.n_rows, least=200, most=500_000)
+    encoded = encoding.encode(deal(training, GRAIN, n_shards))
+    # Remembering each row's node spares every level from shipping and walking all trees again.
     forest = RandomForestClassifier(
-        labelCol="label_index", numTrees=trees, maxDepth=depth, seed=seed
-    ).fit(encoded)
+        labelCol="label_index", numTrees=trees, maxDepth=depth, seed=seed, cacheNodeIds=True
+    ).fit(encoded.withMetadata("label_index", _BINARY_LABEL))
     decoder = IndexToString(inputCol="prediction", outputCol="predicted_trend", labels=encoding.labels)
     return PipelineModel([*encoding.stages(), forest, decoder])
 

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadlens.session import cached
 
@@ -30,6 +31,14 @@ def shard_count(spark: SparkSession, work: int, least: int, most: int) -> int:
     return max(1, busy_cores, math.ceil(work / most))
 
 
+def deal(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Spread rows evenly over ``count`` partitions, shuffled by a hash of their unique ``keys``.
+
+    A fit then depends neither on the layout of the input nor on which executors were lost.
+    """
+    return rows.repartition(count, *keys).sortWithinPartitions(F.xxhash64(*keys), *keys)
+
+
 @dataclass(frozen=True)
 class Shards:
     """Cached rows in ``count`` partitions."""
@@ -79,8 +88,8 @@ class Shards:
 def sharded(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], count: int
 ) -> Iterator[Shards]:
-    """Cache ``columns`` dealt and sorted by unique ``keys``: a lost shard comes back the same."""
-    with cached(rows.repartition(count, *keys).sortWithinPartitions(*keys).select(*columns)) as kept:
+    """Cache the ``columns`` of the dealt rows for the block."""
+    with cached(deal(rows, keys, count).select(*columns)) as kept:
         yield Shards(kept, count)
 
 

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.models.shards import shard_count
+from threadlens.models.shards import deal, shard_count
 from threadlens.models.term_slots import TermSlots
 from threadlens.operators.corpus import TEXT_KEY, Corpus
 from threadlens.operators.terms import occurrences
@@ -40,10 +40,6 @@ def learn_word_vectors(
     n_shards = shard_count(texts.sparkSession, n_tokens, least=20_000, most=200_000_000)
     sentence = slots.of_each(F.col("terms")).cast("array<string>").alias("sentence")
     documents = corpus.per_document(texts.select(*TEXT_KEY, sentence), texts)
-    # A hashed order mixes the subjects, and keeps the copies of one post from coming in a row.
-    shuffled = documents.repartition(n_shards, "comment_id").sortWithinPartitions(
-        F.xxhash64("comment_id")
-    )
     model = Word2Vec(
         inputCol="sentence",
         vectorSize=size,
@@ -52,7 +48,7 @@ def learn_word_vectors(
         maxSentenceLength=_WHOLE_TEXT,
         numPartitions=n_shards,
         seed=seed,
-    ).fit(shuffled)
+    ).fit(deal(documents, ["comment_id"], n_shards))
 
     vectors = model.getVectors().select(
         F.col("word").cast("int").alias("slot"), vector_to_array("vector").alias("vector")

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
+from threadlens.operators.rows import stack
+
 # A field is quoted, with inner quotes doubled, or free of quotes, commas and line breaks.
 # Possessive quantifiers match a text of any length without backtracking or recursion.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
@@ -46,7 +48,9 @@ def parse_records(
         .when(reduce(or_, unreadable), "integer")
         .when(reduce(or_, map(F.isnull, required), F.lit(False)), "missing_id")
     )
-    return unquoted.withColumns({**values, "reason": reason}).drop(text, "_fields")
+    # Through a plain projection, a filter on reason would be pushed down with its own copy of the
+    # split for every field that it looks at.
+    return stack(unquoted, records.drop(text).columns, [{**values, "reason": reason}])
 
 
 def _unquote(field: Column) -> Column:
