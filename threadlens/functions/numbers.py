@@ -51,8 +51,13 @@ def varies(value: Column) -> Column:
 
 def correlation(x: Column, y: Column) -> Column:
     """Aggregate: Pearson's r of two filled columns, or null if either is constant."""
-    r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-    return F.when(varies(x) & varies(y), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
+    return F.when(varies(x) & varies(y), pearson(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))
+
+
+def pearson(covariance: Column, x_variance: Column, y_variance: Column) -> Column:
+    """Pearson's r from its moments, kept within -1 and 1 despite rounding."""
+    r = F.try_divide(covariance, F.sqrt(x_variance * y_variance))
+    return F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
 
 
 def seeded_digest(key: Column, seed: int) -> Column:

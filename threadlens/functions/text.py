@@ -46,12 +46,7 @@ def join_filled(*texts: Column) -> Column:
     return F.nullif(F.concat_ws(" ", *(F.nullif(text, empty) for text in texts)), empty)
 
 
-def word_runs(words: Column, length: int) -> Column:
-    """Every ``length`` neighbouring words joined by spaces, in order."""
-    if length == 1:
-        return words
-    starts = F.slice(words, 1, F.greatest(F.size(words) - (length - 1), F.lit(0)))
-    return F.transform(
-        starts,
-        lambda first, at: F.concat_ws(" ", first, *(words[at + n] for n in range(1, length))),
-    )
+def word_pairs(words: Column) -> Column:
+    """Every two neighbouring words joined by a space, in order."""
+    seconds = F.slice(words, 2, F.size(words))
+    return F.transform(seconds, lambda second, at: F.concat_ws(" ", words[at], second))

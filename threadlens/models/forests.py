@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from threadlens.models.shards import deal, shard_count
 from threadlens.operators.rows import stack
 from threadlens.operators.trend import AVERAGES, DAILY_COUNTS, GRAIN
+from threadlens.session import cached, concurrently
 from threadlens.sources.tables import local_table
 
 SEED = 529
@@ -43,7 +46,7 @@ class TrendEncoding:
         counts = stack(training, [], views).groupBy("column", "value").count()
         seen = counts.orderBy(F.desc("count"), "value").take(MAX_CATEGORIES + 1)
         if len(seen) > MAX_CATEGORIES:
-            raise ValueError(f"Over {MAX_CATEGORIES} categories; submission_weekday holds free text")
+            raise ValueError(f"submission_weekday has some {MAX_CATEGORIES} values or more")
         categories = {name: [row.value for row in seen if row.column == name] for name in _INDEXES}
         return cls(categories, sum(row["count"] for row in seen) // len(_INDEXES))
 
@@ -62,6 +65,7 @@ class TrendEncoding:
             **{name: name for name in AVERAGES},
         }
 
+    @cached_property
     def stages(self) -> list[Transformer]:
         """Stages that add ``label_index`` and ``features``. Unseen values get the next index."""
         indexers = [
@@ -78,21 +82,38 @@ class TrendEncoding:
         ]
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        return PipelineModel(self.stages()).transform(rows)
+        return PipelineModel(self.stages).transform(rows)
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Deal analytical rows over the cores: a forest works long on very few bytes."""
+        count = shard_count(rows.sparkSession, self.n_rows, least=2000, most=500_000)
+        return deal(rows, GRAIN, count)
 
-def fit_forest(
-    training: DataFrame, encoding: TrendEncoding, trees: int, depth: int, seed: int = SEED
-) -> PipelineModel:
-    """Fit a forest and bundle it with its encoding and label names, ready to be saved."""
-    n_shards = shard_count(training.sparkSession, encoding.n_rows, least=200, most=500_000)
-    encoded = encoding.encode(deal(training, GRAIN, n_shards))
-    # Remembering each row's node spares every level from shipping and walking all trees again.
-    forest = RandomForestClassifier(
-        labelCol="label_index", numTrees=trees, maxDepth=depth, seed=seed, cacheNodeIds=True
-    ).fit(encoded.withMetadata("label_index", _BINARY_LABEL))
-    decoder = IndexToString(inputCol="prediction", outputCol="predicted_trend", labels=encoding.labels)
-    return PipelineModel([*encoding.stages(), forest, decoder])
+
+def fit_forests(
+    training: DataFrame, encoding: TrendEncoding, names: Sequence[str], seed: int = SEED
+) -> dict[str, PipelineModel]:
+    """Fit the named ``FORESTS`` side by side; there are none without training rows.
+
+    Each is bundled with its encoding and label names, ready to be saved.
+    """
+    if not encoding.n_rows:
+        return {}
+    encoded = encoding.encode(encoding.spread(training)).select("features", "label_index")
+    decoder = IndexToString(
+        inputCol="prediction", outputCol="predicted_trend", labels=encoding.labels
+    )
+
+    def fit(name: str) -> PipelineModel:
+        trees, depth = FORESTS[name]
+        # Remembering each row's node spares every level from shipping and walking all trees.
+        forest = RandomForestClassifier(
+            labelCol="label_index", numTrees=trees, maxDepth=depth, seed=seed, cacheNodeIds=True
+        )
+        return PipelineModel([*encoding.stages, forest.fit(examples), decoder])
+
+    with cached(encoded.withMetadata("label_index", _BINARY_LABEL)) as examples:
+        return dict(zip(names, concurrently(training.sparkSession, fit, names)))
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -107,6 +128,7 @@ def feature_importances(
 ) -> DataFrame:
     """Each slot's share of the forest's impurity decrease, ranked. No model gives no rows."""
     shares = model.stages[-2].featureImportances.toArray().tolist() if model else []
-    ranked = sorted(zip(range(len(shares)), encoding.feature_columns(), shares), key=lambda r: -r[2])
-    rows = ((*row, rank) for rank, row in enumerate(ranked, 1))
+    names = list(encoding.feature_columns())
+    ranked = sorted(range(len(shares)), key=lambda slot: -shares[slot])
+    rows = ((slot, names[slot], shares[slot], rank) for rank, slot in enumerate(ranked, 1))
     return local_table(spark, rows, "slot int, feature string, importance double, rank int")

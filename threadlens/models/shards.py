@@ -53,7 +53,11 @@ class Shards:
         shared: Shared,
         like: np.ndarray,
     ) -> np.ndarray:
-        """Sum ``compute(batches, shared)``, an array shaped and typed ``like``, over the shards."""
+        """Sum ``compute(batches, shared)``, an array shaped and typed ``like``, over the shards.
+
+        ``shared`` holds the model's arrays, whose size its fixed number of slots bounds. It is
+        broadcast, so unlike ``compute`` it must not hold objects of this package's classes.
+        """
         dtype, size = like.dtype, like.size
         broadcast = self.rows.sparkSession.sparkContext.broadcast(shared)
 

@@ -92,7 +92,8 @@ class TextCleaner:
         def clean_text(texts: pa.Array) -> pa.Array:
             return rules.apply(texts, parts)
 
-        return rows.withColumn("_parts", clean_text(text))
+        # The mark stops Spark from giving each later filter or explode its own copy of the call.
+        return rows.withColumn("_parts", clean_text.asNondeterministic()(text))
 
     def _parts_by_joins(self, rows: DataFrame, text: str, parts: Sequence[str]) -> DataFrame:
         if rows.isStreaming:

@@ -7,19 +7,21 @@ list of class probabilities. ROC and precision-recall curves are in ``curves``.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement, product
+from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.functions.numbers import correlation, varies
+from threadlens.functions.numbers import pearson, varies
 from threadlens.operators.rows import stack
 
 # The least probability that cross-entropy charges for, which keeps it finite.
 MIN_PROBABILITY = 1e-7
 
 
-def confusion_matrix(results: DataFrame, classes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def confusion_matrix(
+    results: DataFrame, classes: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """``n_rows`` for every pair of actual and predicted class, empty cells included."""
     cells = list(product(classes, classes))
     counts = (F.count_if((F.col("actual") == a) & (F.col("predicted") == p)) for a, p in cells)
@@ -49,7 +51,8 @@ def classification_scores(
     for index, name in enumerate(classes):
         actual, predicted = F.col("actual") == name, F.col("predicted") == name
         n_actual, hits = F.count_if(actual), F.count_if(actual & predicted)
-        weighted_f1 += n_actual * (2 * hits / F.greatest(n_actual + F.count_if(predicted), F.lit(1)))
+        f1 = 2 * hits / F.greatest(n_actual + F.count_if(predicted), F.lit(1))
+        weighted_f1 += n_actual * f1
         p, truth = F.col("probs")[index], actual.cast("double")
         squared_error += (p - truth) * (p - truth)
         p_actual += p * truth
@@ -78,8 +81,17 @@ def regression_scores(
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` for every ordered pair ``x``, ``y`` of filled columns, in one pass."""
-    pairs = list(combinations_with_replacement(columns, 2))
-    upper = rows.agg(F.array(*(correlation(F.col(x), F.col(y)) for x, y in pairs)).alias("r"))
-    cells = {cell: index for index, (x, y) in enumerate(pairs) for cell in ((x, y), (y, x))}
-    views = ({"x": F.lit(x), "y": F.lit(y), "r": F.col("r")[n]} for (x, y), n in cells.items())
-    return stack(upper, [], views)
+    # Sorting a pair makes both its cells one aggregate, and the matrix exactly symmetric.
+    covariances = (F.covar_pop(*sorted(pair)) for pair in product(columns, columns))
+    moments = rows.agg(
+        F.array(*covariances).alias("covariances"),
+        F.array(*(varies(F.col(name)) for name in columns)).alias("varying"),
+    )
+    cells = moments.select("*", F.posexplode("covariances").alias("cell", "covariance"))
+    x, y = F.floor(F.col("cell") / len(columns)), F.col("cell") % len(columns)
+
+    def variance(index: Column) -> Column:
+        return F.when(F.col("varying")[index], F.col("covariances")[index * (len(columns) + 1)])
+
+    names, r = F.lit(list(columns)), pearson(F.col("covariance"), variance(x), variance(y))
+    return cells.select(names[x].alias("x"), names[y].alias("y"), r.alias("r"))

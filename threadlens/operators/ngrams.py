@@ -11,18 +11,13 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.functions.text import word_runs
+from threadlens.functions.text import word_pairs
 from threadlens.sources.tables import local_table
 
 N_SLOTS = 6000
 UNKNOWN_GRAM = "[UNK]"
 
 
-def grams(words: Column) -> Column:
-    """A text's words, followed by each two neighbouring words."""
-    return F.concat(words, word_runs(words, 2))
-
-
 @dataclass(frozen=True)
 class GramVocabulary:
     """The gram and its training count for each slot. Slot 0 stands for all grams without one."""
@@ -33,7 +28,7 @@ class GramVocabulary:
     @classmethod
     def fit(cls, texts: DataFrame, words: str, n_slots: int = N_SLOTS) -> GramVocabulary:
         """Give the slots to the most frequent grams of ``texts``; ties go to the smaller gram."""
-        each = texts.select(F.explode(grams(F.col(words))).alias("gram"))
+        each = texts.select(F.explode(F.concat(words, word_pairs(F.col(words)))).alias("gram"))
         leading = each.groupBy("gram").count().orderBy(F.desc("count"), "gram").limit(n_slots - 1)
         n_grams = texts.agg(F.sum(F.greatest(2 * F.size(words) - 1, F.lit(0)))).scalar()
         rows = leading.withColumn("n_grams", n_grams).collect()
@@ -59,10 +54,12 @@ class GramVocabulary:
         known, n_slots = pa.array(self.grams), len(self)
 
         @F.arrow_udf(VectorUDT())
-        def gram_presence(gram_lists: pa.Array) -> pa.Array:
-            n_texts = len(gram_lists)
-            slots = pc.index_in(gram_lists.flatten(), known).fill_null(0).to_numpy()
-            cells = np.unique(gram_lists.value_parent_indices().to_numpy() * n_slots + slots)
+        def gram_presence(word_lists: pa.Array) -> pa.Array:
+            n_texts = len(word_lists)
+            grams, texts = _grams(word_lists)
+            slots = pc.index_in(grams, known).fill_null(0).to_numpy()
+            cells = np.sort(texts * n_slots + slots)
+            cells = cells[np.diff(cells, prepend=-1) > 0]
             borders = np.searchsorted(cells, np.arange(n_texts + 1) * n_slots)
             sparse_vectors = {
                 "type": np.zeros(n_texts, np.int8),
@@ -72,9 +69,17 @@ class GramVocabulary:
             }
             return pa.record_batch(sparse_vectors).to_struct_array()
 
-        return gram_presence(grams(words))
+        return gram_presence(words)
 
 
 def filled_slots(features: Column) -> Column:
     """The slots that hold a 1 in a vector of ``GramVocabulary.features``, in rising order."""
     return F.unwrap_udt(features)["indices"]
+
+
+def _grams(word_lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words and word pairs of a batch of texts, and the text that each comes from."""
+    words, texts = word_lists.flatten(), word_lists.value_parent_indices().to_numpy()
+    firsts = np.flatnonzero(texts[:-1] == texts[1:])
+    pairs = pc.binary_join_element_wise(words.take(firsts), words.take(firsts + 1), " ")
+    return pa.concat_arrays([words, pairs]), np.concatenate([texts, texts[firsts]])

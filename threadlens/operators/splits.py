@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.numbers import seeded_digest
-from threadlens.operators.ranking import running_totals
 from threadlens.operators.series import in_date_order
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 HELD_OUT_SHARE = 0.2
+# Leading hexadecimal digits that cut a class into even ranges: 4,096 of them.
+_RANGE_DIGITS = 3
 
 
 def keyed_split(
@@ -28,11 +29,22 @@ def keyed_split(
 def stratified_split(
     rows: DataFrame, key: str, label: str, seed: int, share: float = HELD_OUT_SHARE
 ) -> DataFrame:
-    """Add a ``side``: test for exactly ``share`` of each label's rows, rounded up."""
-    order = [seeded_digest(F.col(key), seed), key]
-    placed = running_totals(rows, order, {"_place": F.lit(1)}, per=[label])
-    held_out = F.col("_place") <= _n_held_out(F.col("_place_total"), share)
-    return placed.select(*rows.columns, F.when(held_out, TEST).otherwise(TRAIN).alias("side"))
+    """Add a ``side``: test for exactly ``share`` of each filled label's rows, rounded up.
+
+    The test rows are those with the smallest digests. No class is sorted as a whole: its digests
+    are cut into ranges, whose sizes tell how many test rows each range has to give.
+    """
+    digest, piece = seeded_digest(F.col(key), seed), [label, "_range"]
+    ranged = rows.withColumn("_range", F.substring(digest, 1, _RANGE_DIGITS))
+
+    in_class = Window.partitionBy(label)
+    n_before = F.sum("count").over(in_class.orderBy("_range")) - F.col("count")
+    quota = _n_held_out(F.sum("count").over(in_class), share) - n_before
+    quotas = ranged.groupBy(*piece).count().select(*piece, quota.alias("_quota"))
+
+    place = F.row_number().over(Window.partitionBy(*piece).orderBy(digest, key))
+    side = F.when(place <= F.col("_quota"), TEST).otherwise(TRAIN)
+    return ranged.join(quotas, piece, "left").select(*rows.columns, side.alias("side"))
 
 
 def chronological_split(

@@ -15,6 +15,9 @@ from threadlens.functions.numbers import highest_first
 from threadlens.operators.joins import salted_join
 from threadlens.operators.ranking import running_totals, top_rows
 
+# A term is one short word, so this many with their weights take some tens of megabytes.
+MAX_BROADCAST_TERMS = 1_000_000
+
 
 def n_documents(texts: DataFrame) -> Column:
     """The number of documents, those without terms included, as a scalar subquery."""
@@ -41,10 +44,26 @@ def cloud_weights(counts: DataFrame, n: int) -> DataFrame:
 def term_counts(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The document-term matrix in long form: ``keys``, ``copies``, ``term`` and its count ``tf``.
 
-    Rows with equal ``keys`` are parts of one text.
+    Counts are the lengths of the runs in a text's sorted terms, so no token is shuffled.
+    """
+    terms, end = F.col("terms"), F.col("end")
+    ordered = texts.where(F.size(terms) > 0).withColumn("terms", F.sort_array(terms))
+    places = F.sequence(F.lit(1), F.size(terms))
+    run_ends = F.filter(places, lambda n: ~terms[n - 1].eqNullSafe(F.get(terms, n)))
+    runs = ordered.withColumn("ends", run_ends).select(
+        "*", F.posexplode_outer("ends").alias("run", "end")
+    )
+    start = F.coalesce(F.get("ends", F.col("run") - 1), F.lit(0))
+    return runs.select(*keys, "copies", terms[end - 1].alias("term"), (end - start).alias("tf"))
+
+
+def pooled_term_counts(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``term_counts`` of documents that each pool all the texts with the same ``keys``.
+
+    Texts without terms give a null ``term``, so that their document can still be counted.
     """
-    terms = texts.select(*keys, "copies", F.explode("terms").alias("term"))
-    return terms.groupBy(*keys, "copies", "term").agg(F.count("*").alias("tf"))
+    terms = texts.select(*keys, F.explode_outer("terms").alias("term"))
+    return terms.groupBy(*keys, "term").agg(F.count("*").alias("tf"), F.lit(1).alias("copies"))
 
 
 def vocabulary(counts: DataFrame, n_docs: Column) -> DataFrame:
@@ -52,7 +71,8 @@ def vocabulary(counts: DataFrame, n_docs: Column) -> DataFrame:
 
     ``idf`` is smoothed, and raised by 1 so that a term that every document holds still counts.
     """
-    totals = counts.groupBy("term").agg(
+    held = counts.where(F.col("term").isNotNull())
+    totals = held.groupBy("term").agg(
         F.sum(F.col("tf") * F.col("copies")).alias("n_occurrences"),
         F.sum("copies").alias("doc_freq"),
         F.count("*").alias("n_texts"),
@@ -66,10 +86,22 @@ def with_term_ids(terms: DataFrame) -> DataFrame:
     return placed.select(*terms.columns, (F.col("_place") - 1).alias("term_id"))
 
 
-def raw_weights(counts: DataFrame, terms: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``keys``, ``term``, ``tf`` and ``weight``: the count times the vocabulary's ``idf``."""
-    sizes = terms.select("term", F.col("n_texts").alias("count"))
-    joined = salted_join(counts, terms.select("term", "idf"), ["term"], keys, key_counts=sizes)
+def raw_weights(
+    counts: DataFrame,
+    terms: DataFrame,
+    keys: Sequence[str],
+    max_broadcast_terms: int = MAX_BROADCAST_TERMS,
+) -> DataFrame:
+    """``keys``, ``term``, ``tf`` and ``weight``: the count times the stored vocabulary's ``idf``.
+
+    A vocabulary that is too large to broadcast is joined with its most common terms salted.
+    """
+    idf = terms.select("term", "idf")
+    if terms.count() <= max_broadcast_terms:
+        joined = counts.join(F.broadcast(idf), "term")
+    else:
+        sizes = terms.select("term", F.col("n_texts").alias("count"))
+        joined = salted_join(counts, idf, ["term"], spread_by=keys, key_counts=sizes)
     return joined.select(*keys, "term", "tf", (F.col("tf") * F.col("idf")).alias("weight"))
 
 

@@ -6,8 +6,12 @@ topic is an expected count and need not be whole.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,13 +41,7 @@ def relevant_terms(
     """
     count = F.col("n_occurrences")
     share_of_term = count / F.sum(count).over(Window.partitionBy("term"))
-    shares = topic_terms.join(prevalence(topic_terms), "topic").select(
-        "topic",
-        "term",
-        (count / F.col("topic_size")).alias("phi"),
-        (share_of_term / F.col("prevalence")).alias("lift"),
-        "prevalence",
-    )
+    shares = _with_shares(topic_terms).withColumn("lift", share_of_term / F.col("prevalence"))
     mix = F.col("lambda_percent") / 100
     scored = shares.withColumn("lambda_percent", F.explode(F.lit(list(lambda_percents)))).select(
         "topic",
@@ -59,46 +57,36 @@ def relevant_terms(
 
 def divergences(topic_terms: DataFrame, topics: Sequence[str] | Sequence[int]) -> DataFrame:
     """The Jensen-Shannon ``divergence`` of each two of ``topics`` that both have terms."""
-    names = F.lit(sorted(topics))
-    share = (F.col("n_occurrences") / F.col("topic_size")).alias("share")
-    by_term = (
-        topic_terms.join(prevalence(topic_terms), "topic")
-        .groupBy("term")
-        .agg(F.map_from_entries(F.collect_list(F.struct("topic", share))).alias("shares"))
-    )
-    cells = _with_index_pairs(by_term, F.sequence(F.lit(0), F.lit(len(topics) - 1)))
-    p, q = (F.coalesce(F.col("shares")[names[F.col(at)]], F.lit(0.0)) for at in ("first", "second"))
-
-    def towards_mean(x: Column) -> Column:
-        return F.when(x > 0, x * F.log(2 * x / (p + q)))
-
-    halves = (F.sum(towards_mean(p)) + F.sum(towards_mean(q))) / 2
-    summed = cells.where("first < second").groupBy("first", "second").agg(halves.alias("sum"))
-    return summed.where(F.col("sum").isNotNull()).select(
-        names[F.col("first")].alias("topic_a"),
-        names[F.col("second")].alias("topic_b"),
-        F.greatest("sum", F.lit(0.0)).alias("divergence"),
-    )
+    shares = F.map_from_entries(F.collect_list(F.struct("topic", "phi"))).alias("shares")
+    by_term = _with_shares(topic_terms).groupBy("term").agg(shares)
+    firsts, seconds = map(list, zip(*combinations_with_replacement(sorted(topics), 2)))
+    matrix = F.arrays_zip(F.lit(firsts), F.lit(seconds))
+    cells = by_term.select("shares", F.inline(matrix).alias("topic_a", "topic_b"))
+    p, q = (F.coalesce(F.col("shares")[F.col(side)], F.lit(0.0)) for side in ("topic_a", "topic_b"))
+
+    def towards_mean(share: Column) -> Column:
+        return F.sum(F.when(share > 0, share * F.log(2 * share / (p + q))))
+
+    # A topic without terms makes its half, and with it the sum, null.
+    halves = ((towards_mean(p) + towards_mean(q)) / 2).alias("divergence")
+    summed = cells.where("topic_a < topic_b").groupBy("topic_a", "topic_b").agg(halves).na.drop()
+    return summed.withColumn("divergence", F.greatest("divergence", F.lit(0.0)))
+
+
+def term_lists(top_terms: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Gather rows of ``keys``, ``rank`` and ``term`` into one array of ``top_terms`` per list."""
+    in_order = F.array_sort(F.collect_list(F.struct("rank", "term")))["term"]
+    return top_terms.groupBy(*keys).agg(in_order.alias("top_terms"))
 
 
 def coherence(top_terms: DataFrame, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """UMass ``coherence`` (Mimno et al., 2011) and ``n_top_terms`` of each list of top terms.
 
-    ``top_terms`` has the list's ``keys``, a ``rank`` from 1 to at most ``TOP_TERMS`` and a
-    ``term``. A text is reduced to one bit mask per list, of the ranks it holds, and equal masks
-    are merged. Co-occurrences are read off the masks, whose number does not grow with the corpus.
+    ``top_terms`` has the list's ``keys``, a ``rank`` and a ``term``. It travels to the tasks, so
+    it should hold a few terms per topic; ``texts`` may have any size.
     """
-    mask = F.bit_or(F.expr("shiftleft(1, rank)")).alias("mask")
-    numbered = texts.select(F.monotonically_increasing_id().alias("_text"), "copies", "terms")
-    held = numbered.select("_text", "copies", F.explode("terms").alias("term"))
-    masks = held.join(top_terms, "term").groupBy("_text", "copies", *keys).agg(mask).drop("_text")
-    # A full mask of weight 0 gives a row to the terms that never occur together.
-    full_masks = top_terms.groupBy(*keys).agg(mask).withColumn("copies", F.lit(0))
-    merged = masks.unionByName(full_masks).groupBy(*keys, "mask").agg(F.sum("copies").alias("n"))
-
-    ranks = F.filter(F.sequence(F.lit(1), F.lit(TOP_TERMS)), lambda r: F.getbit("mask", r) == 1)
-    cells = _with_index_pairs(merged, ranks).groupBy(*keys, "first", "second")
-    shares = cells.agg(F.sum("n").alias("n")).withColumn("share", F.col("n") / n_documents(texts))
+    cells = _co_occurrences(term_lists(top_terms, keys), texts, keys)
+    shares = cells.withColumn("share", F.col("n_documents") / n_documents(texts))
     alone = F.col("first") == F.col("second")
     share_of_first = F.max(F.when(alone, F.col("share"))).over(Window.partitionBy(*keys, "first"))
     score = F.log(F.try_divide(F.col("share") + _SMOOTHING, share_of_first))
@@ -112,9 +100,44 @@ def coherence(top_terms: DataFrame, texts: DataFrame, keys: Sequence[str]) -> Da
     )
 
 
-def _with_index_pairs(rows: DataFrame, indexes: Column) -> DataFrame:
-    """One row per cell ``first <= second`` of a small matrix whose ``indexes`` are in order."""
-    listed = rows.withColumn("_indexes", indexes)
-    firsts = listed.select("*", F.posexplode("_indexes").alias("_place", "first"))
-    later = F.slice("_indexes", F.col("_place") + 1, F.size("_indexes"))
-    return firsts.select(*rows.columns, "first", F.explode(later).alias("second"))
+def _with_shares(topic_terms: DataFrame) -> DataFrame:
+    """Add the topic's ``prevalence`` and ``phi``, the term's share of the topic."""
+    # The broadcast has one row per topic.
+    sized = topic_terms.join(F.broadcast(prevalence(topic_terms)), "topic")
+    return sized.withColumn("phi", F.col("n_occurrences") / F.col("topic_size"))
+
+
+def _co_occurrences(lists: DataFrame, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How many documents hold both the ``first`` and the equal or later ``second`` term of a list.
+
+    Each task multiplies a 0/1 matrix of its texts by itself, so it passes on one small matrix
+    per list however many texts it reads.
+    """
+    listed = lists.toArrow()
+    known = pc.unique(pc.list_flatten(listed["top_terms"]))
+
+    def count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = [pc.index_in(terms.values, known).to_numpy() for terms in listed["top_terms"]]
+        matrices = [np.zeros((len(of_list), len(of_list))) for of_list in places]
+        for batch in batches:
+            held, copies = _presence(batch["terms"], known), batch["copies"].to_numpy()
+            for matrix, of_list in zip(matrices, places):
+                rows = held[of_list].astype(float)
+                matrix += (rows * copies) @ rows.T
+        for number, matrix in enumerate(matrices):
+            first, second = np.triu_indices(len(matrix))
+            names = {key: pa.repeat(listed[key][number], len(first)) for key in keys}
+            counts = {"first": first, "second": second, "n_documents": matrix[first, second]}
+            yield pa.record_batch(names | counts)
+
+    schema = f"{lists.select(*keys).schema.toDDL()}, first long, second long, n_documents double"
+    partial = texts.select("terms", "copies").mapInArrow(count_together, schema)
+    return partial.groupBy(*keys, "first", "second").agg(F.sum("n_documents").alias("n_documents"))
+
+
+def _presence(texts: pa.Array, known: pa.Array) -> np.ndarray:
+    """Whether ``[term, text]`` occurs, for the ``known`` terms and a last row for all others."""
+    held = np.zeros((len(known) + 1, len(texts)), bool)
+    terms = pc.index_in(texts.flatten(), known).fill_null(len(known))
+    held[terms.to_numpy(), texts.value_parent_indices().to_numpy()] = True
+    return held

@@ -61,8 +61,9 @@ def character_topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the most frequent terms of each character's posts belong together."""
     texts = materialize(_tagged_texts(Tables(spark, data_dir)))
     top_terms = terms.most_frequent(_topic_terms(texts), topic_stats.TOP_TERMS, per=["topic"])
-    scores = topic_stats.coherence(materialize(top_terms), texts, ["topic"])
-    sizes = texts.na.drop(subset=["topic"]).groupBy("topic").agg(F.sum("copies").alias("n_documents"))
+    scores = topic_stats.coherence(top_terms, texts, ["topic"])
+    tagged = texts.na.drop(subset=["topic"])
+    sizes = tagged.groupBy("topic").agg(F.sum("copies").alias("n_documents"))
     return sizes.join(scores, "topic", "left").na.fill(0, ["n_top_terms"])
 
 
@@ -78,7 +79,9 @@ def character_topic_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_stats.divergences(topic_terms, CHARACTERS)
 
 
-def _tagged_rows(threads: DataFrame, cleaner: TextCleaner, sentiment: str | None = None) -> DataFrame:
+def _tagged_rows(
+    threads: DataFrame, cleaner: TextCleaner, sentiment: str | None = None
+) -> DataFrame:
     cleaned = cleaner.annotate(threads, "content", cleaned="cleaned", sentiment=sentiment)
     return tag_topics(cleaned, "cleaned", CHARACTERS).na.drop(subset=["topic"])
 

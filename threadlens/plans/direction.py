@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,23 +72,21 @@ def train_trend_forests(
     outputs, rows = Outputs(spark, out_dir), _split(spark, data_dir)
     training = _training(rows)
     encoding = TrendEncoding.fit(training)
+    models = forests.fit_forests(training, encoding, list(FORESTS))
 
-    def train(name: str) -> tuple[PipelineModel, DataFrame]:
-        model = forests.fit_forest(training, encoding, *FORESTS[name])
-        outputs.save_model(name, model)
-        scored = forests.score(model, rows).withColumn("model", F.lit(name))
-        return model, materialize(scored.select("model", "side", "stock_trend", "predicted_trend", "p_up"))
+    def save_and_score(name: str) -> DataFrame:
+        outputs.save_model(name, models[name])
+        scored = forests.score(models[name], encoding.spread(rows)).withColumn("model", F.lit(name))
+        return materialize(scored.select("model", "side", "stock_trend", "predicted_trend", "p_up"))
 
-    names = list(FORESTS) if encoding.labels else []
-    trained = dict(zip(names, concurrently(spark, train, names)))
     no_results = local_table(spark, [], _RESULT_COLUMNS)
-    results = reduce(DataFrame.union, (scored for _, scored in trained.values()), no_results)
-    largest = trained["rf3"][0] if trained else None
+    results = reduce(DataFrame.union, concurrently(spark, save_and_score, models), no_results)
+    importances = forests.feature_importances(spark, models.get("rf3"), encoding)
     outputs.write_all(
         validation_confusion=evaluation.confusion_matrix(
             results.where(F.col("side") == VALIDATION), ["down", "up"], ["model"]
         ),
-        top_features=forests.feature_importances(spark, largest, encoding).where("rank <= 5"),
+        top_features=importances.where(F.col("rank") <= 5),
         feature_correlation=_correlations(training, encoding),
     )
     return curves.compare(results, "up", F.col("p_up"), ["model", "side"]).select(
@@ -109,7 +106,7 @@ def trend_feature_importance(spark: SparkSession, data_dir: str, forest: str = "
     """Rank all features by their share of a forest's impurity decrease."""
     training = _training(_split(spark, data_dir))
     encoding = TrendEncoding.fit(training)
-    model = forests.fit_forest(training, encoding, *FORESTS[forest]) if encoding.labels else None
+    model = forests.fit_forests(training, encoding, [forest]).get(forest)
     return forests.feature_importances(spark, model, encoding)
 
 
@@ -120,13 +117,14 @@ def score_with_saved_forest(
     outputs, rows = Outputs(spark, out_dir), _split(spark, data_dir)
     kept = [*GRAIN, "side", "stock_trend"]
     encoding = TrendEncoding.fit(_training(rows))
-    if not encoding.labels:
-        added = local_table(spark, [], "predicted_trend string, p_up double, p_up_before_save double")
-        return rows.select(*kept).limit(0).unionByName(added, allowMissingColumns=True)
+    model = forests.fit_forests(_training(rows), encoding, [forest]).get(forest)
+    if model is None:
+        added = "predicted_trend string, p_up double, p_up_before_save double"
+        return local_table(spark, [], f"{rows.select(*kept).schema.toDDL()}, {added}")
 
-    model = forests.fit_forest(_training(rows), encoding, *FORESTS[forest])
     outputs.save_model(forest, model)
-    before = forests.score(model, rows).select(*rows.columns, F.col("p_up").alias("p_up_before_save"))
+    before = forests.score(model, encoding.spread(rows)).drop("predicted_trend")
+    before = before.withColumnRenamed("p_up", "p_up_before_save")
     scored = forests.score(outputs.load_model(forest), before)
     return scored.select(*kept, "predicted_trend", "p_up", "p_up_before_save")
 

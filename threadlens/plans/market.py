@@ -63,7 +63,9 @@ def price_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every share's daily change with that day's share of positive posts."""
     changes = series.price_trend(_opens(spark, data_dir), _SYMBOL)
-    days = changes.join(daily_sentiment(spark, data_dir), F.col("trade_date") == F.col("post_date"))
+    # One number per day, so the calendar bounds the broadcast, and the prices stay by symbol.
+    rates = F.broadcast(daily_sentiment(spark, data_dir).select("post_date", "pos_rate"))
+    days = changes.join(rates, F.col("trade_date") == F.col("post_date"))
     r = correlation(F.col("pos_rate"), F.col("stock_change"))
     return days.groupBy("symbol").agg(F.count("*").alias("n_days"), r.alias("r"))
 
@@ -75,8 +77,8 @@ def predict_share_price(
 
     Publishes the errors of the model beside those of the previous-value forecast.
     """
-    outputs = Outputs(spark, out_dir)
-    with cached(_windows(series.scale(_opens(spark, data_dir), _SYMBOL), lookback, _SYMBOL)) as known:
+    outputs, history = Outputs(spark, out_dir), series.scale(_opens(spark, data_dir), _SYMBOL)
+    with cached(_windows(history, lookback, _SYMBOL)) as known:
         model = fit_price_model(known, series.lag_names(lookback), "scaled")
 
     days = _windows(series.scale(discussed_days(Tables(spark, data_dir))), lookback, [])
@@ -85,7 +87,7 @@ def predict_share_price(
         "price_predictions", days.select("trade_date", "open_price", "previous_open", price)
     )
     forecasts = {"model": "predicted_price", "previous_value": "previous_open"}
-    views = ({"forecast": F.lit(name), "price": F.col(column)} for name, column in forecasts.items())
+    views = ({"forecast": F.lit(name), "price": F.col(forecasts[name])} for name in forecasts)
     compared = stack(predictions, ["open_price"], views)
     outputs.write(
         "price_errors", evaluation.regression_scores(compared, "open_price", "price", ["forecast"])

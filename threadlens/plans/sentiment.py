@@ -35,17 +35,14 @@ _PREDICTION_COLUMNS = (
 
 def stratified_post_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out a fifth of the rated posts of each class, repeatably."""
-    tables = Tables(spark, data_dir)
-    discussed = tables.read("threads").select("submission_id").distinct()
-    rated = _ratings(tables).join(discussed, "submission_id", "left_semi")
-    split = stratified_split(rated, "submission_id", "actual", SPLIT_SEED)
-    return split.withColumnRenamed("actual", "label")
+    return _split(Tables(spark, data_dir)).withColumnRenamed("actual", "label")
 
 
 def lexicon_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the lexicon's sentiment of each rated post against the rater's."""
     tables = Tables(spark, data_dir)
-    posts = sentiment_cleaner(tables).annotate(_rated_texts(tables), "content", sentiment="predicted")
+    rated = post_texts(tables.read("threads")).join(_ratings(tables), "submission_id")
+    posts = sentiment_cleaner(tables).annotate(rated, "content", sentiment="predicted")
     matrix = evaluation.with_row_shares(evaluation.confusion_matrix(posts, CLASSES))
     return matrix.withColumnRenamed("n_rows", "n_posts")
 
@@ -179,8 +176,8 @@ def label_comments_with_model(
 
 def classify_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn sentiment from the sentence vectors of the training posts and label every vector."""
-    split = stratified_post_split(spark, data_dir).withColumnRenamed("label", "actual")
-    posts = post_vectors(Tables(spark, data_dir)).join(split, "submission_id", "left")
+    tables = Tables(spark, data_dir)
+    posts = post_vectors(tables).join(_split(tables), "submission_id", "left")
     side = F.coalesce("side", F.lit("unlabelled")).alias("side")
     posts = materialize(
         posts.select("submission_id", side, "actual", array_to_vector("vector").alias("features"))
@@ -197,18 +194,20 @@ def _ratings(tables: Tables) -> DataFrame:
     return labels.where(F.col("actual").isin(*CLASSES))
 
 
-def _rated_texts(tables: Tables) -> DataFrame:
-    return post_texts(tables.read("threads")).join(_ratings(tables), "submission_id")
+def _split(tables: Tables) -> DataFrame:
+    """``submission_id``, ``actual`` and ``side`` of the rated posts that have thread rows."""
+    discussed = tables.read("threads").select("submission_id").distinct()
+    rated = _ratings(tables).join(discussed, "submission_id", "left_semi")
+    return stratified_split(rated, "submission_id", "actual", SPLIT_SEED)
 
 
 def _encoded_posts(tables: Tables, cleaner: TextCleaner) -> tuple[DataFrame, GramVocabulary]:
     """The rated posts with ``actual``, ``side`` and ``features``, and the training vocabulary."""
-    posts = cleaner.annotate(_rated_texts(tables), "content", words="words").drop("content")
-    posts = materialize(posts)
-    split = stratified_split(posts.drop("words"), "submission_id", "actual", SPLIT_SEED)
-    posts = materialize(posts.drop("actual").join(split, "submission_id"))
+    rated = post_texts(tables.read("threads")).join(_split(tables), "submission_id")
+    posts = materialize(cleaner.annotate(rated, "content", words="words").drop("content"))
     vocabulary = GramVocabulary.fit(_side(posts, TRAIN), "words")
-    return posts.withColumn("features", vocabulary.features(F.col("words"))).drop("words"), vocabulary
+    encoded = posts.withColumn("features", vocabulary.features(F.col("words")))
+    return encoded.drop("words"), vocabulary
 
 
 def _side(posts: DataFrame, side: str) -> DataFrame:
@@ -227,10 +226,11 @@ def _verdict(words: Column, probs: Column, prefix: str = "") -> list[Column]:
 def _publish_test_results(outputs: Outputs, results: DataFrame, by: list[str]) -> DataFrame:
     kept = [*by, "submission_id", "actual", "predicted"]
     results = outputs.write("test_predictions", results.select(*kept, "probs"))
+    scored = curves.one_against_rest(results, CLASSES, ["positive"], by)
     outputs.write_all(
         test_scores=evaluation.classification_scores(results, CLASSES, by),
         test_confusion=evaluation.confusion_matrix(results, CLASSES, by),
-        test_roc_curve=curves.roc_curve(curves.one_against_rest(results, CLASSES, ["positive"], by), by),
+        test_roc_curve=curves.roc_curve(scored, by),
     )
     probabilities = (F.col("probs")[n].alias(f"p_{name}") for n, name in enumerate(CLASSES))
     return results.select(*kept, *probabilities)

@@ -55,7 +55,7 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the posts' document-term matrix, as counts and as unit-length TF-IDF scores."""
     tables = Tables(spark, data_dir)
     texts = materialize(post_terms(tables))
-    scores = _scores(texts, _vocabulary(texts)).withColumn("tf", F.col("tf").cast("int"))
+    scores = _scores(texts, materialize(_vocabulary(texts)))
     return post_corpus(tables).per_document(scores, texts)
 
 
@@ -63,7 +63,7 @@ def top_tfidf_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
     """List the most characteristic terms of every document."""
     tables = Tables(spark, data_dir)
     texts = materialize(post_terms(tables))
-    return _leading_terms(tables, texts, _vocabulary(texts), n)
+    return _leading_terms(tables, texts, materialize(_vocabulary(texts)), n)
 
 
 def top_words_report(

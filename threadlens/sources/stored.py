@@ -10,12 +10,12 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadlens.operators.rows import last_per_key
 from threadlens.folders import Folder
+from threadlens.operators.rows import last_per_key
 
 FINISHED = "_FINISHED"
 _VERSION_NAME = re.compile(r"(\d{8})-(full|changes)")
@@ -75,9 +75,13 @@ class StoredTable:
     def read(self) -> DataFrame:
         return self._scan(self._versions.current())
 
-    def _write(self, rows: DataFrame, full: bool) -> None:
-        self._versions.add(rows.write.parquet, full)
+    def _write(self, rows: DataFrame, full: bool) -> Folder:
+        version = self._versions.add(self._writer(rows).parquet, full)
         self._schema = rows.schema
+        return version
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         reader = self.folder.spark.read
@@ -104,14 +108,18 @@ class KeyedTable(StoredTable):
         super().__init__(folder)
         self._keys, self._newest_by, self._max_versions = list(keys), list(newest_by), max_versions
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys and update known ones. Without ``newest_by``, keys must be unique."""
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert new keys and update known ones, and return a scan of just this change.
+
+        Without ``newest_by``, the keys of ``rows`` must be unique.
+        """
         if self._newest_by:
             rows = last_per_key(rows, self._keys, self._newest_by)
         n_versions = len(self._versions.current()) if self.exists() else 0
-        self._write(rows, full=n_versions == 0)
+        change = self._write(rows, full=n_versions == 0)
         if n_versions >= self._max_versions:
             self.replace(self.read())
+        return self._scan([change])
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose non-null keys occur in ``only``."""
@@ -158,8 +166,7 @@ class PartitionedTable(StoredTable):
         wanted = [latest[name] for name in map("part={}".format, partitions) if name in latest]
         return self._scan(wanted) if wanted else self.read().limit(0)
 
-    def _write(self, rows: DataFrame, full: bool) -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = rows.withColumn("part", self._partition).hint("rebalance", "part").write
-        self._versions.add(writer.partitionBy("part").parquet, full)
-        self._schema = rows.schema
+        balanced = rows.withColumn("part", self._partition).hint("rebalance", "part")
+        return balanced.write.partitionBy("part")

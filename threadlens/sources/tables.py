@@ -33,7 +33,9 @@ class Tables:
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """Follow a table's folder as new files land in it."""
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self.path(name))
+        # As a plain path the table would have to be a folder; as a pattern it may be one file.
+        pattern = f"{self.folder}/{{{name}}}.parquet"
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
     def check(self, *names: str) -> None:
         """Raise ``SchemaMismatch`` unless the stored tables have all their declared columns.

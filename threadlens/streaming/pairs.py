@@ -39,7 +39,9 @@ class CommentPairs:
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
         self._posts = KeyedTable(folder / "posts", ["submission_id"], ["post_fetched"])
-        self._pairs = KeyedTable(folder / "pairs", ["comment_id"], ["comment_fetched", "post_fetched"])
+        self._pairs = KeyedTable(
+            folder / "pairs", ["comment_id"], ["comment_fetched", "post_fetched"]
+        )
 
     def exists(self) -> bool:
         return self._pairs.exists()
@@ -51,17 +53,17 @@ class CommentPairs:
         the latter do no harm, since the pair with the latest fetches wins.
         """
         is_post = F.col("comment_id").isNull()
-        new_posts = batch.where(is_post).select(*_POST)
-        self._posts.upsert(new_posts)
+        new_posts = self._posts.upsert(batch.where(is_post).select(*_POST))
 
         affected = batch.where(~is_post).select(*_COMMENT)
         if self._pairs.exists():
-            changed = new_posts.select("submission_id").distinct()
-            earlier = self._pairs.read_unmerged().join(changed, "submission_id", "left_semi")
+            # Both sides are plain scans, so Spark broadcasts a small batch and splits a hot post.
+            earlier = self._pairs.read_unmerged().join(new_posts, "submission_id", "left_semi")
             affected = affected.unionByName(earlier.select(*_COMMENT))
         with cached(affected):
             posts = self._posts.read(only=affected)
-            self._pairs.upsert(salted_join(affected, posts, ["submission_id"], ["comment_id"], "left"))
+            pairs = salted_join(affected, posts, ["submission_id"], ["comment_id"], how="left")
+            self._pairs.upsert(pairs)
 
     def read(self) -> DataFrame:
         """The comments whose post has arrived."""

@@ -22,7 +22,7 @@ class UpsertedTable(Protocol):
 
     def exists(self) -> bool: ...
 
-    def upsert(self, rows: DataFrame, /) -> None: ...
+    def upsert(self, rows: DataFrame, /) -> object: ...
 
     def read(self) -> DataFrame: ...
 
