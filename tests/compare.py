@@ -7,8 +7,12 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
+from threadlens.plans.sql import statement
+from threadlens.sources.outputs import Outputs
 from threadlens.sources.schemas import INPUT_TABLES
 
 
@@ -23,18 +27,37 @@ def run_sql(query: str, folder: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
-def assert_matches_sql(result: pa.Table, query: str, folder: str) -> None:
+def documents_in(folder: str) -> dict[int, list[str]]:
+    """The terms of every document by its ``comment_id``, according to SQL."""
+    _, rows = run_sql(statement("analysis_terms"), folder)
+    return {comment_id: terms.split() for comment_id, terms, _ in rows}
+
+
+def published(spark: SparkSession, out_dir: Path, name: str) -> pd.DataFrame:
+    """A table that a job wrote to ``out_dir``."""
+    return Outputs(spark, str(out_dir)).table(name).read().toPandas()
+
+
+def assert_matches_sql(result: DataFrame | pa.Table, query: str, folder: str) -> None:
     columns, expected = run_sql(query, folder)
-    assert result.column_names == columns
-    assert_same_rows(zip(*result.to_pydict().values()), expected)
+    fetched = result.toArrow() if isinstance(result, DataFrame) else result
+    assert fetched.column_names == columns
+    assert_same_rows(zip(*fetched.to_pydict().values()), expected)
 
 
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
+def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows in any order, allowing for floating-point noise."""
-    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
-    for got, wanted in zip(actual, expected):
+    fetched = actual.collect() if isinstance(actual, DataFrame) else actual
+    got_rows = sorted(map(tuple, fetched), key=_sort_key)
+    wanted_rows = sorted(map(tuple, expected), key=_sort_key)
+    for got, wanted in zip(got_rows, wanted_rows):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(got_rows) == len(wanted_rows), f"{len(got_rows)} rows, not {len(wanted_rows)}"
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def _same(got: object, wanted: object) -> bool:

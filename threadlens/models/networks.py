@@ -108,8 +108,12 @@ def fit_networks(
     shapes: Sequence[Sequence[int]],
     passes: int = PASSES,
     seed: int = SEED,
+    dropout: float = DROPOUT,
 ) -> list[Network]:
-    """Fit one network per list of hidden layer sizes to ``actual``, all in the same passes."""
+    """Fit one network per list of hidden layer sizes to ``actual``, all in the same passes.
+
+    Each time a row is seen, the share ``dropout`` of its features is hidden at random.
+    """
     networks = [Network.untrained(n_slots, hidden, seed) for hidden in shapes]
     sizes = [network.sizes for network in networks]
     borders = np.cumsum([len(network.weights) for network in networks])[:-1]
@@ -126,7 +130,7 @@ def fit_networks(
             for first in range(0, len(batch), BATCH_SIZE):
                 rows = shuffled.slice(first, BATCH_SIZE)
                 inputs, slots = _compact(rows["slots"])
-                inputs *= (random.random(inputs.shape, np.float32) >= DROPOUT) / (1 - DROPOUT)
+                inputs *= (random.random(inputs.shape, np.float32) >= dropout) / (1 - dropout)
                 for network in local:
                     network._descend(inputs, slots, rows["label"].to_numpy())
         return weights * (n_seen / n_rows)

@@ -8,14 +8,14 @@ Arrow applies the same rules with no shuffle, once per distinct text and token o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.sentiment import class_of_tone
@@ -25,11 +25,12 @@ from threadlens.workspace import materialize
 
 MAX_SHIPPED_ENTRIES = 1_000_000
 
+# What can be derived from a text. Until the last step its sentiment is a sum of weights.
 _PART_TYPES = {
     "cleaned": "string",
     "words": "array<string>",
     "terms": "array<string>",
-    "tone": "bigint",
+    "sentiment": "bigint",
 }
 
 
@@ -62,15 +63,26 @@ class TextCleaner:
         ``terms`` are the words after the stricter second pass that statistics and models read.
         ``sentiment`` is the sign of the words' summed lexicon weights. Null text counts as empty.
         """
-        if sentiment and self.lexicon is None:
+        named = {"cleaned": cleaned, "words": words, "terms": terms, "sentiment": sentiment}
+        return self.annotate_all(rows, {text: {part: name for part, name in named.items() if name}})
+
+    def annotate_all(self, rows: DataFrame, wanted: Mapping[str, Mapping[str, str]]) -> DataFrame:
+        """Annotate several texts in one pass. ``wanted`` maps each to the ``annotate`` keywords."""
+        if self.lexicon is None and any("sentiment" in names for names in wanted.values()):
             raise ValueError("Labelling sentiment needs a lexicon")
-        named = {"cleaned": cleaned, "words": words, "terms": terms, "tone": sentiment}
-        parts = [part for part, name in named.items() if name]
-        add_parts = self._parts_by_joins if self._shipped is None else self._parts_in_tasks
-        columns = {named[part]: F.col("_parts")[part] for part in parts}
-        if sentiment:
-            columns[sentiment] = class_of_tone(columns[sentiment])
-        return add_parts(rows, text, parts).withColumns(columns).drop("_parts")
+        if self._shipped is None:
+            for text, names in wanted.items():
+                rows = self._join_parts(rows, text, list(names), f"_{text}")
+        else:
+            calls = {f"_{text}": self._parts(text, list(names)) for text, names in wanted.items()}
+            rows = rows.withColumns(calls)
+
+        columns = {}
+        for text, names in wanted.items():
+            for part, name in names.items():
+                value = F.col(f"_{text}")[part]
+                columns[name] = class_of_tone(value) if part == "sentiment" else value
+        return rows.withColumns(columns).drop(*(f"_{text}" for text in wanted))
 
     @cached_property
     def _shipped(self) -> _ArrowRules | None:
@@ -85,7 +97,8 @@ class TextCleaner:
         fetched = entries.coalesce(1).limit(self.max_shipped_entries + 1).toArrow()
         return _ArrowRules(fetched) if len(fetched) <= self.max_shipped_entries else None
 
-    def _parts_in_tasks(self, rows: DataFrame, text: str, parts: Sequence[str]) -> DataFrame:
+    def _parts(self, text: str, parts: Sequence[str]) -> Column:
+        """A struct of the text's ``parts``, computed in place with the shipped dictionaries."""
         rules = self._shipped
 
         @F.arrow_udf(", ".join(f"{part} {_PART_TYPES[part]}" for part in parts))
@@ -93,9 +106,10 @@ class TextCleaner:
             return rules.apply(texts, parts)
 
         # The mark stops Spark from giving each later filter or explode its own copy of the call.
-        return rows.withColumn("_parts", clean_text.asNondeterministic()(text))
+        return clean_text.asNondeterministic()(text)
 
-    def _parts_by_joins(self, rows: DataFrame, text: str, parts: Sequence[str]) -> DataFrame:
+    def _join_parts(self, rows: DataFrame, text: str, parts: Sequence[str], name: str) -> DataFrame:
+        """Add the same struct as ``_parts``, by joining the tokens of each distinct text."""
         if rows.isStreaming:
             raise ValueError("These dictionaries are too large to ship; clean inside foreachBatch")
         key = ["_digest"]
@@ -108,19 +122,19 @@ class TextCleaner:
         if "terms" in parts:
             terms = tokens.to_terms(words, self.stop_words, lemmas)
             found = found.join(tokens.gather(terms, key, "_terms"), key, "left")
-        if "tone" in parts:
+        if "sentiment" in parts:
             tones = tokens.sum_tone(words, key, self.lexicon).withColumnRenamed("tone", "_tone")
             found = found.join(tones, key, "left")
         values = {
             "cleaned": F.concat_ws(" ", "_words"),
             "words": F.coalesce("_words", F.array()),
             "terms": F.coalesce("_terms", F.array()),
-            "tone": F.col("_tone"),
+            "sentiment": F.col("_tone"),
         }
         # Adaptive execution splits a much repeated text only if the other side is a plain scan.
         joined = keyed.join(materialize(found), key, "left")
         struct = F.struct(*(values[part].alias(part) for part in parts))
-        return joined.select(*rows.columns, struct.alias("_parts"))
+        return joined.select(*rows.columns, struct.alias(name))
 
 
 class _ArrowRules:
@@ -157,7 +171,7 @@ class _ArrowRules:
             "cleaned": lambda: pc.binary_join(listed(words), " "),
             "words": lambda: listed(words),
             "terms": lambda: listed(self._to_terms(words)),
-            "tone": lambda: pa.array(np.diff(running_sum_at_borders(weights))),
+            "sentiment": lambda: pa.array(np.diff(running_sum_at_borders(weights))),
         }
         per_text = pa.StructArray.from_arrays([makers[part]() for part in parts], parts)
         return per_text.take(texts.indices)

@@ -55,4 +55,5 @@ def running_totals(
         name: F.coalesce(F.col("_earlier")[name], F.lit(0)) + F.sum(value).over(so_far)
         for name, value in values.items()
     }
-    return ranged.join(offsets, "_piece").withColumns(totals).drop("_range", "_piece", "_earlier")
+    summed = ranged.join(offsets, "_piece").withColumns(totals)
+    return summed.select(*rows.columns, *values, *(f"{name}_total" for name in values))

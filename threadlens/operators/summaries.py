@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from threadlens.functions.sentiment import CLASSES
 from threadlens.functions.times import daypart, weekday_number
 from threadlens.operators.rows import stack
-
-# The two halves of a thread row, which prefix their column names.
-KINDS = ("submission", "comment")
+from threadlens.operators.threads import TEXTS
 
 
 def sentiment_counts(sentiment: str) -> list[Column]:
@@ -42,7 +40,7 @@ def sentiment_by_weekday(rows: DataFrame) -> DataFrame:
             "weekday": F.col(f"{kind}_weekday"),
             "sentiment": F.col(f"{kind}_sentiment"),
         }
-        for kind in KINDS
+        for kind in TEXTS
     )
     counts = stack(rows, [], halves).groupBy("kind", "weekday").agg(*sentiment_counts("sentiment"))
     return counts.select(
@@ -66,7 +64,7 @@ def sentiment_by_daypart(hourly: DataFrame) -> DataFrame:
 
 def length_distribution(rows: DataFrame, bin_width: int = 1) -> DataFrame:
     """Rows per stored post length and comment length. ``text_length`` is a bin's lower edge."""
-    halves = ({"kind": F.lit(kind), "length": F.col(f"{kind}_length")} for kind in KINDS)
+    halves = ({"kind": F.lit(kind), "length": F.col(f"{kind}_length")} for kind in TEXTS)
     lengths = stack(rows, [], halves).where(F.col("length").isNotNull())
     lower_edge = (F.col("length") - F.pmod("length", F.lit(bin_width))).alias("text_length")
     return lengths.groupBy("kind", lower_edge).agg(F.count("*").alias("n_rows"))

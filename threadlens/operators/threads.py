@@ -13,6 +13,9 @@ from threadlens.operators.cleaning import TextCleaner
 from threadlens.operators.joins import salted_join
 from threadlens.operators.rows import first_per_key, last_per_key
 
+# The two halves of a thread row, which prefix their column names, and the text of each.
+TEXTS = {"submission": "content", "comment": "comment_body"}
+
 
 def latest_fetches(dump: DataFrame, key: str) -> DataFrame:
     """The current state of each post or comment of the raw dump."""
@@ -61,26 +64,21 @@ def post_texts(threads: DataFrame) -> DataFrame:
 
 def clean_threads(threads: DataFrame, cleaner: TextCleaner) -> DataFrame:
     """The distinct rows with the cleaned text, words and sentiment of post and comment."""
-    with_posts = cleaner.annotate(
-        threads.distinct(),
-        "content",
-        cleaned="cleaned_submission",
-        words="submission_words",
-        sentiment="submission_sentiment",
-    )
-    return cleaner.annotate(
-        with_posts,
-        "comment_body",
-        cleaned="cleaned_comment",
-        words="comment_words",
-        sentiment="comment_sentiment",
-    )
+    wanted = {
+        text: {
+            "cleaned": f"cleaned_{kind}",
+            "words": f"{kind}_words",
+            "sentiment": f"{kind}_sentiment",
+        }
+        for kind, text in TEXTS.items()
+    }
+    return cleaner.annotate_all(threads.distinct(), wanted)
 
 
 def label_threads(threads: DataFrame, cleaner: TextCleaner) -> DataFrame:
     """Add just the two sentiments. Spark skips the one that a job does not go on to use."""
-    with_posts = cleaner.annotate(threads, "content", sentiment="submission_sentiment")
-    return cleaner.annotate(with_posts, "comment_body", sentiment="comment_sentiment")
+    wanted = {text: {"sentiment": f"{kind}_sentiment"} for kind, text in TEXTS.items()}
+    return cleaner.annotate_all(threads, wanted)
 
 
 def enrich(

@@ -14,7 +14,7 @@ from threadlens.operators.cleaning import TextCleaner
 from threadlens.operators.ngrams import GramVocabulary, filled_slots
 from threadlens.operators.rows import stack
 from threadlens.operators.splits import TEST, TRAIN, stratified_split
-from threadlens.operators.threads import latest_fetches, post_texts
+from threadlens.operators.threads import TEXTS, latest_fetches, post_texts
 from threadlens.plans.inputs import post_vectors, sentiment_cleaner, word_cleaner
 from threadlens.session import cached, concurrently
 from threadlens.sources.outputs import Outputs
@@ -142,14 +142,15 @@ def label_with_pretrained_network(
     tables, saved = Tables(spark, data_dir), Outputs(spark, model_dir)
     vocabulary = GramVocabulary.from_table(saved.table("gram_vocabulary").read())
     model = Network.from_table(saved.table(f"{network}_network").read())
-    rows, cleaner = tables.read("threads"), word_cleaner(tables)
-    verdicts = []
-    for kind, text in (("submission", "content"), ("comment", "comment_body")):
-        words, probs = F.col(f"{kind}_words"), f"{kind}_probs"
-        rows = cleaner.annotate(rows, text, words=f"{kind}_words")
-        rows = rows.withColumn(probs, model.probabilities(vocabulary.features(words)))
-        verdicts += _verdict(words, F.col(probs), prefix=f"{kind}_")
-    return rows.select("comment_id", "submission_id", *verdicts).dropDuplicates(["comment_id"])
+    wanted = {text: {"words": f"{kind}_words"} for kind, text in TEXTS.items()}
+    rows = word_cleaner(tables).annotate_all(tables.read("threads"), wanted)
+    probs, verdicts = {}, []
+    for kind in TEXTS:
+        words = F.col(f"{kind}_words")
+        probs[f"{kind}_probs"] = model.probabilities(vocabulary.features(words))
+        verdicts += _verdict(words, F.col(f"{kind}_probs"), prefix=f"{kind}_")
+    labelled = rows.withColumns(probs).select("comment_id", "submission_id", *verdicts)
+    return labelled.dropDuplicates(["comment_id"])
 
 
 def label_comments_with_model(

@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -76,12 +76,12 @@ class StoredTable:
         return self._scan(self._versions.current())
 
     def _write(self, rows: DataFrame, full: bool) -> Folder:
-        version = self._versions.add(self._writer(rows).parquet, full)
+        version = self._versions.add(lambda path: self._save(rows, path), full)
         self._schema = rows.schema
         return version
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         reader = self.folder.spark.read
@@ -158,15 +158,21 @@ class PartitionedTable(StoredTable):
         latest = {
             name: version / name
             for version in self._versions.current()
-            for name in version.names()
-            if name.startswith("part=")
+            for name in _partition_names(version)
         }
         if partitions is None:
             return self._scan(list(latest.values()))
         wanted = [latest[name] for name in map("part={}".format, partitions) if name in latest]
         return self._scan(wanted) if wanted else self.read().limit(0)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _save(self, rows: DataFrame, path: str) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         balanced = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        return balanced.write.partitionBy("part")
+        balanced.write.partitionBy("part").parquet(path)
+        if not _partition_names(Folder(self.folder.spark, path)):
+            # Without any file the table would forget its columns.
+            rows.limit(0).write.parquet(f"{path}/part=none")
+
+
+def _partition_names(version: Folder) -> list[str]:
+    return [name for name in version.names() if name.startswith("part=")]
