@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -36,24 +37,31 @@ N_ROWS = {
     "label_comments_with_model": 1,
     "classify_embeddings": 3,
 }
+FOREST_JOBS = ("train_trend_forests", "trend_feature_importance", "score_with_saved_forest")
+# The split by date puts the first of these days of March on the training side, and not the second.
+TRAINING_DAY, VALIDATION_DAY = 8, 7
 
 
-@pytest.fixture(scope="module")
-def uniform_dir(tmp_path_factory):
+def write_uniform_tables(folder: Path, labelled_day: int) -> str:
     """Three made-up posts with one word, one class, one vector and one price between them."""
-    times = ["2023-03-06 10:00:00", "2023-03-07 10:00:00", "2023-03-07 11:00:00"]
+    times = [f"2023-03-{day:02d} 10:00:00" for day in (6, labelled_day, labelled_day)]
     return write_tables(
-        tmp_path_factory.mktemp("uniform"),
+        folder,
         threads=[(n, n, "word", 1, at, "Mon", 4, None, 1, at, 0) for n, at in enumerate(times)],
         post_comments=[(1, 1, None, None, None, None, None, datetime(2023, 4, 1))],
         post_labels=[(n, "neutral", None) for n in range(3)],
         post_embeddings=[(n, [0.0] * 32) for n in range(3)],
         model_scores=[(1, "model", "neutral", [0.0, 0.0, 0.0])],
         price_history=[("flat", date(2023, 3, day), 5.0) for day in (6, 7, 8)],
-        daily_quotes=[("3/6/23", 5.0, 5.0, 1), ("3/7/23", 5.0, 5.0, 1)],
+        daily_quotes=[(f"3/{day}/23", 5.0, 5.0, 1) for day in (6, labelled_day)],
     )
 
 
+@pytest.fixture(scope="module")
+def uniform_dir(tmp_path_factory):
+    return write_uniform_tables(tmp_path_factory.mktemp("uniform"), TRAINING_DAY)
+
+
 @pytest.mark.parametrize("name", N_ROWS)
 def test_uniform_input_gives_finite_rows_and_no_input_none(spark, uniform_dir, empty_dir, name):
     result, nothing = (all_jobs()[name](spark, folder) for folder in (uniform_dir, empty_dir))
@@ -61,3 +69,8 @@ def test_uniform_input_gives_finite_rows_and_no_input_none(spark, uniform_dir, e
     assert len(rows) == N_ROWS[name]
     assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
     assert nothing.dtypes == result.dtypes and nothing.collect() == []
+
+
+@pytest.mark.parametrize("name", FOREST_JOBS)
+def test_no_forest_is_fitted_to_validation_days(spark, tmp_path, name):
+    assert all_jobs()[name](spark, write_uniform_tables(tmp_path, VALIDATION_DAY)).collect() == []
