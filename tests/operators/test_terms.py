@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.compare import assert_same_rows, plan_of
-from threadlens.operators import terms, topic_stats
+from threadlens.operators import phrases, terms, topic_stats
 from threadlens.operators.ngrams import GramVocabulary
 
 TEXTS = "id int, copies bigint, terms array<string>"
@@ -37,6 +37,15 @@ def test_tfidf_is_the_same_on_both_sides_of_the_broadcast_limit(table, max_broad
     assert_same_rows(terms.pooled_unit_scores(weights, ["id"]), expected)
 
 
+def test_a_phrase_needs_many_texts_and_not_many_copies_of_one(table):
+    habit = [(n, 2, ["black", "widow"]) for n in range(20)]
+    others = [(100 + n, 1, [f"a{n}", f"b{n}"]) for n in range(20)]
+    odd = [(-1, 10**6, ["much", "copied"]), (-2, 1, ["black"]), (-3, 1, [])]
+    score = 2 * (20 * math.log(41 / 20) + 21 * math.log(41 / 21))
+    found = phrases.collocations(table(TEXTS, habit + others + odd))
+    assert_same_rows(found, [("black widow", 40, score)])
+
+
 def test_grams_beyond_the_slots_count_as_unknown(spark, table):
     training = table("words array<string>", [(["a", "b", "a", "b"],), (["c"],), ([],)])
     vocabulary = GramVocabulary.fit(training, "words", n_slots=4)

@@ -46,6 +46,14 @@ def test_downloads_with_windows_line_ends_can_be_read(spark, tmp_path):
     assert_same_rows(quotes, [("1/4/21", 13)])
 
 
+def test_without_a_schema_headed_files_are_typed_and_others_are_text(spark, tmp_path):
+    source = tmp_path / "scores.csv"
+    source.write_text('text,score\n"two\nlines",7\n', encoding="utf-8")
+    assert_same_rows(csv_files.read_csv(spark, str(source)), [("two\nlines", 7)])
+    as_text = csv_files.read_csv(spark, str(source), header=False)
+    assert_same_rows(as_text, [("text", "score"), ("two\nlines", "7")])
+
+
 def test_index_columns_of_repeated_exports_are_dropped(table):
     rows = table("_c0 int, `Unnamed: 0` int, `Unnamed: 0.1` int, score int", [])
     assert csv_files.drop_index_columns(rows).columns == ["score"]

@@ -1 +1 @@
-"""Fitted models. Training rows stay on the executors; only parameters of bounded size leave them."""
+"""Fitted models. Training runs on Spark; only parameters of bounded size are collected."""

@@ -31,7 +31,8 @@ def fit_classifier(
 
 def classify(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
     """Add ``probs``, the class probabilities for each row's ``features``, and ``predicted``."""
-    scored = model.transform(rows).select(*rows.columns, vector_to_array("probability").alias("probs"))
+    probs = vector_to_array("probability").alias("probs")
+    scored = model.transform(rows).select(*rows.columns, probs)
     return scored.withColumn("predicted", predicted_class(F.col("probs")))
 
 

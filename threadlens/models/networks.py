@@ -129,8 +129,9 @@ def fit_networks(
             shuffled, n_seen = batch.take(random.permutation(len(batch))), n_seen + len(batch)
             for first in range(0, len(batch), BATCH_SIZE):
                 rows = shuffled.slice(first, BATCH_SIZE)
-                inputs, slots = _compact(rows["slots"])
-                inputs *= (random.random(inputs.shape, np.float32) >= dropout) / (1 - dropout)
+                n_features = len(rows["slots"].flatten())
+                inputs, slots = _compact(rows["slots"], random.random(n_features) >= dropout)
+                inputs /= 1 - dropout
                 for network in local:
                     network._descend(inputs, slots, rows["label"].to_numpy())
         return weights * (n_seen / n_rows)
@@ -139,16 +140,19 @@ def fit_networks(
         {"slots": filled_slots(F.col("features")), "label": class_index(F.col("actual"))}
     )
     weights = np.concatenate([network.weights for network in networks])
-    count = shard_count(training.sparkSession, n_rows, least=1000, most=500_000)
+    count = shard_count(training.sparkSession, n_rows, least=2500, most=500_000)
     with sharded(examples, [key], ["slots", "label"], count) as shards:
         for number in range(passes):
             weights = shards.total(train_shard, (number, weights), like=weights)
     return unpack(weights)
 
 
-def _compact(slot_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 0/1 matrix over just the slots that these rows fill, and those slots."""
-    slots, columns = np.unique(slot_lists.flatten().to_numpy(), return_inverse=True)
+def _compact(
+    slot_lists: pa.Array, shown: np.ndarray | slice = slice(None)
+) -> tuple[np.ndarray, np.ndarray]:
+    """A 0/1 matrix over just the slots that these rows' ``shown`` features fill, and the slots."""
+    rows = np.repeat(np.arange(len(slot_lists)), slot_lists.value_lengths())[shown]
+    slots, columns = np.unique(slot_lists.flatten().to_numpy()[shown], return_inverse=True)
     inputs = np.zeros((len(slot_lists), len(slots)), np.float32)
-    inputs[np.repeat(np.arange(len(inputs)), slot_lists.value_lengths()), columns] = 1
+    inputs[rows, columns] = 1
     return inputs, slots

@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.models.shards import shard_count
 from threadlens.session import cached, concurrently
 from threadlens.sources.tables import local_table
 
@@ -31,9 +32,7 @@ class Clustering:
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each vector's nearest ``cluster``, that ``centre`` and the ``squared_distance``."""
         centres = F.lit(self.centres).cast("array<array<double>>")
-        distances = F.transform(
-            centres, lambda centre: _sum(F.zip_with("vector", centre, lambda x, c: (x - c) * (x - c)))
-        )
+        distances = F.transform(centres, lambda centre: _squared_distance(F.col("vector"), centre))
         nearest = F.array_min("_distances")
         cluster = (F.array_position("_distances", nearest) - 1).cast("int")
         added = {"cluster": cluster, "centre": F.get(centres, cluster), "squared_distance": nearest}
@@ -106,13 +105,20 @@ class PointCloud:
 @contextmanager
 def point_cloud(rows: DataFrame, size: int) -> Iterator[PointCloud]:
     """Cache the vectors of ``rows``, which hold ``size`` finite numbers each."""
-    with cached(rows.select("vector", array_to_vector("vector").alias("features"))) as points:
+    with cached(rows.select("vector")) as vectors:
         entries = [F.col("vector")[index] for index in range(size)]
-        n_points, mean, variances = points.agg(
+        n_points, mean, variances = vectors.agg(
             F.count("*"), F.array(*map(F.avg, entries)), F.array(*map(F.var_pop, entries))
         ).first()
+        # K-means makes many short passes, so a small cloud is left to few tasks.
+        n_tasks = shard_count(rows.sparkSession, n_points, least=20_000, most=2_000_000)
+        points = vectors.select(array_to_vector("vector").alias("features")).coalesce(n_tasks)
         yield PointCloud(points, n_points, mean, n_points * sum(variances) if n_points else 0.0)
 
 
+def _squared_distance(point: Column, other: Column) -> Column:
+    return _sum(F.zip_with(point, other, lambda x, y: (x - y) * (x - y)))
+
+
 def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.operators.joins import salted_join
 from threadlens.operators.threads import once_per_comment
+from threadlens.workspace import materialize
 
 # A post can show several texts over time. The hash only has to tell these few apart.
 TEXT_KEY = ("submission_id", "text_hash")
@@ -20,25 +21,30 @@ class Corpus:
 
     A post is a document once per comment. Working on each text once, weighted by its ``copies``,
     gives the same statistics for a fraction of the work, and makes a post with a third of all
-    comments a single row.
+    comments a single row. ``documents`` holds the ``comment_id`` and ``TEXT_KEY`` of each.
     """
 
     threads: DataFrame
+    documents: DataFrame
 
-    def documents(self) -> DataFrame:
-        """``comment_id`` and ``TEXT_KEY`` of every document."""
-        return once_per_comment(self.threads, "submission_id", _text_hash())
+    @classmethod
+    def of(cls, threads: DataFrame) -> Corpus:
+        return cls(threads, once_per_comment(threads, "submission_id", _text_hash()))
+
+    def stored(self) -> Corpus:
+        """The same corpus with its list of documents written, so that no use rereads the posts."""
+        return replace(self, documents=materialize(self.documents))
 
     def texts(self) -> DataFrame:
         """``TEXT_KEY``, ``content`` and ``copies``, its number of documents."""
         texts = self.threads.select("submission_id", "content").distinct()
-        copies = self.documents().groupBy(*TEXT_KEY).agg(F.count("*").alias("copies"))
+        copies = self.documents.groupBy(*TEXT_KEY).agg(F.count("*").alias("copies"))
         return texts.select("*", _text_hash()).join(copies, list(TEXT_KEY))
 
     def per_document(self, per_text: DataFrame, texts: DataFrame) -> DataFrame:
         """Repeat results keyed by ``TEXT_KEY`` for each ``comment_id`` that shows the text."""
         sizes = texts.select(*TEXT_KEY, F.col("copies").alias("count"))
-        joined = salted_join(self.documents(), per_text, TEXT_KEY, ["comment_id"], key_counts=sizes)
+        joined = salted_join(self.documents, per_text, TEXT_KEY, ["comment_id"], key_counts=sizes)
         return joined.drop(*TEXT_KEY)
 
 

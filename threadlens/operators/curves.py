@@ -57,11 +57,12 @@ def compare(results: DataFrame, target: str, score: Column, by: Sequence[str]) -
     new_targets, new_others = F.col("n_target"), F.col("n_other")
     targets, others = F.col("targets"), F.col("others")
     precision = _precision(targets, others)
-    earlier_precision = F.coalesce(_precision(targets - new_targets, others - new_others), precision)
+    before = F.coalesce(_precision(targets - new_targets, others - new_others), precision)
+    counts = ("n_target", "n_other", "n_correct", "n_hits", "n_false_alarms")
     sums = points.groupBy(*by).agg(
-        *(F.sum(n).alias(n) for n in ("n_target", "n_other", "n_correct", "n_hits", "n_false_alarms")),
+        *(F.sum(name).alias(name) for name in counts),
         F.sum(new_others * (targets - new_targets / 2)).alias("pairs_won"),
-        F.sum(new_targets * (earlier_precision + precision) / 2).alias("precision_sum"),
+        F.sum(new_targets * (before + precision) / 2).alias("precision_sum"),
     )
 
     n_target, n_other = F.col("n_target"), F.col("n_other")

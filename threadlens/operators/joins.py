@@ -1,4 +1,4 @@
-"""A lookup join that stays balanced when one key holds a large share of the rows."""
+"""Lookup joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ MAX_SALTS = 20_000
 # Bounds the broadcast. A key that misses the list holds under 1 / MAX_HOT_KEYS of the rows and
 # is joined unsalted.
 MAX_HOT_KEYS = 50_000
+# Rows of one short word and a few numbers: this many take some tens of megabytes.
+MAX_BROADCAST_TERMS = 1_000_000
 
 
 def salted_join(
@@ -49,3 +51,20 @@ def salted_join(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def join_vocabulary(
+    rows: DataFrame,
+    vocabulary: DataFrame,
+    term: str,
+    spread_by: Sequence[str],
+    max_broadcast_terms: int = MAX_BROADCAST_TERMS,
+) -> DataFrame:
+    """Join a stored ``vocabulary`` with one row per ``term`` and its ``count`` in ``rows``.
+
+    It is broadcast if it has few enough terms. Otherwise its most common terms are salted.
+    """
+    values = vocabulary.drop("count")
+    if vocabulary.count() <= max_broadcast_terms:
+        return rows.join(F.broadcast(values), term)
+    return salted_join(rows, values, [term], spread_by, key_counts=vocabulary)

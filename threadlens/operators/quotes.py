@@ -26,8 +26,8 @@ def typed_quotes(downloaded: DataFrame) -> DataFrame:
 
 def date_problems(downloaded: DataFrame) -> DataFrame:
     """One row with the number of downloaded rows and of those whose date is invalid."""
-    invalid = quote_date(F.col("quote_date")).isNull()
-    return downloaded.agg(F.count("*").alias("n_rows"), F.count_if(invalid).alias("n_invalid_dates"))
+    n_invalid = F.count_if(quote_date(F.col("quote_date")).isNull())
+    return downloaded.agg(F.count("*").alias("n_rows"), n_invalid.alias("n_invalid_dates"))
 
 
 def with_post_date(threads: DataFrame) -> DataFrame:

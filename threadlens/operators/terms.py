@@ -12,12 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.numbers import highest_first
-from threadlens.operators.joins import salted_join
+from threadlens.operators.joins import MAX_BROADCAST_TERMS, join_vocabulary, salted_join
 from threadlens.operators.ranking import running_totals, top_rows
 
-# A term is one short word, so this many with their weights take some tens of megabytes.
-MAX_BROADCAST_TERMS = 1_000_000
-
 
 def n_documents(texts: DataFrame) -> Column:
     """The number of documents, those without terms included, as a scalar subquery."""
@@ -92,16 +89,9 @@ def raw_weights(
     keys: Sequence[str],
     max_broadcast_terms: int = MAX_BROADCAST_TERMS,
 ) -> DataFrame:
-    """``keys``, ``term``, ``tf`` and ``weight``: the count times the stored vocabulary's ``idf``.
-
-    A vocabulary that is too large to broadcast is joined with its most common terms salted.
-    """
-    idf = terms.select("term", "idf")
-    if terms.count() <= max_broadcast_terms:
-        joined = counts.join(F.broadcast(idf), "term")
-    else:
-        sizes = terms.select("term", F.col("n_texts").alias("count"))
-        joined = salted_join(counts, idf, ["term"], spread_by=keys, key_counts=sizes)
+    """``keys``, ``term``, ``tf`` and ``weight``: the count times the stored ``terms``' ``idf``."""
+    idf = terms.select("term", "idf", F.col("n_texts").alias("count"))
+    joined = join_vocabulary(counts, idf, "term", keys, max_broadcast_terms)
     return joined.select(*keys, "term", "tf", (F.col("tf") * F.col("idf")).alias("weight"))
 
 

@@ -21,6 +21,8 @@ from threadlens.sources.tables import Tables, local_table
 from threadlens.workspace import materialize
 
 _RESULT_COLUMNS = "model string, side string, actual string, predicted string, p_up double"
+# What stays together on one side of the split.
+SPLIT_KEYS = {"date": ["trade_date"], "row": GRAIN}
 
 
 def trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +38,16 @@ def split_trend_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split(spark, data_dir).groupBy("trade_date", "side").agg(F.count("*").alias("n_rows"))
 
 
+def split_trend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the analytical table row by row, and count each date's rows on either side.
+
+    A date with rows on both sides gives its label away, so scores on this split flatter a model.
+    """
+    dates = _split(spark, data_dir, "row").groupBy("trade_date")
+    sides = (F.count_if(F.col("side") == side).alias(f"n_{side}") for side in (TRAIN, VALIDATION))
+    return dates.agg(*sides)
+
+
 def encode_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spell out the label index and every slot of the feature vector of each analytical row."""
     rows = _split(spark, data_dir)
@@ -62,14 +74,14 @@ def trend_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_trend_forests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, split_by: str = "date"
 ) -> DataFrame:
-    """Fit the three forests and compare them on both sides of the split.
+    """Fit the three forests and compare them on both sides of a split by ``date`` or by ``row``.
 
-    Saves the models and publishes their validation confusion matrices, the five features that
-    matter most to the largest, and the features' correlations.
+    Saves the models and publishes all their scores, their validation confusion matrices, the five
+    features that matter most to the largest, and the features' correlations.
     """
-    outputs, rows = Outputs(spark, out_dir), _split(spark, data_dir)
+    outputs, rows = Outputs(spark, out_dir), _split(spark, data_dir, split_by)
     training = _training(rows)
     encoding = TrendEncoding.fit(training)
     models = forests.fit_forests(training, encoding, list(FORESTS))
@@ -82,14 +94,15 @@ def train_trend_forests(
     no_results = local_table(spark, [], _RESULT_COLUMNS)
     results = reduce(DataFrame.union, concurrently(spark, save_and_score, models), no_results)
     importances = forests.feature_importances(spark, models.get("rf3"), encoding)
-    outputs.write_all(
+    stored = outputs.write_all(
+        forest_scores=curves.compare(results, "up", F.col("p_up"), ["model", "side"]),
         validation_confusion=evaluation.confusion_matrix(
             results.where(F.col("side") == VALIDATION), ["down", "up"], ["model"]
         ),
         top_features=importances.where(F.col("rank") <= 5),
         feature_correlation=_correlations(training, encoding),
     )
-    return curves.compare(results, "up", F.col("p_up"), ["model", "side"]).select(
+    return stored["forest_scores"].select(
         "model",
         "side",
         "n_rows",
@@ -129,8 +142,10 @@ def score_with_saved_forest(
     return scored.select(*kept, "predicted_trend", "p_up", "p_up_before_save")
 
 
-def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyed_split(trend_features(spark, data_dir), ["trade_date"], SEED)
+def _split(spark: SparkSession, data_dir: str, by: str = "date") -> DataFrame:
+    if by not in SPLIT_KEYS:
+        raise ValueError(f"The analytical table is split by date or by row, not by {by}")
+    return keyed_split(trend_features(spark, data_dir), SPLIT_KEYS[by], SEED)
 
 
 def _training(rows: DataFrame) -> DataFrame:

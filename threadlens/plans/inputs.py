@@ -11,6 +11,7 @@ from threadlens.operators.cleaning import TextCleaner
 from threadlens.operators.corpus import Corpus
 from threadlens.operators.threads import label_threads
 from threadlens.sources.tables import Tables
+from threadlens.workspace import materialize
 
 POST_VECTOR_SIZE = 32
 
@@ -30,13 +31,13 @@ def labelled_threads(tables: Tables) -> DataFrame:
 
 
 def post_corpus(tables: Tables) -> Corpus:
-    return Corpus(tables.read("threads"))
+    return Corpus.of(tables.read("threads"))
 
 
-def post_terms(tables: Tables) -> DataFrame:
-    """The distinct post texts with their ``terms`` and ``copies``."""
-    texts = post_corpus(tables).texts()
-    return word_cleaner(tables).annotate(texts, "content", terms="terms").drop("content")
+def post_terms(tables: Tables, corpus: Corpus) -> DataFrame:
+    """The distinct post texts with their ``terms`` and ``copies``, stored for repeated use."""
+    texts = word_cleaner(tables).annotate(corpus.texts(), "content", terms="terms")
+    return materialize(texts.drop("content"))
 
 
 def post_vectors(tables: Tables) -> DataFrame:

@@ -14,8 +14,8 @@ from threadlens.operators.cleaning import TextCleaner
 from threadlens.operators.ngrams import GramVocabulary, filled_slots
 from threadlens.operators.rows import stack
 from threadlens.operators.splits import TEST, TRAIN, stratified_split
-from threadlens.operators.threads import TEXTS, latest_fetches, post_texts
-from threadlens.plans.inputs import post_vectors, sentiment_cleaner, word_cleaner
+from threadlens.operators.threads import TEXTS, latest_fetches, once_per_comment, post_texts
+from threadlens.plans.inputs import post_corpus, post_vectors, sentiment_cleaner, word_cleaner
 from threadlens.session import cached, concurrently
 from threadlens.sources.outputs import Outputs
 from threadlens.sources.tables import Tables, local_table
@@ -142,15 +142,19 @@ def label_with_pretrained_network(
     tables, saved = Tables(spark, data_dir), Outputs(spark, model_dir)
     vocabulary = GramVocabulary.from_table(saved.table("gram_vocabulary").read())
     model = Network.from_table(saved.table(f"{network}_network").read())
-    wanted = {text: {"words": f"{kind}_words"} for kind, text in TEXTS.items()}
-    rows = word_cleaner(tables).annotate_all(tables.read("threads"), wanted)
-    probs, verdicts = {}, []
-    for kind in TEXTS:
-        words = F.col(f"{kind}_words")
-        probs[f"{kind}_probs"] = model.probabilities(vocabulary.features(words))
-        verdicts += _verdict(words, F.col(f"{kind}_probs"), prefix=f"{kind}_")
-    labelled = rows.withColumns(probs).select("comment_id", "submission_id", *verdicts)
-    return labelled.dropDuplicates(["comment_id"])
+    cleaner, corpus, words = word_cleaner(tables), post_corpus(tables).stored(), F.col("words")
+
+    def labelled(rows: DataFrame, kind: str) -> DataFrame:
+        probs = model.probabilities(vocabulary.features(words))
+        scored = cleaner.annotate(rows, TEXTS[kind], words="words").withColumn("probs", probs)
+        verdict = _verdict(words, F.col("probs"), prefix=f"{kind}_")
+        return scored.select(*rows.drop(TEXTS[kind]).columns, *verdict)
+
+    # A post passes through the network once, however many comments it has.
+    texts = materialize(labelled(corpus.texts(), "submission"))
+    posts = corpus.per_document(texts.drop("copies"), texts)
+    comments = once_per_comment(corpus.threads, "submission_id", "comment_body")
+    return labelled(comments, "comment").join(posts, "comment_id")
 
 
 def label_comments_with_model(

@@ -41,7 +41,8 @@ def attach_share_prices(
 def enrich_threads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean, price and flag the thread rows in one pass, and publish their summary tables."""
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
-    enriched = outputs.write("enriched", _enriched(_priced(_cleaned(tables), studio_quotes(tables))))
+    priced = _priced(_cleaned(tables), studio_quotes(tables))
+    enriched = outputs.write("enriched", _enriched(priced))
     outputs.write_all(**_summary_tables(enriched))
     return enriched.select(
         "comment_id",

@@ -25,7 +25,7 @@ def upsert_submissions(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 
 
 def backfill_late_quotes(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Merge the quotes in ``data_dir`` into the priced table in ``out_dir``, or start that table."""
+    """Merge the quotes in ``data_dir`` into the priced table in ``out_dir``, or start it."""
     tables, priced = Tables(spark, data_dir), PricedThreads(Outputs(spark, out_dir))
     if priced.exists():
         priced.backfill(studio_quotes(tables))

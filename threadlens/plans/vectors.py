@@ -10,7 +10,6 @@ from threadlens.models.word_vectors import learn_word_vectors
 from threadlens.plans.inputs import POST_VECTOR_SIZE, post_corpus, post_terms, post_vectors
 from threadlens.sources.outputs import Outputs
 from threadlens.sources.tables import Tables
-from threadlens.workspace import materialize
 
 WORD_VECTOR_SIZE = 3
 N_CLUSTERS, MAX_SWEPT_CLUSTERS = 6, 14
@@ -76,5 +75,5 @@ def cluster_vectors(
 
 
 def _word_vectors(tables: Tables) -> DataFrame:
-    texts = materialize(post_terms(tables))
-    return learn_word_vectors(post_corpus(tables), texts, WORD_VECTOR_SIZE)
+    corpus = post_corpus(tables).stored()
+    return learn_word_vectors(corpus, post_terms(tables, corpus), WORD_VECTOR_SIZE)

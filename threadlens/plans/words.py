@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.operators import terms, tokens
-from threadlens.operators.corpus import TEXT_KEY
+from threadlens.operators import phrases, terms, tokens
+from threadlens.operators.corpus import TEXT_KEY, Corpus
 from threadlens.operators.threads import once_per_comment
 from threadlens.plans.inputs import post_corpus, post_terms, sentiment_cleaner, word_cleaner
 from threadlens.presets import WORD_CLOUD_FILLER
@@ -46,7 +46,8 @@ def analysis_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the posts' term dictionary, with ids, frequencies and inverse document frequencies."""
-    texts = materialize(post_terms(Tables(spark, data_dir)))
+    tables = Tables(spark, data_dir)
+    texts = post_terms(tables, post_corpus(tables))
     numbered = terms.with_term_ids(_vocabulary(texts).drop("n_texts"))
     return numbered.select("term", "term_id", "n_occurrences", "doc_freq", "idf")
 
@@ -54,16 +55,17 @@ def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the posts' document-term matrix, as counts and as unit-length TF-IDF scores."""
     tables = Tables(spark, data_dir)
-    texts = materialize(post_terms(tables))
-    scores = _scores(texts, materialize(_vocabulary(texts)))
-    return post_corpus(tables).per_document(scores, texts)
+    corpus = post_corpus(tables).stored()
+    texts = post_terms(tables, corpus)
+    return corpus.per_document(_scores(texts, materialize(_vocabulary(texts))), texts)
 
 
 def top_tfidf_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """List the most characteristic terms of every document."""
     tables = Tables(spark, data_dir)
-    texts = materialize(post_terms(tables))
-    return _leading_terms(tables, texts, materialize(_vocabulary(texts)), n)
+    corpus = post_corpus(tables).stored()
+    texts = post_terms(tables, corpus)
+    return _leading_terms(corpus, texts, materialize(_vocabulary(texts)), n)
 
 
 def top_words_report(
@@ -74,9 +76,10 @@ def top_words_report(
     Publishes the statistics of every term, and each document's terms with the highest TF-IDF.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
-    texts = materialize(post_terms(tables))
+    corpus = post_corpus(tables).stored()
+    texts = post_terms(tables, corpus)
     vocabulary = outputs.write("term_statistics", _vocabulary(texts))
-    outputs.write("top_tfidf_terms", _leading_terms(tables, texts, vocabulary, n))
+    outputs.write("top_tfidf_terms", _leading_terms(corpus, texts, vocabulary, n))
     return terms.most_frequent(vocabulary.select("term", "n_occurrences"), n)
 
 
@@ -90,6 +93,14 @@ def word_cloud_weights(spark: SparkSession, data_dir: str, n: int = 200) -> Data
     return terms.cloud_weights(counts, n).withColumnRenamed("term", "word")
 
 
+def word_cloud_phrases(
+    spark: SparkSession, data_dir: str, min_score: float = phrases.MIN_SCORE
+) -> DataFrame:
+    """Find the pairs of terms that the posts use as one phrase, which a word cloud keeps whole."""
+    tables = Tables(spark, data_dir)
+    return phrases.collocations(post_terms(tables, post_corpus(tables)), min_score)
+
+
 def top_words_by_sentiment(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """List the most frequent words of negative, of neutral and of positive comments."""
     tables, per = Tables(spark, data_dir), ["comment_sentiment"]
@@ -110,6 +121,6 @@ def _scores(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return terms.unit_scores(weights, TEXT_KEY)
 
 
-def _leading_terms(tables: Tables, texts: DataFrame, vocabulary: DataFrame, n: int) -> DataFrame:
+def _leading_terms(corpus: Corpus, texts: DataFrame, vocabulary: DataFrame, n: int) -> DataFrame:
     leading = terms.most_characteristic(_scores(texts, vocabulary).drop("tf"), n, TEXT_KEY)
-    return post_corpus(tables).per_document(leading, texts)
+    return corpus.per_document(leading, texts)

@@ -23,6 +23,8 @@ RECORDS_PER_FILE = 250_000
 
 # What CSV readers call a column that has no name in the header.
 _INDEX_NAME = re.compile(r"|_c0|Unnamed: \d+(\.\d+)*")
+# Cleaned words hold only letters, so none needs escaping.
+_LISTED_WORD = "'([^']*+)'"
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
@@ -34,13 +36,16 @@ def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType | str,
+    schema: StructType | str | None = None,
     header: bool = True,
     line_end: str = "\n",
 ) -> DataFrame:
-    """Read CSV files whose fields may span lines. Empty fields are null; a bad record fails."""
+    """Read CSV files whose fields may span lines. Empty fields are null; a bad record fails.
+
+    Without a ``schema``, headed files are read twice to infer one, and others are read as text.
+    """
     options = {**_DIALECT, "lineSep": line_end, "multiLine": True, "mode": "FAILFAST"}
-    return spark.read.options(**options).csv(path, schema=schema, header=header)
+    return spark.read.options(**options).csv(path, schema, header=header, inferSchema=header)
 
 
 def drop_index_columns(rows: DataFrame) -> DataFrame:
@@ -63,10 +68,10 @@ def to_indexed_layout(rows: DataFrame) -> DataFrame:
 
 def read_indexed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headed CSV in the layout of ``to_indexed_layout`` back into ``schema``."""
-    lists = {f.name: f.dataType for f in schema if isinstance(f.dataType, ArrayType)}
+    lists = [field.name for field in schema if isinstance(field.dataType, ArrayType)]
     as_stored = [StructField(f.name, StringType()) if f.name in lists else f for f in schema]
     rows = read_csv(spark, path, StructType([StructField("_c0", StringType()), *as_stored]))
-    restored = {name: F.from_json(name, kind) for name, kind in lists.items()}
+    restored = {name: F.regexp_extract_all(name, F.lit(_LISTED_WORD)) for name in lists}
     return drop_index_columns(rows).withColumns(restored)
 
 

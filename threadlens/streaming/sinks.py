@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from threadlens.folders import Folder
+from threadlens.session import default_settings
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+# State lives off the heap, and a batch uploads its changes to it rather than a whole snapshot.
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class UpsertedTable(Protocol):
@@ -48,19 +54,6 @@ def upsert_into(stream: DataFrame, table: UpsertedTable) -> DataFrame:
 def _catch_up(writer: DataStreamWriter, table: Folder) -> None:
     """Process what has landed since the table's checkpoint, batch by batch, and stop."""
     writer = writer.option("checkpointLocation", (table / "_checkpoint").path)
-    with _state_on_disk(table.spark):
+    with default_settings(table.spark, _STATE_SETTINGS):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in the block keep state off the heap, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
