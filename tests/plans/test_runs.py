@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import logging
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -63,6 +64,11 @@ def test_the_help_lists_every_job(capsys):
     assert set(cli.all_jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_documentation_lists_every_job():
+    text = (Path(__file__).parents[2] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE) == list(cli.all_jobs())
+
+
 def test_invalid_quote_dates_are_reported(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", daily_quotes=[("3/7/23",), ("Total",), (None,)])
     ingest.load_daily_quotes(spark, data_dir, tmp_path)
