@@ -11,11 +11,13 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from threadlens.models import dirichlet, topics
+from threadlens.models.forests import TrendEncoding
 from threadlens.models.networks import Network, fit_networks
 from threadlens.models.prices import fit_price_model
 from threadlens.models.shards import sharded
 from threadlens.models.term_slots import TermSlots
 from threadlens.models.vectors import point_cloud
+from threadlens.operators.trend import AVERAGES, DAILY_COUNTS
 
 THEMES = [[f"{theme}{n}" for n in range(10)] for theme in "abc"]
 
@@ -77,6 +79,15 @@ def test_terms_beyond_the_limit_share_slots_and_still_count(themed_texts):
     assert tuple(shared_out.first()) == (30, counts.sum())
 
 
+def test_a_single_topic_counts_exactly_and_lists_tied_terms_in_order(table):
+    terms = [f"t{n:02d}" for n in range(40)]
+    texts = table("id int, copies bigint, terms array<string>", [(0, 3, terms), (1, 4, terms)])
+    with topics.topic_corpus(texts, ["id"]) as corpus:
+        (model,) = corpus.fit([1], passes=1, seed=1)
+    assert model.counts.tolist() == [[7] * 40]
+    assert [term for _, _, term, _ in model.top_terms(20)] == terms[:20]
+
+
 def test_the_most_frequent_terms_get_the_first_slots(table):
     counts = table("term string, n_occurrences int", [("b", 5), ("a", 5), ("c", 9), ("d", 1)])
     slots = TermSlots.fit(counts, max_terms=3)
@@ -96,6 +107,18 @@ def test_a_network_learns_what_no_linear_model_can_and_can_be_restored(spark):
     assert [np.argmax(p) for _, p in sorted(probs)] == [1, 2, 2, 1]
 
 
+def test_categories_that_training_never_saw_get_the_next_index(table):
+    days = [("up", day, "neutral") for day in ("Mon", "Mon", "Tue", "Wed")]
+    numbers = dict.fromkeys(["comment_score", "volume", *DAILY_COUNTS, *AVERAGES], F.lit(9))
+    training, unseen = (
+        table("stock_trend string, submission_weekday string, comment_sentiment string", rows)
+        for rows in (days, [("down", "Sun", "positive")])
+    )
+    encoded = TrendEncoding.fit(training).encode(unseen.withColumns(numbers)).first()
+    assert encoded.label_index == 1
+    assert encoded.features.toArray().tolist() == [9, 0, 0, 9, 9, 9, 9, 1, 9, 9]
+
+
 def test_the_price_model_minimises_huber_loss_despite_outliers(table):
     x = np.linspace(0, 1, 201)
     y = np.where(np.arange(201) % 50 == 0, 500, 0.1 + 0.8 * x)

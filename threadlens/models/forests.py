@@ -68,19 +68,18 @@ class TrendEncoding:
     @cached_property
     def stages(self) -> list[Transformer]:
         """Stages that add ``label_index`` and ``features``. Unseen values get the next index."""
-        indexer = StringIndexerModel.from_arrays_of_labels(
-            [self.categories[name] for name in _INDEXES],
-            inputCols=list(_INDEXES),
-            outputCols=list(_INDEXES.values()),
-            handleInvalid="keep",
-        )
+        # One each: from_arrays_of_labels pads the shorter lists, which moves the unseen index.
+        indexers = [
+            StringIndexerModel.from_labels(self.categories[name], name, index, handleInvalid="keep")
+            for name, index in _INDEXES.items()
+        ]
         # OneHotEncoder can blank the last weekday or the unseen ones, but not both.
         n_slots = len(self.categories["submission_weekday"][:-1])
         one_hot = [f"CAST(weekday_index = {n} AS DOUBLE) AS weekday_{n}" for n in range(n_slots)]
         # As a plain number, because a forest refuses more categories than it has training rows.
         sentiment = "CAST(sentiment_index AS INT) AS sentiment_number"
         return [
-            indexer,
+            *indexers,
             SQLTransformer(statement=f"SELECT *, {', '.join([sentiment, *one_hot])} FROM __THIS__"),
             VectorAssembler(inputCols=list(self.feature_columns().values()), outputCol="features"),
         ]
