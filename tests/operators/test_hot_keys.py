@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, plan_of
 from threadlens.operators.joins import salted_join
 from threadlens.operators.ranking import running_totals, top_rows
-from threadlens.operators.rows import first_per_key, last_per_key
+from threadlens.operators.rows import drop_nearby_copies, first_per_key, last_per_key
 from threadlens.operators.splits import keyed_split, stratified_split
 
 
@@ -73,6 +73,13 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert_same_rows(leading.where("key = 0"), [(0, 1, 999), (0, 2, 998)])
 
 
+def test_copies_thin_out_before_any_shuffle(spark):
+    key = F.when(F.col("id") % 3 > 0, F.col("id"))
+    thinned = drop_nearby_copies(spark.range(3000, numPartitions=2).select(key.alias("key")))
+    assert "Exchange" not in plan_of(thinned)
+    assert_same_rows(thinned, [(None,), (None,), *((n,) for n in range(3000) if n % 3)])
+
+
 def test_picking_a_row_keeps_its_nulls(table):
     rows = table("key int, at int, text string", [(1, 2, None), (1, 1, "old"), (1, None, "oldest")])
     assert_same_rows(last_per_key(rows, ["key"], ["at"]), [(1, 2, None)])

@@ -44,5 +44,5 @@ class Folder:
         return child
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(str(self.path))
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(str(self.path))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

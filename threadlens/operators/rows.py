@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,21 @@ def _pick_per_key(
     return picked.select(*keys, "_row.*").select(*rows.columns)
 
 
+def drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows in each batch of a task, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no such step of its own, and would send every copy of a much
+    repeated row to the same task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)
+
+
 def stack(rows: DataFrame, keep: Sequence[str], views: Iterable[Mapping[str, Column]]) -> DataFrame:
     """The union of several projections of ``rows``, computed in a single pass over them."""
     structs = [F.struct(*(value.alias(name) for name, value in view.items())) for view in views]

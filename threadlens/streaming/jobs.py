@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.times import event_date, event_time, hour_start
 from threadlens.operators import quotes, summaries
+from threadlens.operators.rows import drop_nearby_copies
 from threadlens.plans.inputs import sentiment_cleaner, studio_quotes
 from threadlens.sources.outputs import Outputs
 from threadlens.sources.stored import KeyedTable
@@ -51,7 +52,10 @@ def stream_hourly_sentiment(
     lookup_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep the comment sentiment of every clock hour up to date as thread rows arrive."""
+    """Keep the comment sentiment of every clock hour up to date as thread rows arrive.
+
+    A comment counts once, however far apart its copies arrive.
+    """
     threads = Tables(spark, data_dir).stream("threads", files_per_batch)
     hour = hour_start(event_time(F.col("timestamp_comment")))
     counts = _sentiment_counts(threads, Tables(spark, lookup_dir or data_dir), "comment_body", hour)
@@ -67,7 +71,10 @@ def stream_daily_sentiment_prices(
     lookup_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep each day's post sentiment beside its share price up to date as thread rows arrive."""
+    """Keep each day's post sentiment beside its share price up to date as thread rows arrive.
+
+    A late row corrects its own day. Days without trading keep their counts and have no price.
+    """
     lookups = Tables(spark, lookup_dir or data_dir)
     threads = Tables(spark, data_dir).stream("threads", files_per_batch)
     counts = _sentiment_counts(threads, lookups, "content", event_date(F.col("timestamp_init")))
@@ -83,7 +90,10 @@ def stream_community_counts(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep each community's daily number of fetched posts up to date."""
+    """Keep each community's daily number of fetched posts up to date.
+
+    Every row counts, on the day on which its post was written.
+    """
     posts = Tables(spark, data_dir).stream("submissions", files_per_batch)
     dated = posts.withColumn("post_date", F.col("created_utc").cast("date"))
     keys = ["subreddit", "post_date"]
@@ -98,7 +108,11 @@ def stream_pair_comments(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep every comment paired with the current state of its post while both arrive."""
+    """Keep every comment paired with the current state of its post while both arrive.
+
+    A comment that comes before its post waits for it, and a later fetch of a post updates all its
+    pairs.
+    """
     tables = Tables(spark, data_dir)
     both = fetches(*(tables.stream(n, files_per_batch) for n in ("submissions", "post_comments")))
     return upsert_into(both, CommentPairs(Outputs(spark, out_dir).folder / "comment_pairs"))
@@ -110,7 +124,10 @@ def stream_price_trend(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep every share's latest direction and scaled price up to date as daily prices arrive."""
+    """Keep every share's latest direction and scaled price up to date as daily prices arrive.
+
+    Latest means by trading day, not by arrival, so a late price still moves the scale.
+    """
     prices = Tables(spark, data_dir).stream("price_history", files_per_batch)
     return upsert_into(prices, LatestPrices(Outputs(spark, out_dir).folder / "latest_prices"))
 
@@ -119,5 +136,5 @@ def _sentiment_counts(threads: DataFrame, lookups: Tables, text: str, period: Co
     """Running class counts per ``period``. Texts are labelled first, so none is ever shuffled."""
     dated = threads.select("comment_id", period.alias("period"), text).na.drop(subset=["period"])
     labelled = sentiment_cleaner(lookups).annotate(dated, text, sentiment="sentiment").drop(text)
-    once = labelled.dropDuplicates(["comment_id"])
+    once = drop_nearby_copies(labelled).dropDuplicates(["comment_id"])
     return once.groupBy("period").agg(*summaries.sentiment_counts("sentiment"))
