@@ -36,7 +36,9 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(
     skipped = {record.args[0] for record in caplog.records if record.msg.startswith("Skipping")}
     assert skipped == {"cleaned", "quotes", "quote_problems", "priced"}
     outputs = Outputs(spark, tmp_path)
-    for name in ("run_all_stages", "length_distribution", "sentiment_by_weekday"):
+    totals = outputs.table("daily_totals").read()
+    assert_matches_sql(totals, statement("run_all_stages"), awkward_dir)
+    for name in ("length_distribution", "sentiment_by_weekday"):
         assert_matches_sql(outputs.table(name).read(), statement(name), awkward_dir)
 
 
@@ -58,6 +60,14 @@ def test_options_reach_the_job_and_its_reports_are_published(spark, awkward_dir,
     assert list(shape.n_rows) == [len(awkward.tables()["post_comments"])] * 8
 
 
+def test_a_result_is_stored_once_whether_by_the_job_or_for_it(spark, awkward_dir, tmp_path):
+    for job in ("posts_per_community", "upsert_submissions"):
+        cli.main([job, awkward_dir, str(tmp_path)])
+    assert {path.name for path in tmp_path.iterdir()} == {"posts_per_community", "current_posts"}
+    counts = Outputs(spark, tmp_path).table("posts_per_community").read()
+    assert_matches_sql(counts, statement("posts_per_community"), awkward_dir)
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main(["--help"])

@@ -52,9 +52,9 @@ def test_the_classifier_and_the_end_of_its_learning_curve(spark, medium_dir, spl
     assert lead_over_largest_class(results) >= 0.05
 
     accuracy = pytest.approx((results.actual == results.predicted).mean())
-    assert published(spark, tmp_path, "test_scores").accuracy[0] == accuracy
-    assert published(spark, tmp_path, "test_confusion").n_rows.sum() == len(results)
-    assert published(spark, tmp_path, "test_roc_curve").tpr.max() == 1
+    assert published(spark, tmp_path, "classifier_scores").accuracy[0] == accuracy
+    assert published(spark, tmp_path, "classifier_confusion").n_rows.sum() == len(results)
+    assert published(spark, tmp_path, "classifier_roc_curve").tpr.max() == 1
 
     epochs = sorted(sentiment.sentiment_learning_curve(spark, medium_dir).collect())
     sizes = (len(split) - len(results), len(results))
@@ -68,7 +68,7 @@ def test_both_networks_learn_and_a_saved_one_labels_all_threads(spark, medium_di
     for _, of_network in results.groupby("network"):
         assert_judges_the_test_posts(of_network, split)
         assert lead_over_largest_class(of_network) > 0
-    assert len(published(spark, tmp_path, "test_confusion")) == 18
+    assert len(published(spark, tmp_path, "network_confusion")) == 18
 
     labels = sentiment.label_with_pretrained_network(spark, medium_dir, tmp_path).toPandas()
     by_lexicon = frame(statement("clean_and_label_threads"), medium_dir).set_index("comment_id")

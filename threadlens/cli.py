@@ -54,7 +54,11 @@ def all_jobs() -> dict[str, Job]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, store its result under the job's name and print the first rows."""
+    """Run one job and print the first rows of its result.
+
+    A job that takes an ``out_dir`` stores its own tables. Any other's result is stored under the
+    job's name.
+    """
     parser = _parser()
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -67,7 +71,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = job(spark, **options)
     except SchemaMismatch as mismatch:
         parser.exit(1, f"{parser.prog}: {mismatch}\n")
-    Outputs(spark, arguments.out_dir).write(arguments.job, result).show(arguments.show)
+    if "out_dir" not in wanted:
+        result = Outputs(spark, arguments.out_dir).write(arguments.job, result)
+    result.show(arguments.show)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -83,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job).replace("``", "")
         summary = text.splitlines()[0]
         command = commands.add_parser(name, parents=[common], help=summary, description=text)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "data_dir", "out_dir"):
                 _add_option(command, parameter)

@@ -1,5 +1,6 @@
 """The batch jobs.
 
 Each is a function of a session and the folder of input tables, and returns its result as a
-DataFrame. Jobs that also publish tables, reports or models take an ``out_dir``; see ``Outputs``.
+DataFrame. A job that takes an ``out_dir`` stores that result there, with any reports and models
+that go with it; see ``Outputs``.
 """

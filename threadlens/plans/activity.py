@@ -16,14 +16,21 @@ from threadlens.sources.tables import Tables
 
 
 def first_row_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the row with the smallest ``comment_id`` for each distinct post text."""
+    """Keep the row with the smallest ``comment_id`` for each distinct post text.
+
+    For figures in which a post should count once. Texts are compared exactly, so different posts
+    with equal text fall together.
+    """
     threads = Tables(spark, data_dir).read("threads")
     posts = threads.select("comment_id", "submission_id", "content", "score", "timestamp_init")
     return first_per_key(posts, ["content"], ["comment_id"])
 
 
 def movie_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the distinct post texts that do and do not talk about a movie."""
+    """Count the distinct post texts that do and do not talk about a movie.
+
+    A text does if a movie keyword is part of its cleaned form. Both rows are always there.
+    """
     tables = Tables(spark, data_dir)
     texts = tables.read("threads").select("content").distinct()
     cleaned = word_cleaner(tables).annotate(texts, "content", cleaned="cleaned")
@@ -34,14 +41,20 @@ def movie_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_distribution(spark: SparkSession, data_dir: str, bin_width: int = 1) -> DataFrame:
-    """Give the histograms of stored post length and comment length."""
+    """Give the histograms of stored post length and comment length.
+
+    One row per ``kind`` and bin that occurs. A post counts once per comment.
+    """
     threads = Tables(spark, data_dir).read("threads")
     lengths = once_per_comment(threads, "submission_length", "comment_length")
     return summaries.length_distribution(lengths, bin_width)
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles and the upper tail of text lengths and scores."""
+    """Estimate the quartiles and the upper tail of text lengths and scores.
+
+    Each estimate is a value that occurs, within 0.02 percent of the rows of the true rank.
+    """
     measures = ["submission_length", "comment_length", "score", "comment_score"]
     rows = once_per_comment(Tables(spark, data_dir).read("threads"), *measures)
     return sketches.quantiles(rows, measures, percents=[25, 50, 75, 90, 99])
@@ -60,14 +73,21 @@ def sentiment_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at what hour of the day comments are most positive."""
+    """Show at what hour of the day comments are most positive.
+
+    One row per hour that has comments, over all dates: the three class counts and the positive
+    share, ``pos_rate``. Comments whose time cannot be read are left out.
+    """
     hour = F.hour(event_time(F.col("timestamp_comment"))).alias("comment_hour")
     rows = once_per_comment(labelled_threads(Tables(spark, data_dir)), hour, "comment_sentiment")
     return summaries.sentiment_by(rows, "comment_hour", "comment_sentiment")
 
 
 def sentiment_by_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the hourly comment sentiment up to night, morning, afternoon and evening."""
+    """Roll the hourly comment sentiment up to night, morning, afternoon and evening.
+
+    ``pos_rate`` is the mean of the hourly rates, so a busy hour weighs no more than a quiet one.
+    """
     return summaries.sentiment_by_daypart(sentiment_by_hour(spark, data_dir))
 
 

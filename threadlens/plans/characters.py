@@ -17,14 +17,21 @@ from threadlens.workspace import materialize
 
 
 def tag_character_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag each thread row whose post names a character with the first one that it names."""
+    """Tag each thread row whose post names a character with the first one that it names.
+
+    Names match whole cleaned words, and ``word_no`` is the place of the match among them.
+    """
     tables = Tables(spark, data_dir)
     tagged = _tagged_rows(tables.read("threads"), word_cleaner(tables))
     return once_per_comment(tagged, "submission_id", "topic", "word_no")
 
 
 def character_topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare row counts, scores and comment lengths across characters and post sentiment."""
+    """Compare row counts, scores and comment lengths across characters and post sentiment.
+
+    One row per character and sentiment that occur together, with each measure's least, greatest and
+    mean value.
+    """
     tables, keys = Tables(spark, data_dir), ["topic", "submission_sentiment"]
     measures = ["submission_score", "comment_score", "comment_length"]
     threads = tables.read("threads").withColumnRenamed("score", "submission_score")
@@ -33,7 +40,10 @@ def character_topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def character_topic_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each character's attention and comment sentiment by day, beside the share price."""
+    """Follow each character's attention and comment sentiment by day, beside the share price.
+
+    The day is that of the post. Days without trading keep their row and have no price.
+    """
     tables = Tables(spark, data_dir)
     cleaner = sentiment_cleaner(tables)
     dated = quotes.with_post_date(tables.read("threads")).na.drop(subset=["new_date"])
@@ -58,7 +68,11 @@ def character_topic_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def character_topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well the most frequent terms of each character's posts belong together."""
+    """Measure how well the most frequent terms of each character's posts belong together.
+
+    This is UMass coherence over the top 20 terms: the higher, the more documents they share. It
+    gives learned topics something to be compared with.
+    """
     texts = materialize(_tagged_texts(Tables(spark, data_dir)))
     top_terms = terms.most_frequent(_topic_terms(texts), topic_stats.TOP_TERMS, per=["topic"])
     scores = topic_stats.coherence(top_terms, texts, ["topic"])
@@ -68,13 +82,20 @@ def character_topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def character_topic_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each character's prevalence and most relevant terms, as a topic explorer shows them."""
+    """Give each character's prevalence and most relevant terms, as a topic explorer shows them.
+
+    At a ``lambda_percent`` of 100 terms are ranked by frequency; at 60, terms that are special to
+    the character move up.
+    """
     topic_terms = materialize(_topic_terms(_tagged_texts(Tables(spark, data_dir))))
     return topic_stats.relevant_terms(topic_terms)
 
 
 def character_topic_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far apart the vocabularies of each two characters' posts are."""
+    """Measure how far apart the vocabularies of each two characters' posts are.
+
+    The Jensen-Shannon divergence is 0 for equal term distributions and ln 2 for disjoint ones.
+    """
     topic_terms = materialize(_topic_terms(_tagged_texts(Tables(spark, data_dir))))
     return topic_stats.divergences(topic_terms, CHARACTERS)
 

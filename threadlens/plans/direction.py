@@ -26,7 +26,12 @@ SPLIT_KEYS = {"date": ["trade_date"], "row": GRAIN}
 
 
 def trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the analytical table of daily sentiment, scores, volume and the share's direction."""
+    """Build the analytical table of daily sentiment, scores, volume and the share's direction.
+
+    One row per trading day, comment score, weekday and comment sentiment. Thread rows with missing
+    values are left out. The direction is that of the same day, so this explains rather than
+    forecasts.
+    """
     tables = Tables(spark, data_dir)
     days = series.price_trend(discussed_days(tables)).select("trade_date", "volume", "stock_trend")
     rows = trend.complete_rows_on(quotes.with_post_date(tables.read("threads")), days)
@@ -49,7 +54,11 @@ def split_trend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spell out the label index and every slot of the feature vector of each analytical row."""
+    """Spell out the label index and every slot of the feature vector of each analytical row.
+
+    This shows exactly what the forests see. Categories are indexed by their frequency on the
+    training side, and the weekday is one-hot encoded.
+    """
     rows = _split(spark, data_dir)
     encoding = TrendEncoding.fit(_training(rows))
     slots = F.posexplode(vector_to_array("features")).alias("slot", "feature_value")
@@ -68,7 +77,10 @@ def encode_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the numeric features and the indexed label on the training rows."""
+    """Correlate the numeric features and the indexed label on the training rows.
+
+    One row per ordered pair, with Pearson's ``r``; it is null for a constant feature.
+    """
     training = _training(_split(spark, data_dir))
     return _correlations(training, TrendEncoding.fit(training))
 
@@ -126,7 +138,11 @@ def trend_feature_importance(spark: SparkSession, data_dir: str, forest: str = "
 def score_with_saved_forest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, forest: str = "rf1"
 ) -> DataFrame:
-    """Save a forest, load it again and score every analytical row with both copies."""
+    """Save a forest, load it again and score every analytical row with both copies.
+
+    The saved pipeline includes the encoding and the label names, so it scores plain analytical
+    rows. ``p_up_before_save`` shows that nothing was lost on the way.
+    """
     outputs, rows = Outputs(spark, out_dir), _split(spark, data_dir)
     kept = [*GRAIN, "side", "stock_trend"]
     encoding = TrendEncoding.fit(_training(rows))
@@ -139,7 +155,8 @@ def score_with_saved_forest(
     before = forests.score(model, encoding.spread(rows)).drop("predicted_trend")
     before = before.withColumnRenamed("p_up", "p_up_before_save")
     scored = forests.score(outputs.load_model(forest), before)
-    return scored.select(*kept, "predicted_trend", "p_up", "p_up_before_save")
+    predictions = scored.select(*kept, "predicted_trend", "p_up", "p_up_before_save")
+    return outputs.write("forest_predictions", predictions)
 
 
 def _split(spark: SparkSession, data_dir: str, by: str = "date") -> DataFrame:

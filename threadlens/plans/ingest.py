@@ -19,7 +19,11 @@ from threadlens.sources.tables import Tables
 def ingest_thread_exports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the distinct valid export records as thread rows, and quarantine the others."""
+    """Store the distinct valid export records as thread rows, and quarantine the others.
+
+    A record is rejected, never repaired, if it is empty, breaks the quoting, has the wrong number
+    of fields, holds a bad integer or lacks an id.
+    """
     records = _parsed_exports(Tables(spark, data_dir))
     accepted = records.where(F.col("reason").isNull()).select(*THREADS.names).distinct()
     stored = Outputs(spark, out_dir).write_all(threads=accepted, quarantine=_rejected(records))
@@ -32,7 +36,11 @@ def rejected_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_daily_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the studio's quotes with one row per trading day, and report the invalid dates."""
+    """Store the studio's quotes with one row per trading day, and report the invalid dates.
+
+    Dates are month/day/two-digit year. Of several rows for a day the one with the greatest volume
+    is kept, and prices that are not finite become null.
+    """
     downloaded = Tables(spark, data_dir).read("daily_quotes")
     stored = Outputs(spark, out_dir).write_all(
         quotes=quotes.typed_quotes(downloaded), quote_problems=quotes.date_problems(downloaded)
@@ -68,7 +76,10 @@ def convert_cleaned_corpus(
 
 
 def unnest_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each rater's annotation a row, keeping the posts that have none."""
+    """Give each rater's annotation a row, keeping the posts that have none.
+
+    ``annotation_no`` runs from 1. A post without annotations gets one row, numbered 0.
+    """
     labels = Tables(spark, data_dir).read("post_labels").select("submission_id", "annotations")
     return unnest(labels, "annotations", "annotation_no")
 

@@ -27,13 +27,19 @@ def discussed_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discussed_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each trading day that has posts as up or down against the previous such day."""
+    """Label each trading day that has posts as up or down against the previous such day.
+
+    An unchanged price counts as up. The first day has nothing to compare with and is left out.
+    """
     trend = series.price_trend(discussed_days(Tables(spark, data_dir)))
     return trend.drop("volume", "previous_date")
 
 
 def price_trend_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the daily change and direction of every share's opening price."""
+    """Give the daily change and direction of every share's opening price.
+
+    Days without a finite open are skipped, and each share's first day is left out.
+    """
     return series.price_trend(_opens(spark, data_dir), _SYMBOL).select(
         "symbol", "trade_date", "previous_date", "open_price", "stock_change", "stock_trend"
     )
@@ -47,21 +53,31 @@ def price_lookback_windows(spark: SparkSession, data_dir: str, lookback: int = 5
 
 
 def scale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale each share's opening prices to the unit range, and back."""
+    """Scale each share's opening prices to the unit range, and back.
+
+    Each share has its own ``low`` and ``high``, which lets one model learn from cheap and dear
+    shares alike. A constant price scales to 0.
+    """
     scaled = series.scale(_opens(spark, data_dir), _SYMBOL)
     restored = from_unit_range(F.col("scaled"), F.col("low"), F.col("high"))
     return scaled.withColumn("restored", restored).drop("open_price")
 
 
 def price_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the forecast that a share opens as it did the day before, which a model must beat."""
+    """Score the forecast that a share opens as it did the day before, which a model must beat.
+
+    One row per share, with its mean squared error, the root of that, and R squared.
+    """
     days = series.price_trend(_opens(spark, data_dir), _SYMBOL)
     scores = evaluation.regression_scores(days, "open_price", "previous_open", _SYMBOL)
     return scores.withColumnRenamed("n_rows", "n_days")
 
 
 def sentiment_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate every share's daily change with that day's share of positive posts."""
+    """Correlate every share's daily change with that day's share of positive posts.
+
+    ``r`` is Pearson's, over the days that have both; it is null if either is constant.
+    """
     changes = series.price_trend(_opens(spark, data_dir), _SYMBOL)
     # One number per day, so the calendar bounds the broadcast, and the prices stay by symbol.
     rates = F.broadcast(daily_sentiment(spark, data_dir).select("post_date", "pos_rate"))
@@ -96,7 +112,10 @@ def predict_share_price(
 
 
 def backtest_price_model(spark: SparkSession, data_dir: str, lookback: int = 1) -> DataFrame:
-    """Train on every share's earlier days and predict its later ones, scaling by the earlier."""
+    """Train on every share's earlier days and predict its later ones, scaling by the earlier.
+
+    The latest fifth of each share's days is held out, so no prediction uses a later price.
+    """
     split = chronological_split(_opens(spark, data_dir), _SYMBOL, min_training_days=lookback + 1)
     scaled = series.scale(split, _SYMBOL, fit_on=F.col("side") == TRAIN)
     windows = materialize(_windows(scaled, lookback, _SYMBOL))

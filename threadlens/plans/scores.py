@@ -14,7 +14,10 @@ _MODEL = ["model_name"]
 
 
 def predicted_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn logged probabilities into a class; rows with unusable probabilities get nulls."""
+    """Turn logged probabilities into a class; rows with unusable probabilities get nulls.
+
+    The most probable class wins, and the first of negative, neutral and positive on a tie.
+    """
     log = Tables(spark, data_dir).read("model_scores")
     probs = F.col("probs")
     usable = log.withColumn("probs", F.when(are_probabilities(probs), probs))
@@ -39,25 +42,37 @@ def accuracy_and_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each model's cross-entropy and mean squared error."""
+    """Measure each model's cross-entropy and mean squared error.
+
+    Unlike accuracy, these also tell whether a model's probabilities can be trusted.
+    """
     scores = evaluation.classification_scores(_results(spark, data_dir), CLASSES, _MODEL)
     return scores.select(*_MODEL, "n_rows", "cross_entropy", "squared_error")
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the whole one-against-rest ROC curve of every model and class."""
+    """Give the whole one-against-rest ROC curve of every model and class.
+
+    There is a point at every distinct score, as ``threshold``; none is thinned out.
+    """
     scored = curves.one_against_rest(_results(spark, data_dir), CLASSES, CLASSES, _MODEL)
     return curves.roc_curve(scored, [*_MODEL, "target"])
 
 
 def approx_roc_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the one-against-rest ROC area of every model and class without sorting the log."""
+    """Estimate the one-against-rest ROC area of every model and class without sorting the log.
+
+    The estimate is within 0.002 of the true area, and both row counts are exact.
+    """
     scored = curves.one_against_rest(_results(spark, data_dir), CLASSES, CLASSES, _MODEL)
     return sketches.roc_area(scored, [*_MODEL, "target"])
 
 
 def compare_models(spark: SparkSession, data_dir: str, target: str = "positive") -> DataFrame:
-    """Compare the models on accuracy, and on ROC and precision-recall area for one class."""
+    """Compare the models on accuracy, and on ROC and precision-recall area for one class.
+
+    The ``hard_`` areas rank rows only by whether the class was predicted, not by its probability.
+    """
     score = F.col("probs")[CLASSES.index(target)]
     return curves.compare(_results(spark, data_dir), target, score, _MODEL).select(
         *_MODEL, "accuracy", "roc_area", "pr_area", "hard_roc_area", "hard_pr_area"

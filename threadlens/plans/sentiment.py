@@ -34,12 +34,20 @@ _PREDICTION_COLUMNS = (
 
 
 def stratified_post_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold out a fifth of the rated posts of each class, repeatably."""
+    """Hold out a fifth of the rated posts of each class, repeatably.
+
+    Only posts that have thread rows and one of the three classes take part. All sentiment models
+    share this split.
+    """
     return _split(Tables(spark, data_dir)).withColumnRenamed("actual", "label")
 
 
 def lexicon_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the lexicon's sentiment of each rated post against the rater's."""
+    """Check the lexicon's sentiment of each rated post against the rater's.
+
+    The result is a confusion matrix in which each post counts once, with each cell's share of its
+    rated class.
+    """
     tables = Tables(spark, data_dir)
     rated = post_texts(tables.read("threads")).join(_ratings(tables), "submission_id")
     posts = sentiment_cleaner(tables).annotate(rated, "content", sentiment="predicted")
@@ -48,14 +56,20 @@ def lexicon_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the classifiers' vocabulary of words and word pairs from the training posts."""
+    """Choose the classifiers' vocabulary of words and word pairs from the training posts.
+
+    The 5,999 most frequent grams get a slot each, and slot 0 stands for all others.
+    """
     tables = Tables(spark, data_dir)
     _, vocabulary = _encoded_posts(tables, word_cleaner(tables))
     return vocabulary.to_table(spark)
 
 
 def ngram_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the vocabulary slots that each rated post fills."""
+    """List the vocabulary slots that each rated post fills.
+
+    One row per post and slot. A feature tells only that a gram is there, not how often.
+    """
     tables = Tables(spark, data_dir)
     posts, vocabulary = _encoded_posts(tables, word_cleaner(tables))
     slot = F.explode(filled_slots(F.col("features"))).alias("slot")
@@ -78,7 +92,8 @@ def train_sentiment_classifier(
     if _side(posts, TRAIN).isEmpty():
         return local_table(spark, [], _PREDICTION_COLUMNS)
     model = fit_classifier(_side(posts, TRAIN), GRAM_PENALTY)
-    return _publish_test_results(Outputs(spark, out_dir), classify(model, _side(posts, TEST)), [])
+    results = classify(model, _side(posts, TEST))
+    return _publish_test_results(Outputs(spark, out_dir), "classifier", results, by=[])
 
 
 def sentiment_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +143,7 @@ def compare_sentiment_networks(
     )
     results = stack(_side(posts, TEST), ["submission_id", "actual"], views)
     results = results.withColumn("predicted", predicted_class(F.col("probs")))
-    return _publish_test_results(outputs, results, ["network"])
+    return _publish_test_results(outputs, "network", results, by=["network"])
 
 
 def label_with_pretrained_network(
@@ -160,7 +175,10 @@ def label_with_pretrained_network(
 def label_comments_with_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the sentiment of every comment of the dump, by the classifier of the rated posts."""
+    """Store the sentiment of every comment of the dump, by the classifier of the rated posts.
+
+    Only a comment's latest fetch counts. One without words is neutral and has no confidence.
+    """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
     cleaner = word_cleaner(tables)
     posts, vocabulary = _encoded_posts(tables, cleaner)
@@ -180,7 +198,10 @@ def label_comments_with_model(
 
 
 def classify_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn sentiment from the sentence vectors of the training posts and label every vector."""
+    """Learn sentiment from the sentence vectors of the training posts and label every vector.
+
+    Posts that nobody rated get a class too, and have the side ``unlabelled``.
+    """
     tables = Tables(spark, data_dir)
     posts = post_vectors(tables).join(_split(tables), "submission_id", "left")
     side = F.coalesce("side", F.lit("unlabelled")).alias("side")
@@ -228,14 +249,17 @@ def _verdict(words: Column, probs: Column, prefix: str = "") -> list[Column]:
     ]
 
 
-def _publish_test_results(outputs: Outputs, results: DataFrame, by: list[str]) -> DataFrame:
+def _publish_test_results(
+    outputs: Outputs, prefix: str, results: DataFrame, by: list[str]
+) -> DataFrame:
     kept = [*by, "submission_id", "actual", "predicted"]
-    results = outputs.write("test_predictions", results.select(*kept, "probs"))
+    results = outputs.write(f"{prefix}_predictions", results.select(*kept, "probs"))
     scored = curves.one_against_rest(results, CLASSES, ["positive"], by)
-    outputs.write_all(
-        test_scores=evaluation.classification_scores(results, CLASSES, by),
-        test_confusion=evaluation.confusion_matrix(results, CLASSES, by),
-        test_roc_curve=curves.roc_curve(scored, by),
-    )
+    reports = {
+        f"{prefix}_scores": evaluation.classification_scores(results, CLASSES, by),
+        f"{prefix}_confusion": evaluation.confusion_matrix(results, CLASSES, by),
+        f"{prefix}_roc_curve": curves.roc_curve(scored, by),
+    }
+    outputs.write_all(**reports)
     probabilities = (F.col("probs")[n].alias(f"p_{name}") for n, name in enumerate(CLASSES))
     return results.select(*kept, *probabilities)

@@ -16,7 +16,11 @@ from threadlens.sources.tables import Tables
 def clean_and_label_threads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the distinct thread rows with the cleaned text, words and sentiment of both texts."""
+    """Store the distinct thread rows with the cleaned text, words and sentiment of both texts.
+
+    The stored table keeps all thread columns and both word lists. Returned are the ids, the cleaned
+    texts and the sentiments.
+    """
     cleaned = Outputs(spark, out_dir).write("cleaned", _cleaned(Tables(spark, data_dir)))
     return cleaned.select(
         "comment_id",
@@ -31,7 +35,10 @@ def clean_and_label_threads(
 def attach_share_prices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the distinct thread rows with the share's open and volume on the day of their post."""
+    """Store the distinct thread rows with the share's open and volume on the day of their post.
+
+    No row is lost. Where that day has no quote, ``trade_date``, price and volume are null.
+    """
     tables = Tables(spark, data_dir)
     priced = _priced(tables.read("threads").distinct(), studio_quotes(tables))
     stored = Outputs(spark, out_dir).write("priced", priced)
@@ -39,7 +46,12 @@ def attach_share_prices(
 
 
 def enrich_threads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean, price and flag the thread rows in one pass, and publish their summary tables."""
+    """Clean, price and flag the thread rows in one pass, and publish their summary tables.
+
+    ``is_movie`` and ``in_topic`` flag keywords in the cleaned post and the cleaned comment. The
+    summaries are the length histograms, the price series and sentiment by weekday, hour and part of
+    the day.
+    """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
     priced = _priced(_cleaned(tables), studio_quotes(tables))
     enriched = outputs.write("enriched", _enriched(priced))
@@ -59,7 +71,7 @@ def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Run every stage from the stored table of the one before, and sum the result up by day.
 
     Started again with the same ``out_dir``, it skips the tables that were finished and writes
-    the others afresh.
+    the others afresh. So new input needs a new ``out_dir``.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
     tables.check("threads", "stop_words", "lemmas", "lexicon", "daily_quotes")
@@ -71,16 +83,8 @@ def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
     priced = outputs.write_missing(priced=_priced(stored["cleaned"], stored["quotes"]))["priced"]
     enriched = outputs.write_missing(enriched=_enriched(priced))["enriched"]
-    outputs.write_missing(**_summary_tables(enriched))
-
-    return enriched.groupBy("new_date").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("submission_id").alias("n_posts"),
-        F.sum("is_movie").alias("n_movie"),
-        F.sum("in_topic").alias("n_in_topic"),
-        F.count_if(F.col("comment_sentiment") == "positive").alias("n_positive_comments"),
-        F.max("open_price").alias("open_price"),
-    )
+    reports = {"daily_totals": _daily_totals(enriched), **_summary_tables(enriched)}
+    return outputs.write_missing(**reports)["daily_totals"]
 
 
 def _cleaned(tables: Tables) -> DataFrame:
@@ -95,6 +99,17 @@ def _enriched(priced: DataFrame) -> DataFrame:
     return enrich(priced, MOVIE_KEYWORDS, FRANCHISE_KEYWORDS)
 
 
+def _daily_totals(enriched: DataFrame) -> DataFrame:
+    return enriched.groupBy("new_date").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("submission_id").alias("n_posts"),
+        F.sum("is_movie").alias("n_movie"),
+        F.sum("in_topic").alias("n_in_topic"),
+        F.count_if(F.col("comment_sentiment") == "positive").alias("n_positive_comments"),
+        F.max("open_price").alias("open_price"),
+    )
+
+
 def _summary_tables(enriched: DataFrame) -> dict[str, DataFrame]:
     hourly = summaries.sentiment_by(enriched, "comment_hour", "comment_sentiment")
     return {

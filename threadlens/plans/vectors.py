@@ -16,7 +16,10 @@ N_CLUSTERS, MAX_SWEPT_CLUSTERS = 6, 14
 
 
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a vector for each term of the posts, but the most frequent, from its neighbours."""
+    """Learn a vector for each term of the posts, but the most frequent, from its neighbours.
+
+    Vectors have three numbers and are trained to predict the terms within five places.
+    """
     entries = (F.col("vector")[n].alias(f"v{n + 1}") for n in range(WORD_VECTOR_SIZE))
     return _word_vectors(Tables(spark, data_dir)).select("term", "n_occurrences", *entries)
 
@@ -35,7 +38,7 @@ def cluster_words(
         plane = words.withColumn("vector", F.array(*cloud.principal_coordinates(2)))
     with point_cloud(plane, 2) as cloud:
         clustered = cloud.cluster(k).assign(plane)
-    return clustered.select(
+    word_map = clustered.select(
         "term",
         "n_occurrences",
         F.col("vector")[0].alias("x"),
@@ -44,18 +47,25 @@ def cluster_words(
         F.col("centre")[0].alias("centre_x"),
         F.col("centre")[1].alias("centre_y"),
     )
+    return outputs.write("word_map", word_map)
 
 
 def vector_elbow_curve(
     spark: SparkSession, data_dir: str, max_k: int = MAX_SWEPT_CLUSTERS
 ) -> DataFrame:
-    """Give the post vectors' within-cluster sum of squares for 1 to ``max_k`` clusters."""
+    """Give the post vectors' within-cluster sum of squares for 1 to ``max_k`` clusters.
+
+    A good number of clusters is where ``cost`` stops falling steeply.
+    """
     with point_cloud(post_vectors(Tables(spark, data_dir)), POST_VECTOR_SIZE) as cloud:
         return cloud.elbow_curve(max_k)
 
 
 def project_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project the post vectors on their two principal components, which takes three vectors."""
+    """Project the post vectors on their two principal components, which takes three vectors.
+
+    This gives each post a place on a map. Embeddings that are short or not finite are left out.
+    """
     posts = post_vectors(Tables(spark, data_dir))
     with point_cloud(posts, POST_VECTOR_SIZE) as cloud:
         first, second = cloud.principal_coordinates(2)
@@ -66,12 +76,19 @@ def project_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_vectors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = N_CLUSTERS
 ) -> DataFrame:
-    """Group the post vectors into ``k`` clusters, and publish the centres of the same fit."""
+    """Group the post vectors into ``k`` clusters, and publish the centres of the same fit.
+
+    Each post gets its nearest centre and the squared distance to it, from the best of three k-means
+    fits.
+    """
     posts = post_vectors(Tables(spark, data_dir))
     with point_cloud(posts, POST_VECTOR_SIZE) as cloud:
         clustering = cloud.cluster(k)
-    Outputs(spark, out_dir).write("cluster_centres", clustering.to_table(spark))
-    return clustering.assign(posts).select("submission_id", "cluster", "squared_distance")
+    assigned = clustering.assign(posts).select("submission_id", "cluster", "squared_distance")
+    stored = Outputs(spark, out_dir).write_all(
+        post_clusters=assigned, cluster_centres=clustering.to_table(spark)
+    )
+    return stored["post_clusters"]
 
 
 def _word_vectors(tables: Tables) -> DataFrame:

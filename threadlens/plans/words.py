@@ -16,7 +16,10 @@ from threadlens.workspace import materialize
 
 
 def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every comment into its sentences."""
+    """Split every comment into its sentences.
+
+    A sentence ends at a full stop, exclamation mark or question mark that white space follows.
+    """
     comments = once_per_comment(Tables(spark, data_dir).read("threads"), "comment_body")
     return tokens.split_sentences(comments, ["comment_id"], "comment_body")
 
@@ -36,7 +39,10 @@ def trace_comment_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the terms of every document, as word statistics and topic models read them."""
+    """List the terms of every document, as word statistics and topic models read them.
+
+    One row per comment, with the terms of its post joined by spaces, and their number.
+    """
     tables = Tables(spark, data_dir)
     documents = word_cleaner(tables).annotate(tables.read("threads"), "content", terms="list")
     return once_per_comment(
@@ -45,7 +51,10 @@ def analysis_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the posts' term dictionary, with ids, frequencies and inverse document frequencies."""
+    """Build the posts' term dictionary, with ids, frequencies and inverse document frequencies.
+
+    Every term is listed, however rare. Ids run from 0 in code point order.
+    """
     tables = Tables(spark, data_dir)
     texts = post_terms(tables, post_corpus(tables))
     numbered = terms.with_term_ids(_vocabulary(texts).drop("n_texts"))
@@ -53,7 +62,10 @@ def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the posts' document-term matrix, as counts and as unit-length TF-IDF scores."""
+    """Give the posts' document-term matrix, as counts and as unit-length TF-IDF scores.
+
+    One row per document and term in it. A document's squared scores sum to 1.
+    """
     tables = Tables(spark, data_dir)
     corpus = post_corpus(tables).stored()
     texts = post_terms(tables, corpus)
@@ -61,7 +73,10 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_tfidf_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """List the most characteristic terms of every document."""
+    """List the most characteristic terms of every document.
+
+    These are the ``n`` terms with the highest ``tfidf_weights``, ranked from 1.
+    """
     tables = Tables(spark, data_dir)
     corpus = post_corpus(tables).stored()
     texts = post_terms(tables, corpus)
@@ -79,12 +94,18 @@ def top_words_report(
     corpus = post_corpus(tables).stored()
     texts = post_terms(tables, corpus)
     vocabulary = outputs.write("term_statistics", _vocabulary(texts))
-    outputs.write("top_tfidf_terms", _leading_terms(corpus, texts, vocabulary, n))
-    return terms.most_frequent(vocabulary.select("term", "n_occurrences"), n)
+    stored = outputs.write_all(
+        top_words=terms.most_frequent(vocabulary.select("term", "n_occurrences"), n),
+        top_tfidf_terms=_leading_terms(corpus, texts, vocabulary, n),
+    )
+    return stored["top_words"]
 
 
 def word_cloud_weights(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
-    """Give the posts' leading words and their relative sizes for a word cloud."""
+    """Give the posts' leading words and their relative sizes for a word cloud.
+
+    Filler words are left out on top of the stop words. The most frequent word has weight 1.
+    """
     tables = Tables(spark, data_dir)
     texts = word_cleaner(tables).annotate(post_corpus(tables).texts(), "content", words="terms")
     stop_words = tables.read("stop_words").withColumnRenamed("word", "term")
@@ -96,7 +117,10 @@ def word_cloud_weights(spark: SparkSession, data_dir: str, n: int = 200) -> Data
 def word_cloud_phrases(
     spark: SparkSession, data_dir: str, min_score: float = phrases.MIN_SCORE
 ) -> DataFrame:
-    """Find the pairs of terms that the posts use as one phrase, which a word cloud keeps whole."""
+    """Find the pairs of terms that the posts use as one phrase, which a word cloud keeps whole.
+
+    A pair qualifies if it is far more frequent than its two terms would make it by chance.
+    """
     tables = Tables(spark, data_dir)
     return phrases.collocations(post_terms(tables, post_corpus(tables)), min_score)
 
