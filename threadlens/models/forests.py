@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +33,22 @@ _INDEXES = {
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+class _ForestModel(RandomForestClassificationModel):
+    """MLlib's model, but it wraps its trees in Python objects only if they are asked for.
+
+    PySpark 4.1 does so on every fit, and for 500 trees that takes longer than growing them.
+    """
+
+    @property
+    def trees(self):
+        return super().trees
+
+
+class _Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 @dataclass(frozen=True)
 class TrendEncoding:
     """The values of each categorical column in ``n_rows`` training rows, most frequent first."""
@@ -110,7 +126,7 @@ def fit_forests(
     def fit(name: str) -> PipelineModel:
         trees, depth = FORESTS[name]
         # Remembering each row's node spares every level from shipping and walking all trees.
-        forest = RandomForestClassifier(
+        forest = _Forest(
             labelCol="label_index", numTrees=trees, maxDepth=depth, seed=seed, cacheNodeIds=True
         )
         return PipelineModel([*encoding.stages, forest.fit(examples), decoder])
