@@ -17,6 +17,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def qualified(self) -> Folder:
+        """The same folder by a full URI, which means the same to other libraries and machines."""
+        file_system, path = self._resolve()
+        return Folder(self.spark, file_system.makeQualified(path).toString())
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
