@@ -38,11 +38,16 @@ class Folder:
         file_system, path = (self / name)._resolve()
         file_system.create(path, False).close()
 
-    def temporary_child(self, name: str) -> Folder:
-        """Create a new sub-folder that is removed when the application ends."""
-        child = self / name
+    def new_child(self, name: str) -> OwnFolder:
+        """Claim a sub-folder that does not exist yet."""
+        child = OwnFolder(self.spark, (self / name).path)
         if child.exists():
             raise FileExistsError(child.path)
+        return child
+
+    def temporary_child(self, name: str) -> OwnFolder:
+        """Create a new sub-folder that is removed when the application ends."""
+        child = self.new_child(name)
         file_system, path = child._resolve()
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
@@ -51,3 +56,17 @@ class Folder:
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(str(self.path))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder(Folder):
+    """A folder that this application made. No other kind can be renamed or removed."""
+
+    def rename(self, target: Folder) -> None:
+        file_system, path = self._resolve()
+        if target.exists() or not file_system.rename(path, target._resolve()[1]):
+            raise OSError(f"Cannot rename {self.path} to {target.path}")
+
+    def remove(self) -> None:
+        file_system, path = self._resolve()
+        file_system.cancelDeleteOnExit(path)
+        file_system.delete(path, True)

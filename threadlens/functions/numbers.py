@@ -44,6 +44,11 @@ def from_unit_range(scaled: Column, low: Column, high: Column) -> Column:
     return low + scaled * (high - low)
 
 
+def vector_sum(name: str, size: int) -> Column:
+    """Aggregate: the sum, entry by entry, of a column of arrays with ``size`` numbers each."""
+    return F.expr(f"array({', '.join(f'sum(`{name}`[{place}])' for place in range(size))})")
+
+
 def varies(value: Column) -> Column:
     """Aggregate: whether a group has two different values. Exact, unlike a test of the variance."""
     return F.min(value) < F.max(value)

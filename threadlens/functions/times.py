@@ -16,6 +16,11 @@ def event_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
 
 
+def time_text(time: Column) -> Column:
+    """Spell a time as ``event_time`` reads it. ``date_format`` would pass through a zone."""
+    return F.substring_index(time.cast("string"), ".", 1)
+
+
 def event_date(text: Column) -> Column:
     """The calendar date of ``event_time``."""
     return event_time(text).cast("date")

@@ -13,7 +13,7 @@ MAX_SALTS = 20_000
 # is joined unsalted.
 MAX_HOT_KEYS = 50_000
 # Rows of one short word and a few numbers: this many take some tens of megabytes.
-MAX_BROADCAST_TERMS = 1_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def salted_join(
@@ -29,42 +29,46 @@ def salted_join(
 
     The rows of a hot key are dealt over several salts by their ``spread_by`` columns, and only
     that key's ``lookup`` rows are repeated for each salt. Salts depend on values alone, so a
-    retried task sends every row to the same place. ``key_counts`` (the ``on`` columns and
-    ``count``) saves the counting pass when the sizes of the keys are already known.
+    retried task sends every row to the same place. ``key_counts`` (some or all of the ``on``
+    columns, and ``count``) saves the counting pass when the sizes of the keys are already known.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how}")
     on = list(on)
     counts = rows.groupBy(*on).count() if key_counts is None else key_counts
+    counted = [name for name in on if name in counts.columns]
     wanted_salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS))
     hot_keys = F.broadcast(
         counts.where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), *on)
+        .orderBy(F.desc("count"), *counted)
         .limit(MAX_HOT_KEYS)
-        .select(*on, wanted_salts.alias("_salts"))
+        .select(*counted, wanted_salts.alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(hot_keys, on, "left").select(
+    dealt = rows.join(hot_keys, counted, "left").select(
         *rows.columns, F.pmod(F.xxhash64(*spread_by), salts).alias("_salt")
     )
-    repeated = lookup.join(hot_keys, on, "left").select(
+    repeated = lookup.join(hot_keys, counted, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def join_vocabulary(
+def lookup_join(
     rows: DataFrame,
-    vocabulary: DataFrame,
-    term: str,
+    lookup: DataFrame,
+    key: str,
     spread_by: Sequence[str],
-    max_broadcast_terms: int = MAX_BROADCAST_TERMS,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
-    """Join a stored ``vocabulary`` with one row per ``term`` and its ``count`` in ``rows``.
+    """Join a stored ``lookup`` table, such as a vocabulary, that has one row per ``key``.
 
-    It is broadcast if it has few enough terms. Otherwise its most common terms are salted.
+    It is broadcast if it has few enough rows. Otherwise its most common keys are salted; a column
+    with each key's ``count`` in ``rows`` then saves counting them.
     """
-    values = vocabulary.drop("count")
-    if vocabulary.count() <= max_broadcast_terms:
-        return rows.join(F.broadcast(values), term)
-    return salted_join(rows, values, [term], spread_by, key_counts=vocabulary)
+    values = lookup.drop("count")
+    if lookup.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(values), key, how)
+    counts = lookup if "count" in lookup.columns else None
+    return salted_join(rows, values, [key], spread_by, how, key_counts=counts)

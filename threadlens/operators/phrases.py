@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.operators.joins import join_vocabulary
+from threadlens.operators.joins import lookup_join
 from threadlens.workspace import materialize
 
 MIN_SCORE = 30.0
@@ -22,7 +22,7 @@ def collocations(texts: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     for place, other in (("first", "second"), ("second", "first")):
         sums = F.sum("n").alias(f"n_{place}"), F.count("*").alias("count")
         totals = materialize(pairs.groupBy(place).agg(*sums))
-        counted = join_vocabulary(counted, totals, place, spread_by=[other])
+        counted = lookup_join(counted, totals, place, spread_by=[other])
 
     both, first, second, total = (
         F.col(name).cast("double") for name in ("n", "n_first", "n_second", "n_all")

@@ -14,6 +14,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick_per_key(rows, keys, order, F.min_by)
 
 
+def first_of_repeats(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """``first_per_key`` for rows that mostly differ in nothing but their ``number``.
+
+    A hash aggregate folds those together first, so that only the few others are ever sorted.
+    """
+    folded = rows.groupBy(*rows.drop(number).columns).agg(F.min(number).alias(number))
+    return first_per_key(folded.select(*rows.columns), keys, [number])
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in the ``order`` columns; null is least."""
     return _pick_per_key(rows, keys, order, F.max_by)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.numbers import highest_first
-from threadlens.operators.joins import MAX_BROADCAST_TERMS, join_vocabulary, salted_join
+from threadlens.operators.joins import MAX_BROADCAST_ROWS, lookup_join, salted_join
 from threadlens.operators.ranking import running_totals, top_rows
 
 
@@ -87,11 +87,11 @@ def raw_weights(
     counts: DataFrame,
     terms: DataFrame,
     keys: Sequence[str],
-    max_broadcast_terms: int = MAX_BROADCAST_TERMS,
+    max_broadcast_terms: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """``keys``, ``term``, ``tf`` and ``weight``: the count times the stored ``terms``' ``idf``."""
     idf = terms.select("term", "idf", F.col("n_texts").alias("count"))
-    joined = join_vocabulary(counts, idf, "term", keys, max_broadcast_terms)
+    joined = lookup_join(counts, idf, "term", keys, max_broadcast_terms)
     return joined.select(*keys, "term", "tf", (F.col("tf") * F.col("idf")).alias("weight"))
 
 

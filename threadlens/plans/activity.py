@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadlens.functions.text import keyword_flag
 from threadlens.functions.times import event_date, event_time, weekday_name
 from threadlens.operators import sketches, summaries
-from threadlens.operators.rows import first_per_key, stack
+from threadlens.operators.rows import first_of_repeats, stack
 from threadlens.operators.threads import once_per_comment
 from threadlens.plans.inputs import labelled_threads, word_cleaner
 from threadlens.presets import MOVIE_KEYWORDS
@@ -23,7 +23,7 @@ def first_row_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     threads = Tables(spark, data_dir).read("threads")
     posts = threads.select("comment_id", "submission_id", "content", "score", "timestamp_init")
-    return first_per_key(posts, ["content"], ["comment_id"])
+    return first_of_repeats(posts, ["content"], "comment_id")
 
 
 def movie_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.folders import Folder
+from threadlens.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_in_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch folders of the innermost scope")
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -31,9 +38,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and return a scan of the written table.
 
     Unlike a cache, the table outlives lost executors and tells the optimizer its true size. It
-    lasts until the application ends.
+    lasts until it is released or the application ends.
     """
     spark = rows.sparkSession
-    table = shared_folder(spark).temporary_child(f"scratch-{uuid4().hex}") / "rows"
-    rows.write.parquet(table.path)
-    return spark.read.schema(rows.schema).parquet(table.path)
+    folder = shared_folder(spark).temporary_child(f"scratch-{uuid4().hex}")
+    _in_scope.get([]).append(folder)
+    rows.write.parquet((folder / "rows").path)
+    table = spark.read.schema(rows.schema).parquet((folder / "rows").path)
+    _scratch_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned. Nothing built on them can be read afterwards."""
+    for table in tables:
+        _scratch_folders.pop(table).remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables that this thread materializes in the block, when the block ends.
+
+    Yields a function that exempts one of them, the block's result, and returns it.
+    """
+    outer, own = _in_scope.get([]), []
+
+    def keep(table: DataFrame) -> DataFrame:
+        own.remove(_scratch_folders[table])
+        outer.append(_scratch_folders[table])
+        return table
+
+    token = _in_scope.set(own)
+    try:
+        yield keep
+    finally:
+        _in_scope.reset(token)
+        for folder in own:
+            folder.remove()
