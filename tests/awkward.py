@@ -100,6 +100,8 @@ def tables() -> dict[str, list[tuple]]:
         "stop_words": STOP_WORDS,
         "lemmas": LEMMAS,
         "lexicon": LEXICON,
+        "encoder_vectors": _encoder_vectors(draw),
+        "sentiment_network": _sentiment_network(draw),
     }
 
 
@@ -118,6 +120,9 @@ class _Draw(random.Random):
     def price(self) -> float | None:
         return self.mostly(float(self.randint(98, 102)), None, math.nan, math.inf, -math.inf)
 
+    def weights(self, count: int) -> list[float]:
+        return [self.gauss(0, 1) for _ in range(count)]
+
     def time(self) -> datetime:
         start = datetime.combine(FIRST_DAY, datetime.min.time())
         return self.mostly(start + timedelta(minutes=self.randrange(N_DAYS * 1440)), SKIPPED_HOUR)
@@ -214,3 +219,28 @@ def _daily_quotes(draw: _Draw) -> list[tuple]:
     spelled = [f"{day.month}/{day.day}/23" for day in days] + [f"{d:%m/%d/%y}" for d in days[::3]]
     invalid = [None, "", "Total", "2/30/23", "13/1/23", "3/7/2023", " 3/7/23", "3/7/23\n", "0/1/23"]
     return [(text, draw.price(), draw.price(), draw.number()) for text in spelled + invalid]
+
+
+def _encoder_vectors(draw: _Draw) -> list[tuple]:
+    usable = ("good", "bad", "great", "love", "movie", "black widow", "good bad", "café", "")
+    odd = {
+        "plot": None,
+        "score": draw.weights(63),
+        "screen": [*draw.weights(63), None],
+        "zebra": [*draw.weights(63), math.nan],
+        "eternals": [0.0] * 64,
+        "edited": [0.5] * 64,
+        "edited venom": [-0.5] * 64,
+    }
+    return [*((gram, draw.weights(64)) for gram in usable), *odd.items()]
+
+
+def _sentiment_network(draw: _Draw) -> list[tuple]:
+    usable = [(draw.gauss(0, 1), draw.weights(64), draw.weights(3)) for _ in range(9)]
+    odd = [
+        (math.nan, draw.weights(64), draw.weights(3)),
+        (9.0, draw.weights(65), draw.weights(3)),
+        (9.0, draw.weights(64), [1.0, math.inf, 1.0]),
+        (9.0, draw.weights(64), [1.0, 1.0]),
+    ]
+    return [(number, *unit) for number, unit in enumerate(usable + odd)]

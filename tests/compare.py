@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.plans.sql import statement
+from threadlens.session import default_settings
 from threadlens.sources.outputs import Outputs
 from threadlens.sources.schemas import INPUT_TABLES
 
@@ -60,6 +62,22 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def many_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Plan as for large tables: no join is broadcast unasked and no partitions are merged."""
+    unmerged = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", count)
+    try:
+        with default_settings(spark, unmerged):
+            yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

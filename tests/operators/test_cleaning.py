@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests import awkward, by_hand
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import assert_same_rows, many_partitions, plan_of
+from threadlens.operators import cleaning
 from threadlens.operators.cleaning import TextCleaner
 from threadlens.operators.tagging import tag_topics
 from threadlens.operators.threads import clean_threads
@@ -52,9 +56,27 @@ def test_the_end_of_a_long_text_counts(table, dictionaries):
     assert_same_rows(labelled.selectExpr("size(words)", "mood"), [(200_001, "positive")])
 
 
-def test_post_and_comment_share_one_trip_to_python(spark, awkward_dir, dictionaries):
-    cleaned = clean_threads(Tables(spark, awkward_dir).read("threads"), TextCleaner(*dictionaries))
-    assert plan_of(cleaned).count("ArrowEvalPython") == 1
+def test_a_post_is_cleaned_once_and_a_hot_one_is_still_split(spark, dictionaries, monkeypatch):
+    post = F.when(F.col("id") < 70_000, 0).otherwise(F.col("id") % 50 + 1)
+    threads = spark.range(80_000).select(
+        F.col("id").alias("comment_id"),
+        post.alias("submission_id"),
+        F.concat(F.lit("post "), post).alias("content"),
+        F.lit("good").alias("comment_body"),
+    )
+    n_posts, apply = spark.sparkContext.accumulator(0), cleaning._ArrowRules.apply
+
+    class CountingRules(cleaning._ArrowRules):
+        def apply(self, texts, parts):
+            n_posts.add(sum(text.startswith("post") for text in texts.to_pylist()))
+            return apply(self, texts, parts)
+
+    monkeypatch.setattr(cleaning, "_ArrowRules", CountingRules)
+    with many_partitions(spark, 200):
+        cleaned = clean_threads(threads, TextCleaner(*dictionaries))
+        tasks = cleaned.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+    assert n_posts.value == 51
+    assert len(tasks) == 80_000 and max(Counter(tasks).values()) < 25_000
 
 
 def test_sentiment_needs_a_lexicon(table, dictionaries):

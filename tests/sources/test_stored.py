@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from threadlens.folders import Folder
 from threadlens.sources.stored import KeyedTable, PartitionedTable, StoredTable
-from threadlens.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from threadlens.workspace import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    release,
+    scratch_scope,
+    shared_folder,
+)
 
 COLUMNS = "key int, at int, text string"
 
@@ -37,22 +43,37 @@ def test_files_without_the_marker_are_no_table(spark, folder):
 
 
 def test_the_newest_row_wins_in_any_order_and_through_compaction(table, folder):
-    stored = KeyedTable(folder, ["key"], ["at"], max_versions=2)
+    stored = KeyedTable(folder, ["key"], F.lit(0), ["at"], max_versions=2)
     late = [(1, 1, "old"), (None, 2, "new")]
     for delivery in ([(1, 3, None), (1, 2, "older")], late, [(None, 1, "old"), (2, 1, "x")], late):
         stored.upsert(table(COLUMNS, delivery))
     assert_same_rows(stored.read(), [(1, 3, None), (None, 2, "new"), (2, 1, "x")])
-    assert_same_rows(stored.read(only=table("key int", [(2,), (2,)])), [(2, 1, "x")])
+    assert_same_rows(stored.look_up(table("key int", [(2,), (2,)])), [(2, 1, "x")])
     assert not [path for path in stored.read().inputFiles() if "00000001" in path]
 
 
 def test_without_an_order_the_row_stored_last_wins(table, folder):
-    stored = KeyedTable(folder, ["key"])
+    stored = KeyedTable(folder, ["key"], F.col("key"))
     stored.upsert(table(COLUMNS, [(1, 9, "first"), (2, 9, "first")]))
     assert_same_rows(stored.upsert(table(COLUMNS, [(1, 0, "second")])), [(1, 0, "second")])
     assert_same_rows(stored.read(), [(1, 0, "second"), (2, 9, "first")])
 
 
+def test_only_a_crowded_partition_is_rewritten_and_only_own_versions_are_removed(table, folder):
+    def writer():
+        return KeyedTable(folder, ["key"], F.col("key"), max_versions=2, keep_superseded=0)
+
+    writer().upsert(table(COLUMNS, [(1, 0, "busy"), (2, 0, "quiet")]))
+    writer().upsert(table(COLUMNS, [(1, 1, "busy")]))
+    stored = writer()
+    untouched = stored.read([2]).inputFiles()
+    for at in range(2, 6):
+        stored.upsert(table(COLUMNS, [(1, at, "busy")]))
+    assert_same_rows(stored.read(), [(1, 5, "busy"), (2, 0, "quiet")])
+    assert stored.look_up(table("key int", [(2,)])).inputFiles() == untouched
+    assert [int(name[:8]) for name in folder.names()] == [1, 2, 7, 8]
+
+
 def test_replacing_a_partition_leaves_the_files_of_the_others(table, folder):
     stored = PartitionedTable(folder, F.col("at"))
     stored.replace(table(COLUMNS, [(1, 1, "a"), (2, 2, "b"), (3, 2, "c"), (4, None, "d")]))
@@ -72,3 +93,24 @@ def test_intermediate_tables_are_written_to_the_shared_folder(spark):
     (path, *_), shared = materialize(spark.range(3)).inputFiles(), shared_folder(spark).path
     assert shared == spark.conf.get(SHARED_FOLDER_SETTING, shared)
     assert shared.removeprefix("file:") in path
+
+
+def test_only_a_materialized_table_can_be_released(spark, folder):
+    scratch = materialize(spark.range(3))
+    path, *_ = scratch.inputFiles()
+    release(scratch)
+    assert not Folder(spark, path).exists()
+
+    spark.range(3).write.parquet(folder.path)
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(folder.path))
+
+
+def test_a_scope_releases_all_its_tables_but_the_kept_one(spark):
+    with scratch_scope():
+        with scratch_scope() as keep:
+            scratch = materialize(spark.range(3))
+            result = keep(materialize(scratch))
+        files = [Folder(spark, table.inputFiles()[0]) for table in (scratch, result)]
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists()

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.compare import assert_matches_sql
 from tests.folders import add_file, write_tables
+from threadlens.folders import Folder, OwnFolder
+from threadlens.operators.cleaning import TextCleaner
+from threadlens.plans import inputs
+from threadlens.sources.schemas import INPUT_TABLES
 from threadlens.sources.stored import KeyedTable
 from threadlens.streaming import jobs, sql
+from threadlens.streaming.pairs import CommentPairs, fetches
 
 EXPECTED = {
     jobs.stream_clean_comments: sql.CLEANED_COMMENTS,
@@ -62,6 +70,52 @@ def test_a_crash_after_a_write_doubles_nothing(spark, landing, tmp_path, monkeyp
     assert_matches_sql(job(spark, landing, tmp_path / "out"), EXPECTED[job], landing)
 
 
+@pytest.mark.parametrize("renamed", [False, True])
+def test_a_crash_around_an_append_doubles_nothing(spark, landing, tmp_path, monkeypatch, renamed):
+    job, rename = jobs.stream_clean_comments, OwnFolder.rename
+
+    def crash(attempt, target):
+        if renamed:
+            rename(attempt, target)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(OwnFolder, "rename", crash)
+        job(spark, landing, tmp_path / "out")
+    land_the_rest(landing)
+    assert_matches_sql(job(spark, landing, tmp_path / "out"), EXPECTED[job], landing)
+
+
+@pytest.mark.parametrize("job", list(EXPECTED)[:3])
+def test_streams_join_dictionaries_too_large_to_ship(spark, landing, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(inputs, "TextCleaner", partial(TextCleaner, max_shipped_entries=5))
+    job(spark, landing, tmp_path / "out")
+    land_the_rest(landing)
+    assert_matches_sql(job(spark, landing, tmp_path / "out"), EXPECTED[job], landing)
+
+
+def test_a_batch_leaves_the_pairs_of_distant_posts_unread(spark, tmp_path):
+    def batch(post_ids, comment_ids, day):
+        at = datetime(2023, 4, day)
+        posts = [(n, "films", None, None, None, day, at, at) for n in post_ids]
+        comments = [(n, n, "films", None, None, 0, at, at) for n in comment_ids]
+        return fetches(
+            spark.createDataFrame(posts, INPUT_TABLES["submissions"]),
+            spark.createDataFrame(comments, INPUT_TABLES["post_comments"]),
+        )
+
+    pairs, old, recent = CommentPairs(Folder(spark, str(tmp_path))), 1, 5_000_000
+    pairs.upsert(batch([old, recent], [old, recent], day=1))
+    contents = {path: path.read_bytes() for path in tmp_path.glob("*/*/part=0/*.parquet")}
+    for path in contents:
+        path.write_bytes(b"deliberately corrupted, so that reading it would fail")
+    pairs.upsert(batch([recent], [], day=2))
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert len(contents) == 2
+    assert sorted(pairs.read().select("comment_id", "score").collect()) == [(old, 1), (recent, 2)]
+
+
 def test_a_table_may_be_a_single_file(spark, small_dir):
     assert_matches_sql(jobs.stream_price_trend(spark, small_dir), sql.LATEST_PRICES, small_dir)
 

@@ -38,7 +38,7 @@ _JOB_MODULES = (
     dump, ingest, stages, activity, words, characters, topics, vectors, market, direction,
     sentiment, scores, updates, streams,
 )
-_OPTION_TYPES = {"int": int, "float": float}
+_OPTION_TYPES = {"int": int, "int | None": int, "float": float}
 
 
 def all_jobs() -> dict[str, Job]:
@@ -67,6 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, spark = all_jobs()[arguments.job], build_session(arguments.master)
     wanted = inspect.signature(job).parameters
     options = {name: value for name, value in vars(arguments).items() if name in wanted}
+    options["data_dir"] = [*arguments.prefer, arguments.data_dir]
     try:
         result = job(spark, **options)
     except SchemaMismatch as mismatch:
@@ -80,6 +81,13 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("data_dir", help="the folder that holds <table>.parquet for each input")
     common.add_argument("out_dir", help="the folder for results, reports and models")
+    common.add_argument(
+        "--prefer",
+        action="append",
+        default=[],
+        metavar="DIR",
+        help="a folder, such as an earlier job's results, whose tables replace those of data_dir",
+    )
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     common.add_argument("--show", type=int, default=10, help="the number of rows to print")
 

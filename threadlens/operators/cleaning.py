@@ -20,18 +20,21 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.sentiment import class_of_tone
 from threadlens.operators import tokens
+from threadlens.operators.joins import salted_join
 from threadlens.operators.tokens import ARTICLE, MAX_TOKEN_LENGTH, MIN_TERM_LENGTH, MIN_TOKEN_LENGTH
 from threadlens.workspace import materialize
 
 MAX_SHIPPED_ENTRIES = 1_000_000
 
-# What can be derived from a text. Until the last step its sentiment is a sum of weights.
+# What can be derived from a text. Until the last step its sentiment is its tone.
 _PART_TYPES = {
     "cleaned": "string",
     "words": "array<string>",
     "terms": "array<string>",
+    "tone": "bigint",
     "sentiment": "bigint",
 }
+_WEIGHED = {"tone", "sentiment"}
 
 
 @dataclass
@@ -55,20 +58,22 @@ class TextCleaner:
         cleaned: str | None = None,
         words: str | None = None,
         terms: str | None = None,
+        tone: str | None = None,
         sentiment: str | None = None,
     ) -> DataFrame:
         """Add a column for each keyword that names one. No row is lost or repeated.
 
         ``words`` are the text's cleaned words, in order, and ``cleaned`` joins them with spaces.
         ``terms`` are the words after the stricter second pass that statistics and models read.
-        ``sentiment`` is the sign of the words' summed lexicon weights. Null text counts as empty.
+        ``tone`` is the words' summed lexicon weights, and ``sentiment`` the class of its sign. Null
+        text counts as empty.
         """
-        named = {"cleaned": cleaned, "words": words, "terms": terms, "sentiment": sentiment}
+        named = dict(cleaned=cleaned, words=words, terms=terms, tone=tone, sentiment=sentiment)
         return self.annotate_all(rows, {text: {part: name for part, name in named.items() if name}})
 
     def annotate_all(self, rows: DataFrame, wanted: Mapping[str, Mapping[str, str]]) -> DataFrame:
         """Annotate several texts in one pass. ``wanted`` maps each to the ``annotate`` keywords."""
-        if self.lexicon is None and any("sentiment" in names for names in wanted.values()):
+        if self.lexicon is None and any(_WEIGHED & names.keys() for names in wanted.values()):
             raise ValueError("Labelling sentiment needs a lexicon")
         if self._shipped is None:
             for text, names in wanted.items():
@@ -84,6 +89,11 @@ class TextCleaner:
                 columns[name] = class_of_tone(value) if part == "sentiment" else value
         return rows.withColumns(columns).drop(*(f"_{text}" for text in wanted))
 
+    @property
+    def works_row_by_row(self) -> bool:
+        """Whether a stream can be annotated as it is. If not, annotate each of its batches."""
+        return self._shipped is not None
+
     @cached_property
     def _shipped(self) -> _ArrowRules | None:
         """The dictionaries in memory, or None if they are too large to ship."""
@@ -110,8 +120,6 @@ class TextCleaner:
 
     def _join_parts(self, rows: DataFrame, text: str, parts: Sequence[str], name: str) -> DataFrame:
         """Add the same struct as ``_parts``, by joining the tokens of each distinct text."""
-        if rows.isStreaming:
-            raise ValueError("These dictionaries are too large to ship; clean inside foreachBatch")
         key = ["_digest"]
         keyed = rows.withColumn("_digest", F.sha2(F.coalesce(text, F.lit("")), 256))
         lemmas = materialize(tokens.one_lemma_per_form(self.lemmas))
@@ -122,17 +130,16 @@ class TextCleaner:
         if "terms" in parts:
             terms = tokens.to_terms(words, self.stop_words, lemmas)
             found = found.join(tokens.gather(terms, key, "_terms"), key, "left")
-        if "sentiment" in parts:
+        if _WEIGHED.intersection(parts):
             tones = tokens.sum_tone(words, key, self.lexicon).withColumnRenamed("tone", "_tone")
             found = found.join(tones, key, "left")
         values = {
             "cleaned": F.concat_ws(" ", "_words"),
             "words": F.coalesce("_words", F.array()),
             "terms": F.coalesce("_terms", F.array()),
-            "sentiment": F.col("_tone"),
+            **dict.fromkeys(_WEIGHED, F.coalesce("_tone", F.lit(0))),
         }
-        # Adaptive execution splits a much repeated text only if the other side is a plain scan.
-        joined = keyed.join(materialize(found), key, "left")
+        joined = salted_join(keyed, materialize(found), key, spread_by=rows.columns, how="left")
         struct = F.struct(*(values[part].alias(part) for part in parts))
         return joined.select(*rows.columns, struct.alias(name))
 
@@ -171,7 +178,7 @@ class _ArrowRules:
             "cleaned": lambda: pc.binary_join(listed(words), " "),
             "words": lambda: listed(words),
             "terms": lambda: listed(self._to_terms(words)),
-            "sentiment": lambda: pa.array(np.diff(running_sum_at_borders(weights))),
+            **dict.fromkeys(_WEIGHED, lambda: pa.array(np.diff(running_sum_at_borders(weights)))),
         }
         per_text = pa.StructArray.from_arrays([makers[part]() for part in parts], parts)
         return per_text.take(texts.indices)

@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.operators.joins import salted_join
-from threadlens.operators.threads import once_per_comment
+from threadlens.operators.threads import TEXT_KEY, once_per_comment, text_hash
 from threadlens.workspace import materialize
 
-# A post can show several texts over time. The hash only has to tell these few apart.
-TEXT_KEY = ("submission_id", "text_hash")
-
 
 @dataclass(frozen=True)
 class Corpus:
@@ -29,7 +26,7 @@ class Corpus:
 
     @classmethod
     def of(cls, threads: DataFrame) -> Corpus:
-        return cls(threads, once_per_comment(threads, "submission_id", _text_hash()))
+        return cls(threads, once_per_comment(threads, "submission_id", text_hash()))
 
     def stored(self) -> Corpus:
         """The same corpus with its list of documents written, so that no use rereads the posts."""
@@ -39,14 +36,10 @@ class Corpus:
         """``TEXT_KEY``, ``content`` and ``copies``, its number of documents."""
         texts = self.threads.select("submission_id", "content").distinct()
         copies = self.documents.groupBy(*TEXT_KEY).agg(F.count("*").alias("copies"))
-        return texts.select("*", _text_hash()).join(copies, list(TEXT_KEY))
+        return texts.select("*", text_hash()).join(copies, list(TEXT_KEY))
 
     def per_document(self, per_text: DataFrame, texts: DataFrame) -> DataFrame:
         """Repeat results keyed by ``TEXT_KEY`` for each ``comment_id`` that shows the text."""
         sizes = texts.select(*TEXT_KEY, F.col("copies").alias("count"))
         joined = salted_join(self.documents, per_text, TEXT_KEY, ["comment_id"], key_counts=sizes)
         return joined.drop(*TEXT_KEY)
-
-
-def _text_hash() -> Column:
-    return F.xxhash64("content").alias("text_hash")

@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import join_filled, keyword_flag
-from threadlens.functions.times import event_time, weekday_name
+from threadlens.functions.times import event_time, time_text, weekday_name
 from threadlens.operators.cleaning import TextCleaner
 from threadlens.operators.joins import salted_join
-from threadlens.operators.rows import first_per_key, last_per_key
+from threadlens.operators.rows import first_of_repeats, last_per_key
+from threadlens.sources.schemas import THREADS
 
 # The two halves of a thread row, which prefix their column names, and the text of each.
 TEXTS = {"submission": "content", "comment": "comment_body"}
+# A post can show several texts over time. The hash only has to tell these few apart.
+TEXT_KEY = ("submission_id", "text_hash")
 
 
 def latest_fetches(dump: DataFrame, key: str) -> DataFrame:
@@ -24,6 +27,11 @@ def latest_fetches(dump: DataFrame, key: str) -> DataFrame:
 
 def build_threads(submissions: DataFrame, comments: DataFrame) -> DataFrame:
     """Pair the latest fetch of every comment with the latest fetch of its post."""
+    return with_comments(latest_posts(submissions), comments)
+
+
+def latest_posts(submissions: DataFrame) -> DataFrame:
+    """The post's half of a thread row, from the latest fetch of each post of the dump."""
     posts = latest_fetches(submissions.drop("author_id"), "submission_id").select(
         "submission_id",
         "subreddit",
@@ -32,7 +40,11 @@ def build_threads(submissions: DataFrame, comments: DataFrame) -> DataFrame:
         F.col("created_utc").alias("timestamp_init"),
         weekday_name(F.col("created_utc")).alias("submission_weekday"),
     )
-    posts = posts.withColumn("submission_length", F.length("content"))
+    return posts.withColumn("submission_length", F.length("content"))
+
+
+def with_comments(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """One row for the latest fetch of every comment on one of the ``latest_posts``."""
     replies = latest_fetches(comments.drop("subreddit", "author_id"), "comment_id").select(
         "comment_id",
         "submission_id",
@@ -48,6 +60,16 @@ def build_threads(submissions: DataFrame, comments: DataFrame) -> DataFrame:
     return pairs.select("comment_id", *posts.columns, *replies.columns[2:])
 
 
+def as_thread_table(extract: DataFrame) -> DataFrame:
+    """Give the rows of ``build_threads`` the columns and types that the text jobs read."""
+    times = {name: time_text(F.col(name)) for name in ("timestamp_init", "timestamp_comment")}
+    return extract.withColumns(times).select(*THREADS.names)
+
+
+def text_hash() -> Column:
+    return F.xxhash64("content").alias("text_hash")
+
+
 def once_per_comment(threads: DataFrame, *columns: Column | str) -> DataFrame:
     """``comment_id`` and ``columns`` without the repeated rows.
 
@@ -59,20 +81,29 @@ def once_per_comment(threads: DataFrame, *columns: Column | str) -> DataFrame:
 def post_texts(threads: DataFrame) -> DataFrame:
     """Each post's ``content`` as its earliest comment saw it."""
     texts = threads.select("submission_id", "comment_id", "content")
-    return first_per_key(texts, ["submission_id"], ["comment_id"]).drop("comment_id")
+    return first_of_repeats(texts, ["submission_id"], "comment_id").drop("comment_id")
 
 
 def clean_threads(threads: DataFrame, cleaner: TextCleaner) -> DataFrame:
-    """The distinct rows with the cleaned text, words and sentiment of post and comment."""
-    wanted = {
-        text: {
-            "cleaned": f"cleaned_{kind}",
-            "words": f"{kind}_words",
-            "sentiment": f"{kind}_sentiment",
-        }
-        for kind, text in TEXTS.items()
-    }
-    return cleaner.annotate_all(threads.distinct(), wanted)
+    """The distinct rows with the cleaned text, words and sentiment of post and comment.
+
+    A post's text is shuffled and cleaned once, not once per comment, and joined back at the end.
+    """
+
+    def annotated(rows: DataFrame, kind: str) -> DataFrame:
+        return cleaner.annotate(rows, TEXTS[kind], **_cleaned_names(kind))
+
+    posts = threads.select("submission_id", "content").distinct().select("*", text_hash())
+    comments = threads.select(*threads.drop("content").columns, text_hash()).distinct()
+    rows = salted_join(
+        comments,
+        annotated(posts, "submission"),
+        TEXT_KEY,
+        spread_by=["comment_id"],
+        key_counts=threads.groupBy("submission_id").count(),
+    )
+    added = (name for kind in TEXTS for name in _cleaned_names(kind).values())
+    return annotated(rows, "comment").select(*threads.columns, *added)
 
 
 def label_threads(threads: DataFrame, cleaner: TextCleaner) -> DataFrame:
@@ -94,3 +125,7 @@ def enrich(
             "comment_hour": F.hour(time),
         }
     )
+
+
+def _cleaned_names(kind: str) -> dict[str, str]:
+    return dict(cleaned=f"cleaned_{kind}", words=f"{kind}_words", sentiment=f"{kind}_sentiment")

@@ -10,10 +10,11 @@ from threadlens.operators.rows import unnest
 from threadlens.operators.threads import clean_threads
 from threadlens.plans.inputs import sentiment_cleaner
 from threadlens.sources.csv_files import csv_to_parquet, to_indexed_layout
-from threadlens.sources.export_records import parse_records
+from threadlens.sources.export_records import THREAD_IDS, accepted_threads, parse_records
 from threadlens.sources.outputs import Outputs
 from threadlens.sources.schemas import CLEANED_THREADS, THREADS
 from threadlens.sources.tables import Tables
+from threadlens.workspace import materialize, release
 
 
 def ingest_thread_exports(
@@ -22,11 +23,13 @@ def ingest_thread_exports(
     """Store the distinct valid export records as thread rows, and quarantine the others.
 
     A record is rejected, never repaired, if it is empty, breaks the quoting, has the wrong number
-    of fields, holds a bad integer or lacks an id.
+    of fields, holds a bad integer or lacks an id. The text jobs read the result from ``out_dir``.
     """
-    records = _parsed_exports(Tables(spark, data_dir))
-    accepted = records.where(F.col("reason").isNull()).select(*THREADS.names).distinct()
-    stored = Outputs(spark, out_dir).write_all(threads=accepted, quarantine=_rejected(records))
+    records = materialize(_parsed_exports(Tables(spark, data_dir)))
+    stored = Outputs(spark, out_dir).write_all(
+        threads=accepted_threads(records).distinct(), quarantine=_rejected(records)
+    )
+    release(records)
     return stored["threads"]
 
 
@@ -86,7 +89,7 @@ def unnest_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parsed_exports(tables: Tables) -> DataFrame:
     records = tables.read("thread_exports").where(F.col("record_no") != 0)
-    return parse_records(records, "csv_text", THREADS, required=["comment_id", "submission_id"])
+    return parse_records(records, "csv_text", THREADS, required=THREAD_IDS)
 
 
 def _rejected(records: DataFrame) -> DataFrame:

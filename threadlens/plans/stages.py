@@ -6,11 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.operators import quotes, summaries
-from threadlens.operators.threads import clean_threads, enrich
-from threadlens.plans.inputs import sentiment_cleaner, studio_quotes
-from threadlens.presets import FRANCHISE_KEYWORDS, MOVIE_KEYWORDS
+from threadlens.operators.tagging import tag_topics
+from threadlens.operators.threads import (
+    as_thread_table,
+    clean_threads,
+    enrich,
+    latest_posts,
+    with_comments,
+)
+from threadlens.plans.inputs import sentiment_cleaner, studio_quotes, word_cleaner
+from threadlens.presets import CHARACTERS, FRANCHISE_KEYWORDS, MOVIE_KEYWORDS
+from threadlens.sources.csv_files import read_quotes_csv
+from threadlens.sources.export_records import accepted_threads, read_thread_files
 from threadlens.sources.outputs import Outputs
 from threadlens.sources.tables import Tables
+from threadlens.workspace import materialize
+
+_DICTIONARIES = ("stop_words", "lemmas", "lexicon")
 
 
 def clean_and_label_threads(
@@ -73,18 +85,87 @@ def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Started again with the same ``out_dir``, it skips the tables that were finished and writes
     the others afresh. So new input needs a new ``out_dir``.
     """
+    tables = Tables(spark, data_dir)
+    tables.check("threads", *_DICTIONARIES, "daily_quotes")
+    return _run_stages(tables.read("threads"), tables, Outputs(spark, out_dir))["daily_totals"]
+
+
+def study_franchise_from_dump(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Collect the franchise's threads from the raw dump, and run every stage on them.
+
+    A post belongs to the franchise if its latest fetch names one of the characters, and then all
+    its comments do. They are stored as the table ``threads``, which the text jobs read from
+    ``out_dir``. Returns each comment's sentiments, flags and price. A stopped run resumes like one
+    of ``run_all_stages``.
+    """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
-    tables.check("threads", "stop_words", "lemmas", "lexicon", "daily_quotes")
+    tables.check("submissions", "post_comments", *_DICTIONARIES, "daily_quotes")
+
+    posts = latest_posts(tables.read("submissions"))
+    cleaned = word_cleaner(tables).annotate(posts, "content", cleaned="cleaned")
+    chosen = tag_topics(cleaned, "cleaned", CHARACTERS).na.drop(subset=["topic"])
+    collected = with_comments(chosen.select(*posts.columns), tables.read("post_comments"))
+    threads = outputs.write_missing(threads=as_thread_table(collected))["threads"]
+    return _run_stages(threads, tables, outputs)["enriched"].select(
+        "comment_id",
+        "submission_id",
+        "timestamp_init",
+        "timestamp_comment",
+        "submission_sentiment",
+        "comment_sentiment",
+        "is_movie",
+        "in_topic",
+        "comment_hour",
+        "trade_date",
+        "open_price",
+    )
+
+
+def label_and_price_csv_files(
+    spark: SparkSession,
+    data_dir: str,
+    threads_csv: str,
+    quotes_csv: str,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Turn a folder of thread CSV files and a quotes CSV file into one labelled and priced table.
+
+    Only the dictionaries come from ``data_dir``. A thread file has a header, an unnamed index and
+    the columns of ``threads``; the quotes file has ``Date``, ``Open``, ``Close`` and ``Volume``.
+    Repeated records count once, and those that cannot be typed go to the table ``quarantine``.
+    """
+    tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
+    tables.check(*_DICTIONARIES)
+    records = materialize(read_thread_files(spark, threads_csv))
+    cleaned = clean_threads(accepted_threads(records), sentiment_cleaner(tables))
+    stored = outputs.write_all(
+        priced=_priced(cleaned, quotes.typed_quotes(read_quotes_csv(spark, quotes_csv))),
+        quarantine=records.select("file_name", "record", "reason").na.drop(subset=["reason"]),
+    )
+    return stored["priced"].select(
+        "comment_id",
+        "submission_id",
+        "content",
+        "comment_body",
+        "comment_score",
+        "submission_sentiment",
+        "comment_sentiment",
+        *quotes.QUOTE_COLUMNS,
+    )
+
 
+def _run_stages(threads: DataFrame, tables: Tables, outputs: Outputs) -> dict[str, DataFrame]:
     stored = outputs.write_missing(
-        cleaned=_cleaned(tables),
+        cleaned=clean_threads(threads, sentiment_cleaner(tables)),
         quotes=studio_quotes(tables),
         quote_problems=quotes.date_problems(tables.read("daily_quotes")),
     )
     priced = outputs.write_missing(priced=_priced(stored["cleaned"], stored["quotes"]))["priced"]
     enriched = outputs.write_missing(enriched=_enriched(priced))["enriched"]
     reports = {"daily_totals": _daily_totals(enriched), **_summary_tables(enriched)}
-    return outputs.write_missing(**reports)["daily_totals"]
+    return {"enriched": enriched, **outputs.write_missing(**reports)}
 
 
 def _cleaned(tables: Tables) -> DataFrame:

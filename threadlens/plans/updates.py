@@ -10,7 +10,7 @@ from threadlens.operators import quotes
 from threadlens.operators.quotes import QUOTE_COLUMNS
 from threadlens.plans.inputs import studio_quotes
 from threadlens.sources.outputs import Outputs
-from threadlens.sources.stored import KeyedTable, PartitionedTable
+from threadlens.sources.stored import KeyedTable, PartitionedTable, id_range
 from threadlens.sources.tables import Tables
 
 
@@ -36,7 +36,8 @@ def backfill_late_quotes(spark: SparkSession, data_dir: str, out_dir: str) -> Da
 
 def current_posts(outputs: Outputs) -> KeyedTable:
     """The stored table that holds the latest fetch of every post."""
-    return KeyedTable(outputs.folder / "current_posts", ["submission_id"], ["retrieved_at"])
+    folder, by_post = outputs.folder / "current_posts", id_range(F.col("submission_id"))
+    return KeyedTable(folder, ["submission_id"], by_post, ["retrieved_at"])
 
 
 class PricedThreads(PartitionedTable):

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.operators import phrases, terms, tokens
-from threadlens.operators.corpus import TEXT_KEY, Corpus
-from threadlens.operators.threads import once_per_comment
+from threadlens.operators.corpus import Corpus
+from threadlens.operators.threads import TEXT_KEY, once_per_comment
 from threadlens.plans.inputs import post_corpus, post_terms, sentiment_cleaner, word_cleaner
 from threadlens.presets import WORD_CLOUD_FILLER
 from threadlens.sources.outputs import Outputs

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,31 @@ def read_csv(
     return spark.read.options(**options).csv(path, schema, header=header, inferSchema=header)
 
 
+def read_fields(spark: SparkSession, path: str, names: Sequence[str], misfit: str) -> DataFrame:
+    """Read the fields of all headed CSV files under ``path`` as text, by their place.
+
+    A record with another number of fields than ``names`` is kept whole in the column ``misfit``.
+    Records end in a line feed.
+    """
+    schema = StructType([StructField(name, StringType()) for name in (*names, misfit)])
+    reader = spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True)
+    return reader.csv(path, schema, header=True, columnNameOfCorruptRecord=misfit)
+
+
+def read_quotes_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a download of daily quotes, with any line ends, as the table ``daily_quotes``.
+
+    Columns are found by their headings, and a number that cannot be read is null.
+    """
+    fields = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    return fields.select(
+        F.col("Date").alias("quote_date"),
+        F.col("Open").try_cast("double").alias("open_price"),
+        F.col("Close").try_cast("double").alias("close_price"),
+        F.col("Volume").try_cast("bigint").alias("volume"),
+    )
+
+
 def drop_index_columns(rows: DataFrame) -> DataFrame:
     """Remove the unnamed row-number columns that data-frame exports put in front."""
     return rows.drop(*filter(_INDEX_NAME.fullmatch, rows.columns))

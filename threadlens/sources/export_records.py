@@ -1,7 +1,7 @@
-"""Strict validation of exported CSV records, held one per row as text.
+"""Strict validation of exported CSV records, whether held one per row as text or still in files.
 
 Spark's CSV parser repairs stray quotes and pads short records silently. An ingest has to reject
-them and say why, so records are matched against the quoting rule itself.
+them and say why, so records held as text are matched against the quoting rule itself.
 """
 
 from __future__ import annotations
@@ -10,11 +10,15 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from threadlens.operators.rows import stack
+from threadlens.sources.csv_files import drop_index_columns, read_fields
+from threadlens.sources.schemas import THREADS
+
+THREAD_IDS = ("comment_id", "submission_id")
 
 # A field is quoted, with inner quotes doubled, or free of quotes, commas and line breaks.
 # Possessive quantifiers match a text of any length without backtracking or recursion.
@@ -39,18 +43,40 @@ def parse_records(
     unquoted = split.withColumns(
         {name: _unquote(F.get("_fields", place)) for place, name in enumerate(schema.names, 1)}
     )
-    values = {field.name: _typed(field) for field in schema}
-    unreadable = [F.col(name).isNotNull() & value.isNull() for name, value in values.items()]
-    reason = (
+    malformed = (
         F.when(record.isNull() | (record == ""), "empty")
         .when(F.col("_fields").isNull(), "quoting")
         .when(F.size("_fields") != len(schema) + 1, "field_count")
-        .when(reduce(or_, unreadable), "integer")
-        .when(reduce(or_, map(F.isnull, required), F.lit(False)), "missing_id")
     )
     # Through a plain projection, a filter on reason would be pushed down with its own copy of the
     # split for every field that it looks at.
-    return stack(unquoted, records.drop(text).columns, [{**values, "reason": reason}])
+    return stack(unquoted, records.drop(text).columns, [_checked(schema, required, malformed)])
+
+
+def read_thread_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV files of thread rows, and check the records as ``parse_records`` does.
+
+    Each comes with its ``file_name``, and a rejected one with its text as ``record``.
+    """
+    fields = drop_index_columns(read_fields(spark, path, ["_c0", *THREADS.names], "_misfit"))
+    checked = _checked(THREADS, THREAD_IDS, F.when(F.col("_misfit").isNotNull(), "field_count"))
+    text = F.coalesce("_misfit", F.to_csv(F.struct(*THREADS.names), {"escape": '"'}))
+    record = F.when(checked["reason"].isNotNull(), text)
+    source = {"file_name": F.input_file_name(), "record": record}
+    return fields.select(*(value.alias(name) for name, value in (source | checked).items()))
+
+
+def accepted_threads(records: DataFrame) -> DataFrame:
+    return records.where(F.col("reason").isNull()).select(*THREADS.names)
+
+
+def _checked(schema: StructType, required: Sequence[str], malformed: Column) -> dict[str, Column]:
+    """The typed value of each text column of ``schema``, and the ``reason`` for rejection."""
+    values = {field.name: _typed(field) for field in schema}
+    unreadable = [F.col(name).isNotNull() & value.isNull() for name, value in values.items()]
+    missing = reduce(or_, map(F.isnull, required), F.lit(False))
+    reason = malformed.when(reduce(or_, unreadable), "integer").when(missing, "missing_id")
+    return {**values, "reason": reason}
 
 
 def _unquote(field: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 _BIGINT, _INT, _DOUBLE, _TEXT = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType()
-_TIME = T.TimestampNTZType()
+_TIME, _NUMBERS = T.TimestampNTZType(), T.ArrayType(_DOUBLE)
 
 
 def _columns(**types: T.DataType) -> T.StructType:
@@ -73,9 +73,7 @@ INPUT_TABLES = {
     ),
     "post_embeddings": _columns(submission_id=_BIGINT, embedding=T.ArrayType(T.FloatType())),
     # Logged class probabilities. Rows with equal example_id and model_name are copies.
-    "model_scores": _columns(
-        example_id=_BIGINT, model_name=_TEXT, actual=_TEXT, probs=T.ArrayType(_DOUBLE)
-    ),
+    "model_scores": _columns(example_id=_BIGINT, model_name=_TEXT, actual=_TEXT, probs=_NUMBERS),
     # Prices of other shares. Rows with equal symbol and trade_date are copies.
     "price_history": _columns(
         symbol=_TEXT,
@@ -91,4 +89,9 @@ INPUT_TABLES = {
     "stop_words": _columns(word=_TEXT),
     "lemmas": _columns(form=_TEXT, lemma=_TEXT),
     "lexicon": _columns(word=_TEXT, weight=_INT),
+    # Pretrained weights: a vector per word or word pair, and one row per hidden unit.
+    "encoder_vectors": _columns(gram=_TEXT, vector=_NUMBERS),
+    "sentiment_network": _columns(
+        unit_id=_BIGINT, bias=_DOUBLE, in_weights=_NUMBERS, out_weights=_NUMBERS
+    ),
 }

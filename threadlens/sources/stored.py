@@ -8,17 +8,19 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadlens.folders import Folder
+from threadlens.folders import Folder, OwnFolder
 from threadlens.operators.rows import last_per_key
 
 FINISHED = "_FINISHED"
-_VERSION_NAME = re.compile(r"(\d{8})-(full|changes)")
+# A version replaces the whole table, replaces the partitions that it holds, or adds rows to them.
+FULL, PARTS, CHANGES = "full", "parts", "changes"
+_VERSION_NAME = re.compile(rf"(\d{{8}})-({FULL}|{PARTS}|{CHANGES})")
 
 
 class Versions:
@@ -27,16 +29,16 @@ class Versions:
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
 
-    def add(self, write: Callable[[str], None], full: bool = True) -> Folder:
-        """Let ``write`` fill the next sub-folder. A full version replaces all earlier ones."""
+    def add(self, write: Callable[[str], None], kind: str = FULL) -> OwnFolder:
+        """Let ``write`` fill the next sub-folder."""
         number = max((int(match[1]) for match in self._names()), default=0) + 1
-        version = self.folder / f"{number:08d}-{'full' if full else 'changes'}"
+        version = self.folder.new_child(f"{number:08d}-{kind}")
         write(version.path)
         version.touch(FINISHED)
         return version
 
     def current(self) -> list[Folder]:
-        """The latest finished full version and the finished changes after it, oldest first."""
+        """The latest finished full version and the finished ones after it, oldest first."""
         versions = list(self._finished_back_to_full())
         if not versions:
             raise FileNotFoundError(f"{self.folder.path} has no finished version")
@@ -50,7 +52,7 @@ class Versions:
             version = self.folder / match[0]
             if (version / FINISHED).exists():
                 yield version
-                if match[2] == "full":
+                if match[2] == FULL:
                     return
 
     def _names(self) -> list[re.Match]:
@@ -70,13 +72,13 @@ class StoredTable:
         return self._versions.exists()
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, full=True)
+        self._write(rows, FULL)
 
     def read(self) -> DataFrame:
         return self._scan(self._versions.current())
 
-    def _write(self, rows: DataFrame, full: bool) -> Folder:
-        version = self._versions.add(lambda path: self._save(rows, path), full)
+    def _write(self, rows: DataFrame, kind: str) -> OwnFolder:
+        version = self._versions.add(lambda path: self._save(rows, path), kind)
         self._schema = rows.schema
         return version
 
@@ -90,88 +92,124 @@ class StoredTable:
         return reader.parquet(*(folder.path for folder in folders))
 
 
-class KeyedTable(StoredTable):
+class PartitionedTable(StoredTable):
+    """A table in which single partitions can be read and replaced while the others stay untouched.
+
+    ``partition`` gives each row's partition as an integer, or null, and must have few values.
+    """
+
+    def __init__(self, folder: Folder, partition: Column) -> None:
+        super().__init__(folder)
+        self._partition = partition
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace every partition that ``rows`` has a row of."""
+        self._write(rows, PARTS)
+
+    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
+        """The whole table, or just the named partitions."""
+        folders = self._partition_folders()
+        names = folders if partitions is None else map("part={}".format, partitions)
+        wanted = [folder for name in names for folder in folders.get(name, ())]
+        return self._scan(wanted) if wanted else self._scan(next(iter(folders.values()))).limit(0)
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions into which ``rows`` would fall."""
+        return rows.agg(F.collect_set(self._partition)).first()[0]
+
+    def _partition_folders(self) -> dict[str, list[Folder]]:
+        folders: dict[str, list[Folder]] = {}
+        for version in self._versions.current():
+            for name in _partition_names(version):
+                earlier = folders.get(name, []) if version.path.endswith(CHANGES) else []
+                folders[name] = [*earlier, version / name]
+        return folders
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        balanced = rows.withColumn("part", self._partition).hint("rebalance", "part")
+        balanced.write.partitionBy("part").parquet(path)
+        if not _partition_names(Folder(self.folder.spark, path)):
+            # Without any file the table would forget its columns.
+            rows.limit(0).write.parquet(f"{path}/part=none")
+
+
+class KeyedTable(PartitionedTable):
     """A table with one row per key, whose upserts cost as much as the change, not as the table.
 
     An upsert stores only the delivered rows, and readers merge them with the earlier ones: the
-    row that is greatest in ``newest_by`` wins, or the one stored last. After ``max_versions``
-    upserts the merged table is written out, which bounds the work left to readers.
+    row that is greatest in ``newest_by`` wins, or the one stored last. A partition that more than
+    ``max_versions`` upserts have touched is written out merged, which bounds the readers' work.
+
+    Given ``keep_superseded``, a long-running writer removes its own versions once nothing in them
+    is current, except for that many of the latest, which a slow reader may still be scanning.
     """
 
     def __init__(
         self,
         folder: Folder,
         keys: Sequence[str],
+        partition: Column,
         newest_by: Sequence[str] = (),
         max_versions: int = 16,
+        keep_superseded: int | None = None,
     ) -> None:
-        super().__init__(folder)
-        self._keys, self._newest_by, self._max_versions = list(keys), list(newest_by), max_versions
+        super().__init__(folder, partition)
+        self._keys, self._newest_by = list(keys), list(newest_by)
+        self._max_versions, self._keep_superseded = max_versions, keep_superseded
+        self._own_versions: list[OwnFolder] = []
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert new keys and update known ones, and return a scan of just this change.
+        """Insert new keys and update known ones; return a scan of this change, until the next.
 
         Without ``newest_by``, the keys of ``rows`` must be unique.
         """
+        self._remove_superseded()
         if self._newest_by:
             rows = last_per_key(rows, self._keys, self._newest_by)
-        n_versions = len(self._versions.current()) if self.exists() else 0
-        change = self._write(rows, full=n_versions == 0)
-        if n_versions >= self._max_versions:
-            self.replace(self.read())
-        return self._scan([change])
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose non-null keys occur in ``only``."""
-        versions = self._versions.current()
-        rows = reduce(
-            DataFrame.unionByName,
-            (self._scan([v]).withColumn("_version", F.lit(n)) for n, v in enumerate(versions)),
-        )
-        if only is not None:
-            rows = rows.join(only.select(*self._keys).distinct(), self._keys, "left_semi")
-        if len(versions) > 1:
-            rows = last_per_key(rows, self._keys, [*self._newest_by, "_version"])
-        return rows.drop("_version")
-
-    def read_unmerged(self) -> DataFrame:
-        """The current rows mixed with some that they replaced: a plain scan, with no shuffle."""
-        return super().read()
-
+        change = self._write(rows, CHANGES if self.exists() else FULL)
+        crowded = [f for f in self._partition_folders().values() if len(f) > self._max_versions]
+        if crowded:
+            self.replace_partitions(self._merged(self._scan(list(chain(*crowded)))))
+        return self._scan([change / name for name in _partition_names(change)])
 
-class PartitionedTable(StoredTable):
-    """A table in which single partitions can be replaced while the others stay untouched.
-
-    ``partition`` gives each row's partition as an integer, or null, and must have few values.
-    """
+    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
+        """The current rows of the whole table, or of the named partitions."""
+        return self._merged(super().read(partitions))
 
-    def __init__(self, folder: Folder, partition: Column) -> None:
-        super().__init__(folder)
-        self._partition = partition
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose non-null keys occur in ``wanted``, read from its partitions."""
+        return self._merged(super().read(self.partitions_of(wanted)), only=wanted)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace every partition that ``rows`` has a row of."""
-        self._write(rows, full=False)
-
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The whole table, or just the named partitions."""
-        latest = {
-            name: version / name
-            for version in self._versions.current()
-            for name in _partition_names(version)
-        }
-        if partitions is None:
-            return self._scan(list(latest.values()))
-        wanted = [latest[name] for name in map("part={}".format, partitions) if name in latest]
-        return self._scan(wanted) if wanted else self.read().limit(0)
+    def read_unmerged(self, partitions: Sequence[int]) -> DataFrame:
+        """The current rows mixed with some that they replaced: a plain scan, with no shuffle."""
+        return super().read(partitions)
 
-    def _save(self, rows: DataFrame, path: str) -> None:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        balanced.write.partitionBy("part").parquet(path)
-        if not _partition_names(Folder(self.folder.spark, path)):
-            # Without any file the table would forget its columns.
-            rows.limit(0).write.parquet(f"{path}/part=none")
+    def _merged(self, scan: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        version = F.substring(F.substring_index("_metadata.file_path", "/", -3), 1, 8)
+        rows = scan.withColumn("_version", version)
+        if only is not None:
+            rows = rows.join(only.select(*self._keys).distinct(), self._keys, "left_semi")
+        return last_per_key(rows, self._keys, [*self._newest_by, "_version"]).select(*scan.columns)
+
+    def _write(self, rows: DataFrame, kind: str) -> OwnFolder:
+        self._own_versions.append(super()._write(rows, kind))
+        return self._own_versions[-1]
+
+    def _remove_superseded(self) -> None:
+        if self._keep_superseded is None or not self._own_versions:
+            return
+        current = {f.path.rpartition("/")[0] for f in chain(*self._partition_folders().values())}
+        # The full version marks where readers start, so it stays.
+        removable = (v for v in reversed(self._own_versions) if not v.path.endswith(FULL))
+        for version in [v for v in removable if v.path not in current][self._keep_superseded :]:
+            version.remove()
+            self._own_versions.remove(version)
+
+
+def id_range(ids: Column, ids_per_range: int = 1 << 20, partitions: int = 1024) -> Column:
+    """A partition for ids that rise over time, so that a batch of recent ids touches only a few."""
+    return F.pmod(F.call_function("div", ids, F.lit(ids_per_range)), F.lit(partitions))
 
 
 def _partition_names(version: Folder) -> list[str]:

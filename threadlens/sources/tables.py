@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from threadlens.folders import Folder
 from threadlens.sources.schemas import INPUT_TABLES
+from threadlens.sources.stored import Versions
 
 
 class SchemaMismatch(ValueError):
@@ -18,13 +20,23 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder with one Parquet file or Parquet folder per table, named ``<table>.parquet``."""
+    """One or more ``folders`` of tables, of which the first that has a table provides it.
+
+    A table is a Parquet file or folder named ``<table>.parquet``, or what a job has stored under
+    the table's name. So one job's folder of results can be the input of the next.
+    """
 
     spark: SparkSession
-    folder: str
+    folders: str | list[str]
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        for path in self.folders if isinstance(self.folders, list) else [self.folders]:
+            plain, stored = (Folder(self.spark, f"{path}/{name}{end}") for end in (".parquet", ""))
+            if plain.exists():
+                break
+            if Versions(stored).exists():
+                return Versions(stored).current()[0].path
+        return plain.path
 
     def read(self, name: str) -> DataFrame:
         """Scan a table with its declared schema."""
@@ -34,8 +46,8 @@ class Tables:
         """Follow a table's folder as new files land in it."""
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         # As a plain path the table would have to be a folder; as a pattern it may be one file.
-        pattern = f"{self.folder}/{{{name}}}.parquet"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        parent, _, last = self.path(name).rpartition("/")
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{parent}/{{{last}}}")
 
     def check(self, *names: str) -> None:
         """Raise ``SchemaMismatch`` unless the stored tables have all their declared columns.

@@ -2,7 +2,8 @@
 
 Each follows table folders in ``data_dir`` as Parquet files land in them, catches up, and returns
 its stored table. Run again with the same ``out_dir``, it goes on from where it stopped. The fixed
-tables, dictionaries and quotes, are read from ``lookup_dir`` if they live elsewhere.
+tables, dictionaries and quotes, are read from ``lookup_dir`` if they live elsewhere. With
+``keep_superseded``, a run removes all but that many of the outdated table versions that it wrote.
 
 There are no watermarks: a row counts however late it comes, and a repeat never counts twice.
 """
@@ -12,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.functions.times import event_date, event_time, hour_start
+from threadlens.folders import Folder
+from threadlens.functions.times import event_date, event_time, hour_start, month_number
 from threadlens.operators import quotes, summaries
 from threadlens.operators.rows import drop_nearby_copies
 from threadlens.plans.inputs import sentiment_cleaner, studio_quotes
@@ -21,11 +23,16 @@ from threadlens.sources.stored import KeyedTable
 from threadlens.sources.tables import Tables
 from threadlens.streaming.latest_prices import LatestPrices
 from threadlens.streaming.pairs import CommentPairs, fetches
-from threadlens.streaming.sinks import append_to, upsert_into
+from threadlens.streaming.sinks import append_batches, read_batches, upsert_into
 from threadlens.workspace import materialize
 
 FILES_PER_BATCH = 1000
 
+_CLEANED_COMMENTS = (
+    "comment_id bigint, retrieved_at timestamp_ntz, "
+    "cleaned_comment string, comment_sentiment string"
+)
+
 
 def stream_clean_comments(
     spark: SparkSession,
@@ -35,14 +42,17 @@ def stream_clean_comments(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Clean and label every fetched comment as it arrives, appending each exactly once."""
-    comments = sentiment_cleaner(Tables(spark, lookup_dir or data_dir)).annotate(
-        Tables(spark, data_dir).stream("post_comments", files_per_batch),
-        "body",
-        cleaned="cleaned_comment",
-        sentiment="comment_sentiment",
-    )
-    labelled = comments.select("comment_id", "retrieved_at", "cleaned_comment", "comment_sentiment")
-    return append_to(labelled, Outputs(spark, out_dir).folder / "cleaned_comments")
+    cleaner = sentiment_cleaner(Tables(spark, lookup_dir or data_dir))
+    table = Outputs(spark, out_dir).folder / "cleaned_comments"
+
+    def labelled(batch: DataFrame) -> DataFrame:
+        texts = batch.select("comment_id", "retrieved_at", "body")
+        names = {"cleaned": "cleaned_comment", "sentiment": "comment_sentiment"}
+        return cleaner.annotate(texts, "body", **names).drop("body")
+
+    comments = Tables(spark, data_dir).stream("post_comments", files_per_batch)
+    append_batches(comments, labelled, table)
+    return read_batches(spark.read, table, _CLEANED_COMMENTS)
 
 
 def stream_hourly_sentiment(
@@ -51,6 +61,7 @@ def stream_hourly_sentiment(
     out_dir: str | None = None,
     lookup_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    keep_superseded: int | None = None,
 ) -> DataFrame:
     """Keep the comment sentiment of every clock hour up to date as thread rows arrive.
 
@@ -58,9 +69,11 @@ def stream_hourly_sentiment(
     """
     threads = Tables(spark, data_dir).stream("threads", files_per_batch)
     hour = hour_start(event_time(F.col("timestamp_comment")))
-    counts = _sentiment_counts(threads, Tables(spark, lookup_dir or data_dir), "comment_body", hour)
+    lookups = Tables(spark, lookup_dir or data_dir)
+    folder = Outputs(spark, out_dir).folder / "hourly_sentiment"
+    counts = _sentiment_counts(threads, lookups, "comment_body", hour, folder)
     hours = counts.withColumnRenamed("period", "hour_start")
-    table = KeyedTable(Outputs(spark, out_dir).folder / "hourly_sentiment", ["hour_start"])
+    table = _table_by_month(folder, ["hour_start"], keep_superseded)
     return upsert_into(hours.withColumn("pos_rate", summaries.positive_rate()), table)
 
 
@@ -70,6 +83,7 @@ def stream_daily_sentiment_prices(
     out_dir: str | None = None,
     lookup_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    keep_superseded: int | None = None,
 ) -> DataFrame:
     """Keep each day's post sentiment beside its share price up to date as thread rows arrive.
 
@@ -77,10 +91,12 @@ def stream_daily_sentiment_prices(
     """
     lookups = Tables(spark, lookup_dir or data_dir)
     threads = Tables(spark, data_dir).stream("threads", files_per_batch)
-    counts = _sentiment_counts(threads, lookups, "content", event_date(F.col("timestamp_init")))
+    folder = Outputs(spark, out_dir).folder / "daily_sentiment_prices"
+    day = event_date(F.col("timestamp_init"))
+    counts = _sentiment_counts(threads, lookups, "content", day, folder)
     days = counts.withColumnRenamed("period", "post_date")
     priced = quotes.attach_quotes(days, materialize(studio_quotes(lookups)), "post_date")
-    table = KeyedTable(Outputs(spark, out_dir).folder / "daily_sentiment_prices", ["post_date"])
+    table = _table_by_month(folder, ["post_date"], keep_superseded)
     return upsert_into(priced.drop("trade_date"), table)
 
 
@@ -89,6 +105,7 @@ def stream_community_counts(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    keep_superseded: int | None = None,
 ) -> DataFrame:
     """Keep each community's daily number of fetched posts up to date.
 
@@ -98,8 +115,8 @@ def stream_community_counts(
     dated = posts.withColumn("post_date", F.col("created_utc").cast("date"))
     keys = ["subreddit", "post_date"]
     counts = dated.na.drop(subset=["post_date"]).groupBy(*keys).agg(F.count("*").alias("n_rows"))
-    table = KeyedTable(Outputs(spark, out_dir).folder / "community_counts", keys)
-    return upsert_into(counts, table)
+    folder = Outputs(spark, out_dir).folder / "community_counts"
+    return upsert_into(counts, _table_by_month(folder, keys, keep_superseded))
 
 
 def stream_pair_comments(
@@ -107,6 +124,7 @@ def stream_pair_comments(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    keep_superseded: int | None = None,
 ) -> DataFrame:
     """Keep every comment paired with the current state of its post while both arrive.
 
@@ -115,7 +133,8 @@ def stream_pair_comments(
     """
     tables = Tables(spark, data_dir)
     both = fetches(*(tables.stream(n, files_per_batch) for n in ("submissions", "post_comments")))
-    return upsert_into(both, CommentPairs(Outputs(spark, out_dir).folder / "comment_pairs"))
+    folder = Outputs(spark, out_dir).folder / "comment_pairs"
+    return upsert_into(both, CommentPairs(folder, keep_superseded))
 
 
 def stream_price_trend(
@@ -123,18 +142,40 @@ def stream_price_trend(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    keep_superseded: int | None = None,
 ) -> DataFrame:
     """Keep every share's latest direction and scaled price up to date as daily prices arrive.
 
     Latest means by trading day, not by arrival, so a late price still moves the scale.
     """
     prices = Tables(spark, data_dir).stream("price_history", files_per_batch)
-    return upsert_into(prices, LatestPrices(Outputs(spark, out_dir).folder / "latest_prices"))
+    folder = Outputs(spark, out_dir).folder / "latest_prices"
+    return upsert_into(prices, LatestPrices(folder, keep_superseded))
+
+
+def _table_by_month(folder: Folder, keys: list[str], keep_superseded: int | None) -> KeyedTable:
+    """A table whose last key is a time, so that a batch touches only the months of its rows."""
+    return KeyedTable(folder, keys, month_number(F.col(keys[-1])), keep_superseded=keep_superseded)
 
 
-def _sentiment_counts(threads: DataFrame, lookups: Tables, text: str, period: Column) -> DataFrame:
-    """Running class counts per ``period``. Texts are labelled first, so none is ever shuffled."""
+def _sentiment_counts(
+    threads: DataFrame, lookups: Tables, text: str, period: Column, folder: Folder
+) -> DataFrame:
+    """Running class counts per ``period``. Texts are labelled first, so the state holds none.
+
+    Dictionaries that have to be joined label batch by batch, and a second stream counts the labels.
+    """
+    cleaner = sentiment_cleaner(lookups)
     dated = threads.select("comment_id", period.alias("period"), text).na.drop(subset=["period"])
-    labelled = sentiment_cleaner(lookups).annotate(dated, text, sentiment="sentiment").drop(text)
-    once = drop_nearby_copies(labelled).dropDuplicates(["comment_id"])
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return cleaner.annotate(rows, text, sentiment="sentiment").drop(text)
+
+    if cleaner.works_row_by_row:
+        labels = labelled(dated)
+    else:
+        append_batches(dated, labelled, folder / "labels")
+        columns = f"{dated.drop(text).schema.toDDL()}, sentiment string"
+        labels = read_batches(folder.spark.readStream, folder / "labels", columns)
+    once = drop_nearby_copies(labels).dropDuplicates(["comment_id"])
     return once.groupBy("period").agg(*summaries.sentiment_counts("sentiment"))

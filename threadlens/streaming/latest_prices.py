@@ -10,6 +10,8 @@ from threadlens.functions.numbers import to_unit_range
 from threadlens.operators import series
 from threadlens.sources.stored import KeyedTable
 
+SYMBOL_BUCKETS = 4
+
 
 class LatestPrices:
     """One stored row per symbol: its two latest days and its least and greatest open.
@@ -17,9 +19,9 @@ class LatestPrices:
     That is all the history needed, and merging a day that was seen before changes none of it.
     """
 
-    def __init__(self, folder: Folder) -> None:
-        self.folder = folder
-        self._table = KeyedTable(folder, ["symbol"])
+    def __init__(self, folder: Folder, keep_superseded: int | None = None) -> None:
+        self.folder, bucket = folder, F.pmod(F.hash("symbol"), F.lit(SYMBOL_BUCKETS))
+        self._table = KeyedTable(folder, ["symbol"], bucket, keep_superseded=keep_superseded)
 
     def exists(self) -> bool:
         return self._table.exists()
@@ -33,7 +35,7 @@ class LatestPrices:
             F.col("open_price").alias("high"),
         )
         if self._table.exists():
-            parts = parts.unionByName(self._table.read(only=prices).select(*parts.columns))
+            parts = parts.unionByName(self._table.look_up(prices).select(*parts.columns))
         # The collected list has one entry per date, so the calendar bounds it.
         days = F.sort_array(F.array_distinct(F.flatten(F.collect_list("latest_days"))), asc=False)
         merged = parts.groupBy("symbol").agg(

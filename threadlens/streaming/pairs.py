@@ -1,18 +1,21 @@
 """Pairing comments with the current state of their posts while both keep arriving.
 
 A stream-stream join cannot do this: it only appends, whereas a later fetch of a post has to
-update every pair of that post, however old. So both sides are kept in stored tables.
+update every pair of that post, however old. So both sides are kept in stored tables, partitioned
+by ranges of posts, and a batch reads only the ranges that it touches.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.folders import Folder
-from threadlens.operators.joins import salted_join
+from threadlens.operators.joins import lookup_join, salted_join
 from threadlens.session import cached
-from threadlens.sources.stored import KeyedTable
+from threadlens.sources.stored import KeyedTable, id_range
 
 _POST = ("submission_id", "subreddit", "score", "timestamp_init", "post_fetched")
 _COMMENT = ("comment_id", "submission_id", "comment_score", "timestamp_comment", "comment_fetched")
@@ -36,11 +39,12 @@ def fetches(submissions: DataFrame, comments: DataFrame) -> DataFrame:
 class CommentPairs:
     """The stored posts, and the stored comments each beside its post or still waiting for it."""
 
-    def __init__(self, folder: Folder) -> None:
-        self.folder = folder
-        self._posts = KeyedTable(folder / "posts", ["submission_id"], ["post_fetched"])
-        self._pairs = KeyedTable(
-            folder / "pairs", ["comment_id"], ["comment_fetched", "post_fetched"]
+    def __init__(self, folder: Folder, keep_superseded: int | None = None) -> None:
+        self.folder, by_post = folder, id_range(F.col("submission_id"))
+        table = partial(KeyedTable, partition=by_post, keep_superseded=keep_superseded)
+        self._posts = table(folder / "posts", ["submission_id"], newest_by=["post_fetched"])
+        self._pairs = table(
+            folder / "pairs", ["comment_id"], newest_by=["comment_fetched", "post_fetched"]
         )
 
     def exists(self) -> bool:
@@ -57,11 +61,12 @@ class CommentPairs:
 
         affected = batch.where(~is_post).select(*_COMMENT)
         if self._pairs.exists():
-            # Both sides are plain scans, so Spark broadcasts a small batch and splits a hot post.
-            earlier = self._pairs.read_unmerged().join(new_posts, "submission_id", "left_semi")
+            nearby = self._pairs.read_unmerged(self._pairs.partitions_of(new_posts))
+            changed = new_posts.select("submission_id")
+            earlier = lookup_join(nearby, changed, "submission_id", ["comment_id"])
             affected = affected.unionByName(earlier.select(*_COMMENT))
         with cached(affected):
-            posts = self._posts.read(only=affected)
+            posts = self._posts.look_up(affected)
             pairs = salted_join(affected, posts, ["submission_id"], ["comment_id"], how="left")
             self._pairs.upsert(pairs)
 

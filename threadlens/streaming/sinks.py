@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Protocol
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from threadlens.folders import Folder
 from threadlens.session import default_settings
@@ -33,10 +35,29 @@ class UpsertedTable(Protocol):
     def read(self) -> DataFrame: ...
 
 
-def append_to(stream: DataFrame, table: Folder) -> DataFrame:
-    """Append the stream's rows to a Parquet folder exactly once, and return a scan of it."""
-    _catch_up(stream.writeStream.format("parquet").option("path", table.path), table)
-    return table.spark.read.schema(stream.schema).parquet(table.path)
+def append_batches(
+    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], table: Folder
+) -> None:
+    """Append what ``transform`` makes of each batch to a Parquet folder, exactly once.
+
+    A batch is written to a sub-folder that readers ignore, and gets its name once it is whole.
+    """
+
+    def append(rows: DataFrame, number: int) -> None:
+        target = table / f"batch-{number:08d}"
+        if not target.exists():
+            attempt = table.new_child(f"_unfinished-{uuid4().hex}")
+            transform(rows).write.parquet(attempt.path)
+            attempt.rename(target)
+
+    _catch_up(stream.writeStream.foreachBatch(append), table)
+
+
+def read_batches(
+    reader: DataFrameReader | DataStreamReader, table: Folder, columns: str
+) -> DataFrame:
+    """Scan or follow what ``append_batches`` has written."""
+    return reader.schema(columns).option("recursiveFileLookup", True).parquet(table.path)
 
 
 def upsert_into(stream: DataFrame, table: UpsertedTable) -> DataFrame:
