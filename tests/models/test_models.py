@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 import math
-from dataclasses import replace
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
+from threadlens.functions.sentiment import CLASSES
 from threadlens.models import dirichlet, topics
+from threadlens.models.classifier import classify, fit_classifier
 from threadlens.models.forests import TrendEncoding
-from threadlens.models.networks import Network, fit_networks
+from threadlens.models.networks import fit_networks
+from threadlens.models.pretrained import PretrainedSentiment
 from threadlens.models.prices import fit_price_model
-from threadlens.models.shards import sharded
-from threadlens.models.term_slots import TermSlots
+from threadlens.models.training_history import coefficients_by_pass
 from threadlens.models.vectors import point_cloud
+from threadlens.models.word_vectors import WordVectors, neighbour_counts
 from threadlens.operators.trend import AVERAGES, DAILY_COUNTS
+from threadlens.sources.schemas import INPUT_TABLES
 
+TEXTS = "id int, copies bigint, terms array<string>"
 THEMES = [[f"{theme}{n}" for n in range(10)] for theme in "abc"]
 
 
@@ -27,7 +34,7 @@ def themed_texts(table):
     """Texts that each keep to one theme. The first stands for a third of all documents."""
     random = np.random.default_rng(1)
     rows = [(n, 1 if n else 150, random.choice(THEMES[n % 3], 30).tolist()) for n in range(300)]
-    return table("id int, copies bigint, terms array<string>", [*rows, (-1, 5, [])])
+    return table(TEXTS, [*rows, (-1, 5, [])])
 
 
 def test_special_functions_agree_with_the_standard_library():
@@ -37,79 +44,121 @@ def test_special_functions_agree_with_the_standard_library():
     assert dirichlet.digamma(x) == pytest.approx(slopes, rel=1e-6)
 
 
-@pytest.mark.parametrize("max_fetched_values", [1, 10**9])
-def test_shard_results_add_up_whether_fetched_or_summed_on_executors(spark, max_fetched_values):
-    def scaled_sum(batches, factors):
-        return sum(batch["id"].to_numpy().sum() for batch in batches) * factors
+def leading_terms(models, k, n):
+    listed = models.top_terms(n).where(F.col("k") == k).collect()
+    return sorted(sorted(row.term for row in listed if row.topic == topic) for topic in range(k))
 
-    factors = np.arange(6.0).reshape(2, 3)
-    with sharded(spark.range(100), ["id"], ["id"], count=40) as shards:
-        limited = replace(shards, max_fetched_values=max_fetched_values)
-        assert limited.total(scaled_sum, factors, like=factors) == pytest.approx(4950 * factors)
 
-
-@pytest.mark.parametrize("slice_tokens", [2000, 10**9])
-def test_topics_are_recovered_from_slices_as_from_whole_passes(
-    themed_texts, monkeypatch, slice_tokens
-):
-    monkeypatch.setattr(topics, "MIN_SLICE_TOKENS", slice_tokens)
+@pytest.mark.parametrize("block_tokens", [1000, 10**9])
+def test_topics_are_recovered_however_the_texts_are_cut(themed_texts, monkeypatch, block_tokens):
+    monkeypatch.setattr(topics, "MIN_BLOCK_TOKENS", block_tokens)
     with topics.topic_corpus(themed_texts, ["id"]) as corpus:
-        single, model = corpus.fit([1, 3], passes=12, seed=1)
-        single_bound, bound = corpus.bounds([single, model])
+        models = corpus.fit([3, 1], passes=12, seed=1)
+        bound, single_bound = corpus.bounds(models)
+        mixtures = [row.mixture for row in corpus.mixtures(models).collect()]
 
-    listed = [sorted(term for t, _, term, _ in model.top_terms(10) if t == n) for n in range(3)]
-    assert sorted(listed) == THEMES
+    assert leading_terms(models, 3, 10) == THEMES
     # The true model draws one theme for all 30 tokens of a text, and then one of its ten terms.
     one_theme = math.lgamma(30 + 1 / 3) - math.lgamma(1 / 3) - math.lgamma(31)
     assert single_bound < bound == pytest.approx(one_theme / 30 - math.log(10), abs=0.02)
-    assert single.counts.sum() == corpus.n_tokens == 449 * 30
-    mixtures = themed_texts.where("id >= 0").select(model.mixture(F.col("terms"))).collect()
-    assert all(max(shares) > 0.9 and sum(shares) == pytest.approx(1) for (shares,) in mixtures)
+    single = models.topic_terms().where("k = 1").agg(F.sum("n_occurrences"), F.sum("weight"))
+    assert single.first() == (449 * 30, pytest.approx(1)) and corpus.n_tokens == 449 * 30
+    assert len(mixtures) == 300
+    assert all(max(shares) > 0.9 and sum(shares) == pytest.approx(1) for shares in mixtures)
+
 
+def test_a_topic_of_the_rarest_terms_is_found(table):
+    random, rare = np.random.default_rng(1), [f"rare{n:03d}" for n in range(200)]
+    rows = [(n, 1, random.choice(rare if n % 2 else THEMES[0], 30).tolist()) for n in range(300)]
+    with topics.topic_corpus(table(TEXTS, rows), ["id"]) as corpus:
+        models = corpus.fit([2], passes=10, seed=1)
+    assert rare in leading_terms(models, 2, len(rare))
 
-def test_terms_beyond_the_limit_share_slots_and_still_count(themed_texts):
-    with topics.topic_corpus(themed_texts, ["id"], max_terms=20) as corpus:
-        (model,) = corpus.fit([1], passes=1, seed=1)
-        (bound,) = corpus.bounds([model])
-    counts = np.array([row.n_occurrences for row in corpus.term_counts.collect()])
-    best = counts @ np.log(counts / counts.sum()) / counts.sum()
-    assert model.counts.shape == (1, 22)
-    assert best - 0.02 < bound < best
-    shared_out = model.topic_terms(corpus.term_counts).agg(F.count("*"), F.sum("n_occurrences"))
-    assert tuple(shared_out.first()) == (30, counts.sum())
+
+def test_every_term_of_a_large_vocabulary_has_counts_of_its_own(table):
+    rows = [(n, n + 1, [f"{n}-{place}" for place in range(1500)]) for n in range(80)]
+    with topics.topic_corpus(table(TEXTS, rows), ["id"]) as corpus:
+        counts = corpus.fit([2], passes=1, seed=1).topic_terms().toPandas()
+    expected = {term: copies for _, copies, terms in rows for term in terms}
+    assert counts.groupby("term").n_occurrences.sum().round(3).to_dict() == expected
 
 
 def test_a_single_topic_counts_exactly_and_lists_tied_terms_in_order(table):
     terms = [f"t{n:02d}" for n in range(40)]
-    texts = table("id int, copies bigint, terms array<string>", [(0, 3, terms), (1, 4, terms)])
-    with topics.topic_corpus(texts, ["id"]) as corpus:
-        (model,) = corpus.fit([1], passes=1, seed=1)
-    assert model.counts.tolist() == [[7] * 40]
-    assert [term for _, _, term, _ in model.top_terms(20)] == terms[:20]
+    with topics.topic_corpus(table(TEXTS, [(0, 3, terms), (1, 4, terms)]), ["id"]) as corpus:
+        model = corpus.fit([1], passes=1, seed=1)
+    assert_same_rows(model.topic_terms().select("term", "n_occurrences"), [(t, 7) for t in terms])
+    assert_same_rows(model.top_terms(20).select("rank", "term"), enumerate(terms[:20], 1))
 
 
-def test_the_most_frequent_terms_get_the_first_slots(table):
-    counts = table("term string, n_occurrences int", [("b", 5), ("a", 5), ("c", 9), ("d", 1)])
-    slots = TermSlots.fit(counts, max_terms=3)
-    assigned = dict(counts.select("term", slots.of(F.col("term"))).collect())
-    assert assigned == {"c": 0, "a": 1, "b": 2, "d": 3}
+def test_neighbours_are_counted_both_ways_within_the_window(table):
+    texts = [(0, 3, list("abcab")), (1, 1, list("ca")), (2, 5, ["z"]), (3, 2, [])]
+    expected = Counter()
+    for _, copies, terms in texts:
+        for place, term in enumerate(terms):
+            for other in terms[max(place - 2, 0) : place + 3]:
+                expected[term, other] += copies * (term != other)
+    counted = neighbour_counts(table(TEXTS, texts), window=2)
+    assert_same_rows(counted, [(*pair, weight) for pair, weight in (+expected).items()])
 
 
-def test_a_network_learns_what_no_linear_model_can_and_can_be_restored(spark):
+def test_every_rare_term_gets_its_own_vector_near_its_theme(table):
+    random = np.random.default_rng(1)
+    rows = [(n, 1, [f"rare{n}", *random.choice(THEMES[n % 3], 9).tolist()]) for n in range(300)]
+    texts = table(TEXTS, [*rows, (-1, 1, ["alone"]), (-2, 999, ["odd", "couple"])])
+    halfway = WordVectors.untrained(texts).train(3)
+    vectors = {row.term: np.array(row.vector) for row in halfway.train(2).vectors().collect()}
+    assert len({tuple(vector) for vector in vectors.values()}) == halfway.vectors().count() == 333
+    assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1)
+    centres = np.array([np.mean([vectors[term] for term in theme], axis=0) for theme in THEMES])
+    for n in range(300):
+        assert np.linalg.norm(centres - vectors[f"rare{n}"], axis=1).argmin() == n % 3
+
+
+def test_a_network_learns_what_no_linear_model_can_whatever_the_cores(spark, monkeypatch):
     classes = {(): "neutral", (0,): "positive", (1,): "positive", (0, 1): "neutral"}
     cases = [(Vectors.sparse(2, dict.fromkeys(slots, 1)), name) for slots, name in classes.items()]
-    rows = spark.createDataFrame([(n, *cases[n % 4]) for n in range(4000)])
-    rows = rows.toDF("id", "features", "actual")
-    (network,) = fit_networks(rows, "id", n_slots=2, shapes=[(16, 8)], dropout=0)
+    rows = spark.createDataFrame([(n, *cases[n % 4]) for n in range(1500)])
+    rows, networks = rows.toDF("id", "features", "actual"), []
+    for cores in (1, 40):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        networks += fit_networks(rows.repartition(cores), "id", 2, {"small": (16, 8)}).values()
+    assert networks[0].weights.toArray() == pytest.approx(networks[1].weights.toArray())
+    assert classify(networks[0], rows).where("predicted <> actual").isEmpty()
 
-    restored = Network.from_table(network.to_table(spark))
-    probs = rows.where("id < 4").select("id", restored.probabilities(F.col("features"))).collect()
-    assert [np.argmax(p) for _, p in sorted(probs)] == [1, 2, 2, 1]
+
+def test_the_passes_of_one_run_lead_to_the_fitted_classifier(spark):
+    random = np.random.default_rng(1)
+    labels = random.integers(3, size=300)
+    slots = [{0, *random.integers(3 * label, 3 * label + 6, 3).tolist()} for label in labels]
+    vectors = [Vectors.sparse(14, dict.fromkeys(filled, 1)) for filled in slots]
+    names = [CLASSES[label] for label in labels]
+    rows = spark.createDataFrame(zip(vectors, names), ["features", "actual"])
+    first, *_, last = coefficients_by_pass(rows, 14, penalty=0.3, passes=12)
+    fitted = fit_classifier(rows, penalty=0.3, passes=50).coefficientMatrix.toArray().T
+    assert last[:-1] == pytest.approx(fitted, abs=1e-3) != first[:-1]
+
+
+@pytest.mark.parametrize("max_broadcast_grams", [0, 100])
+def test_a_pretrained_network_worked_by_hand(table, max_broadcast_grams):
+    grams = [("a", [1.0, 0.0]), ("b", [0.0, 4.0]), ("a a", [1.0, 0.0]), ("anti", [-1.0, 0.0])]
+    units = [(1, 0.2, [1.0, 0.0], [0.0, 0.0, 5.0]), (2, -1.0, [0.0, 1.0], [9.0, 0.0, 0.0])]
+    model = PretrainedSentiment.load(
+        table(INPUT_TABLES["encoder_vectors"].toDDL(), grams),
+        table(INPUT_TABLES["sentiment_network"].toDDL(), units),
+        size=2,
+    )
+    words = [["a", "a", "b", "unknown"], ["a", "anti"], ["unknown"], []]
+    texts = table("id int, words array<string>", enumerate(words))
+    (_, known), *others = sorted(model.probabilities(texts, ["id"], max_broadcast_grams).collect())
+    assert known == pytest.approx(np.exp([0, 0, 4]) / (2 + math.exp(4)))
+    assert [probs for _, probs in others] == [[0, 1, 0]] * 3
 
 
 def test_categories_that_training_never_saw_get_the_next_index(table):
     days = [("up", day, "neutral") for day in ("Mon", "Mon", "Tue", "Wed")]
-    numbers = dict.fromkeys(["comment_score", "volume", *DAILY_COUNTS, *AVERAGES], F.lit(9))
+    others = ["trade_date", "comment_score", "volume", *DAILY_COUNTS, *AVERAGES]
+    numbers = dict.fromkeys(others, F.lit(9))
     training, unseen = (
         table("stock_trend string, submission_weekday string, comment_sentiment string", rows)
         for rows in (days, [("down", "Sun", "positive")])

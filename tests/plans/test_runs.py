@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import logging
 import re
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,13 +14,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.compare import assert_matches_sql, published
+from tests.compare import assert_matches_sql, assert_same_rows, published, run_sql
 from tests.folders import write_tables
 from threadlens import cli
 from threadlens.operators.quotes import QUOTE_COLUMNS
-from threadlens.plans import ingest, stages, updates
+from threadlens.plans import direction, ingest, stages, updates
 from threadlens.plans.sql import statement
 from threadlens.sources.outputs import Outputs
+from threadlens.sources.schemas import THREADS
 
 
 def test_a_stopped_run_resumes_at_the_unfinished_stage(
@@ -40,6 +42,81 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(
     assert_matches_sql(totals, statement("run_all_stages"), awkward_dir)
     for name in ("length_distribution", "sentiment_by_weekday"):
         assert_matches_sql(outputs.table(name).read(), statement(name), awkward_dir)
+    series = outputs.table("price_series").read()
+    assert_matches_sql(series, statement("discussed_price_series"), awkward_dir)
+
+
+@pytest.mark.parametrize("loader", ["build_thread_extract", "ingest_thread_exports"])
+def test_the_stages_run_on_what_a_loader_stored(spark, awkward_dir, tmp_path, loader):
+    loaded, results = str(tmp_path / "loaded"), tmp_path / "results"
+    cli.main([loader, awkward_dir, loaded])
+    cli.main(["run_all_stages", awkward_dir, str(results), "--prefer", loaded])
+    days = Outputs(spark, results).table("daily_totals").read().select("new_date", "n_rows")
+    dates = f"SELECT try_cast(timestamp_init AS DATE) FROM ({statement(loader)})"
+    _, rows = run_sql(dates, awkward_dir)
+    assert rows and dict(days.collect()) == Counter(day for (day,) in rows)
+
+
+def test_csv_files_of_a_user_are_labelled_and_priced(spark, awkward_dir, tmp_path):
+    files, quotes = tmp_path / "threads", tmp_path / "quotes.csv"
+    header = ",".join(["", *THREADS.names])
+    # These posts and the broken records are made up for the test.
+    record = '1,2," Loved ""it"",\r\nso \\",3.0,2023-03-07 10:00:00,Tue,4,bad,-5,,6'
+    contents = {
+        files / "a.csv": f"{header}\n0,{record}\n1,3,4\n",
+        files / "b.csv": f"{header}\n9,{record}\n1,1,5,,,,,,,,,\n2,x,5,,,,,,,,,\n",
+        quotes: "Date,High,Open,Close,Volume\r\n3/7/23,9,7.5,8,100\r\nTotal,,,,\r\n",
+    }
+    files.mkdir()
+    for path, content in contents.items():
+        path.write_bytes(content.encode())
+
+    options = ["--threads-csv", str(files), "--quotes-csv", str(quotes)]
+    cli.main(["label_and_price_csv_files", awkward_dir, str(tmp_path / "out"), *options])
+    priced = Outputs(spark, tmp_path / "out").table("priced").read()
+    assert_same_rows(
+        priced.select("submission_id", "content", "score", "submission_sentiment", "open_price"),
+        [(2, ' Loved "it",\r\nso \\', 3, "positive", 7.5), (5, None, None, "neutral", None)],
+    )
+    rejected = published(spark, tmp_path / "out", "quarantine").sort_values("reason")
+    assert rejected[["record", "reason"]].to_numpy().tolist() == [
+        ["1,3,4", "field_count"],
+        ["x,5,,,,,,,,,", "integer"],
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "stated_by"),
+    [
+        ("ingest_thread_exports", "quarantine", "rejected_export_records"),
+        ("top_words_report", "top_tfidf_terms", "top_tfidf_terms"),
+        ("top_words_report", "term_statistics", "term_vocabulary"),
+    ],
+)
+def test_what_a_job_publishes_beside_its_result(spark, awkward_dir, tmp_path, job, name, stated_by):
+    cli.all_jobs()[job](spark, awkward_dir, tmp_path)
+    stored = Outputs(spark, tmp_path).table(name).read().drop("n_texts")
+    expected = f"SELECT {', '.join(stored.columns)} FROM ({statement(stated_by)})"
+    assert_matches_sql(stored, expected, awkward_dir)
+
+
+def test_thousands_of_junk_weekdays_each_get_their_slot(spark, tmp_path):
+    def row(n: int) -> tuple:
+        at = f"2023-03-{6 + n % 5:02d} 10:00:00"
+        return n, n, "good", 1, at, f"junk{n}", 4, "bad", n % 7, at, 3
+
+    quotes = [(f"3/{day}/23", 5.0 + day % 2, 5.0, day) for day in range(6, 11)]
+    folder = write_tables(tmp_path, threads=list(map(row, range(4000))), daily_quotes=quotes)
+    correlations = direction.trend_feature_correlation(spark, folder)
+    assert_matches_sql(correlations, statement("trend_feature_correlation"), folder)
+
+    scored = direction.score_with_saved_forest(spark, folder).toPandas()
+    assert len(scored) == 3200 and (scored.p_up == scored.p_up_before_save).all()
+    seen = sorted(scored[scored.side == "train"].submission_weekday)
+    filled = direction.encode_trend_features(spark, folder).where("feature_value <> 0")
+    days = filled.where("feature LIKE 'weekday%'").select("slot", "submission_weekday", "feature")
+    assert len(seen) >= 2000
+    assert_same_rows(days, [(n, day, f"weekday_{day}") for n, day in enumerate(seen[:-1], 1)])
 
 
 def test_a_wrong_input_schema_stops_the_run_before_any_write(spark, tmp_path, capsys):

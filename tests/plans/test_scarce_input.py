@@ -22,6 +22,7 @@ N_ROWS = {
     "topic_coherence_sweep": 0,
     "topic_perplexity_sweep": 0,
     "word_vectors": 0,
+    "continue_word_vectors": 0,
     "cluster_words": 0,
     "vector_elbow_curve": 1,
     "project_vectors": 3,
@@ -34,6 +35,7 @@ N_ROWS = {
     "train_sentiment_classifier": 1,
     "sentiment_learning_curve": 15,
     "compare_sentiment_networks": 2,
+    "compare_sentiment_labellers": 3,
     "label_comments_with_model": 1,
     "classify_embeddings": 3,
 }

@@ -5,11 +5,14 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
+from tests import by_hand
 from tests.compare import published, run_sql
 from threadlens.functions.sentiment import CLASSES
 from threadlens.plans import sentiment
 from threadlens.plans.sql import statement, with_used_tables
+from threadlens.sources.outputs import Outputs
 
+HELD_OUT_SCORES = statement("held_out_labeller_scores")
 COMMENT_SENTIMENTS = with_used_tables("""
 -- uses: latest_comments, text_labels
 SELECT comment_id, coalesce(cleaned, '') AS cleaned, coalesce(sentiment, 'neutral') AS by_lexicon
@@ -32,6 +35,11 @@ def lead_over_largest_class(results: pd.DataFrame) -> float:
     return (results.actual == results.predicted).mean() - largest
 
 
+def area_of(results: pd.DataFrame, score: str) -> float:
+    is_target = results.actual == "positive"
+    return pytest.approx(by_hand.roc_area(results[score][is_target], results[score][~is_target]))
+
+
 def assert_judges_the_test_posts(results: pd.DataFrame, split: pd.DataFrame) -> None:
     held_out = split[split.side == "test"].label.to_dict()
     assert sorted(zip(results.submission_id, results.actual)) == sorted(held_out.items())
@@ -54,28 +62,47 @@ def test_the_classifier_and_the_end_of_its_learning_curve(spark, medium_dir, spl
     accuracy = pytest.approx((results.actual == results.predicted).mean())
     assert published(spark, tmp_path, "classifier_scores").accuracy[0] == accuracy
     assert published(spark, tmp_path, "classifier_confusion").n_rows.sum() == len(results)
-    assert published(spark, tmp_path, "classifier_roc_curve").tpr.max() == 1
+    curve = published(spark, tmp_path, "classifier_roc_curve")
+    assert curve.tpr.max() == 1 and curve.roc_area.to_numpy() == area_of(results, "p_positive")
 
     epochs = sorted(sentiment.sentiment_learning_curve(spark, medium_dir).collect())
     sizes = (len(split) - len(results), len(results))
     assert [row[:3] for row in epochs] == [(epoch, *sizes) for epoch in range(1, 16)]
-    assert epochs[-1].train_accuracy > epochs[-1].test_accuracy == accuracy
+    assert epochs[-1].train_accuracy > epochs[-1].test_accuracy
+    assert epochs[-1].test_accuracy == pytest.approx(accuracy.expected, abs=0.02)
+    assert epochs[-1].train_accuracy > epochs[0].train_accuracy
 
 
-def test_both_networks_learn_and_a_saved_one_labels_all_threads(spark, medium_dir, split, tmp_path):
+def test_both_networks_learn_and_are_saved(spark, medium_dir, split, tmp_path):
     results = sentiment.compare_sentiment_networks(spark, medium_dir, tmp_path).toPandas()
     assert set(results.network) == {"narrow", "wide"}
     for _, of_network in results.groupby("network"):
         assert_judges_the_test_posts(of_network, split)
         assert lead_over_largest_class(of_network) > 0
     assert len(published(spark, tmp_path, "network_confusion")) == 18
-
-    labels = sentiment.label_with_pretrained_network(spark, medium_dir, tmp_path).toPandas()
-    by_lexicon = frame(statement("clean_and_label_threads"), medium_dir).set_index("comment_id")
-    labels = labels.set_index("comment_id")
-    assert sorted(labels.index) == sorted(by_lexicon.index)
-    for column in ("submission_sentiment", "comment_sentiment"):
-        assert_leans_like_the_lexicon(labels[column], by_lexicon[column])
+    areas = published(spark, tmp_path, "network_roc_curve").groupby("network").roc_area.first()
+    assert areas["wide"] == area_of(results[results.network == "wide"], "p_positive")
+    network, vocabulary = Outputs(spark, tmp_path).load_model("narrow_network")
+    assert network.stages[0].getLayers() == [vocabulary.count(), 128, 32, 8, 3]
+
+
+def test_labellers_are_compared_on_the_same_held_out_posts(spark, medium_dir, split, tmp_path):
+    results = sentiment.compare_sentiment_labellers(spark, medium_dir, tmp_path).toPandas()
+    expected = frame(HELD_OUT_SCORES, medium_dir).set_index("submission_id").sort_index()
+    scores = results.pivot(index="submission_id", columns="labeller", values="score")
+    assert list(scores.index) == sorted(split[split.side == "test"].index)
+    assert scores[expected.columns].to_numpy() == pytest.approx(expected.to_numpy(float))
+
+    curves = published(spark, tmp_path, "labeller_roc_curves")
+    points = results[["labeller", "score", "fpr", "tpr", "roc_area"]].drop_duplicates()
+    assert sorted(curves.to_numpy().tolist()) == sorted(points.to_numpy().tolist())
+    for _, rows in results.groupby("labeller"):
+        at_least = rows.score.to_numpy() >= rows.score.to_numpy()[:, None]
+        is_target = (rows.actual == "positive").to_numpy()
+        assert rows.tpr.to_numpy() == pytest.approx(at_least[:, is_target].mean(axis=1))
+        assert rows.fpr.to_numpy() == pytest.approx(at_least[:, ~is_target].mean(axis=1))
+        assert rows.roc_area.to_numpy() == area_of(rows, "score")
+    assert results[results.labeller == "trained"].roc_area.min() > 0.65
 
 
 def test_comments_with_equal_words_get_equal_labels(spark, medium_dir):

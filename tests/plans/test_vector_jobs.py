@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import chain, pairwise
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.compare import documents_in, published, run_sql
@@ -38,11 +39,11 @@ def best_cost(points: np.ndarray, k: int) -> float:
     return min(costs)
 
 
-def test_neighbouring_words_get_closer_vectors_than_chance(spark, medium_dir):
-    documents = documents_in(medium_dir).values()
+def assert_neighbours_are_closer_than_chance(words: pd.DataFrame, folder: str) -> None:
+    documents = documents_in(folder).values()
     counts = Counter(chain.from_iterable(documents))
     del counts[min(counts, key=lambda term: (-counts[term], term))]
-    words = vectors.word_vectors(spark, medium_dir).toPandas().set_index("term")
+    words = words.set_index("term")
     assert words.n_occurrences.to_dict() == counts
 
     common = words[words.n_occurrences >= 20]
@@ -55,6 +56,22 @@ def test_neighbouring_words_get_closer_vectors_than_chance(spark, medium_dir):
     assert near < 0.9 * np.average(distances, weights=weights)
 
 
+def test_neighbouring_words_get_closer_vectors_than_chance(spark, medium_dir):
+    words = vectors.word_vectors(spark, medium_dir).toPandas()
+    assert_neighbours_are_closer_than_chance(words, medium_dir)
+
+
+def test_further_training_moves_the_same_vectors_on(spark, medium_dir, tmp_path):
+    both = vectors.continue_word_vectors(spark, medium_dir, tmp_path).toPandas().sort_values("term")
+    centred = {}
+    for epoch, words in both.groupby("epoch"):
+        assert_neighbours_are_closer_than_chance(words, medium_dir)
+        assert len(published(spark, tmp_path, f"word_vectors_epoch_{epoch}")) == len(words)
+        points = words[words.n_occurrences >= 20][["v1", "v2", "v3"]].to_numpy()
+        centred[epoch] = (points - points.mean(axis=0)).ravel()
+    assert 0.5 < np.corrcoef(centred[5], centred[10])[0, 1] < 0.9999
+
+
 def test_the_word_map_is_centred_and_clustered(spark, small_dir, tmp_path):
     words = vectors.cluster_words(spark, small_dir, tmp_path).toPandas()
     points, spread = words[["x", "y"]].to_numpy(), words.x.std()

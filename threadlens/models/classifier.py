@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.sentiment import CLASSES, class_index, predicted_class
-from threadlens.operators.rows import stack
 
 PASSES = 15
 # All three classes, even if the training rows lack one.
@@ -24,24 +22,18 @@ def fit_classifier(
 
     The problem is convex and starts from zero, so there is no seed to choose.
     """
-    label = class_index(F.col("actual")).cast("double").alias("label", metadata=_LABEL)
     regression = LogisticRegression(family="multinomial", maxIter=passes, regParam=penalty)
-    return regression.fit(training.select("features", label))
+    return regression.fit(labelled_features(training))
 
 
-def classify(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
+def labelled_features(training: DataFrame) -> DataFrame:
+    """The ``features`` of each row, and its ``actual`` class as the ``label`` that MLlib reads."""
+    label = class_index(F.col("actual")).cast("double").alias("label", metadata=_LABEL)
+    return training.select("features", label)
+
+
+def classify(model: Transformer, rows: DataFrame) -> DataFrame:
     """Add ``probs``, the class probabilities for each row's ``features``, and ``predicted``."""
     probs = vector_to_array("probability").alias("probs")
     scored = model.transform(rows).select(*rows.columns, probs)
     return scored.withColumn("predicted", predicted_class(F.col("probs")))
-
-
-def classify_with_each(
-    models: Sequence[LogisticRegressionModel], rows: DataFrame, number: str
-) -> DataFrame:
-    """One row per row and model, numbered from 1, with its ``predicted`` class; in one scan."""
-    wide = rows
-    for index, model in enumerate(models):
-        wide = classify(model, wide).drop("probs").withColumnRenamed("predicted", f"_{index}")
-    views = ({number: F.lit(n + 1), "predicted": F.col(f"_{n}")} for n in range(len(models)))
-    return stack(wide, rows.columns, views)

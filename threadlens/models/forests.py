@@ -8,29 +8,36 @@ from functools import cached_property
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import (
+    IndexToString,
+    OneHotEncoder,
+    SQLTransformer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.models.shards import deal, shard_count
+from threadlens.models.partitions import deal, task_count
+from threadlens.operators.joins import lookup_join
+from threadlens.operators.ranking import running_totals
 from threadlens.operators.rows import stack
 from threadlens.operators.trend import AVERAGES, DAILY_COUNTS, GRAIN
 from threadlens.session import cached, concurrently
+from threadlens.sources.outputs import Outputs
 from threadlens.sources.tables import local_table
+from threadlens.workspace import materialize
 
 SEED = 529
 # Trees and greatest depth of the forests that are compared.
 FORESTS = {"rf1": (100, 5), "rf2": (100, 10), "rf3": (500, 10)}
 
-MAX_CATEGORIES = 1000
-_INDEXES = {
-    "stock_trend": "label_index",
-    "submission_weekday": "weekday_index",
-    "comment_sentiment": "sentiment_index",
-}
-# Two classes, even if training saw one and although the indexer keeps a third for unseen values.
-_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# The slots of the feature vector before and after those of the weekdays.
+_BEFORE = ("comment_score",)
+_AFTER = ("volume", *DAILY_COUNTS, "comment_sentiment", *AVERAGES)
+# These columns are derived by rule, and have two and three values at most.
+_INDEXES = {"stock_trend": "label_index", "comment_sentiment": "sentiment_index"}
 
 
 class _ForestModel(RandomForestClassificationModel):
@@ -51,103 +58,133 @@ class _Forest(RandomForestClassifier):
 
 @dataclass(frozen=True)
 class TrendEncoding:
-    """The values of each categorical column in ``n_rows`` training rows, most frequent first."""
+    """The categories of ``n_rows`` training rows, indexed from the most frequent on.
+
+    The weekday is free text in the input, so its ``n_weekdays`` values are kept in the table
+    ``weekdays``, each with its ``weekday_index``.
+    """
 
     categories: dict[str, list[str]]
+    weekdays: DataFrame
+    n_weekdays: int
     n_rows: int
 
     @classmethod
     def fit(cls, training: DataFrame) -> TrendEncoding:
         views = ({"column": F.lit(name), "value": F.col(name)} for name in _INDEXES)
         counts = stack(training, [], views).groupBy("column", "value").count()
-        seen = counts.orderBy(F.desc("count"), "value").take(MAX_CATEGORIES + 1)
-        if len(seen) > MAX_CATEGORIES:
-            raise ValueError(f"submission_weekday has some {MAX_CATEGORIES} values or more")
+        seen = sorted(counts.collect(), key=lambda row: (-row["count"], row.value))
         categories = {name: [row.value for row in seen if row.column == name] for name in _INDEXES}
-        return cls(categories, sum(row["count"] for row in seen) // len(_INDEXES))
+
+        days = training.groupBy("submission_weekday").count()
+        placed = running_totals(days, [F.desc("count"), "submission_weekday"], {"place": F.lit(1)})
+        index = (F.col("place") - 1).alias("weekday_index")
+        weekdays = materialize(placed.select("submission_weekday", index))
+        n_rows = sum(row["count"] for row in seen) // len(_INDEXES)
+        return cls(categories, weekdays, weekdays.count(), n_rows)
 
     @property
-    def labels(self) -> list[str]:
-        return self.categories["stock_trend"]
-
-    def feature_columns(self) -> dict[str, str]:
-        """The name of each slot of the feature vector, with the column that fills it."""
-        weekdays = self.categories["submission_weekday"][:-1]
-        return {
-            "comment_score": "comment_score",
-            **{f"weekday_{day}": f"weekday_{index}" for index, day in enumerate(weekdays)},
-            **{name: name for name in ("volume", *DAILY_COUNTS)},
-            "comment_sentiment": "sentiment_number",
-            **{name: name for name in AVERAGES},
-        }
+    def n_weekday_slots(self) -> int:
+        """The last weekday has no slot: like unseen ones, it leaves all of them 0."""
+        return max(self.n_weekdays - 1, 0)
+
+    def feature_names(self) -> DataFrame:
+        """Each ``slot`` of the feature vector with the name of its ``feature``."""
+        fixed = [*enumerate(_BEFORE), *enumerate(_AFTER, len(_BEFORE) + self.n_weekday_slots)]
+        days = self.weekdays.where(F.col("weekday_index") < self.n_weekday_slots).select(
+            (F.col("weekday_index") + len(_BEFORE)).cast("int"),
+            F.concat(F.lit("weekday_"), "submission_weekday"),
+        )
+        return local_table(days.sparkSession, fixed, "slot int, feature string").union(days)
 
     @cached_property
     def stages(self) -> list[Transformer]:
         """Stages that add ``label_index`` and ``features``. Unseen values get the next index."""
         # One each: from_arrays_of_labels pads the shorter lists, which moves the unseen index.
-        indexers = [
+        stages = [
             StringIndexerModel.from_labels(self.categories[name], name, index, handleInvalid="keep")
             for name, index in _INDEXES.items()
         ]
-        # OneHotEncoder can blank the last weekday or the unseen ones, but not both.
-        n_slots = len(self.categories["submission_weekday"][:-1])
-        one_hot = [f"CAST(weekday_index = {n} AS DOUBLE) AS weekday_{n}" for n in range(n_slots)]
+        weekday = f"least(weekday_index, {self.n_weekday_slots}) AS weekday_slot"
         # As a plain number, because a forest refuses more categories than it has training rows.
         sentiment = "CAST(sentiment_index AS INT) AS sentiment_number"
-        return [
-            *indexers,
-            SQLTransformer(statement=f"SELECT *, {', '.join([sentiment, *one_hot])} FROM __THIS__"),
-            VectorAssembler(inputCols=list(self.feature_columns().values()), outputCol="features"),
-        ]
+        stages.append(SQLTransformer(statement=f"SELECT *, {weekday}, {sentiment} FROM __THIS__"))
+        one_hot = ["weekday_vector"] if self.n_weekday_slots else []
+        if one_hot:
+            seen = self.weekdays.select(F.col("weekday_index").alias("weekday_slot"))
+            encoder = OneHotEncoder(inputCols=["weekday_slot"], outputCols=one_hot)
+            stages.append(encoder.fit(seen.withMetadata("weekday_slot", _nominal(self.n_weekdays))))
+        after = ["sentiment_number" if name == "comment_sentiment" else name for name in _AFTER]
+        assembler = VectorAssembler(inputCols=[*_BEFORE, *one_hot, *after], outputCol="features")
+        return [*stages, assembler]
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        return PipelineModel(self.stages).transform(rows)
+        return PipelineModel(self.stages).transform(_with_weekday_index(rows, self.weekdays))
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Deal analytical rows over the cores: a forest works long on very few bytes."""
-        count = shard_count(rows.sparkSession, self.n_rows, least=2000, most=500_000)
-        return deal(rows, GRAIN, count)
+        """Deal analytical rows over many tasks: a forest works long on very few bytes."""
+        return deal(rows, GRAIN, task_count(self.n_rows, least=500, most=500_000))
+
+
+@dataclass(frozen=True)
+class TrendForest:
+    """A forest with all that it takes to score plain analytical rows."""
+
+    pipeline: PipelineModel
+    weekdays: DataFrame
+
+    @classmethod
+    def load(cls, outputs: Outputs, name: str) -> TrendForest:
+        return cls(*outputs.load_model(name))
+
+    def save(self, outputs: Outputs, name: str) -> None:
+        outputs.save_model(name, self.pipeline, self.weekdays)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the ``predicted_trend`` and its probability ``p_up``."""
+        labels = self.pipeline.stages[-1].getLabels()
+        p_up = vector_to_array("probability")[labels.index("up")] if "up" in labels else F.lit(0.0)
+        scored = self.pipeline.transform(_with_weekday_index(rows, self.weekdays))
+        return scored.select(*rows.columns, "predicted_trend", p_up.alias("p_up"))
 
 
 def fit_forests(
     training: DataFrame, encoding: TrendEncoding, names: Sequence[str], seed: int = SEED
-) -> dict[str, PipelineModel]:
-    """Fit the named ``FORESTS`` side by side; there are none without training rows.
-
-    Each is bundled with its encoding and label names, ready to be saved.
-    """
+) -> dict[str, TrendForest]:
+    """Fit the named ``FORESTS`` side by side; there are none without training rows."""
     if not encoding.n_rows:
         return {}
-    encoded = encoding.encode(encoding.spread(training)).select("features", "label_index")
-    decoder = IndexToString(
-        inputCol="prediction", outputCol="predicted_trend", labels=encoding.labels
-    )
+    encoded = encoding.spread(encoding.encode(training)).select("features", "label_index")
+    labels = encoding.categories["stock_trend"]
+    decoder = IndexToString(inputCol="prediction", outputCol="predicted_trend", labels=labels)
 
-    def fit(name: str) -> PipelineModel:
+    def fit(name: str) -> TrendForest:
         trees, depth = FORESTS[name]
         # Remembering each row's node spares every level from shipping and walking all trees.
         forest = _Forest(
             labelCol="label_index", numTrees=trees, maxDepth=depth, seed=seed, cacheNodeIds=True
         )
-        return PipelineModel([*encoding.stages, forest.fit(examples), decoder])
+        pipeline = PipelineModel([*encoding.stages, forest.fit(examples), decoder])
+        return TrendForest(pipeline, encoding.weekdays)
 
-    with cached(encoded.withMetadata("label_index", _BINARY_LABEL)) as examples:
+    # Two classes, even if training saw one and the indexer keeps a third for unseen values.
+    with cached(encoded.withMetadata("label_index", _nominal(2))) as examples:
         return dict(zip(names, concurrently(training.sparkSession, fit, names)))
 
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add the model's ``predicted_trend`` and its probability ``p_up`` to analytical rows."""
-    labels = model.stages[-1].getLabels()
-    p_up = vector_to_array("probability")[labels.index("up")] if "up" in labels else F.lit(0.0)
-    return model.transform(rows).select(*rows.columns, "predicted_trend", p_up.alias("p_up"))
+def feature_importances(forest: TrendForest | None, encoding: TrendEncoding) -> DataFrame:
+    """Each slot's share of the forest's impurity decrease, ranked. No forest gives no rows."""
+    shares = forest.pipeline.stages[-2].featureImportances.toArray().tolist() if forest else []
+    ranked = sorted(range(len(shares)), key=lambda slot: -shares[slot])
+    rows = ((slot, shares[slot], rank) for rank, slot in enumerate(ranked, 1))
+    names = encoding.feature_names()
+    importances = local_table(names.sparkSession, rows, "slot int, importance double, rank int")
+    return names.join(importances, "slot")
 
 
-def feature_importances(
-    spark: SparkSession, model: PipelineModel | None, encoding: TrendEncoding
-) -> DataFrame:
-    """Each slot's share of the forest's impurity decrease, ranked. No model gives no rows."""
-    shares = model.stages[-2].featureImportances.toArray().tolist() if model else []
-    names = list(encoding.feature_columns())
-    ranked = sorted(range(len(shares)), key=lambda slot: -shares[slot])
-    rows = ((slot, names[slot], shares[slot], rank) for rank, slot in enumerate(ranked, 1))
-    return local_table(spark, rows, "slot int, feature string, importance double, rank int")
+def _with_weekday_index(rows: DataFrame, weekdays: DataFrame) -> DataFrame:
+    return lookup_join(rows, weekdays, "submission_weekday", GRAIN, how="left")
+
+
+def _nominal(n_values: int) -> dict:
+    return {"ml_attr": {"type": "nominal", "num_vals": n_values}}

@@ -1,158 +1,64 @@
-"""Feed-forward sentiment networks over sparse 0/1 features, trained in parallel.
-
-In a pass every shard runs mini-batch gradient descent from the same weights, and the shards'
-results are averaged (McDonald, Hall and Mann, 2010). MLlib's perceptron is not used because it
-makes its input dense, which costs a hundred times the work when a post fills 60 of 6,000 slots.
-"""
+"""Feed-forward sentiment networks: MLlib's multilayer perceptron, from a well-scaled start."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from threadlens.functions.sentiment import CLASSES, class_index
-from threadlens.models.shards import shard_count, sharded
-from threadlens.operators.ngrams import filled_slots
+from pyspark.ml.classification import (
+    MultilayerPerceptronClassificationModel,
+    MultilayerPerceptronClassifier,
+)
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame
+
+from threadlens.functions.sentiment import CLASSES
+from threadlens.models.classifier import labelled_features
+from threadlens.models.partitions import deal, task_count
+from threadlens.session import cached, concurrently
 
 PASSES = 15
 SEED = 42
-BATCH_SIZE = 32
-LEARNING_RATE = 0.1
-DROPOUT = 0.5
-# The slope of the hidden units below zero, which keeps a narrow layer from dying.
-_LEAK = 0.1
-
-
-@dataclass(frozen=True)
-class Network:
-    """The ``sizes`` of all layers, input first, and all their ``weights`` in one flat array."""
-
-    sizes: tuple[int, ...]
-    weights: np.ndarray
-
-    @classmethod
-    def untrained(cls, n_slots: int, hidden: Sequence[int], seed: int) -> Network:
-        sizes, random = (n_slots, *hidden, len(CLASSES)), np.random.default_rng(seed)
-        n_weights = sum((n_in + 1) * n_out for n_in, n_out in pairwise(sizes))
-        network = cls(sizes, np.zeros(n_weights, np.float32))
-        for matrix, _ in network._layers():
-            matrix[:] = random.normal(0, (2 / len(matrix)) ** 0.5, matrix.shape)
-        return network
-
-    @classmethod
-    def from_table(cls, table: DataFrame) -> Network:
-        """Restore a network from the row of ``to_table``."""
-        stored = table.toArrow()
-        return cls(tuple(stored["sizes"][0].as_py()), stored["weights"][0].values.to_numpy())
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(pa.table({"sizes": [self.sizes], "weights": [self.weights]}))
-
-    def probabilities(self, features: Column) -> Column:
-        """The class probabilities for a vector of ``GramVocabulary.features``."""
-        precise = Network(self.sizes, self.weights.astype(np.float64))
-
-        @F.arrow_udf("array<double>")
-        def class_probabilities(slot_lists: pa.Array) -> pa.Array:
-            probs = np.empty((len(slot_lists), len(CLASSES)))
-            for start in range(0, len(slot_lists), BATCH_SIZE):
-                rows = slice(start, start + BATCH_SIZE)
-                probs[rows] = precise._forward(*_compact(slot_lists[rows]))[-1]
-            return pa.ListArray.from_arrays(np.arange(len(probs) + 1) * len(CLASSES), probs.ravel())
-
-        return class_probabilities(filled_slots(features))
-
-    def _layers(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Views of each layer's matrix and bias."""
-        start = 0
-        for n_in, n_out in pairwise(self.sizes):
-            layer = self.weights[start : start + (n_in + 1) * n_out].reshape(n_in + 1, n_out)
-            yield layer[:-1], layer[-1]
-            start += layer.size
-
-    def _forward(self, inputs: np.ndarray, slots: np.ndarray) -> list[np.ndarray]:
-        """The values of every layer, from the inputs to the class probabilities."""
-        (matrix, bias), *later = self._layers()
-        values, sums = [inputs], inputs @ matrix[slots] + bias
-        for matrix, bias in later:
-            values.append(np.maximum(sums, _LEAK * sums))
-            sums = values[-1] @ matrix + bias
-        odds = np.exp(sums - sums.max(axis=1, keepdims=True))
-        return [*values, odds / odds.sum(axis=1, keepdims=True)]
-
-    def _descend(self, inputs: np.ndarray, slots: np.ndarray, labels: np.ndarray) -> None:
-        """Take one step down the cross-entropy of a mini-batch."""
-        *values, error = self._forward(inputs, slots)
-        error[np.arange(len(labels)), labels] -= 1
-        error *= LEARNING_RATE / BATCH_SIZE
-        (first_matrix, first_bias), *later = self._layers()
-        for (matrix, bias), below in zip(reversed(later), reversed(values)):
-            error_below = (error @ matrix.T) * np.where(below > 0, 1, np.float32(_LEAK))
-            matrix -= below.T @ error
-            bias -= error.sum(axis=0)
-            error = error_below
-        first_matrix[slots] -= inputs.T @ error
-        first_bias -= error.sum(axis=0)
+# A sigmoid unit rests at one half, where its slope is one quarter.
+_REST, _SLOPE = 0.5, 0.25
 
 
 def fit_networks(
     training: DataFrame,
     key: str,
-    n_slots: int,
-    shapes: Sequence[Sequence[int]],
+    n_features: int,
+    shapes: Mapping[str, Sequence[int]],
     passes: int = PASSES,
     seed: int = SEED,
-    dropout: float = DROPOUT,
-) -> list[Network]:
-    """Fit one network per list of hidden layer sizes to ``actual``, all in the same passes.
+) -> dict[str, MultilayerPerceptronClassificationModel]:
+    """Fit one network per named list of hidden layer sizes to ``actual``, side by side.
 
-    Each time a row is seen, the share ``dropout`` of its features is hidden at random.
+    Every pass follows the gradient over all rows, whose partitions depend on their number and
+    their unique ``key`` alone. So a seed gives the same networks on any cluster.
     """
-    networks = [Network.untrained(n_slots, hidden, seed) for hidden in shapes]
-    sizes = [network.sizes for network in networks]
-    borders = np.cumsum([len(network.weights) for network in networks])[:-1]
-    n_rows = training.count()
+    count = task_count(training.count(), least=400, most=200_000)
 
-    def unpack(weights: np.ndarray) -> list[Network]:
-        return list(map(Network, sizes, np.split(weights, borders)))
+    def fit(hidden: Sequence[int]) -> MultilayerPerceptronClassificationModel:
+        layers = [n_features, *hidden, len(CLASSES)]
+        start = Vectors.dense(_initial_weights(layers, seed))
+        return MultilayerPerceptronClassifier(
+            layers=layers, initialWeights=start, maxIter=passes, seed=seed
+        ).fit(examples)
 
-    def train_shard(batches: Iterator[pa.RecordBatch], start: tuple[int, np.ndarray]) -> np.ndarray:
-        random, weights = np.random.default_rng([seed, start[0]]), start[1].copy()
-        local, n_seen = unpack(weights), 0
-        for batch in batches:
-            shuffled, n_seen = batch.take(random.permutation(len(batch))), n_seen + len(batch)
-            for first in range(0, len(batch), BATCH_SIZE):
-                rows = shuffled.slice(first, BATCH_SIZE)
-                n_features = len(rows["slots"].flatten())
-                inputs, slots = _compact(rows["slots"], random.random(n_features) >= dropout)
-                inputs /= 1 - dropout
-                for network in local:
-                    network._descend(inputs, slots, rows["label"].to_numpy())
-        return weights * (n_seen / n_rows)
+    with cached(labelled_features(deal(training, [key], count))) as examples:
+        return dict(zip(shapes, concurrently(training.sparkSession, fit, shapes.values())))
 
-    examples = training.withColumns(
-        {"slots": filled_slots(F.col("features")), "label": class_index(F.col("actual"))}
-    )
-    weights = np.concatenate([network.weights for network in networks])
-    count = shard_count(training.sparkSession, n_rows, least=2500, most=500_000)
-    with sharded(examples, [key], ["slots", "label"], count) as shards:
-        for number in range(passes):
-            weights = shards.total(train_shard, (number, weights), like=weights)
-    return unpack(weights)
 
+def _initial_weights(layers: Sequence[int], seed: int) -> np.ndarray:
+    """Weights under which every unit starts at rest and a signal keeps its size through the layers.
 
-def _compact(
-    slot_lists: pa.Array, shown: np.ndarray | slice = slice(None)
-) -> tuple[np.ndarray, np.ndarray]:
-    """A 0/1 matrix over just the slots that these rows' ``shown`` features fill, and the slots."""
-    rows = np.repeat(np.arange(len(slot_lists)), slot_lists.value_lengths())[shown]
-    slots, columns = np.unique(slot_lists.flatten().to_numpy()[shown], return_inverse=True)
-    inputs = np.zeros((len(slot_lists), len(slots)), np.float32)
-    inputs[rows, columns] = 1
-    return inputs, slots
+    From MLlib's own start a signal fades in each sigmoid layer, and a deep network spends dozens of
+    passes predicting the largest class.
+    """
+    random, parts = np.random.default_rng(seed), []
+    for depth, (n_in, n_out) in enumerate(pairwise(layers)):
+        matrix = random.normal(0, n_in**-0.5 / (_SLOPE if depth else 1), (n_in, n_out))
+        parts += [matrix.ravel(), -matrix.sum(axis=0) * (_REST if depth else 0)]
+    return np.concatenate(parts)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.models.shards import shard_count
+from threadlens.models.partitions import task_count
 from threadlens.session import cached, concurrently
 from threadlens.sources.tables import local_table
 
@@ -111,7 +111,7 @@ def point_cloud(rows: DataFrame, size: int) -> Iterator[PointCloud]:
             F.count("*"), F.array(*map(F.avg, entries)), F.array(*map(F.var_pop, entries))
         ).first()
         # K-means makes many short passes, so a small cloud is left to few tasks.
-        n_tasks = shard_count(rows.sparkSession, n_points, least=20_000, most=2_000_000)
+        n_tasks = task_count(n_points, least=20_000, most=2_000_000)
         points = vectors.select(array_to_vector("vector").alias("features")).coalesce(n_tasks)
         yield PointCloud(points, n_points, mean, n_points * sum(variances) if n_points else 0.0)
 

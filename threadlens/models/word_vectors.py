@@ -1,57 +1,118 @@
-"""Skip-gram word vectors (Mikolov et al., 2013), fitted by MLlib."""
+"""Skip-gram word vectors (Mikolov et al., 2013), learned from a table of neighbour counts.
+
+The model predicts that term ``c`` stands near term ``t`` with a probability proportional to its
+frequency times ``exp(v[t] . v[c])``. Taking the vectors of random contexts as Gaussian stands in
+for negative sampling, and makes the best prediction a closed form: the mean vector of the term's
+neighbours, less the mean of all, over their covariance. An epoch moves every vector towards that,
+which is one join and one aggregation. Vectors keep unit length, so that a few rare words that only
+ever meet each other cannot take over a dimension.
+
+Each term has its own row in a table of vectors. Only their mean and covariance reach the driver.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, replace
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.models.shards import deal, shard_count
-from threadlens.models.term_slots import TermSlots
-from threadlens.operators.corpus import TEXT_KEY, Corpus
+from threadlens.operators.joins import lookup_join
 from threadlens.operators.terms import occurrences
+from threadlens.workspace import materialize, release
 
-MAX_TERMS = 1_000_000
-# MLlib would otherwise cut a text every 1,000 terms and lose the neighbours across the cut.
-_WHOLE_TEXT = 2**31 - 1
+# The share of the way to its best prediction that a vector goes in one epoch.
+STEP_SIZE = 0.8
+# Keeps the covariance invertible when there are fewer terms than dimensions.
+_RIDGE = 1e-3
 
 
-def learn_word_vectors(
-    corpus: Corpus,
-    texts: DataFrame,
-    size: int = 3,
-    window: int = 5,
-    drop_top: int = 1,
-    seed: int = 1,
-    max_terms: int = MAX_TERMS,
-) -> DataFrame:
-    """``term``, ``n_occurrences`` and ``vector`` of all terms but the ``drop_top`` most frequent.
+@dataclass(frozen=True)
+class WordVectors:
+    """A model in training.
 
-    ``texts`` are the corpus's stored texts with their ``terms``. The most frequent terms take
-    part in training; they are only left out of the result, where they would crowd a map.
+    ``pairs`` says with what ``weight`` each ``term`` stands near each ``context``. ``table`` has
+    each term's ``n_occurrences``, the sum of those weights, and the entries ``v1`` to ``v<size>``.
     """
-    counts = occurrences(texts)
-    slots = TermSlots.fit(counts, max_terms)
-    if len(slots) <= max(drop_top, 1):
-        return counts.withColumn("vector", F.array_repeat(F.lit(0.0), size)).limit(0)
-
-    n_tokens = texts.agg(F.sum(F.size("terms") * F.col("copies"))).first()[0]
-    n_shards = shard_count(texts.sparkSession, n_tokens, least=20_000, most=200_000_000)
-    sentence = slots.of_each(F.col("terms")).cast("array<string>").alias("sentence")
-    documents = corpus.per_document(texts.select(*TEXT_KEY, sentence), texts)
-    model = Word2Vec(
-        inputCol="sentence",
-        vectorSize=size,
-        windowSize=window,
-        minCount=1,
-        maxSentenceLength=_WHOLE_TEXT,
-        numPartitions=n_shards,
-        seed=seed,
-    ).fit(deal(documents, ["comment_id"], n_shards))
-
-    vectors = model.getVectors().select(
-        F.col("word").cast("int").alias("slot"), vector_to_array("vector").alias("vector")
-    )
-    slotted = counts.withColumn("slot", slots.of(F.col("term")))
-    return slotted.join(vectors.where(F.col("slot") >= drop_top), "slot").drop("slot")
+
+    pairs: DataFrame
+    table: DataFrame
+    size: int
+
+    @classmethod
+    def untrained(
+        cls, texts: DataFrame, size: int = 3, window: int = 5, seed: int = 1
+    ) -> WordVectors:
+        """Count the neighbours in stored ``texts`` (``terms``, ``copies``); start at random."""
+        pairs = materialize(neighbour_counts(texts, window))
+        totals = F.sum("weight").alias("weight"), F.count("*").alias("count")
+        terms = occurrences(texts).join(pairs.groupBy("term").agg(*totals), "term", "left")
+        draws = {n: F.xxhash64("term", F.lit(n), F.lit(seed)) / 2.0**63 for n in _entries(size)}
+        return cls(pairs, materialize(terms.withColumns(_unit_length(draws))), size)
+
+    def train(self, epochs: int) -> WordVectors:
+        """The model after ``epochs`` more passes over all pairs."""
+        model = self
+        for _ in range(epochs):
+            before, model = model, replace(model, table=materialize(model._after_epoch()))
+            if before is not self:
+                release(before.table)
+        return model
+
+    def vectors(self, drop_top: int = 0) -> DataFrame:
+        """``term``, ``n_occurrences`` and ``vector`` of all but the ``drop_top`` commonest."""
+        top = self.table.orderBy(F.desc("n_occurrences"), "term").limit(drop_top).select("term")
+        others = self.table.join(F.broadcast(top), "term", "left_anti")
+        return others.select("term", "n_occurrences", F.array(*_entries(self.size)).alias("vector"))
+
+    def _after_epoch(self) -> DataFrame:
+        names, (mean, covariance) = _entries(self.size), self._moments()
+        contexts = self.table.select(F.col("term").alias("context"), "count", *names)
+        neighbours = lookup_join(self.pairs, contexts, "context", ["term"]).groupBy("term")
+        excess = (F.sum(F.col("weight") * (F.col(n) - centre)) for n, centre in zip(names, mean))
+        rows = self.table.join(neighbours.agg(F.array(*excess).alias("excess")), "term", "left")
+
+        best = {
+            f"best_{name}": sum(F.col("excess")[n] * factor for n, factor in enumerate(factors))
+            for name, factors in zip(names, np.linalg.inv(covariance).tolist())
+        }
+        moved = {
+            name: (1 - STEP_SIZE) * F.col(name) + STEP_SIZE * F.coalesce(f"best_{name}", name)
+            for name in names
+        }
+        rows = rows.withColumns(_unit_length(best)).withColumns(_unit_length(moved))
+        return rows.select(*self.table.columns)
+
+    def _moments(self) -> tuple[list[float], np.ndarray]:
+        """The mean and covariance of the vector of a random context."""
+        entries, weight = list(map(F.col, _entries(self.size))), F.col("weight")
+
+        def mean_of(value: Column) -> Column:
+            return F.coalesce(F.sum(weight * value) / F.sum(weight), F.lit(0.0))
+
+        products = (mean_of(one * other) for one in entries for other in entries)
+        mean, squares = self.table.agg(F.array(*map(mean_of, entries)), F.array(*products)).first()
+        covariance = np.reshape(squares, (self.size, self.size)) - np.outer(mean, mean)
+        return mean, covariance + _RIDGE * np.eye(self.size)
+
+
+def neighbour_counts(texts: DataFrame, window: int) -> DataFrame:
+    """How often, as ``weight``, a ``term`` has another as ``context`` within ``window`` places."""
+    tokens = texts.select("copies", "terms", F.posexplode("terms").alias("place", "one"))
+    following = F.explode(F.slice("terms", F.col("place") + 2, window)).alias("other")
+    met = tokens.select("copies", "one", following).where(F.col("one") != F.col("other"))
+    low, high = F.least("one", "other"), F.greatest("one", "other")
+    pairs = met.groupBy(low.alias("low"), high.alias("high"))
+    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("term", "context")
+    return pairs.agg(F.sum("copies").alias("weight")).select(both_ways, "weight")
+
+
+def _entries(size: int) -> list[str]:
+    return [f"v{number}" for number in range(1, size + 1)]
+
+
+def _unit_length(entries: dict[str, Column]) -> dict[str, Column]:
+    """Scale a vector given by named entries to length 1. A zero vector becomes null."""
+    length = F.sqrt(sum(entry * entry for entry in entries.values()))
+    return {name: F.try_divide(entry, length) for name, entry in entries.items()}

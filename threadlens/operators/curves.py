@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from threadlens.operators.ranking import running_totals
 from threadlens.operators.rows import stack
+from threadlens.workspace import materialize
 
 
 def one_against_rest(
@@ -31,12 +32,15 @@ def one_against_rest(
 
 def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``fpr`` and ``tpr`` at every distinct score as ``threshold``; null if a side is empty."""
-    return _thresholds(scored, by).select(
-        *by,
-        F.col("score").alias("threshold"),
-        F.try_divide("others", "others_total").alias("fpr"),
-        F.try_divide("targets", "targets_total").alias("tpr"),
-    )
+    return _rates(_thresholds(scored, by), by)
+
+
+def roc_curve_with_area(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``roc_curve`` of each of a few groups, with the group's ``roc_area`` in every row."""
+    points = materialize(_thresholds(scored, by)).withColumn("_group", F.struct(F.lit(0), *by))
+    area = F.try_divide(F.try_divide(_pairs_won(), F.sum("n_target")), F.sum("n_other"))
+    areas = points.groupBy("_group").agg(area.alias("roc_area"))
+    return _rates(points, ["_group", *by]).join(F.broadcast(areas), "_group").drop("_group")
 
 
 def compare(results: DataFrame, target: str, score: Column, by: Sequence[str]) -> DataFrame:
@@ -61,7 +65,7 @@ def compare(results: DataFrame, target: str, score: Column, by: Sequence[str]) -
     counts = ("n_target", "n_other", "n_correct", "n_hits", "n_false_alarms")
     sums = points.groupBy(*by).agg(
         *(F.sum(name).alias(name) for name in counts),
-        F.sum(new_others * (targets - new_targets / 2)).alias("pairs_won"),
+        _pairs_won().alias("pairs_won"),
         F.sum(new_targets * (before + precision) / 2).alias("precision_sum"),
     )
 
@@ -95,5 +99,19 @@ def _thresholds(scored: DataFrame, by: Sequence[str], **also_count: Column) -> D
     return running_totals(counts, [F.desc("score")], values, per=by)
 
 
+def _rates(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    return points.select(
+        *by,
+        F.col("score").alias("threshold"),
+        F.try_divide("others", "others_total").alias("fpr"),
+        F.try_divide("targets", "targets_total").alias("tpr"),
+    )
+
+
+def _pairs_won() -> Column:
+    """Aggregate: the pairs in which a target outscores another row, with ties counting half."""
+    return F.sum(F.col("n_other") * (F.col("targets") - F.col("n_target") / 2))
+
+
 def _precision(targets: Column, others: Column) -> Column:
     return F.try_divide(targets, targets + others)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.models import forests
-from threadlens.models.forests import FORESTS, SEED, TrendEncoding
+from threadlens.models.forests import FORESTS, SEED, TrendEncoding, TrendForest
 from threadlens.operators import curves, evaluation, quotes, series, trend
+from threadlens.operators.joins import lookup_join
 from threadlens.operators.splits import TRAIN, VALIDATION, keyed_split
 from threadlens.operators.threads import label_threads
 from threadlens.operators.trend import AVERAGES, DAILY_COUNTS, GRAIN
@@ -62,18 +63,9 @@ def encode_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _split(spark, data_dir)
     encoding = TrendEncoding.fit(_training(rows))
     slots = F.posexplode(vector_to_array("features")).alias("slot", "feature_value")
-    return (
-        encoding.encode(rows)
-        .select(*GRAIN, "side", "label_index", slots)
-        .select(
-            *GRAIN,
-            "slot",
-            "side",
-            F.col("label_index").cast("int"),
-            F.lit(list(encoding.feature_columns()))[F.col("slot")].alias("feature"),
-            "feature_value",
-        )
-    )
+    cells = encoding.encode(rows).select(*GRAIN, "side", F.col("label_index").cast("int"), slots)
+    named = lookup_join(cells, encoding.feature_names(), "slot", GRAIN)
+    return named.select(*GRAIN, "slot", "side", "label_index", "feature", "feature_value")
 
 
 def trend_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +73,7 @@ def trend_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per ordered pair, with Pearson's ``r``; it is null for a constant feature.
     """
-    training = _training(_split(spark, data_dir))
-    return _correlations(training, TrendEncoding.fit(training))
+    return _correlations(_training(_split(spark, data_dir)))
 
 
 def train_trend_forests(
@@ -99,20 +90,20 @@ def train_trend_forests(
     models = forests.fit_forests(training, encoding, list(FORESTS))
 
     def save_and_score(name: str) -> DataFrame:
-        outputs.save_model(name, models[name])
-        scored = forests.score(models[name], encoding.spread(rows)).withColumn("model", F.lit(name))
+        models[name].save(outputs, name)
+        scored = models[name].score(encoding.spread(rows)).withColumn("model", F.lit(name))
         return materialize(scored.select("model", "side", "stock_trend", "predicted_trend", "p_up"))
 
     no_results = local_table(spark, [], _RESULT_COLUMNS)
     results = reduce(DataFrame.union, concurrently(spark, save_and_score, models), no_results)
-    importances = forests.feature_importances(spark, models.get("rf3"), encoding)
+    importances = forests.feature_importances(models.get("rf3"), encoding)
     stored = outputs.write_all(
         forest_scores=curves.compare(results, "up", F.col("p_up"), ["model", "side"]),
         validation_confusion=evaluation.confusion_matrix(
             results.where(F.col("side") == VALIDATION), ["down", "up"], ["model"]
         ),
         top_features=importances.where(F.col("rank") <= 5),
-        feature_correlation=_correlations(training, encoding),
+        feature_correlation=_correlations(training),
     )
     return stored["forest_scores"].select(
         "model",
@@ -132,7 +123,7 @@ def trend_feature_importance(spark: SparkSession, data_dir: str, forest: str = "
     training = _training(_split(spark, data_dir))
     encoding = TrendEncoding.fit(training)
     model = forests.fit_forests(training, encoding, [forest]).get(forest)
-    return forests.feature_importances(spark, model, encoding)
+    return forests.feature_importances(model, encoding)
 
 
 def score_with_saved_forest(
@@ -140,7 +131,7 @@ def score_with_saved_forest(
 ) -> DataFrame:
     """Save a forest, load it again and score every analytical row with both copies.
 
-    The saved pipeline includes the encoding and the label names, so it scores plain analytical
+    The saved model includes the encoding and the label names, so it scores plain analytical
     rows. ``p_up_before_save`` shows that nothing was lost on the way.
     """
     outputs, rows = Outputs(spark, out_dir), _split(spark, data_dir)
@@ -151,10 +142,10 @@ def score_with_saved_forest(
         added = "predicted_trend string, p_up double, p_up_before_save double"
         return local_table(spark, [], f"{rows.select(*kept).schema.toDDL()}, {added}")
 
-    outputs.save_model(forest, model)
-    before = forests.score(model, encoding.spread(rows)).drop("predicted_trend")
+    model.save(outputs, forest)
+    before = model.score(encoding.spread(rows)).drop("predicted_trend")
     before = before.withColumnRenamed("p_up", "p_up_before_save")
-    scored = forests.score(outputs.load_model(forest), before)
+    scored = TrendForest.load(outputs, forest).score(before)
     predictions = scored.select(*kept, "predicted_trend", "p_up", "p_up_before_save")
     return outputs.write("forest_predictions", predictions)
 
@@ -169,8 +160,9 @@ def _training(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("side") == TRAIN)
 
 
-def _correlations(training: DataFrame, encoding: TrendEncoding) -> DataFrame:
-    is_rarer_label = ~F.col("stock_trend").isin(encoding.labels[:1])
+def _correlations(training: DataFrame) -> DataFrame:
+    commoner_label = training.agg(F.mode("stock_trend", deterministic=True)).scalar()
+    is_rarer_label = F.col("stock_trend") != commoner_label
     indexed = training.withColumn("stock_trend_ix", is_rarer_label.cast("int"))
     columns = ["comment_score", "volume", *DAILY_COUNTS, *AVERAGES, "stock_trend_ix"]
     return evaluation.correlation_matrix(indexed, columns)

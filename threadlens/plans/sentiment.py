@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.functions.sentiment import CLASSES, predicted_class
-from threadlens.models.classifier import PASSES, classify, classify_with_each, fit_classifier
-from threadlens.models.networks import Network, fit_networks
+from threadlens.functions.sentiment import CLASSES, class_index, predicted_class
+from threadlens.models.classifier import PASSES, classify, fit_classifier
+from threadlens.models.networks import fit_networks
+from threadlens.models.pretrained import PretrainedSentiment
+from threadlens.models.training_history import coefficients_by_pass, predicted_by_each
 from threadlens.operators import curves, evaluation
 from threadlens.operators.cleaning import TextCleaner
+from threadlens.operators.joins import salted_join
 from threadlens.operators.ngrams import GramVocabulary, filled_slots
 from threadlens.operators.rows import stack
 from threadlens.operators.splits import TEST, TRAIN, stratified_split
 from threadlens.operators.threads import TEXTS, latest_fetches, once_per_comment, post_texts
 from threadlens.plans.inputs import post_corpus, post_vectors, sentiment_cleaner, word_cleaner
-from threadlens.session import cached, concurrently
+from threadlens.session import cached
 from threadlens.sources.outputs import Outputs
 from threadlens.sources.tables import Tables, local_table
 from threadlens.workspace import materialize
@@ -31,6 +37,10 @@ _PREDICTION_COLUMNS = (
     "submission_id bigint, actual string, predicted string, "
     "p_negative double, p_neutral double, p_positive double"
 )
+_LABELLER_COLUMNS = (
+    "labeller string, submission_id bigint, actual string, "
+    "score double, fpr double, tpr double, roc_area double"
+)
 
 
 def stratified_post_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +95,10 @@ def train_sentiment_classifier(
 ) -> DataFrame:
     """Fit the classifier to the training posts' grams and give its verdict on each test post.
 
-    Publishes the test scores, the confusion matrix and the positive class's ROC curve.
+    Publishes the test scores, the confusion matrix, and the positive class's ROC curve and area.
     """
     tables = Tables(spark, data_dir)
-    posts = materialize(_encoded_posts(tables, word_cleaner(tables))[0])
+    posts = materialize(_encoded_posts(tables, word_cleaner(tables))[0].drop("words"))
     if _side(posts, TRAIN).isEmpty():
         return local_table(spark, [], _PREDICTION_COLUMNS)
     model = fit_classifier(_side(posts, TRAIN), GRAM_PENALTY)
@@ -99,20 +109,20 @@ def train_sentiment_classifier(
 def sentiment_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the classifier's accuracy on both sides over its training passes.
 
-    MLlib keeps no snapshots of a fit, so the deterministic fit is repeated up to each pass.
+    One row per pass of a single training run. A test accuracy that stalls while the training
+    accuracy still rises shows where the model begins to overfit.
     """
     tables = Tables(spark, data_dir)
-    posts = materialize(_encoded_posts(tables, word_cleaner(tables))[0])
-    with cached(_side(posts, TRAIN)) as training:
-        if training.isEmpty():
-            columns = "epoch int, n_train bigint, n_test bigint, train_accuracy double"
-            return local_table(spark, [], f"{columns}, test_accuracy double")
-        models = concurrently(
-            spark, lambda n: fit_classifier(training, GRAM_PENALTY, n), range(1, PASSES + 1)
-        )
-    correct = (F.col("predicted") == F.col("actual")).cast("int")
+    posts, vocabulary = _encoded_posts(tables, word_cleaner(tables))
+    if _side(posts, TRAIN).isEmpty():
+        columns = "epoch int, n_train bigint, n_test bigint, train_accuracy double"
+        return local_table(spark, [], f"{columns}, test_accuracy double")
+    history = coefficients_by_pass(_side(posts, TRAIN), len(vocabulary), GRAM_PENALTY, PASSES)
+    by_pass = F.posexplode_outer(predicted_by_each(history, F.col("features")))
+    results = posts.select("side", "actual", by_pass.alias("place", "predicted"))
+    correct = (F.col("predicted") == class_index(F.col("actual"))).cast("int")
     on_side = {side: F.col("side") == side for side in (TRAIN, TEST)}
-    return classify_with_each(models, posts, "epoch").groupBy("epoch").agg(
+    return results.groupBy((F.col("place") + 1).alias("epoch")).agg(
         *(F.count_if(rows).alias(f"n_{side}") for side, rows in on_side.items()),
         *(F.avg(F.when(rows, correct)).alias(f"{side}_accuracy") for side, rows in on_side.items()),
     )
@@ -123,53 +133,77 @@ def compare_sentiment_networks(
 ) -> DataFrame:
     """Fit a narrow and a wide network to the training posts and give their verdicts on the rest.
 
-    Publishes each network's test scores, confusion matrix and ROC curve, and saves the networks
-    with their vocabulary for ``label_with_pretrained_network``.
+    Publishes each network's test scores, confusion matrix, ROC curve and area, and saves the
+    networks with their vocabulary.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
     posts, vocabulary = _encoded_posts(tables, word_cleaner(tables))
-    posts = materialize(posts)
+    posts = materialize(posts.drop("words"))
     if _side(posts, TRAIN).isEmpty():
         return local_table(spark, [], f"network string, {_PREDICTION_COLUMNS}")
-    fitted = fit_networks(_side(posts, TRAIN), "submission_id", len(vocabulary), NETWORKS.values())
-    networks = dict(zip(NETWORKS, fitted))
-    outputs.write_all(
-        gram_vocabulary=vocabulary.to_table(spark),
-        **{f"{name}_network": network.to_table(spark) for name, network in networks.items()},
-    )
-    views = (
-        {"network": F.lit(name), "probs": network.probabilities(F.col("features"))}
-        for name, network in networks.items()
-    )
-    results = stack(_side(posts, TEST), ["submission_id", "actual"], views)
-    results = results.withColumn("predicted", predicted_class(F.col("probs")))
-    return _publish_test_results(outputs, "network", results, by=["network"])
+    networks = fit_networks(_side(posts, TRAIN), "submission_id", len(vocabulary), NETWORKS)
+    results = []
+    for name, network in networks.items():
+        outputs.save_model(f"{name}_network", PipelineModel([network]), vocabulary.to_table(spark))
+        results.append(classify(network, _side(posts, TEST)).withColumn("network", F.lit(name)))
+    return _publish_test_results(outputs, "network", reduce(DataFrame.union, results), ["network"])
 
 
-def label_with_pretrained_network(
-    spark: SparkSession, data_dir: str, model_dir: str, network: str = "wide"
-) -> DataFrame:
-    """Label the post and the comment of every thread row with a network trained beforehand.
+def label_with_pretrained_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label the post and the comment of every thread row with a pretrained encoder and network.
 
-    ``model_dir`` is an ``out_dir`` of ``compare_sentiment_networks``. The network's first layer
-    encodes a text from its words and word pairs, and the later ones tell its sentiment.
+    Nothing is trained: the weights are the tables ``encoder_vectors`` and ``sentiment_network``.
+    Each sentiment comes with its probability as confidence. A text without a known word is neutral.
     """
-    tables, saved = Tables(spark, data_dir), Outputs(spark, model_dir)
-    vocabulary = GramVocabulary.from_table(saved.table("gram_vocabulary").read())
-    model = Network.from_table(saved.table(f"{network}_network").read())
-    cleaner, corpus, words = word_cleaner(tables), post_corpus(tables).stored(), F.col("words")
+    tables = Tables(spark, data_dir)
+    model, cleaner, corpus = _pretrained(tables), word_cleaner(tables), post_corpus(tables).stored()
 
     def labelled(rows: DataFrame, kind: str) -> DataFrame:
-        probs = model.probabilities(vocabulary.features(words))
-        scored = cleaner.annotate(rows, TEXTS[kind], words="words").withColumn("probs", probs)
-        verdict = _verdict(words, F.col("probs"), prefix=f"{kind}_")
-        return scored.select(*rows.drop(TEXTS[kind]).columns, *verdict)
+        keys = rows.drop(TEXTS[kind]).columns
+        scored = model.probabilities(cleaner.annotate(rows, TEXTS[kind], words="words"), keys)
+        sentiment = predicted_class(F.col("probs")).alias(f"{kind}_sentiment")
+        return scored.select(*keys, sentiment, F.array_max("probs").alias(f"{kind}_confidence"))
 
     # A post passes through the network once, however many comments it has.
     texts = materialize(labelled(corpus.texts(), "submission"))
     posts = corpus.per_document(texts.drop("copies"), texts)
-    comments = once_per_comment(corpus.threads, "submission_id", "comment_body")
-    return labelled(comments, "comment").join(posts, "comment_id")
+    bodies = once_per_comment(corpus.threads, "submission_id", "comment_body")
+    comments = labelled(bodies, "comment")
+    both = posts.join(comments, "comment_id")
+    return both.select("comment_id", "submission_id", *posts.columns[1:], *comments.columns[2:])
+
+
+def compare_sentiment_labellers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rank the held-out rated posts by the lexicon, the pretrained network and the classifier.
+
+    One row per ``labeller`` and test post, with the ``score`` by which it tells positive posts from
+    the rest, the point of its ROC curve at that score, and the area under the curve. The labeller
+    with the largest area is the one to use. Publishes the curves with their areas.
+    """
+    tables, key, positive = Tables(spark, data_dir), ["submission_id"], CLASSES.index("positive")
+    posts, _ = _encoded_posts(tables, sentiment_cleaner(tables), tone="lexicon")
+    with cached(_side(posts, TRAIN).drop("words")) as training:
+        if training.isEmpty():
+            return local_table(spark, [], _LABELLER_COLUMNS)
+        trained = classify(fit_classifier(training, GRAM_PENALTY), _side(posts, TEST))
+    pretrained = _pretrained(tables).probabilities(_side(posts, TEST), key)
+    scores = {
+        "lexicon": F.col("lexicon").cast("double"),
+        "pretrained": F.col("pretrained")[positive],
+        "trained": F.col("probs")[positive],
+    }
+    views = ({"labeller": F.lit(name), "score": score} for name, score in scores.items())
+    both = trained.join(pretrained.withColumnRenamed("probs", "pretrained"), key)
+    scored = materialize(stack(both, [*key, "actual"], views))
+
+    targets = scored.withColumn("is_target", F.col("actual") == "positive")
+    points = curves.roc_curve_with_area(targets, ["labeller"])
+    points = Outputs(spark, out_dir).write("labeller_roc_curves", points)
+    points = points.withColumnRenamed("threshold", "score")
+    placed = salted_join(scored, points, ["labeller", "score"], key)
+    return placed.select("labeller", *key, "actual", "score", "fpr", "tpr", "roc_area")
 
 
 def label_comments_with_model(
@@ -182,7 +216,7 @@ def label_comments_with_model(
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
     cleaner = word_cleaner(tables)
     posts, vocabulary = _encoded_posts(tables, cleaner)
-    with cached(_side(posts, TRAIN)) as training:
+    with cached(_side(posts, TRAIN).drop("words")) as training:
         if training.isEmpty():
             columns = "comment_id bigint, n_words int, sentiment string, confidence double"
             return outputs.write("labelled_comments", local_table(spark, [], columns))
@@ -227,25 +261,31 @@ def _split(tables: Tables) -> DataFrame:
     return stratified_split(rated, "submission_id", "actual", SPLIT_SEED)
 
 
-def _encoded_posts(tables: Tables, cleaner: TextCleaner) -> tuple[DataFrame, GramVocabulary]:
-    """The rated posts with ``actual``, ``side`` and ``features``, and the training vocabulary."""
+def _encoded_posts(
+    tables: Tables, cleaner: TextCleaner, tone: str | None = None
+) -> tuple[DataFrame, GramVocabulary]:
+    """The rated posts with ``actual``, ``side``, ``words`` and ``features``, and the vocabulary."""
     rated = post_texts(tables.read("threads")).join(_split(tables), "submission_id")
-    posts = materialize(cleaner.annotate(rated, "content", words="words").drop("content"))
+    cleaned = cleaner.annotate(rated, "content", words="words", tone=tone)
+    posts = materialize(cleaned.drop("content"))
     vocabulary = GramVocabulary.fit(_side(posts, TRAIN), "words")
-    encoded = posts.withColumn("features", vocabulary.features(F.col("words")))
-    return encoded.drop("words"), vocabulary
+    return posts.withColumn("features", vocabulary.features(F.col("words"))), vocabulary
+
+
+def _pretrained(tables: Tables) -> PretrainedSentiment:
+    return PretrainedSentiment.load(*map(tables.read, ("encoder_vectors", "sentiment_network")))
 
 
 def _side(posts: DataFrame, side: str) -> DataFrame:
     return posts.where(F.col("side") == side)
 
 
-def _verdict(words: Column, probs: Column, prefix: str = "") -> list[Column]:
+def _verdict(words: Column, probs: Column) -> list[Column]:
     """A text's ``sentiment`` and ``confidence``. Without words a model has nothing to go by."""
     has_words = F.size(words) > 0
     return [
-        F.when(has_words, predicted_class(probs)).otherwise("neutral").alias(f"{prefix}sentiment"),
-        F.when(has_words, F.array_max(probs)).alias(f"{prefix}confidence"),
+        F.when(has_words, predicted_class(probs)).otherwise("neutral").alias("sentiment"),
+        F.when(has_words, F.array_max(probs)).alias("confidence"),
     ]
 
 
@@ -258,7 +298,7 @@ def _publish_test_results(
     reports = {
         f"{prefix}_scores": evaluation.classification_scores(results, CLASSES, by),
         f"{prefix}_confusion": evaluation.confusion_matrix(results, CLASSES, by),
-        f"{prefix}_roc_curve": curves.roc_curve(scored, by),
+        f"{prefix}_roc_curve": curves.roc_curve_with_area(scored, by),
     }
     outputs.write_all(**reports)
     probabilities = (F.col("probs")[n].alias(f"p_{name}") for n, name in enumerate(CLASSES))

@@ -6,33 +6,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.models.vectors import point_cloud
-from threadlens.models.word_vectors import learn_word_vectors
+from threadlens.models.word_vectors import WordVectors
 from threadlens.plans.inputs import POST_VECTOR_SIZE, post_corpus, post_terms, post_vectors
 from threadlens.sources.outputs import Outputs
 from threadlens.sources.tables import Tables
 
-WORD_VECTOR_SIZE = 3
+WORD_VECTOR_SIZE, EPOCHS = 3, 5
 N_CLUSTERS, MAX_SWEPT_CLUSTERS = 6, 14
 
 
-def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_vectors(spark: SparkSession, data_dir: str, epochs: int = EPOCHS) -> DataFrame:
     """Learn a vector for each term of the posts, but the most frequent, from its neighbours.
 
     Vectors have three numbers and are trained to predict the terms within five places.
     """
-    entries = (F.col("vector")[n].alias(f"v{n + 1}") for n in range(WORD_VECTOR_SIZE))
-    return _word_vectors(Tables(spark, data_dir)).select("term", "n_occurrences", *entries)
+    return _spelled_out(_mapped(_untrained(Tables(spark, data_dir)).train(epochs)))
+
+
+def continue_word_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    epochs: int = EPOCHS,
+    more_epochs: int = EPOCHS,
+) -> DataFrame:
+    """Train word vectors, publish them, train the same model further and publish them again.
+
+    One row per term and published ``epoch``. Comparing the two shows whether training has settled.
+    """
+    outputs, model = Outputs(spark, out_dir), _untrained(Tables(spark, data_dir))
+    published, epoch = [], 0
+    for count in (epochs, more_epochs):
+        model, epoch = model.train(count), epoch + count
+        words = _mapped(model).withColumn("epoch", F.lit(epoch))
+        words = words.select("term", "epoch", "n_occurrences", "vector")
+        published.append(outputs.write(f"word_vectors_epoch_{epoch}", _spelled_out(words)))
+    return published[0].unionByName(published[1])
 
 
 def cluster_words(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = N_CLUSTERS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = N_CLUSTERS,
+    epochs: int = EPOCHS,
 ) -> DataFrame:
     """Map the posts' vocabulary: project the word vectors to a plane and cluster the points.
 
     Publishes the word vectors and their elbow curve.
     """
-    outputs = Outputs(spark, out_dir)
-    words = outputs.write("word_vectors", _word_vectors(Tables(spark, data_dir)))
+    outputs, model = Outputs(spark, out_dir), _untrained(Tables(spark, data_dir)).train(epochs)
+    words = outputs.write("word_vectors", _mapped(model))
     with point_cloud(words, WORD_VECTOR_SIZE) as cloud:
         outputs.write("word_elbow_curve", cloud.elbow_curve(MAX_SWEPT_CLUSTERS))
         plane = words.withColumn("vector", F.array(*cloud.principal_coordinates(2)))
@@ -91,6 +115,15 @@ def cluster_vectors(
     return stored["post_clusters"]
 
 
-def _word_vectors(tables: Tables) -> DataFrame:
-    corpus = post_corpus(tables).stored()
-    return learn_word_vectors(corpus, post_terms(tables, corpus), WORD_VECTOR_SIZE)
+def _untrained(tables: Tables) -> WordVectors:
+    return WordVectors.untrained(post_terms(tables, post_corpus(tables)), WORD_VECTOR_SIZE)
+
+
+def _mapped(model: WordVectors) -> DataFrame:
+    """The most frequent term takes part in training, but would only crowd a map."""
+    return model.vectors(drop_top=1)
+
+
+def _spelled_out(words: DataFrame) -> DataFrame:
+    entries = {f"v{n + 1}": F.col("vector")[n] for n in range(WORD_VECTOR_SIZE)}
+    return words.withColumns(entries).drop("vector")

@@ -56,8 +56,16 @@ class Outputs:
         """Store a CSV folder and return its path."""
         return Versions(self.folder / name).add(lambda path: write_csv(rows, path, header)).path
 
-    def save_model(self, name: str, model: PipelineModel) -> None:
-        Versions(self.folder / name).add(model.save)
+    def save_model(self, name: str, model: PipelineModel, encoding: DataFrame) -> None:
+        """Store a model together with the table by which its input is encoded."""
 
-    def load_model(self, name: str) -> PipelineModel:
-        return PipelineModel.load(Versions(self.folder / name).current()[-1].path)
+        def save(path: str) -> None:
+            model.save(f"{path}/model")
+            encoding.write.parquet(f"{path}/encoding")
+
+        Versions(self.folder / name).add(save)
+
+    def load_model(self, name: str) -> tuple[PipelineModel, DataFrame]:
+        path = Versions(self.folder / name).current()[-1].path
+        encoding = self.folder.spark.read.parquet(f"{path}/encoding")
+        return PipelineModel.load(f"{path}/model"), encoding
