@@ -18,8 +18,6 @@ from threadlens.llm import line_dedup
 from threadlens.llm.frames import stored
 from threadlens.llm.line_dedup import remove_similar_lines
 
-BUCKETS = 1024
-
 
 def brute_force(texts, similarity):
     earlier, results = [], []
@@ -34,13 +32,13 @@ def brute_force(texts, similarity):
     return results
 
 
-def cleaned(table, texts, similarity=0.8):
+def cleaned(table, texts, **options):
     docs = table(DOCS, enumerate(texts, -3)).repartition(3)
-    return [row[1:] for row in sorted(remove_similar_lines(docs, similarity, BUCKETS).collect())]
+    return [row[1:] for row in sorted(remove_similar_lines(docs, **options).collect())]
 
 
-@pytest.mark.parametrize("similarity", ["0.5", "0.8"])
-def test_matches_brute_force(table, similarity):
+@pytest.mark.parametrize(("similarity", "per_task"), [("0.5", 9999), ("0.8", 9999), ("0.8", 20)])
+def test_matches_brute_force(table, similarity, per_task):
     rng = random.Random(7)
     common = words(rng, 8)
     bases = [words(rng, size) + rng.sample(common, 4) for size in (1, 5, 6, 14, 30, 30, 90, 400)]
@@ -52,7 +50,8 @@ def test_matches_brute_force(table, similarity):
         return rng.choice([" ", "  ", "\t"]).join(chosen) + rng.choice(["", "\r"])
 
     texts = ["\n".join(line() for _ in range(rng.randint(1, 8))) for _ in range(200)]
-    assert cleaned(table, texts, float(similarity)) == brute_force(texts, Fraction(similarity))
+    found = cleaned(table, texts, similarity=float(similarity), lines_per_task=per_task)
+    assert found == brute_force(texts, Fraction(similarity))
 
 
 def test_the_threshold_counts_and_removed_lines_still_match_without_python(table, monkeypatch):
@@ -70,11 +69,11 @@ def test_odd_rows(table):
     same = [(1, None), (2, ""), (3, " \n\t"), (4, "a b"), (4, "a b"), (None, "a b"), (5, long_line)]
     docs = table(DOCS, [*same, (6, "b a"), (7, f"{many_lines}\n{long_line} more")])
     docs = with_clashing_columns(docs, "lines", "removed_lines")
-    result = remove_similar_lines(docs, rarity_buckets=BUCKETS).collect()
+    result = remove_similar_lines(docs).collect()
     expected = [*((*row, 0) for row in same), (6, "", 1), (7, many_lines, 1)]
     assert Counter((*row[:2], row.removed_lines) for row in result) == Counter(expected)
     assert keeps_clashing_columns(result)
 
 
 def test_no_documents(table):
-    assert remove_similar_lines(table(DOCS, []), rarity_buckets=BUCKETS).collect() == []
+    assert remove_similar_lines(table(DOCS, [])).collect() == []

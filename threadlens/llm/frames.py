@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.llm.batches import SLICE_BYTES
+from threadlens.operators.joins import salted_join
 from threadlens.session import default_settings
 from threadlens.workspace import materialize
 
 # Rows of one or two numbers: this many take some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
+ROWS_PER_SPLIT = 200
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -32,11 +35,17 @@ def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*originals, *(column.alias(name) for name, column in columns.items()))
 
 
+def unused_name(rows: DataFrame, wish: str) -> str:
+    """``wish``, lengthened until no column of ``rows`` has that name."""
+    return unused_name(rows, f"{wish}_") if wish in map(str.lower, rows.columns) else wish
+
+
 def stored(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffles behind them, and scan the table."""
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.parquet.compression.codec": compression,
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
     }
     with default_settings(rows.sparkSession, settings):
         return materialize(rows)
@@ -47,6 +56,18 @@ def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> Dat
     return F.broadcast(keys) if keys.count() <= max_rows else keys
 
 
+def split_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    key_counts: DataFrame | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """``salted_join`` to a ``lookup`` of one row per key, which makes fine splitting nearly free."""
+    return salted_join(rows, lookup, [key], [spread_by], how, key_counts, ROWS_PER_SPLIT)
+
+
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
     """Integer division of non-negative numbers, exact beyond the range of a double."""
     return F.call_function("div", dividend, F.lit(divisor))

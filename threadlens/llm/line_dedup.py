@@ -7,198 +7,249 @@ of which can lose a match, and the rest are verified on the words themselves.
 
 Everything here is built-in Spark SQL. The steps keep large groups of similar lines from turning
 into all their pairs: equal sets are merged first, the join over all lines only asks whether a
-partner exists, and a line stops looking as soon as one earlier match is confirmed.
+partner exists, and a line stops looking as soon as one earlier match is confirmed. The lines under
+a very common word are split over many tasks.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.frames import broadcast_if_few, floor_div, id_and_text, packed, stored, unpacked
-from threadlens.operators.joins import salted_join
-
-RARITY_BUCKETS = 1 << 20
-GRADES_PER_DOUBLING = 8
-
-_HASH_BITS = 54
+from threadlens.llm.frames import (
+    broadcast_if_few,
+    floor_div,
+    id_and_text,
+    packed,
+    split_join,
+    stored,
+    unpacked,
+)
+from threadlens.operators.joins import ROWS_PER_SALT, lookup_join, salted_join
+from threadlens.operators.rows import stack
+from threadlens.session import default_settings
+from threadlens.workspace import scratch_scope
+
+# Words are counted in two to the power of this many hashed counters, more for a larger corpus.
+MIN_COUNTER_BITS, MAX_COUNTER_BITS = 14, 20
+GRADES_PER_DOUBLING = 16
+
+_HASH_BITS = 53
 _BITMAPS = ("low_bits", "high_bits")
+_POSTED = ("id", "size", "rest", *_BITMAPS)
+_FEW_LINES = 16
 
 
 def remove_similar_lines(
-    docs: DataFrame, similarity: float = 0.8, rarity_buckets: int = RARITY_BUCKETS
+    docs: DataFrame,
+    similarity: float = 0.8,
+    count_as: str = "removed_lines",
+    lines_per_task: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Drop each line whose words reach the Jaccard ``similarity`` with those of an earlier line.
 
     Lines end at line feeds. Words are separated by spaces, tabs and carriage returns, and keep
     their case and punctuation. Earlier means in a document with a smaller id, or higher up in the
     same one; the earlier line counts whether or not it stays itself. Lines without words stay.
-    ``text`` is rewritten and ``removed_lines`` added. Word frequencies are counted over the whole
-    corpus in ``rarity_buckets`` hashed counters, whose number affects speed only.
+    ``text`` is rewritten and the number of removed lines added as ``count_as``. Of the lines that
+    share a word, about ``lines_per_task`` at most meet in one task; this affects speed only.
 
     Every row gives one row, with an empty text if all its lines go. Null and empty texts and rows
     without an id pass unchanged. Rows with the same id are one document and get the same result.
-    An input column named ``removed_lines`` is replaced and all others are kept.
+    An input column named like the added one is replaced and all others are kept.
     """
-    kept = first_lines(docs, similarity, rarity_buckets)
-    kept = kept.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept"))
-    rows = packed(docs, doc_id=F.col("doc_id")).join(kept, "doc_id", "left")
-    rows = rows.withColumn("lines", F.split("row.text", "\n"))
-
-    def exempt(number: Column) -> Column:
-        return F.col("doc_id").isNull() | (F.ltrim(F.get("lines", number), F.lit(" \t\r")) == "")
-
-    untouched = F.filter(F.sequence(F.lit(0), F.array_size("lines") - 1), exempt)
-    staying = F.sort_array(F.array_union(untouched, F.coalesce("kept", F.array())))
-    rows = rows.withColumn("staying", staying)
-    return unpacked(
-        rows,
-        text=F.array_join(F.transform("staying", lambda number: F.get("lines", number)), "\n"),
-        removed_lines=F.greatest(F.array_size("lines") - F.array_size("staying"), F.lit(0)),
-    )
-
-
-def first_lines(
-    docs: DataFrame, similarity: float = 0.8, rarity_buckets: int = RARITY_BUCKETS
+    removed = similar_lines(docs, similarity, lines_per_task).groupBy("doc_id")
+    removed = removed.agg(F.collect_set("line_no").alias("removed"))
+    rows = packed(docs, doc_id=F.col("doc_id")).join(removed, "doc_id", "left")
+    rows = rows.withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n")))
+
+    staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
+    rewritten = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
+    result = {
+        "text": F.coalesce(rewritten, "row.text"),
+        "count": F.coalesce(F.array_size("removed"), F.lit(0)),
+    }
+    # Through a plain projection, a filter on the result would split the text once for every line.
+    rows = stack(rows, ["row"], [result])
+    return unpacked(rows, text=F.col("text"), **{count_as: F.col("count")})
+
+
+def similar_lines(
+    docs: DataFrame, similarity: float = 0.8, lines_per_task: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """The ``doc_id`` and ``line_no``, from 0, of the lines with words that match no earlier one."""
+    """The ``doc_id`` and ``line_no``, from 0, of the lines that ``remove_similar_lines`` drops."""
     if not 0 < similarity <= 1:
         raise ValueError(f"The similarity must be above 0 and at most 1, not {similarity}")
     threshold = Fraction(similarity).limit_denominator(10_000)
     texts = id_and_text(docs).dropna()
-    sets = stored(_distinct_sets(_lines(texts), threshold, rarity_buckets))
-    suspects = stored(_suspects(sets, threshold))
-    matched = _with_earlier_match(suspects, _words_of(suspects, texts), threshold)
-    return sets.join(matched, "place", "left_anti").select("place.*")
+    counter_bits = min(max(docs.count().bit_length() - 2, MIN_COUNTER_BITS), MAX_COUNTER_BITS)
+    with scratch_scope() as keep:
+        sets = stored(_described(_lines(texts), threshold, counter_bits))
+        copies = stored(_copies(sets))
+        distinct = sets.join(broadcast_if_few(copies.select("id")), "id", "left_anti")
+        # No sum of the filters can overflow, and checking each one would slow them by a third.
+        with default_settings(docs.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+            suspects = stored(_suspects(distinct, threshold, lines_per_task))
+
+        places = sets.join(broadcast_if_few(suspects.select("id")), "id", "left_semi")
+        places = stored(places.select("id", "place"))
+        matcher = _Matcher(stored(_lines_at(places, texts)), threshold, lines_per_task)
+        matched = matcher.with_earlier_match(suspects.join(broadcast_if_few(places), "id"))
+        later = copies.where("is_later").select("place").union(matched.select("place"))
+        return keep(stored(later.select("place.*")))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """The ``place`` and ``words`` of every line, where a double space leaves an empty word."""
+    """The ``place`` of every ``line`` that has words, with only spaces between them."""
     spaced = F.replace(F.replace("text", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     lines = texts.select("doc_id", F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
-    return lines.where(F.ltrim("line") != "").select(
-        F.struct("doc_id", "line_no").alias("place"), F.split("line", " ").alias("words")
-    )
+    place = F.struct("doc_id", "line_no").alias("place")
+    return lines.where(F.ltrim("line") != "").select(place, "line")
 
 
-def _rarity_grades(lines: DataFrame, buckets: int) -> Column:
-    """One array with a grade for each bucket of words, which grows with its count."""
-    words = lines.select(F.explode("words").alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("id")).count()
-    unused = lines.sparkSession.range(buckets).withColumn("count", F.lit(0))
-    grade = F.floor(F.log2(F.sum("count") + 1) * GRADES_PER_DOUBLING)
-    entries = counts.unionByName(unused).groupBy("id").agg(grade.alias("grade"))
-    in_order = F.sort_array(F.collect_list(F.shiftleft("id", 16) + F.col("grade")))
-    grades = F.transform(in_order, lambda entry: entry.bitwiseAND(0xFFFF).cast("short"))
-    return stored(entries.agg(grades.alias("grades"))).scalar()
+def _grade(count: Column) -> Column:
+    """The leading bits of a token, which grow with its word's count."""
+    return F.shiftleft(F.floor(F.log2(count + 1) * GRADES_PER_DOUBLING), _HASH_BITS)
 
 
-def _distinct_sets(lines: DataFrame, threshold: Fraction, buckets: int) -> DataFrame:
-    """Each distinct set of words, with its first ``place`` and what the filters need to know.
+def _counter(word: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(word), 64 - bits)
+
+
+def _grade_masks(lines: DataFrame, bits: int) -> Column:
+    """One array with a mask per counter, which turns the leading bits of a hash into its grade."""
+    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
+    counts = words.groupBy(_counter(F.col("word"), bits).alias("id")).count()
+    unused = lines.sparkSession.range(1 << bits).withColumn("count", F.lit(0))
+    leading_bits = F.shiftleft("id", 64 - bits).bitwiseAND(-1 << _HASH_BITS)
+    mask = _grade(F.sum("count")).bitwiseXOR(leading_bits).alias("mask")
+    masks = counts.unionByName(unused).groupBy("id").agg(mask)
+    in_order = F.sort_array(F.collect_list(F.struct("id", "mask")))["mask"]
+    return stored(masks.agg(in_order.alias("masks"))).scalar()
+
+
+def _described(lines: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
+    """Each line's ``place``, an ``id`` that storing pins down, and what the filters need to know.
 
     A word becomes a token, its grade followed by its hash, so sorting puts rare words first.
     """
 
-    def token(hashed: Column) -> Column:
-        grade = F.col("grades")[F.pmod(hashed, F.lit(buckets))].cast("long")
-        return F.shiftleft(grade, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
+    def token(word: Column, masks: Column) -> Column:
+        # Spark sorts an array as plain numbers only if its type rules out nulls.
+        mask = F.coalesce(masks[_counter(word, counter_bits)], F.lit(0))
+        return F.xxhash64(word).bitwiseXOR(mask)
 
-    hashes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
-    hashes = F.array_remove(hashes, F.xxhash64(F.lit("")))
-    graded = lines.withColumn("grades", _rarity_grades(lines, buckets))
-    ordered = graded.select("place", F.sort_array(F.transform(hashes, token)).alias("tokens"))
+    masks = _grade_masks(lines, counter_bits)
+    tokens = F.transform(F.split("line", " "), lambda word: token(word, F.col("masks")))
+    tokens = F.sort_array(F.array_remove(F.array_distinct(tokens), token(F.lit(""), masks)))
+    ordered = lines.withColumn("masks", masks).select("place", tokens.alias("tokens"))
 
-    size = F.size("tokens").cast("long")
-    may_miss = floor_div(size * (threshold.denominator - threshold.numerator), threshold.denominator)
-    described = ordered.select(
+    size, (part, whole) = F.size("tokens").cast("long"), threshold.as_integer_ratio()
+    may_miss = floor_div(size * (whole - part), whole)
+    return ordered.select(
         "place",
+        F.monotonically_increasing_id().alias("id"),
         F.xxhash64("tokens").alias("fingerprint"),
         size.alias("size"),
         *(_bitmap(half).alias(name) for half, name in enumerate(_BITMAPS)),
         F.slice("tokens", 1, may_miss.cast("int") + 1).alias("prefix"),
     )
-    return described.groupBy(*described.columns[1:]).agg(F.min("place").alias("place"))
 
 
 def _bitmap(half: int) -> Column:
     """One half of 128 bits, of which every token flips one."""
+    flipped = (f"shiftleft({int(bit // 64 == half)}L, {bit % 64})" for bit in range(128))
+    flips = F.expr(f"array({', '.join(flipped)})")
 
     def flip(bits: Column, token: Column) -> Column:
-        is_here = (token.bitwiseAND(64) == 64 * half).cast("long")
-        position = token.bitwiseAND(63).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", is_here, position))
+        return bits.bitwiseXOR(flips[token.bitwiseAND(127)])
 
     return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    """A row per ``token`` of a prefix, with the token ``before`` it and the ``rest`` from it on."""
-    each = sets.select("*", F.posexplode("prefix").alias("position", "token"))
-    position = F.col("position")
-    added = {"rest": F.col("size") - position, "before": F.get("prefix", position - 1)}
-    return each.withColumns(added).drop("prefix", "position")
+def _copies(sets: DataFrame) -> DataFrame:
+    """All but the first of the lines with equal words. That of a repeated row is not later."""
+    first = F.min(F.struct("place", "id", "low_bits")).alias("first")
+    equal = sets.groupBy("fingerprint").agg(first, F.count("*").alias("count"))
+    rows = lookup_join(sets, stored(equal.where(F.col("count") > 1)), "fingerprint", ["id"])
+    rows = rows.where("id <> first.id AND low_bits = first.low_bits")
+    return rows.select("id", "place", (F.col("place") > F.col("first.place")).alias("is_later"))
 
 
 def _may_match(threshold: Fraction) -> Column:
     """Whether postings ``x`` and ``y`` can be the first shared token of two similar lines."""
-    part, whole = threshold.numerator, threshold.denominator
+    part, whole = threshold.as_integer_ratio()
     sizes = F.col("x.size") + F.col("y.size")
     differing = sum(F.bit_count(F.col(f"x.{n}").bitwiseXOR(F.col(f"y.{n}"))) for n in _BITMAPS)
     by_length = whole * F.least("x.size", "y.size") >= part * F.greatest("x.size", "y.size")
     by_position = (whole + part) * F.least("x.rest", "y.rest") >= part * sizes
     by_bitmap = (whole + part) * differing <= (whole - part) * sizes
-    return by_length & by_position & by_bitmap
+    return by_bitmap & by_length & by_position
 
 
-def _suspects(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets that pass the filters with any other. A semi-join stops at the first partner."""
-    postings = _postings(sets).select("token", "fingerprint", "size", "rest", *_BITMAPS)
-    meet = (F.col("x.token") == F.col("y.token")) & _may_match(threshold)
-    meet &= F.col("x.fingerprint") != F.col("y.fingerprint")
-    partnered = postings.alias("x").join(postings.alias("y"), meet, "left_semi")
-    partnered = stored(partnered.select("fingerprint").distinct())
-    return sets.join(broadcast_if_few(partnered), "fingerprint", "left_semi").drop("fingerprint")
-
-
-def _words_of(suspects: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``place`` and distinct ``words`` of the suspects, read again from their documents."""
-    holders = broadcast_if_few(suspects.select("place.doc_id"))
-    lines = _lines(texts.join(holders, "doc_id", "left_semi"))
-    lines = lines.join(broadcast_if_few(suspects.select("place")), "place", "left_semi")
-    return stored(lines.withColumn("words", F.array_remove(F.array_distinct("words"), "")))
+def _suspects(sets: DataFrame, threshold: Fraction, lines_per_task: int) -> DataFrame:
+    """The postings under which a line may meet a similar one. A semi-join stops at the first.
 
-
-def _with_earlier_match(suspects: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``place`` of each suspect that is similar to an earlier one.
-
-    Suspects first try only the earliest line under each of their tokens, which settles nearly all
-    members of a large group. Those still unmatched then try every earlier line.
+    A posting is a ``token`` of a line's prefix, with the number of tokens from it on as ``rest``.
+    Those of a word too common for one task stay out of this join, and are all suspects.
     """
-    postings = _postings(suspects)
-    candidate = (F.col("y.place") < F.col("x.place")) & _may_match(threshold)
-    # If the tokens before are equal too, the two lines have met already.
-    candidate &= F.coalesce(F.col("x.before") != F.col("y.before"), F.lit(True))
-
-    whole = F.struct("place", *(name for name in postings.columns if name != "place"))
-    earliest = postings.groupBy("token").agg(F.min(whole).alias("y"), F.count("*").alias("count"))
-    earliest = stored(earliest.where(F.col("count") > 1))
-    led = salted_join(
-        postings.select("token", whole.alias("x")), earliest, ["token"], ["x"], key_counts=earliest
-    )
-    settled = stored(_verified(led.where(candidate), words, threshold))
-
-    unsettled = postings.join(settled, "place", "left_anti").alias("x")
-    others = unsettled.join(postings.alias("y"), (F.col("x.token") == F.col("y.token")) & candidate)
-    return settled.unionByName(stored(_verified(others, words, threshold)))
-
-
-def _verified(candidates: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``place`` of each line ``x`` whose words are truly similar to those of some ``y``."""
-    pairs = candidates.select("x.place", F.col("y.place").alias("earlier")).distinct()
-    pairs = pairs.join(words, "place").join(words.toDF("earlier", "earlier_words"), "earlier")
-    shared = F.size(F.array_intersect("words", "earlier_words")).cast("long")
-    sizes = F.size("words").cast("long") + F.size("earlier_words")
-    similar = (threshold.denominator + threshold.numerator) * shared >= threshold.numerator * sizes
-    return pairs.where(similar).select("place").distinct()
+    each = sets.select("*", F.posexplode("prefix").alias("position", "token"))
+    each = each.withColumn("rest", F.col("size") - F.col("position"))
+    # Without nulls to filter out the two sides get the same plan, and so share one shuffle.
+    postings = each.select(*(F.coalesce(n, F.lit(0)).alias(n) for n in ("token", *_POSTED)))
+    is_common = F.col("token") >= _grade(F.lit(lines_per_task))
+    rare = postings.where(~is_common)
+    meet = (F.col("x.token") == F.col("y.token")) & _may_match(threshold)
+    meet &= F.col("x.id") != F.col("y.id")
+    return rare.alias("x").join(rare.alias("y"), meet, "left_semi").union(postings.where(is_common))
+
+
+def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``line`` of each ``id``, read again from its ``place``."""
+    holders = texts.join(broadcast_if_few(places.select("place.doc_id")), "doc_id", "left_semi")
+    return _lines(holders).join(broadcast_if_few(places), "place").select("id", "line")
+
+
+@dataclass(frozen=True)
+class _Matcher:
+    """Finds and verifies the matches among the suspects, whose ``lines`` it holds."""
+
+    lines: DataFrame
+    threshold: Fraction
+    lines_per_task: int
+
+    def with_earlier_match(self, postings: DataFrame) -> DataFrame:
+        """The ``id`` and ``place`` of each line that is similar to an earlier one.
+
+        Under a token with many lines, each first tries only the earliest, which settles nearly all
+        members of a large group. Those still unmatched then try every earlier line.
+        """
+        posting = F.struct("place", *_POSTED)
+        crowds = stored(postings.groupBy("token").count().where(F.col("count") > _FEW_LINES))
+
+        def matches(many: DataFrame, side: str, few: DataFrame) -> DataFrame:
+            rows = many.select("token", posting.alias(side))
+            met = salted_join(rows, few, ["token"], [side], "inner", crowds, self.lines_per_task)
+            return self._verified(met.where(_may_match(self.threshold)).where("y.place < x.place"))
+
+        crowded = lookup_join(postings, crowds, "token", ["id"])
+        settled = matches(crowded, "x", crowded.groupBy("token").agg(F.min(posting).alias("y")))
+        unsettled = postings.join(broadcast_if_few(settled), "id", "left_anti")
+        return settled.union(matches(postings, "y", unsettled.select("token", posting.alias("x"))))
+
+    def _verified(self, candidates: DataFrame) -> DataFrame:
+        """Each line ``x`` whose words are truly similar to those of some ``y``."""
+        sizes = (F.col("x.size") + F.col("y.size")).alias("sizes")
+        pairs = candidates.select("x.id", "x.place", F.col("y.id").alias("earlier"), sizes)
+        pairs, earlier = stored(pairs.distinct()), self.lines.toDF("earlier", "earlier_line")
+        counts = pairs.groupBy("earlier").count()
+        pairs = split_join(pairs.join(self.lines, "id"), earlier, "earlier", "id", counts)
+
+        in_both = F.array_intersect(F.split("line", " "), F.split("earlier_line", " "))
+        shared = F.size(F.array_remove(in_both, "")).cast("long")
+        part, whole = self.threshold.as_integer_ratio()
+        similar = pairs.where((whole + part) * shared >= part * F.col("sizes"))
+        return stored(similar.select("id", "place").distinct())
