@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -16,7 +17,9 @@ from tokenizers import Tokenizer
 from threadlens.llm.batches import Words, offsets_of, ranges
 
 MAX_REMEMBERED_IDS = 12_000_000
-TEXTS_PER_CALL = 2_000
+TEXTS_PER_CALL = 400
+# Stands between words that are encoded in one call, and is cut out of the ids again.
+_DIVIDER = "^"
 
 # Steps of a tokenizer that never look across white space, and those that also discard it.
 _WITHIN_WORDS = (
@@ -70,6 +73,8 @@ class DocumentEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, so more threads would only take time from its neighbours.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -103,7 +108,7 @@ class _WordMemory:
         places = np.searchsorted(self.hashes, hashes)
         new = places == len(self.hashes)
         new[~new] = self.hashes[places[~new]] != hashes[~new]
-        ids, lengths = _encode_each(self.tokenizer, vocabulary.filter(new).to_numpy(False).tolist())
+        ids, lengths = _encode_words(self.tokenizer, vocabulary.filter(new).to_numpy(False).tolist())
         self.hashes = np.insert(self.hashes, places[new], hashes[new])
         self.starts = np.insert(self.starts, places[new], len(self.ids) + offsets_of(lengths)[:-1])
         self.lengths = np.insert(self.lengths, places[new], lengths)
@@ -114,6 +119,22 @@ class _WordMemory:
         self.starts, self.lengths = np.empty(0, np.int32), np.empty(0, np.int32)
 
 
+def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """``_encode_each`` for independent words, at half the cost because many share one text."""
+    divider, _ = _encode_each(tokenizer, [_DIVIDER])
+    parts = [_encode_each(tokenizer, [])]
+    for first in range(0, len(words), TEXTS_PER_CALL):
+        some = words[first : first + TEXTS_PER_CALL]
+        ids, _ = _encode_each(tokenizer, [f" {_DIVIDER} ".join([*some, ""])])
+        ends = np.flatnonzero(ids == divider) if len(divider) == 1 else []
+        if len(ends) == len(some):
+            parts.append((np.delete(ids, ends), np.diff(ends, prepend=-1) - 1))
+        else:
+            parts.append(_encode_each(tokenizer, some))
+    ids, lengths = map(np.concatenate, zip(*parts))
+    return ids, lengths
+
+
 def _encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of ``texts`` end to end, and how many each text has."""
     lists = [
