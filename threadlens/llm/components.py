@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.frames import stored
-from threadlens.operators.joins import salted_join
+from threadlens.llm.frames import split_join, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,13 +24,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_stars(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours on to its smallest neighbour."""
     lowest = _lowest(edges).withColumnRenamed("node", "root")
-    joined = salted_join(edges, lowest, ["root"], ["node"], "left")
+    joined = split_join(edges, lowest, "root", "node", how="left")
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:
     """Link every node, and its smaller neighbours, to the smallest of those."""
-    joined = salted_join(edges, _lowest(edges), ["node"], ["root"])
+    joined = split_join(edges, _lowest(edges), "node", "root")
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
 

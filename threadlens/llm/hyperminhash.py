@@ -65,13 +65,21 @@ class ShingleSets:
         registers[owners, buckets[smallest]] = (_FLOAT_BITS + 1 - exponent) << MANTISSA_BITS | mantissa
         return registers
 
-    def shared(self, one: int, others: np.ndarray) -> np.ndarray:
-        """How many shingles the set ``one`` shares with each of ``others``; none may be empty."""
-        own = self.hashes[self.offsets[one] : self.offsets[one + 1]]
+
+class Overlaps:
+    """Counts the shingles that some ``ShingleSets``, none of them empty, share with each other."""
+
+    def __init__(self, sets: ShingleSets) -> None:
+        distinct, self.codes = np.unique(sets.hashes, return_inverse=True)
+        self.offsets, self.is_own = sets.offsets, np.zeros(len(distinct), bool)
+
+    def between(self, one: int, others: np.ndarray) -> np.ndarray:
+        own = self.codes[self.offsets[one] : self.offsets[one + 1]]
         sizes = self.offsets[others + 1] - self.offsets[others]
-        theirs = self.hashes[ranges(self.offsets[others], sizes)]
-        found = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-        return np.diff(offsets_of(found)[offsets_of(sizes)])
+        self.is_own[own] = True
+        found = self.is_own[self.codes[ranges(self.offsets[others], sizes)]]
+        self.is_own[own] = False
+        return np.add.reduceat(found, offsets_of(sizes)[:-1], dtype=np.int64)
 
 
 def registers_per_band(similarity: float, max_miss: float) -> int:
@@ -81,6 +89,26 @@ def registers_per_band(similarity: float, max_miss: float) -> int:
     return max(fitting, default=1)
 
 
+def band_keys(registers: np.ndarray, width: int) -> np.ndarray:
+    """For each sketch, a 64-bit key per band of ``width`` registers.
+
+    An empty register borrows the first filled one in a random order of its own (Shrivastava, 2017).
+    Otherwise two short texts would agree on a whole band for a single shared shingle.
+    """
+    turns = np.random.default_rng(0).integers(1, 1 << 24, (BUCKETS, BUCKETS), np.uint32)
+    np.fill_diagonal(turns, 0)
+    lenders = turns << BUCKET_BITS | np.arange(BUCKETS, dtype=np.uint32)[:, None]
+    dense = registers.astype(np.uint64)
+    for row in np.flatnonzero(registers.any(axis=1) & ~registers.all(axis=1)):
+        dense[row] = dense[row, lenders[registers[row] != EMPTY].min(axis=0) % BUCKETS]
+
+    bands = BUCKETS // width
+    keys = np.tile(np.arange(bands, dtype=np.uint64), (len(registers), 1))
+    for place in range(width):
+        keys = keys * GOLDEN + dense[:, place : bands * width : width]
+    return mix(keys).view(np.int64)
+
+
 def estimate_jaccard(
     own: np.ndarray, others: np.ndarray, own_size: int, sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

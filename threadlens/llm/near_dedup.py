@@ -3,9 +3,10 @@
 1. Every document is sketched, and documents with equal sets are merged.
 2. Bands of registers put the sets into buckets. Each bucket elects the member that lies in the
    fullest buckets as its hub, and all buckets of one hub form its neighbourhood.
-3. Members are compared with their hub. That links a group of any size at linear cost.
-4. Members that are not yet connected to their hub are compared with the rest of the neighbourhood,
-   so no pair that shares a bucket and could join two groups is skipped.
+3. Members are compared with their hub, which links a group of any size at linear cost, and with
+   those in the same block that they are not yet connected to.
+4. In a neighbourhood of several blocks, the members still apart from their hub are compared with
+   all the rest, so no pair that shares a bucket and could join two groups is skipped.
 
 Comparisons run in tiles of bounded size. A tile estimates similarities from the sketches, confirms
 the plausible ones on the full sets, and returns only the links that connect something new.
@@ -25,20 +26,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.functions.matrices import to_lists
 from threadlens.llm import hyperminhash
-from threadlens.llm.batches import (
-    binary_to_matrix,
-    bytes_of,
-    matrix_to_binary,
-    text_slices,
-    to_binary,
-)
+from threadlens.llm.batches import text_slices
 from threadlens.llm.components import connected_components
-from threadlens.llm.frames import broadcast_if_few, id_and_text, stored
-from threadlens.llm.hyperminhash import BUCKETS, ShingleSets
-from threadlens.operators.joins import salted_join
+from threadlens.llm.frames import broadcast_if_few, id_and_text, split_join, stored
+from threadlens.llm.hyperminhash import Overlaps, ShingleSets
+from threadlens.workspace import scratch_scope
 
-_SKETCHES = "doc_id long, n_shingles long, fingerprint binary, registers binary"
+_SKETCHES = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>"
 
 
 @dataclass(frozen=True)
@@ -54,7 +50,7 @@ class NearRule:
     similarity: float = 0.8
     shingle_words: int = 5
     max_miss: float = 1e-5
-    block_rows: int = 256
+    block_rows: int = 1024
     block_shingles: int = 1_000_000
 
     def __post_init__(self) -> None:
@@ -73,24 +69,35 @@ def near_duplicate_groups(docs: DataFrame, rule: NearRule = NearRule()) -> DataF
     with a null component. Repeated rows get the same result. No rows give no rows. Other columns
     are ignored.
     """
-    texts = id_and_text(docs)
+    with scratch_scope() as keep:
+        return keep(stored(_groups(id_and_text(docs), rule)))
+
+
+def drop_near_duplicates(docs: DataFrame, rule: NearRule = NearRule()) -> DataFrame:
+    """The rows, with all their columns, that ``near_duplicate_groups`` keeps."""
+    copies = stored(near_duplicate_groups(docs, rule).where(~F.col("kept")).select("doc_id"))
+    copies = broadcast_if_few(copies)
+    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+
+
+def _groups(texts: DataFrame, rule: NearRule) -> DataFrame:
     sketches = stored(_sketched(texts, rule))
-    equal_sets = sketches.dropna().groupBy("fingerprint", "n_shingles", "registers")
+    rows = sketches.drop("buckets")
+    equal_sets = rows.dropna().groupBy("fingerprint")
     sets = stored(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count")))
 
-    members = stored(_neighbourhoods(sets, rule))
+    firsts = sketches.join(broadcast_if_few(sets.select("doc_id")), "doc_id", "left_semi")
+    members = stored(_neighbourhoods(firsts.dropna()))
     involved = members.select(F.explode(F.array("hub", "doc_id")).alias("doc_id")).distinct()
-    involved = texts.join(broadcast_if_few(stored(involved)), "doc_id", "left_semi")
-    details = stored(_sketched(involved, rule, with_shingles=True))
-    roots = connected_components(_links(_hub_tiles(members, rule), details, rule))
-    more = stored(_links(_remaining_tiles(members, roots, rule), details, rule))
-    if not more.isEmpty():
-        roots = connected_components(roots.union(more))
+    involved = stored(texts.join(broadcast_if_few(stored(involved)), "doc_id", "left_semi"))
+    roots = connected_components(_links(_hub_tiles(members, rule), involved, rule))
+    remaining = stored(_remaining_tiles(members, roots, rule))
+    if not remaining.isEmpty():
+        roots = connected_components(roots.union(_links(remaining, involved, rule)))
 
     groups = _with_root(sets, roots, "doc_id", "root").select("fingerprint", "root")
-    rows = sketches.drop("registers")
     unlinkable = F.col("fingerprint").isNull() | F.col("doc_id").isNull()
-    linked = salted_join(rows.where(~unlinkable), groups, ["fingerprint"], ["doc_id"], key_counts=sets)
+    linked = split_join(rows.where(~unlinkable), groups, "fingerprint", "doc_id", sets)
     component = F.coalesce("root", "doc_id")
     return linked.unionByName(rows.where(unlinkable), allowMissingColumns=True).select(
         "doc_id",
@@ -100,15 +107,9 @@ def near_duplicate_groups(docs: DataFrame, rule: NearRule = NearRule()) -> DataF
     )
 
 
-def drop_near_duplicates(docs: DataFrame, rule: NearRule = NearRule()) -> DataFrame:
-    """The rows, with all their columns, that ``near_duplicate_groups`` keeps."""
-    copies = stored(near_duplicate_groups(docs, rule).where(~F.col("kept")).select("doc_id"))
-    copies = broadcast_if_few(copies)
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
-
-
-def _sketched(texts: DataFrame, rule: NearRule, with_shingles: bool = False) -> DataFrame:
+def _sketched(texts: DataFrame, rule: NearRule) -> DataFrame:
     """Sketch each text. The fingerprint is a 128-bit hash of its set, or null if that is empty."""
+    width = hyperminhash.registers_per_band(rule.similarity, rule.max_miss)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -117,57 +118,48 @@ def _sketched(texts: DataFrame, rule: NearRule, with_shingles: bool = False) ->
                 xxhash.xxh3_128_digest(sets.hashes[first:stop]) if first < stop else None
                 for first, stop in pairwise(sets.offsets.tolist())
             ]
-            columns = {
-                "doc_id": batch["doc_id"],
-                "n_shingles": sets.sizes(),
-                "fingerprint": pa.array(fingerprints, pa.binary()),
-                "registers": matrix_to_binary(sets.registers()),
-            }
-            if with_shingles:
-                columns["shingles"] = to_binary(sets.hashes, sets.offsets)
-            yield pa.record_batch(columns)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_shingles": sets.sizes(),
+                    "fingerprint": pa.array(fingerprints, pa.binary()),
+                    "buckets": to_lists(hyperminhash.band_keys(sets.registers(), width)),
+                }
+            )
 
-    return texts.mapInArrow(sketch, f"{_SKETCHES}, shingles binary" if with_shingles else _SKETCHES)
+    return texts.mapInArrow(sketch, _SKETCHES)
 
 
-def _neighbourhoods(sets: DataFrame, rule: NearRule) -> DataFrame:
+def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     """Each ``hub`` with the ``doc_id`` and ``n_shingles`` of the other members of its buckets."""
-    width = hyperminhash.registers_per_band(rule.similarity, rule.max_miss)
-    bands = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BUCKETS // width - 1))))
-    content = F.substring("registers", F.col("band") * 2 * width + 1, 2 * width)
-    bucket = F.xxhash64("band", content).alias("bucket")
-    banded = bands.where(content != F.lit(bytes(2 * width))).select(bucket, "doc_id", "n_shingles")
-
+    banded = sketches.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles")
     sizes = stored(banded.groupBy("bucket").count().where(F.col("count") > 1))
-    members = stored(salted_join(banded, sizes, ["bucket"], ["doc_id"], key_counts=sizes))
+    members = stored(split_join(banded, sizes, "bucket", "doc_id", sizes))
     ranked = members.withColumn("company", F.sum("count").over(Window.partitionBy("doc_id")))
     hub = F.min_by("doc_id", F.struct(-F.col("company"), "doc_id"))
-    hubs = ranked.groupBy("bucket").agg(hub.alias("hub"))
-    led = salted_join(members, hubs, ["bucket"], ["doc_id"], key_counts=sizes)
+    led = split_join(members, ranked.groupBy("bucket").agg(hub.alias("hub")), "bucket", "doc_id", sizes)
     return led.where(F.col("doc_id") != F.col("hub")).select("hub", "doc_id", "n_shingles").distinct()
 
 
 def _hub_tiles(members: DataFrame, rule: NearRule) -> DataFrame:
-    """Tiles in which a hub probes one block of its neighbourhood."""
+    """Tiles that each hold a hub and one block of its neighbourhood."""
     sized = _with_figures(members, blocks=_blocks_needed(F.lit(True), rule))
     placed = sized.select("hub", _block_among(F.col("blocks")).alias("tile"), "doc_id")
     hubs = placed.select("hub", "tile", F.col("hub").alias("doc_id")).distinct()
-    is_hub = F.col("doc_id") == F.col("hub")
-    roles = {"root": F.col("doc_id"), "probes": is_hub, "is_probed": ~is_hub}
-    return placed.unionByName(hubs).withColumns(roles)
+    roles = {"root": F.col("doc_id"), "probes": F.lit(True), "is_probed": F.lit(True)}
+    return stored(placed.unionByName(hubs)).withColumns(roles)
 
 
 def _remaining_tiles(members: DataFrame, roots: DataFrame, rule: NearRule) -> DataFrame:
     """Tiles in which a block of members outside the hub's component probes itself or a later one."""
     labelled = _with_root(_with_root(members, roots, "doc_id", "root"), roots, "hub", "hub_root")
     outside = F.col("root") != F.col("hub_root")
-    sized = _with_figures(
-        stored(labelled), outer=_blocks_needed(outside, rule), inner=_blocks_needed(~outside, rule)
-    )
+    sides = {"blocks": F.lit(True), "outer": outside, "inner": ~outside}
+    sized = _with_figures(stored(labelled), **{n: _blocks_needed(c, rule) for n, c in sides.items()})
     outer, inner = F.col("outer"), F.col("inner")
     own = F.when(outside, _block_among(outer)).otherwise(outer + _block_among(inner))
     partners = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
-    paired = sized.where((outer > 0) & (F.col("count") > 1))
+    paired = sized.where((outer > 0) & (F.col("blocks") > 1))
     paired = paired.withColumn("own", own).withColumn("partner", F.explode(partners))
     return paired.select(
         "hub",
@@ -188,7 +180,7 @@ def _with_figures(members: DataFrame, **figures: Column) -> DataFrame:
     """Give every member the ``count`` of its neighbourhood and other aggregates over it."""
     named = (figure.alias(name) for name, figure in figures.items())
     totals = stored(members.groupBy("hub").agg(F.count("*").alias("count"), *named))
-    return salted_join(members, totals, ["hub"], ["doc_id"], key_counts=totals)
+    return split_join(members, totals, "hub", "doc_id", totals)
 
 
 def _blocks_needed(counted: Column, rule: NearRule) -> Column:
@@ -200,32 +192,37 @@ def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.greatest(blocks, F.lit(1)))
 
 
-def _links(tiles: DataFrame, details: DataFrame, rule: NearRule) -> DataFrame:
+def _links(tiles: DataFrame, texts: DataFrame, rule: NearRule) -> DataFrame:
+    """A tile is sent texts rather than their sets and sketches, which are three times the size."""
+
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, rule)
 
-    filled = tiles.join(details, "doc_id").groupBy("hub", "tile")
+    needed = texts.join(broadcast_if_few(tiles.select("doc_id")), "doc_id", "left_semi")
+    filled = tiles.join(needed, "doc_id").groupBy("hub", "tile")
     return filled.applyInArrow(link, "node long, root long")
 
 
 def _link_tile(tile: pa.Table, rule: NearRule) -> pa.Table:
     """Merge the components that the tile's links connect, and return each one's new root."""
-    registers, sizes = binary_to_matrix(tile["registers"], "<u2"), tile["n_shingles"].to_numpy()
-    data, offsets = bytes_of(tile["shingles"].combine_chunks())
-    sets = ShingleSets(data.view(np.uint64), offsets // 8)
+    sets = ShingleSets.of(tile["text"].combine_chunks(), rule.shingle_words)
+    registers, sizes, overlaps = sets.registers(), sets.sizes(), Overlaps(sets)
     part, whole = Fraction(rule.similarity).limit_denominator(10_000).as_integer_ratio()
     spread = NormalDist().inv_cdf(1 - rule.max_miss) / 2
 
-    before, is_probed = tile["root"].to_numpy(), tile["is_probed"].to_numpy()
-    roots = before.copy()
-    for one in np.flatnonzero(tile["probes"]):
+    before, is_probed = tile["root"].to_numpy(), tile["is_probed"].to_numpy() & (sizes > 0)
+    roots, probes = before.copy(), tile["probes"].to_numpy() & (sizes > 0)
+    hub_first = np.argsort(tile["doc_id"].to_numpy() != tile["hub"].to_numpy())
+    for one in hub_first[probes[hub_first]]:
+        is_probed[one] = False
         others = np.flatnonzero(is_probed & (roots != roots[one]))
-        estimates, buckets = hyperminhash.estimate_jaccard(
-            registers[one], registers[others], sizes[one], sizes[others]
-        )
-        others = others[estimates >= rule.similarity - spread / np.sqrt(buckets)]
         if len(others):
-            shared = sets.shared(one, others)
+            estimates, buckets = hyperminhash.estimate_jaccard(
+                registers[one], registers[others], sizes[one], sizes[others]
+            )
+            others = others[estimates >= rule.similarity - spread / np.sqrt(buckets)]
+        if len(others):
+            shared = overlaps.between(one, others)
             linked = others[whole * shared >= part * (sizes[one] + sizes[others] - shared)]
             merged = np.append(roots[linked], roots[one])
             roots[np.isin(roots, merged)] = merged.min()
