@@ -45,6 +45,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(31)
 
 
+def run_hashes(symbols: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each non-empty run of unsigned ``symbols``, from prefix sums."""
+    powers = np.cumprod(np.full(len(symbols), GOLDEN))
+    inverses = np.cumprod(np.full(len(symbols), pow(int(GOLDEN), -1, 1 << 64), np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum(symbols * powers))
+    return mix((sums[stop] - sums[first]) * inverses[first])
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries end to end, and the offsets between the values."""
     values = values.cast(pa.large_binary()).fill_null(b"")

@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.llm.batches import Words, text_slices
+from threadlens.llm.batches import Words, bytes_of, ranges, run_hashes, text_slices
 from threadlens.llm.frames import id_and_text, stored
 
 UNDETERMINED = "und"
@@ -72,66 +71,73 @@ class LanguageModel:
         0. Every row gives one row, also a repeated one or one without an id. Other columns are
         ignored.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = docs.sparkSession.sparkContext.broadcast(_Scorer(self))
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
-                columns = [batch["doc_id"], *shared.value._predict(batch["text"])]
+                columns = [batch["doc_id"], *shared.value.predict(batch["text"])]
                 yield pa.record_batch(columns, ["doc_id", "lang_pred", "score"])
 
         return id_and_text(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
-    def _predict(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        if not self._languages:
+
+class _Scorer:
+    """A model as flat arrays: its features' sorted hashes, and each language's gains by number."""
+
+    def __init__(self, model: LanguageModel) -> None:
+        gains = model.gains
+        keys = _keys(gains["feature"].combine_chunks(), gains["order"].to_numpy())
+        self.keys, numbers = np.unique(keys, return_inverse=True)
+        self.max_order, self.languages = model.max_order, {}
+        for name in sorted(gains["lang"].unique().to_pylist()):
+            own = pc.equal(gains["lang"], name).to_numpy()
+            self.languages[name] = numbers[own], gains["gain"].to_numpy()[own]
+
+    def predict(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        if not self.languages:
             return pa.array([UNDETERMINED] * len(texts)), pa.array(np.zeros(len(texts)))
         words = Words.split(texts).folded(NOT_IN_WORDS)
-        evidence = [self._evidence(word) for word in words.vocabulary.to_numpy(False)]
-        sizes = np.fromiter(map(len, evidence), np.int64, len(evidence))
-        features = np.array([number for found in evidence for number in found], np.int64)
-        owners = np.repeat(np.arange(len(sizes)), sizes)
-
-        totals = np.empty((len(self._languages), len(texts)))
-        for row, (known, gains) in enumerate(self._languages.values()):
-            by_feature = np.bincount(known, gains, len(self.gains))
+        owners, features = map(np.concatenate, zip(*self._evidence(words.vocabulary)))
+        sizes = np.bincount(owners, minlength=len(words.vocabulary))
+
+        totals = np.empty((len(self.languages), len(texts)))
+        for row, (known, gains) in enumerate(self.languages.values()):
+            by_feature = np.bincount(known, gains, len(self.keys))
             by_word = np.bincount(owners, by_feature[features], len(sizes)) / np.maximum(sizes, 1)
             totals[row] = words.totals(by_word)
         lettered = words.totals(words.matching(LETTER)) > 0
-        best = np.array(list(self._languages), object)[totals.argmax(axis=0)]
+        best = np.array(list(self.languages), object)[totals.argmax(axis=0)]
         probability = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
         return pa.array(np.where(lettered, best, UNDETERMINED)), pa.array(probability * lettered)
 
-    def _evidence(self, word: str) -> list[int]:
-        """The numbers of the features by which ``word`` is scored."""
-        if (number := self._numbers[WHOLE_WORD].get(word)) is not None:
-            return [number]
-        for order in range(self.max_order, 0, -1):
-            known, padded = self._numbers[order], f" {word} " if order > 1 else word
-            grams = (padded[start : start + order] for start in range(len(padded) - order + 1))
-            if found := [known[gram] for gram in grams if gram in known]:
-                return found
-        return []
-
-    @cached_property
-    def _numbers(self) -> list[dict[str, int]]:
-        """For each order, a number for every feature that some language has."""
-        numbers: list[dict[str, int]] = [{} for _ in range(self.max_order + 1)]
-        for row, (order, feature) in enumerate(_features(self.gains)):
-            numbers[order].setdefault(feature, row)
-        return numbers
-
-    @cached_property
-    def _languages(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-        """For each language in order of name, the numbers of its features and their gains."""
-        languages = {}
-        for name in sorted(self.gains["lang"].unique().to_pylist()):
-            own = self.gains.filter(pc.equal(self.gains["lang"], name))
-            numbers = [self._numbers[order][feature] for order, feature in _features(own)]
-            languages[name] = np.array(numbers), own["gain"].to_numpy()
-        return languages
-
-
-def _features(gains: pa.Table) -> Iterator[tuple[int, str]]:
-    return zip(gains["order"].to_numpy().tolist(), gains["feature"].to_numpy())
+    def _evidence(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The numbers of words and of the features that score them, from one order after another."""
+        unscored = np.arange(len(words))
+        for order in (WHOLE_WORD, *range(self.max_order, 0, -1)):
+            owners, keys = _features(words.take(unscored), order)
+            numbers = np.searchsorted(self.keys, keys)
+            known = self.keys.take(numbers, mode="clip") == keys
+            yield unscored[owners[known]], numbers[known]
+            unscored = np.delete(unscored, owners[known])
+
+
+def _features(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each feature of this order in ``words``: the number of its word, and its key."""
+    if order == WHOLE_WORD:
+        return np.arange(len(words)), _keys(words, order)
+    margin = pa.scalar(" " if order > 1 else "", words.type)
+    data, offsets = bytes_of(pc.binary_join_element_wise(margin, margin, words))
+    characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    borders = np.searchsorted(characters, offsets)
+    counts = np.maximum(np.diff(borders) - order + 1, 0)
+    firsts = ranges(borders[:-1], counts)
+    hashes = run_hashes(data, characters[firsts], characters[firsts + order])
+    return np.repeat(np.arange(len(words)), counts), hashes + np.uint64(order)
+
+
+def _keys(features: pa.Array, orders: np.ndarray | int) -> np.ndarray:
+    data, offsets = bytes_of(features)
+    return run_hashes(data, offsets[:-1], offsets[1:]) + np.uint64(orders)
 
 
 def _training_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.batches import GOLDEN, Words, bytes_of, mix, text_slices
+from threadlens.llm.batches import Words, bytes_of, run_hashes, text_slices
 from threadlens.llm.frames import id_and_text, packed, stored, unpacked
 from threadlens.operators.joins import salted_join
 
@@ -108,7 +108,7 @@ def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     inside = owners[first] == owners[stop - 1]
     first, stop = first[inside], stop[inside]
 
-    hashes = _run_hashes(words.hashes(), first, stop)
+    hashes = run_hashes(words.hashes(), first, stop)
     order = np.lexsort((first, hashes, owners[first]))
     first, stop, hashes = first[order], stop[order], hashes[order]
     owner = owners[first]
@@ -134,14 +134,6 @@ def _word_places(data: np.ndarray, text_offsets: np.ndarray) -> tuple[np.ndarray
     return np.flatnonzero(solid & ~joined[:-1]), np.flatnonzero(solid & ~joined[1:]) + 1
 
 
-def _run_hashes(hashes: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    """A polynomial hash of each run of words, from prefix sums."""
-    powers = np.cumprod(np.full(len(hashes), GOLDEN))
-    inverses = np.cumprod(np.full(len(hashes), pow(int(GOLDEN), -1, 1 << 64), np.uint64))
-    sums = np.append(np.uint64(0), np.cumsum(hashes * powers))
-    return mix((sums[stop] - sums[first]) * inverses[first])
-
-
 def _cut_texts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     kept, removed = texts.cast(pa.binary()).to_pylist(), [[] for _ in range(len(texts))]
     for row in np.flatnonzero(cuts.is_valid()):
