@@ -9,6 +9,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -41,11 +42,11 @@ _JOB_MODULES = (
 _OPTION_TYPES = {"int": int, "int | None": int, "float": float}
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules that take a session and a folder of tables."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -53,18 +54,19 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and print the first rows of its result.
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    """Run one job of ``modules`` and print the first rows of its result.
 
     A job that takes an ``out_dir`` stores its own tables. Any other's result is stored under the
     job's name.
     """
-    parser = _parser()
+    jobs = all_jobs(modules)
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    job, spark = all_jobs()[arguments.job], build_session(arguments.master)
+    job, spark = jobs[arguments.job], build_session(arguments.master)
     wanted = inspect.signature(job).parameters
     options = {name: value for name, value in vars(arguments).items() if name in wanted}
     options["data_dir"] = [*arguments.prefer, arguments.data_dir]
@@ -77,7 +79,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(arguments.show)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("data_dir", help="the folder that holds <table>.parquet for each input")
     common.add_argument("out_dir", help="the folder for results, reports and models")
@@ -93,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser("threadlens", description="Discussion analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         summary = text.splitlines()[0]
         command = commands.add_parser(name, parents=[common], help=summary, description=text)
