@@ -14,17 +14,25 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.functions.matrices import to_matrix
 from threadlens.llm.batches import binary_to_matrix, matrix_to_binary, ranges
 from threadlens.llm.frames import stored
+from threadlens.models.partitions import task_count
 from threadlens.operators.ranking import top_rows
 
 STRING_BITS = 32
+# Every block of queries is sent its own copy of the index, so blocks grow with their number.
+MAX_BLOCK_ROWS = 32_768
+
+_CELLS_PER_STEP = 1 << 22
+_SCORES_PER_STEP = 512
 
 
 @dataclass(frozen=True)
@@ -53,7 +61,7 @@ class PrefixForest:
         segments = max(math.ceil(usable.count() / segment_rows), 1)
 
         def sort_segment(rows: pa.Table) -> pa.Table:
-            points = _on_unit_sphere(_matrix(rows))
+            points = _on_unit_sphere(to_matrix(rows["embedding"]))
             strings = _hash_strings(points, trees, seed)
             members = np.argsort(strings, axis=0).astype("<u4")
             added = {
@@ -83,7 +91,7 @@ class PrefixForest:
         early as one forest over all vectors would, although few segments hold a near neighbour.
         """
         asked = stored(_usable(queries).distinct().withColumnRenamed("vec_id", "query_id"))
-        blocks = max(math.ceil(asked.count() / block_rows), 1)
+        blocks = task_count(asked.count(), block_rows, MAX_BLOCK_ROWS)
         no_floor = F.lit(-math.inf)
         glimpsed = stored(self._sweep(asked.withColumn("floor", no_floor), blocks, k, recall=0))
         floors = glimpsed.where(F.col("rank") == k).select("query_id", "score")
@@ -115,45 +123,53 @@ class _Segment:
         entries = entries.sort_by("place")
         strings = binary_to_matrix(entries["strings"], "<u4")
         self.seed, self.trees = seed, strings.shape[1]
-        self.ids, self.vectors = entries["vec_id"].to_numpy(), _matrix(entries)
+        self.ids, self.vectors = entries["vec_id"].to_numpy(), to_matrix(entries["embedding"])
         self.largest_norm = np.linalg.norm(self.vectors, axis=1).max()
         self.keys = self._keys(strings).T.ravel()
         self.members = binary_to_matrix(entries["members"], "<u4").T.ravel()
 
     def search(self, block: pa.Table, k: int, recall: float) -> pa.Table:
-        query_ids, queries = block["query_id"].to_numpy(), _matrix(block)
-        keys = self._keys(_hash_strings(np.pad(queries, [(0, 0), (0, 1)]), self.trees, self.seed))
-        asked = zip(query_ids, queries, keys, block["floor"].to_numpy())
-        ids, scores = zip(*(self._nearest(*query, k, recall) for query in asked))
-        owners = np.repeat(query_ids, [len(found) for found in ids])
-        return _neighbour_table(owners, np.concatenate(ids), np.concatenate(scores))
-
-    def _nearest(
-        self, own_id: int, query: np.ndarray, keys: np.ndarray, floor: float, k: int, recall: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        seen = self.ids == own_id
-        ids, scores = np.empty(0, np.int64), np.empty(0)
-        best_possible = self.largest_norm * np.linalg.norm(query)
-        low = high = np.searchsorted(self.keys, keys)
-        for depth in range(self._longest_match(keys, low), -1, -1):
+        step = max(_CELLS_PER_STEP // len(self.ids), 1)
+        parts = (block.slice(first, step) for first in range(0, len(block), step))
+        return pa.concat_tables(self._ascend(part, k, recall) for part in parts)
+
+    def _ascend(self, asked: pa.Table, k: int, recall: float) -> pa.Table:
+        """Widen the prefixes of some queries in step, until each is sure enough of its best."""
+        query_ids, queries = asked["query_id"].to_numpy(), to_matrix(asked["embedding"])
+        keys = self._keys(_hash_strings(np.pad(queries, [(0, 0), (0, 1)]), self.trees, self.seed)).T
+        best_possible = self.largest_norm * np.linalg.norm(queries, axis=1)
+        to_beat, seen = asked["floor"].to_numpy().copy(), query_ids[:, None] == self.ids
+        reached = np.searchsorted(self.keys, [keys, keys])
+        best, rising = _Neighbours(*np.empty((2, 0), np.int64), np.empty(0)), np.arange(len(asked))
+        for depth in range(self._longest_match(keys, reached[0]), -1, -1):
             span = 1 << STRING_BITS - depth
-            lower, higher = np.searchsorted(self.keys, [keys & -span, (keys & -span) + span])
-            added = ranges(np.append(lower, high), np.append(low - lower, higher - high))
-            low, high = lower, higher
-            met = self.members[added]
-            met = np.sort(met[~seen[met]])
-            fresh = np.append(met[:1], met[1:][met[1:] != met[:-1]])
-            seen[fresh] = True
-            ids = np.append(ids, self.ids[fresh])
-            scores = np.append(scores, np.einsum("ij,j->i", self.vectors[fresh], query))
-            if len(scores) >= k:
-                kth = np.partition(scores, -k)[-k]
-                ids, scores = ids[scores >= kth], scores[scores >= kth]
-                if self._chance_met(max(kth, floor) / best_possible, depth) >= recall:
-                    break
-        best = np.lexsort((ids, -scores))[:k]
-        best = best[scores[best] >= floor]
-        return ids[best], scores[best]
+            prefixes = keys[:, rising] & -span
+            wider = np.searchsorted(self.keys, [prefixes, prefixes + span])
+            owners, places = self._newly_met(rising, reached[:, :, rising], wider, seen)
+            reached[:, :, rising] = wider
+
+            scores = _inner_products(queries, owners, self.vectors, places)
+            good = scores >= to_beat[owners]
+            best, ranks = best.merged(_Neighbours(owners[good], self.ids[places[good]], scores[good]), k)
+            to_beat[best.owners[ranks == k]] = best.scores[ranks == k]
+            chance = self._chance_met(to_beat[rising] / best_possible[rising], depth)
+            rising = rising[np.isinf(to_beat[rising]) | (chance < recall)]
+            if not len(rising):
+                break
+        return _neighbour_table(query_ids[best.owners], best.ids, best.scores)
+
+    def _newly_met(
+        self, rising: np.ndarray, before: np.ndarray, after: np.ndarray, seen: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The queries and places of vectors that wider ranges bring together for the first time."""
+        starts = np.hstack([after[0], before[1]])
+        sizes = np.hstack([before[0], after[1]]) - starts
+        first_cells, cells = np.tile(rising, 2) * len(self.ids), [np.empty(0, np.int64)]
+        for tree in np.flatnonzero(sizes.any(axis=1)):
+            met = np.repeat(first_cells, sizes[tree]) + self.members[ranges(starts[tree], sizes[tree])]
+            cells.append(met[~seen.take(met)])
+            seen.put(cells[-1], True)
+        return np.divmod(np.concatenate(cells), len(self.ids))
 
     def _keys(self, strings: np.ndarray) -> np.ndarray:
         return strings | np.arange(self.trees) << STRING_BITS
@@ -163,12 +179,39 @@ class _Segment:
         neighbours = self.keys.take([places - 1, places], mode="clip")
         return STRING_BITS - int((neighbours ^ keys).min()).bit_length()
 
-    def _chance_met(self, cosine: float, depth: int) -> float:
+    def _chance_met(self, cosines: np.ndarray, depth: int) -> np.ndarray:
         """How likely a vector at this cosine shares ``depth`` bits with the query in some tree."""
-        bit_agrees = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
+        bit_agrees = 1 - np.arccos(cosines.clip(-1, 1)) / np.pi
         return 1 - (1 - bit_agrees**depth) ** self.trees
 
 
+class _Neighbours(NamedTuple):
+    """Vectors by their ``ids``, with the ``scores`` that they reach for the queries ``owners``."""
+
+    owners: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+    def merged(self, more: _Neighbours, k: int) -> tuple[_Neighbours, np.ndarray]:
+        """Each query's ``k`` best of both, and their ranks from 1."""
+        owners, ids, scores = map(np.concatenate, zip(self, more))
+        order = np.lexsort((ids, -scores, owners))
+        ranks = np.arange(1, len(order) + 1) - np.searchsorted(owners[order], owners[order])
+        kept = order[ranks <= k]
+        return _Neighbours(owners[kept], ids[kept], scores[kept]), ranks[ranks <= k]
+
+
+def _inner_products(
+    queries: np.ndarray, owners: np.ndarray, vectors: np.ndarray, places: np.ndarray
+) -> np.ndarray:
+    """Score pairs a few at a time, so that the gathered vectors stay in the processor's cache."""
+    scores = np.empty(len(owners))
+    for first in range(0, len(owners), _SCORES_PER_STEP):
+        some = slice(first, first + _SCORES_PER_STEP)
+        scores[some] = np.einsum("ij,ij->i", queries.take(owners[some], 0), vectors.take(places[some], 0))
+    return scores
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
@@ -186,10 +229,6 @@ def _each_of(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-
-
 def _on_unit_sphere(vectors: np.ndarray) -> np.ndarray:
     """Add a coordinate that makes all lengths 1, so that angles rank as inner products do."""
     scaled = vectors / np.linalg.norm(vectors, axis=1).max()
