@@ -22,7 +22,8 @@ from threadlens.llm.length_patterns import Layout, plan_layouts
 from threadlens.llm.tokenizing import DocumentEncoder
 from threadlens.sources.tables import local_table
 
-PIECES_PER_SALT = 5_000
+# A length with more pieces than this is ranked in several parts.
+PIECES_PER_SALT = 16
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _RUNS = "length long, first_rank long, stop_rank long, copies long, sequence long, offset long"
@@ -113,10 +114,15 @@ def _runs(layouts: Sequence[Layout]) -> Iterator[tuple[int, ...]]:
 
 
 def _ranked_within_length(rows: DataFrame, histogram: Mapping[int, int], per_salt: int) -> DataFrame:
-    """Number each length's pieces from 0, splitting a common length over many tasks."""
-    needed = [(length, math.ceil(count / per_salt)) for length, count in histogram.items()]
+    """Number each length's pieces from 0, splitting a common length over many tasks.
+
+    Both the size of a part and the number of parts, whose sizes one task adds up, grow only as the
+    square root of the length's count.
+    """
+    needed = [(length, math.isqrt(count // per_salt) + 1) for length, count in histogram.items()]
     salts = local_table(rows.sparkSession, needed, "length long, salts long")
-    salt = F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.coalesce("salts", F.lit(per_salt)))
+    draw = F.xxhash64("row.doc_id", "row.piece")
+    salt = F.coalesce(F.pmod(draw, "salts"), draw)
     dealt = rows.join(F.broadcast(salts), "length", "left").withColumn("salt", salt)
 
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
