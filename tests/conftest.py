@@ -22,8 +22,8 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
-        # Many short jobs on few rows: optimising compilation and a growing heap never pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -Xmn512m",
+        # Many short jobs on few rows: a growing heap never pays off.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

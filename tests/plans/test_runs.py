@@ -101,21 +101,20 @@ def test_what_a_job_publishes_beside_its_result(spark, awkward_dir, tmp_path, jo
 
 
 def test_thousands_of_junk_weekdays_each_get_their_slot(spark, tmp_path):
-    def row(n: int) -> tuple:
-        at = f"2023-03-{6 + n % 5:02d} 10:00:00"
-        return n, n, "good", 1, at, f"junk{n}", 4, "bad", n % 7, at, 3
-
-    quotes = [(f"3/{day}/23", 5.0 + day % 2, 5.0, day) for day in range(6, 11)]
-    folder = write_tables(tmp_path, threads=list(map(row, range(4000))), daily_quotes=quotes)
+    days = [7, *[8, 9] * 1000, 10]
+    times = (f"2023-03-{day:02d} 10:00:00" for day in days)
+    rows = [(n, n, "good", 1, at, f"junk{n}", 4, "bad", n % 7, at, 3) for n, at in enumerate(times)]
+    quotes = [(f"3/{day}/23", 5.0 + day % 2, 5.0, day) for day in set(days)]
+    folder = write_tables(tmp_path, threads=rows, daily_quotes=quotes)
     correlations = direction.trend_feature_correlation(spark, folder)
     assert_matches_sql(correlations, statement("trend_feature_correlation"), folder)
 
     scored = direction.score_with_saved_forest(spark, folder).toPandas()
-    assert len(scored) == 3200 and (scored.p_up == scored.p_up_before_save).all()
+    assert len(scored) == 2001 and (scored.p_up == scored.p_up_before_save).all()
     seen = sorted(scored[scored.side == "train"].submission_weekday)
     filled = direction.encode_trend_features(spark, folder).where("feature_value <> 0")
     days = filled.where("feature LIKE 'weekday%'").select("slot", "submission_weekday", "feature")
-    assert len(seen) >= 2000
+    assert len(seen) == 2000
     assert_same_rows(days, [(n, day, f"weekday_{day}") for n, day in enumerate(seen[:-1], 1)])
 
 
