@@ -21,7 +21,8 @@ def words(rng: random.Random, count: int, syllables: list[str] = SYLLABLES) -> l
 
 
 def prose(rng: random.Random, sentences: int, sentence_words: int = 9) -> str:
-    return " ".join(" ".join(words(rng, sentence_words)).capitalize() + "." for _ in range(sentences))
+    each = (" ".join(words(rng, sentence_words)).capitalize() + "." for _ in range(sentences))
+    return " ".join(each)
 
 
 def edited(rng: random.Random, original: list[str], edits: int) -> list[str]:

@@ -1,20 +1,54 @@
 """The corpus jobs and the pipeline, on sample tables and on planted cases."""
 
+import os
 import random
+import subprocess
+import sys
 import zlib
+from pathlib import Path
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.samples import keeps_clashing_columns, prose, with_clashing_columns
-from threadlens.llm import jobs
-from threadlens.llm.frames import stored
+from tests.compare import assert_same_rows, published
+from tests.llm.samples import keeps_clashing_columns, prose, tokenizer_file, with_clashing_columns
+from threadlens import cli
+from threadlens.llm import jobs, sql
+from threadlens.llm.frames import share, stored
+from threadlens.llm.tokenizing import DocumentEncoder
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        pytest.param(jobs.group_near_duplicates, sql.NEAR_DUPLICATE_GROUPS, id="documents"),
+        pytest.param(jobs.strip_similar_lines, sql.TEXTS_WITHOUT_SIMILAR_LINES, id="lines"),
+    ],
+)
+def test_deduplication_gives_what_its_statement_says(spark, medium_dir, job, statement):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
+        assert_same_rows(job(spark, medium_dir), connection.execute(statement).fetchall())
+
+
+def test_a_job_runs_as_a_command(spark, small_dir, tmp_path):
+    cli.main(["shard_corpus", small_dir, str(tmp_path), "--shards", "3"], [jobs])
+    assert set(published(spark, tmp_path, "shard_corpus").shard) == {0, 1, 2}
+
+
+def test_a_shared_model_works_where_the_package_is_not_installed(spark, tmp_path):
+    shared = share(spark, DocumentEncoder.from_file(tokenizer_file(), end_id=1))
+    program = "import pickle, pyarrow as pa; pickle.load(open(0, 'rb')).encode(pa.array(['word']))"
+    bare = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    sent = Path(shared._path).read_bytes()
+    subprocess.run([sys.executable, "-c", program], input=sent, cwd=tmp_path, env=bare, check=True)
+
+
 def test_held_out_languages(spark, medium_dir):
     truth = jobs.read_table(spark, medium_dir, "documents").select("doc_id", "lang")
     rows = jobs.identify_languages(spark, medium_dir).join(truth, "doc_id").collect()
@@ -39,7 +73,8 @@ def test_recall_on_the_sample_embeddings(spark, medium_dir):
 
 def test_shards_list_every_document_with_its_checksum(spark, small_dir):
     docs = jobs.read_table(spark, small_dir, "documents").collect()
-    expected = [(row.doc_id, len(row.text.encode()) + 1, zlib.crc32(row.text.encode())) for row in docs]
+    texts = {row.doc_id: row.text.encode() for row in docs}
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()]
     rows = jobs.shard_corpus(spark, small_dir).collect()
     assert sorted(row[:3] for row in rows) == sorted(expected)
     assert {row.shard for row in rows} == set(range(16))
@@ -55,7 +90,7 @@ def write_corpus(table, tmp_path):
     def write(texts, labels, items):
         rows = [(n, text, None, "web", len(text or "")) for n, text in texts]
         tables = {
-            "documents": with_clashing_columns(table(DOCUMENTS, rows)),
+            "documents": with_clashing_columns(table(DOCUMENTS, rows), "removed_lines"),
             "labels": table("doc_id long, quality int", labels),
             "benchmark": table("item_id long, text string", items),
         }

@@ -23,7 +23,7 @@ from threadlens.llm.length_patterns import best_fit, fit_repeats, plan_layouts
 from threadlens.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from threadlens.llm.tokenizing import DocumentEncoder
 
-FRAGMENTS = [*"aZéΣİ9'.<́  \x1c\x00漢😀 \t\r\n\x0b", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZéΣİ9'.<́  \x1c\x00漢😀 \t\r\n\x0b", "'s", "the", "^", "<|endoftext|>"]
 
 
 def sequences_in(layouts):
@@ -35,8 +35,9 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_IDS", 2000)
     encoder = DocumentEncoder.from_file(tokenizer_file(name), end_id=1)
     tokenizer, rng = Tokenizer.from_file(tokenizer_file(name)), random.Random(1)
-    for _ in range(30):
-        texts = [None, *("".join(rng.choices(FRAGMENTS, k=rng.randrange(30))) for _ in range(40))]
+    for _ in range(60):
+        some = rng.sample(FRAGMENTS, 16)
+        texts = [None, *("".join(rng.choices(some, k=rng.randrange(30))) for _ in range(40))]
         ids, offsets = encoder.encode(pa.array(texts))
         expected = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
@@ -84,7 +85,8 @@ def test_documents_come_back_out_of_their_sequences(table):
     tokenizer, expected = Tokenizer.from_file(tokenizer_file()), Counter()
     for doc_id, text in given:
         ids = (*tokenizer.encode(text or "", add_special_tokens=False).ids, 1)
-        expected.update((doc_id, at // 128, at, ids[at : at + 128]) for at in range(0, len(ids), 128))
+        starts = range(0, len(ids), 128)
+        expected.update((doc_id, at // 128, at, ids[at : at + 128]) for at in starts)
     assert Counter(map(read, pieces)) == expected and keeps_clashing_columns(pieces)
     assert sorted(sequences) == list(range(len(sequences)))
     assert max(map(len, sequences.values())) == 4 * 128

@@ -77,7 +77,8 @@ def test_held_out_prose_stays_and_junk_goes(table, classifier):
 
 def test_odd_texts_are_scored_as_a_whole(table, classifier):
     good = prose(random.Random(4), 10)
-    docs = table(DOCS, [(0, None), (1, ""), (2, good), (None, good), (4, good + " buy now" * 10**6)])
+    spoiled = good + " buy now" * 10**6
+    docs = table(DOCS, [(0, None), (1, ""), (2, good), (None, good), (4, spoiled)])
     scores = dict(docs.select("doc_id", classifier.score(F.col("text"))).collect())
     assert 0 <= scores[0] == scores[1] <= 1
     assert scores[4] < 0.3 < scores[2] == scores[None]

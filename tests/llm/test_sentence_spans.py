@@ -37,8 +37,9 @@ def cleaned(table, texts, rule=SpanRule()):
 def test_matches_brute_force(table):
     rng = random.Random(4)
     pool = [prose(rng, 1, rng.choice([1, 2, 5, 9, 14, 35])) for _ in range(14)]
+    gaps = [" ", "\n", " \r\n"]
     texts = [
-        "".join(rng.choice(pool) + rng.choice([" ", "\n", " \r\n"]) for _ in range(rng.randrange(15)))
+        "".join(rng.choice(pool) + rng.choice(gaps) for _ in range(rng.randrange(15)))
         for _ in range(150)
     ]
     assert [text.split() for text in cleaned(table, texts)] == brute_force(texts)
@@ -47,7 +48,8 @@ def test_matches_brute_force(table):
 def test_a_shared_passage_stays_only_in_its_first_document(table):
     rng = random.Random(5)
     passage, (a, b, c, d) = prose(rng, 6), (prose(rng, 4) for _ in range(4))
-    texts = [f"{a} {passage}", f"{b} {passage}\n\n{c}", f"  {d}\n", passage, *[f"{a} {passage}"] * 50]
+    texts = [f"{a} {passage}", f"{b} {passage}\n\n{c}", f"  {d}\n", passage]
+    texts += texts[:1] * 50
     assert cleaned(table, texts) == [texts[0], f"{b}\n\n{c}", texts[2], *[""] * 51]
 
 
@@ -60,7 +62,8 @@ def test_spans_of_a_fixed_number_of_sentences(table):
 def test_odd_rows(table):
     rng = random.Random(6)
     text, long_text = prose(rng, 5), prose(rng, 80_000)
-    same = [(1, None), (2, ""), (3, " \n"), (4, "Hi."), (5, "Hi."), (6, text), (6, text), (None, text)]
+    same = [(1, None), (2, ""), (3, " \n"), (4, "Hi."), (5, "Hi.")]
+    same += [(6, text), (6, text), (None, text)]
     docs = table(DOCS, [*same, (7, f"{long_text} {text}")])
     result = remove_repeated_spans(with_clashing_columns(docs, "removed_spans")).collect()
     assert Counter(row[:2] for row in result) == Counter([*same, (7, long_text)])

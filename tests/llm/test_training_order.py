@@ -56,7 +56,7 @@ def test_round_trip_and_resuming(table, encoder, tmp_path):
     stream = np.concatenate([records[row.slot][: row.n_tokens] for row in index])
     found = np.split(stream, np.flatnonzero(stream == END)[:-1] + 1)
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    ids = {n: (*tokenizer.encode(text or "", add_special_tokens=False).ids, END) for n, text in given}
+    ids = {n: (*tokenizer.encode(t or "", add_special_tokens=False).ids, END) for n, t in given}
     assert Counter(map(tuple, found)) == Counter(ids[n] for n, _ in given)
     assert sorted(row.slot for row in index) == list(range(len(records)))
     assert sum(row.n_tokens < 64 for row in index) <= 5

@@ -20,7 +20,7 @@ RIDGE = 1.0
 
 @dataclass(frozen=True)
 class Boosting:
-    """How finely features are binned, how many pairs get a table, and how long and fast to learn."""
+    """How finely features are binned, how many pairs get a table, and how to pace learning."""
 
     bins: int = 64
     pairs: int = 8

@@ -41,7 +41,7 @@ class WalkFamily:
 
     @classmethod
     def calibrated(cls, width: int, edits: int, recall: float, seed: int) -> WalkFamily:
-        """Add walks until windows with ``edits`` random edits share a key at the rate ``recall``."""
+        """Add walks until windows with ``edits`` random edits share a key at rate ``recall``."""
         generator = np.random.default_rng([seed, width])
         originals = _odd_numbers(generator, (CALIBRATION_TRIALS, width))
         edited = _with_random_edits(originals, edits, generator)

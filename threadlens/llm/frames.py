@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import pickle
+from dataclasses import dataclass
+
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.llm.batches import SLICE_BYTES
@@ -56,6 +60,21 @@ def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> Dat
     return F.broadcast(keys) if keys.count() <= max_rows else keys
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size with its code, so that executors need no install."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
+@dataclass(frozen=True)
+class _WithCode:
+    """Unpickles as ``value``. A plain broadcast would only name the value's classes."""
+
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def split_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -64,7 +83,7 @@ def split_join(
     key_counts: DataFrame | None = None,
     how: str = "inner",
 ) -> DataFrame:
-    """``salted_join`` to a ``lookup`` of one row per key, which makes fine splitting nearly free."""
+    """``salted_join`` to a ``lookup`` of one row per key, so splitting finely is nearly free."""
     return salted_join(rows, lookup, [key], [spread_by], how, key_counts, ROWS_PER_SPLIT)
 
 

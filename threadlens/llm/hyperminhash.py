@@ -62,7 +62,8 @@ class ShingleSets:
         mantissa = ((2 * fraction - 1) * (1 << MANTISSA_BITS)).astype(np.int32)
         registers = np.full((len(self.offsets) - 1, BUCKETS), EMPTY, "<u2")
         owners = np.searchsorted(self.offsets, smallest, side="right") - 1
-        registers[owners, buckets[smallest]] = (_FLOAT_BITS + 1 - exponent) << MANTISSA_BITS | mantissa
+        first_one = _FLOAT_BITS + 1 - exponent
+        registers[owners, buckets[smallest]] = first_one << MANTISSA_BITS | mantissa
         return registers
 
 
@@ -84,9 +85,8 @@ class Overlaps:
 
 def registers_per_band(similarity: float, max_miss: float) -> int:
     """The widest bands of which two sets at ``similarity`` share none with at most that chance."""
-    widths = range(1, BUCKETS + 1)
-    fitting = (width for width in widths if (1 - similarity**width) ** (BUCKETS // width) <= max_miss)
-    return max(fitting, default=1)
+    misses = {n: (1 - similarity**n) ** (BUCKETS // n) for n in range(1, BUCKETS + 1)}
+    return max((width for width, miss in misses.items() if miss <= max_miss), default=1)
 
 
 def band_keys(registers: np.ndarray, width: int) -> np.ndarray:

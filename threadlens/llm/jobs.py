@@ -18,15 +18,15 @@ from threadlens.llm.quality import MIN_SCORE, QualityClassifier
 from threadlens.llm.sentence_spans import remove_repeated_spans
 from threadlens.llm.tokenizing import DocumentEncoder
 from threadlens.sources.tables import Tables
-from threadlens.workspace import shared_folder
+from threadlens.workspace import scratch_scope, shared_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 FOLDS = 5
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(Tables(spark, data_dir).path(name))
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(Tables(spark, folder).path(name))
 
 
 def shard_corpus(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
@@ -109,9 +109,10 @@ def write_token_shards(
     encoder = _encoder(tokenizer_file)
     layout = training_order.ShardLayout(sequence_length, encoder.id_type(), key=key)
     docs = read_table(spark, data_dir, "documents")
-    sequences = training_order.concatenate_documents(docs, encoder, layout)
     folder = out_dir or (shared_folder(spark) / f"token-shards-{uuid4().hex}").path
-    return training_order.write_training_order(sequences, folder, layout)
+    with scratch_scope():
+        sequences = training_order.concatenate_documents(docs, encoder, layout)
+        return training_order.write_training_order(sequences, folder, layout)
 
 
 def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +129,9 @@ def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def group_near_duplicates(spark: SparkSession, data_dir: str, similarity: float = 0.85) -> DataFrame:
+def group_near_duplicates(
+    spark: SparkSession, data_dir: str, similarity: float = 0.85
+) -> DataFrame:
     """Give every document its group of near duplicates, and say which one of each group stays."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), NearRule(similarity))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm.batches import Words, bytes_of, ranges, run_hashes, text_slices
-from threadlens.llm.frames import id_and_text, stored
+from threadlens.llm.frames import id_and_text, share, stored
 
 UNDETERMINED = "und"
 UNSEEN_FREQUENCY = 1e-8
@@ -71,7 +71,7 @@ class LanguageModel:
         0. Every row gives one row, also a repeated one or one without an id. Other columns are
         ignored.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(_Scorer(self))
+        shared = share(docs.sparkSession, _Scorer(self))
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
@@ -111,7 +111,7 @@ class _Scorer:
         return pa.array(np.where(lettered, best, UNDETERMINED)), pa.array(probability * lettered)
 
     def _evidence(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The numbers of words and of the features that score them, from one order after another."""
+        """The numbers of words and of the features that score them, order after order."""
         unscored = np.arange(len(words))
         for order in (WHOLE_WORD, *range(self.max_order, 0, -1)):
             owners, keys = _features(words.take(unscored), order)
@@ -143,8 +143,9 @@ def _keys(features: pa.Array, orders: np.ndarray | int) -> np.ndarray:
 def _training_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     size = F.octet_length("text")
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-    rows = rows.select(F.col("lang").cast("string"), "text", F.xxhash64("lang", "text").alias("key"))
-    keys = stored(rows.where(size <= max_bytes).select("key", "lang", size.alias("size")).distinct())
+    rows = rows.where(size <= max_bytes).select(F.col("lang").cast("string"), "text")
+    rows = rows.withColumn("key", F.xxhash64("lang", "text"))
+    keys = stored(rows.select("key", "lang", size.alias("size")).distinct())
 
     languages = keys.groupBy("lang").count().orderBy("count", "lang").limit(max_rows)
     rank_in_language = (F.col("key") / 2.0**64 + 0.5) * F.col("count")

@@ -28,7 +28,7 @@ class Layout(NamedTuple):
 
 
 def plan_layouts(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
-    """Layouts with exactly one place for each piece of a histogram of lengths up to ``capacity``."""
+    """Layouts with exactly one place for each piece of a histogram of lengths that fit."""
     left, layouts = Counter(histogram), []
     fitted = fit_repeats(histogram, capacity)
     for pattern in sorted(fitted, key=lambda pattern: (-fitted[pattern], pattern)):

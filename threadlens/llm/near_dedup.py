@@ -137,13 +137,14 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     members = stored(split_join(banded, sizes, "bucket", "doc_id", sizes))
     ranked = members.withColumn("company", F.sum("count").over(Window.partitionBy("doc_id")))
     hub = F.min_by("doc_id", F.struct(-F.col("company"), "doc_id"))
-    led = split_join(members, ranked.groupBy("bucket").agg(hub.alias("hub")), "bucket", "doc_id", sizes)
-    return led.where(F.col("doc_id") != F.col("hub")).select("hub", "doc_id", "n_shingles").distinct()
+    hubs = ranked.groupBy("bucket").agg(hub.alias("hub"))
+    led = split_join(members, hubs, "bucket", "doc_id", sizes)
+    return led.where("doc_id <> hub").select("hub", "doc_id", "n_shingles").distinct()
 
 
 def _hub_tiles(members: DataFrame, rule: NearRule) -> DataFrame:
     """Tiles that each hold a hub and one block of its neighbourhood."""
-    sized = _with_figures(members, blocks=_blocks_needed(F.lit(True), rule))
+    sized = _with_block_counts(members, rule, blocks=F.lit(True))
     placed = sized.select("hub", _block_among(F.col("blocks")).alias("tile"), "doc_id")
     hubs = placed.select("hub", "tile", F.col("hub").alias("doc_id")).distinct()
     roles = {"root": F.col("doc_id"), "probes": F.lit(True), "is_probed": F.lit(True)}
@@ -151,11 +152,11 @@ def _hub_tiles(members: DataFrame, rule: NearRule) -> DataFrame:
 
 
 def _remaining_tiles(members: DataFrame, roots: DataFrame, rule: NearRule) -> DataFrame:
-    """Tiles in which a block of members outside the hub's component probes itself or a later one."""
+    """Tiles in which a block of members apart from their hub probes itself or a later block."""
     labelled = _with_root(_with_root(members, roots, "doc_id", "root"), roots, "hub", "hub_root")
     outside = F.col("root") != F.col("hub_root")
     sides = {"blocks": F.lit(True), "outer": outside, "inner": ~outside}
-    sized = _with_figures(stored(labelled), **{n: _blocks_needed(c, rule) for n, c in sides.items()})
+    sized = _with_block_counts(stored(labelled), rule, **sides)
     outer, inner = F.col("outer"), F.col("inner")
     own = F.when(outside, _block_among(outer)).otherwise(outer + _block_among(inner))
     partners = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
@@ -176,16 +177,12 @@ def _with_root(rows: DataFrame, roots: DataFrame, id_column: str, name: str) ->
     return joined.withColumn(name, F.coalesce(name, id_column))
 
 
-def _with_figures(members: DataFrame, **figures: Column) -> DataFrame:
-    """Give every member the ``count`` of its neighbourhood and other aggregates over it."""
-    named = (figure.alias(name) for name, figure in figures.items())
-    totals = stored(members.groupBy("hub").agg(F.count("*").alias("count"), *named))
-    return split_join(members, totals, "hub", "doc_id", totals)
-
-
-def _blocks_needed(counted: Column, rule: NearRule) -> Column:
+def _with_block_counts(members: DataFrame, rule: NearRule, **chosen: Column) -> DataFrame:
+    """Tell every member how many blocks each ``chosen`` part of its neighbourhood fills."""
     load = F.greatest(F.lit(1 / rule.block_rows), F.col("n_shingles") / rule.block_shingles)
-    return F.ceil(F.sum(F.when(counted, load).otherwise(0)))
+    blocks = (F.ceil(F.sum(load * part.cast("int"))).alias(name) for name, part in chosen.items())
+    totals = stored(members.groupBy("hub").agg(F.count("*").alias("count"), *blocks))
+    return split_join(members, totals, "hub", "doc_id", totals)
 
 
 def _block_among(blocks: Column) -> Column:

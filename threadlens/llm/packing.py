@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm.batches import offsets_of, ranges, text_slices, to_binary
-from threadlens.llm.frames import floor_div, id_and_text, packed, stored, unpacked
+from threadlens.llm.frames import floor_div, id_and_text, packed, share, stored, unpacked
 from threadlens.llm.length_patterns import Layout, plan_layouts
 from threadlens.llm.tokenizing import DocumentEncoder
 from threadlens.sources.tables import local_table
@@ -36,7 +36,7 @@ def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int) -> Data
     little-endian 32-bit numbers. A null or empty text is one piece with the end id alone. Every row
     is cut, also a repeated one or one without an id. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = share(docs.sparkSession, encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -113,7 +113,9 @@ def _runs(layouts: Sequence[Layout]) -> Iterator[tuple[int, ...]]:
         sequence += repeats
 
 
-def _ranked_within_length(rows: DataFrame, histogram: Mapping[int, int], per_salt: int) -> DataFrame:
+def _ranked_within_length(
+    rows: DataFrame, histogram: Mapping[int, int], per_salt: int
+) -> DataFrame:
     """Number each length's pieces from 0, splitting a common length over many tasks.
 
     Both the size of a part and the number of parts, whose sizes one task adds up, grow only as the
@@ -129,4 +131,5 @@ def _ranked_within_length(rows: DataFrame, histogram: Mapping[int, int], per_sal
     starts = dealt.groupBy("length", "salt").count().withColumn("start", so_far - F.col("count"))
     in_salt = Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece")
     rank = F.col("start") + F.row_number().over(in_salt) - 1
-    return dealt.join(starts, ["length", "salt"], "left").select("row", "length", rank.alias("rank"))
+    placed = dealt.join(starts, ["length", "salt"], "left")
+    return placed.select("row", "length", rank.alias("rank"))

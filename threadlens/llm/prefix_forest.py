@@ -150,7 +150,8 @@ class _Segment:
 
             scores = _inner_products(queries, owners, self.vectors, places)
             good = scores >= to_beat[owners]
-            best, ranks = best.merged(_Neighbours(owners[good], self.ids[places[good]], scores[good]), k)
+            contenders = _Neighbours(owners[good], self.ids[places[good]], scores[good])
+            best, ranks = best.merged(contenders, k)
             to_beat[best.owners[ranks == k]] = best.scores[ranks == k]
             chance = self._chance_met(to_beat[rising] / best_possible[rising], depth)
             rising = rising[np.isinf(to_beat[rising]) | (chance < recall)]
@@ -166,7 +167,8 @@ class _Segment:
         sizes = np.hstack([before[0], after[1]]) - starts
         first_cells, cells = np.tile(rising, 2) * len(self.ids), [np.empty(0, np.int64)]
         for tree in np.flatnonzero(sizes.any(axis=1)):
-            met = np.repeat(first_cells, sizes[tree]) + self.members[ranges(starts[tree], sizes[tree])]
+            places = self.members[ranges(starts[tree], sizes[tree])]
+            met = np.repeat(first_cells, sizes[tree]) + places
             cells.append(met[~seen.take(met)])
             seen.put(cells[-1], True)
         return np.divmod(np.concatenate(cells), len(self.ids))
@@ -208,7 +210,8 @@ def _inner_products(
     scores = np.empty(len(owners))
     for first in range(0, len(owners), _SCORES_PER_STEP):
         some = slice(first, first + _SCORES_PER_STEP)
-        scores[some] = np.einsum("ij,ij->i", queries.take(owners[some], 0), vectors.take(places[some], 0))
+        asked, found = queries.take(owners[some], axis=0), vectors.take(places[some], axis=0)
+        scores[some] = np.einsum("ij,ij->i", asked, found)
     return scores
 
 

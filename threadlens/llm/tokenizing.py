@@ -108,7 +108,8 @@ class _WordMemory:
         places = np.searchsorted(self.hashes, hashes)
         new = places == len(self.hashes)
         new[~new] = self.hashes[places[~new]] != hashes[~new]
-        ids, lengths = _encode_words(self.tokenizer, vocabulary.filter(new).to_numpy(False).tolist())
+        words = vocabulary.filter(new).to_numpy(zero_copy_only=False).tolist()
+        ids, lengths = _encode_words(self.tokenizer, words)
         self.hashes = np.insert(self.hashes, places[new], hashes[new])
         self.starts = np.insert(self.starts, places[new], len(self.ids) + offsets_of(lengths)[:-1])
         self.lengths = np.insert(self.lengths, places[new], lengths)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from threadlens.folders import Folder
 from threadlens.llm.batches import GOLDEN, matrix_to_binary, mix, offsets_of, ranges, text_slices
-from threadlens.llm.frames import floor_div, id_and_text, packed, stored, unpacked
+from threadlens.llm.frames import floor_div, id_and_text, packed, share, stored, unpacked
 from threadlens.llm.tokenizing import DocumentEncoder
 
 FEISTEL_STEPS = 6
@@ -88,7 +89,7 @@ def concatenate_documents(
     """
     if not np.can_cast(encoder.id_type(), layout.id_type):
         raise ValueError(f"The tokenizer's ids do not fit the type {layout.id_type}")
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = share(docs.sparkSession, encoder)
     lanes = min(max(math.ceil(docs.count() / documents_per_lane), 1), MAX_LANES)
 
     def cut_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +143,7 @@ def write_training_order(
         written = stored(_write_shards(slotted, range(first, first + step), target.path, layout))
         written.write.mode("append").parquet((target / "index").path)
     manifest = json.dumps({"sequences": size, **asdict(layout)}, indent=2)
-    file_system, path = FileSystem.from_uri(target.path)
+    file_system, path = _open_store(target.path)
     with file_system.open_output_stream(f"{path}/{MANIFEST}") as stream:
         stream.write(manifest.encode())
     return spark.read.parquet((target / "index").path)
@@ -150,7 +151,7 @@ def write_training_order(
 
 def read_training_order(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """Yield the sequences of a finished folder from ``first_slot`` on, as a trainer would."""
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = _open_store(folder)
     with file_system.open_input_stream(f"{path}/{MANIFEST}") as stream:
         manifest = json.loads(stream.read())
     size = manifest.pop("sequences")
@@ -221,7 +222,7 @@ def _write_shards(slotted: DataFrame, shards: range, folder: str, layout: ShardL
     padding = np.full(layout.sequence_length, layout.pad_id, layout.id_type).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = FileSystem.from_uri(folder)
+        file_system, path = _open_store(folder)
         file_system.create_dir(path)
         for shard, parts in _grouped_by(batches, "shard"):
             unfinished = f"{path}/_unfinished-{uuid4().hex}"
@@ -251,6 +252,11 @@ def _write_record(stream: pa.NativeFile, ids: bytes | None, padding: bytes) -> i
     return zlib.crc32(record)
 
 
+def _open_store(folder: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a Spark path. The two name the same stores by different schemes."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
+
+
 def _shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:07d}.bin"
 
