@@ -70,3 +70,15 @@ def test_empty_tables_and_batches_without_words(table):
     assert find_leaks(table(DOCS, []), table(ITEMS, [(1, ITEM)])).collect() == []
     assert find_leaks(table(DOCS, [(1, None)]), table(ITEMS, [(1, ITEM)])).collect() == []
     assert find_leaks(table(DOCS, [(1, ITEM)]), table(ITEMS, [])).collect() == []
+
+
+def test_a_large_benchmark_of_everyday_words_flags_only_its_own_items(table):
+    rng = random.Random(3)
+    everyday = words(rng, 300)
+    items = [rng.choices(everyday, k=rng.randint(12, 70)) for _ in range(3000)]
+    texts = [rng.choices(everyday, k=200) for _ in range(200)]
+    for doc_id in range(0, 200, 4):
+        texts[doc_id][90:90] = edited(rng, items[doc_id], len(items[doc_id]) // 10)
+    docs = table(DOCS, enumerate(map(" ".join, texts)))
+    found = find_leaks(docs, table(ITEMS, enumerate(map(" ".join, items)))).collect()
+    assert sorted(row[:2] for row in found) == [(n, n) for n in range(0, 200, 4)]

@@ -2,8 +2,8 @@
 
 Item-sized windows at every word of a document are embedded by the random walks of
 ``edit_embedding`` and looked up among the keys of the items. Each hit is verified by its exact
-edit distance. A window that shares too few word pairs with the benchmark to be within reach of
-any item is passed over before the walks, which loses nothing and saves most of the work.
+edit distance. A window that shares too few short runs of words with the items of its width to be
+within reach of any is passed over before the walks, which loses nothing and saves most of the work.
 
 The benchmark travels to the documents, so the corpus is only scanned, never shuffled.
 """
@@ -22,14 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.batches import GOLDEN, Words, offsets_of, ranges, text_slices
+from threadlens.llm.batches import GOLDEN, Words, ranges, text_slices
 from threadlens.llm.edit_embedding import WalkFamily, infix_distance
-from threadlens.llm.frames import broadcast_if_few, id_and_text, stored
+from threadlens.llm.frames import broadcast_if_few, id_and_text, share, stored
 
 NOT_IN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 # Window widths in words. An item takes the widest that it fills; a longer one is cut into parts.
 WINDOW_WIDTHS = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 18, 22, 27, 33, 40, 48, 56, 64)
 WINDOWS_PER_STEP = 2048
+# The lengths in words of the runs by which windows are passed over, the most telling first.
+RUN_LENGTHS = (3, 2)
 BENCHMARK_BYTES_PER_SCAN = 8 << 20
 
 _LEAKS = "doc_id long, item_id long, edits long, item_words long"
@@ -97,7 +99,7 @@ def drop_leaking(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRul
 
 
 def _scan(texts: DataFrame, index: _ItemIndex) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(index)
+    shared = share(texts.sparkSession, index)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(shared.value.leaks, text_slices(batches))
@@ -109,16 +111,15 @@ def _scan(texts: DataFrame, index: _ItemIndex) -> DataFrame:
 
 
 class _ItemIndex:
-    """A block of the benchmark: its words, its word pairs and a table of keys per window width."""
+    """A block of the benchmark: its words and a table of keys per window width.
+
+    For each hashed run of words, ``holders`` has a bit for every table whose parts hold the run.
+    """
 
     def __init__(self, items: pa.Table, rule: LeakRule) -> None:
         words = Words.split(items["text"].combine_chunks()).folded(NOT_IN_WORDS)
         self.rule, self.item_ids = rule, items["item_id"].combine_chunks()
         self.symbols, self.offsets, self.sizes = words.hashes(), words.offsets, words.counts()
-        self.pair_bits = min(len(self.symbols).bit_length() + 6, 25)
-        self.has_pair = np.zeros(1 << self.pair_bits, bool)
-        self.has_pair[self._pair_slots(self.symbols)] = True
-
         parts = defaultdict(list)
         for item in np.flatnonzero(self.sizes >= rule.min_words):
             count = math.ceil(self.sizes[item] / WINDOW_WIDTHS[-1])
@@ -127,6 +128,15 @@ class _ItemIndex:
                 parts[width].append((item, start))
         self.tables = [_KeyTable(self, width, members) for width, members in parts.items()]
 
+        self.slot_bits = min(len(self.symbols).bit_length() + 5, 23)
+        self.holders = np.zeros(1 << self.slot_bits, np.uint32)
+        for length in RUN_LENGTHS:
+            slots = self._run_slots(self.symbols, length)
+            for bit, table in enumerate(self.tables):
+                firsts = self.offsets[table.items] + table.starts
+                runs = firsts[:, None] + np.arange(table.width - length + 1)
+                self.holders[slots[runs]] |= 1 << bit
+
     def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.split(batch["text"]).folded(NOT_IN_WORDS)
         symbols, found = words.hashes(), []
@@ -145,10 +155,12 @@ class _ItemIndex:
     def _candidates(self, words: Words, symbols: np.ndarray) -> set[tuple[int, int, int]]:
         """A text, an item, and the item-sized cell of the text in which the item may start."""
         owners = words.owners()
-        shared_pairs = offsets_of(self.has_pair[self._pair_slots(symbols)])
+        holders = [self.holders[self._run_slots(symbols, length)] for length in RUN_LENGTHS]
+        known = [(np.flatnonzero(bits), bits[bits > 0]) for bits in holders]
         candidates = set()
-        for table in self.tables:
-            promising = table.promising_starts(shared_pairs)[: len(symbols)]
+        for bit, table in enumerate(self.tables):
+            shared_runs = [places[bits & 1 << bit > 0] for places, bits in known]
+            promising = table.promising_starts(shared_runs, len(symbols))
             for first in range(0, len(promising), WINDOWS_PER_STEP):
                 starts, parts = table.hits(symbols, promising[first : first + WINDOWS_PER_STEP])
                 rows, items = owners[starts], table.items[parts]
@@ -156,9 +168,11 @@ class _ItemIndex:
                 candidates.update(zip(rows.tolist(), items.tolist(), cells.tolist()))
         return candidates
 
-    def _pair_slots(self, symbols: np.ndarray) -> np.ndarray:
-        pairs = symbols[:-1] * GOLDEN + symbols[1:]
-        return (pairs >> np.uint64(64 - self.pair_bits)).view(np.int64)
+    def _run_slots(self, symbols: np.ndarray, length: int) -> np.ndarray:
+        runs = symbols
+        for step in range(1, length):
+            runs = runs[:-1] * GOLDEN + symbols[step:]
+        return (runs >> np.uint64(64 - self.slot_bits)).view(np.int64)
 
 
 class _KeyTable:
@@ -176,11 +190,25 @@ class _KeyTable:
         order = np.argsort(keys, axis=None)
         self.keys, self.parts = keys.ravel()[order], (order // keys.shape[1]).astype(np.int32)
 
-    def promising_starts(self, shared_pairs: np.ndarray) -> np.ndarray:
-        """The windows with enough of the benchmark's word pairs; an edit spoils two at most."""
-        pairs = self.width - 1
-        at_end = np.pad(shared_pairs, (0, pairs), "edge")[pairs:]
-        return np.flatnonzero(at_end - shared_pairs >= pairs - 2 * self.edits)
+    def promising_starts(self, shared_runs: Sequence[np.ndarray], n_words: int) -> np.ndarray:
+        """The windows that hold enough of the ``shared_runs``, given by their sorted places.
+
+        An edit spoils at most as many runs as a run has words.
+        """
+        starts = None
+        for length, places in zip(RUN_LENGTHS, shared_runs):
+            runs = self.width - length + 1
+            if (needed := runs - length * self.edits) <= 0:
+                continue
+            if starts is None:
+                # A window is listed under the first shared run in it.
+                lasts = places[needed - 1 :]
+                earliest = np.maximum(lasts - runs, np.append(-1, places)[: len(lasts)]) + 1
+                starts = ranges(earliest, np.maximum(places[: len(lasts)] - earliest + 1, 0))
+            else:
+                before, through = np.searchsorted(places, [starts, starts + runs])
+                starts = starts[through - before >= needed]
+        return np.arange(n_words) if starts is None else starts
 
     def hits(self, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start of a window and the number of a part, for each key that the two share."""
