@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm.batches import Words, bytes_of, run_hashes, text_slices
-from threadlens.llm.frames import id_and_text, packed, stored, unpacked
-from threadlens.operators.joins import salted_join
+from threadlens.llm.frames import id_and_text, packed, split_join, stored, unpacked
+from threadlens.workspace import scratch_scope
 
 # Closing punctuation at the end of a word, and any quotes or brackets after it.
 ENDS_SENTENCE = r"""[.!?…。！？]["'”’»)\]]*$"""
@@ -86,11 +86,16 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_spans(batch, rule) for batch in text_slices(batches))
 
-    spans = stored(id_and_text(docs).dropna().mapInArrow(hash_spans, _SPANS))
+    with scratch_scope() as keep:
+        spans = stored(id_and_text(docs).dropna().mapInArrow(hash_spans, _SPANS))
+        return keep(stored(_all_but_firsts(spans)))
+
+
+def _all_but_firsts(spans: DataFrame) -> DataFrame:
     within, others = spans.where("repeats_within"), spans.where(~F.col("repeats_within"))
     kinds = others.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("count"))
     shared = stored(kinds.where(F.col("count") > 1))
-    across = salted_join(others, shared.drop("count"), ["hash"], ["doc_id"], key_counts=shared)
+    across = split_join(others, shared.drop("count"), "hash", "doc_id", shared)
     across = across.where(F.col("doc_id") > F.col("first"))
     return within.unionByName(across.drop("first")).select("doc_id", "start", "end")
 
