@@ -49,15 +49,21 @@ def stored(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.parquet.compression.codec": compression,
+        # Texts and hashes hardly ever repeat within a file.
+        "parquet.enable.dictionary": "false",
         "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
     }
     with default_settings(rows.sparkSession, settings):
         return materialize(rows)
 
 
-def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Mark a table of numeric keys for broadcast if a count shows that it is small."""
-    return F.broadcast(keys) if keys.count() <= max_rows else keys
+def broadcast_if_few(keys: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Mark a table of numbers for broadcast if a count shows that it is small.
+
+    If the numbers are gathered in arrays, ``counted`` is the table that has a row for each.
+    """
+    size = (keys if counted is None else counted).count()
+    return F.broadcast(keys) if size <= MAX_BROADCAST_KEYS else keys
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:

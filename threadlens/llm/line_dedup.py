@@ -37,9 +37,9 @@ from threadlens.workspace import scratch_scope
 MIN_COUNTER_BITS, MAX_COUNTER_BITS = 14, 20
 GRADES_PER_DOUBLING = 16
 
-_HASH_BITS = 53
+_HASH_BITS, _REST_BITS = 53, 32
 _BITMAPS = ("low_bits", "high_bits")
-_POSTED = ("id", "size", "rest", *_BITMAPS)
+_POSTED = ("id", "extent", *_BITMAPS)
 _FEW_LINES = 16
 
 
@@ -61,8 +61,9 @@ def remove_similar_lines(
     without an id pass unchanged. Rows with the same id are one document and get the same result.
     An input column named like the added one is replaced and all others are kept.
     """
-    removed = similar_lines(docs, similarity, lines_per_task).groupBy("doc_id")
-    removed = removed.agg(F.collect_set("line_no").alias("removed"))
+    similar = similar_lines(docs, similarity, lines_per_task)
+    removed = similar.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
+    removed = broadcast_if_few(removed, counted=similar)
     rows = packed(docs, doc_id=F.col("doc_id")).join(removed, "doc_id", "left")
     rows = rows.withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n")))
 
@@ -88,14 +89,14 @@ def similar_lines(
     counter_bits = min(max(docs.count().bit_length() - 2, MIN_COUNTER_BITS), MAX_COUNTER_BITS)
     with scratch_scope() as keep:
         sets = stored(_described(_lines(texts), threshold, counter_bits))
-        copies = stored(_copies(sets))
+        copies = stored(_copies(sets).hint("rebalance"))
         distinct = sets.join(broadcast_if_few(copies.select("id")), "id", "left_anti")
         # No sum of the filters can overflow, and checking each one would slow them by a third.
         with default_settings(docs.sparkSession, {"spark.sql.ansi.enabled": "false"}):
             suspects = stored(_suspects(distinct, threshold, lines_per_task))
 
-        places = sets.join(broadcast_if_few(suspects.select("id")), "id", "left_semi")
-        places = stored(places.select("id", "place"))
+        ids = broadcast_if_few(stored(suspects.select("id").distinct()))
+        places = stored(sets.join(ids, "id", "left_semi").select("id", "place").hint("rebalance"))
         matcher = _Matcher(stored(_lines_at(places, texts)), threshold, lines_per_task)
         matched = matcher.with_earlier_match(suspects.join(broadcast_if_few(places), "id"))
         later = copies.where("is_later").select("place").union(matched.select("place"))
@@ -104,7 +105,9 @@ def similar_lines(
 
 def _lines(texts: DataFrame) -> DataFrame:
     """The ``place`` of every ``line`` that has words, with only spaces between them."""
-    spaced = F.replace(F.replace("text", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    text = F.col("text")
+    replaced = F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    spaced = F.when(text.contains("\t") | text.contains("\r"), replaced).otherwise(text)
     lines = texts.select("doc_id", F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
     place = F.struct("doc_id", "line_no").alias("place")
     return lines.where(F.ltrim("line") != "").select(place, "line")
@@ -172,20 +175,27 @@ def _bitmap(half: int) -> Column:
 
 def _copies(sets: DataFrame) -> DataFrame:
     """All but the first of the lines with equal words. That of a repeated row is not later."""
+    shared = stored(sets.groupBy("fingerprint").count().where(F.col("count") > 1))
+    repeated = lookup_join(sets, shared, "fingerprint", ["id"])
     first = F.min(F.struct("place", "id", "low_bits")).alias("first")
-    equal = sets.groupBy("fingerprint").agg(first, F.count("*").alias("count"))
-    rows = lookup_join(sets, stored(equal.where(F.col("count") > 1)), "fingerprint", ["id"])
+    firsts = repeated.groupBy("fingerprint").agg(first, F.count("*").alias("count"))
+    rows = lookup_join(sets, stored(firsts), "fingerprint", ["id"])
     rows = rows.where("id <> first.id AND low_bits = first.low_bits")
     return rows.select("id", "place", (F.col("place") > F.col("first.place")).alias("is_later"))
 
 
+def _size(side: str) -> Column:
+    return F.shiftright(f"{side}.extent", _REST_BITS)
+
+
 def _may_match(threshold: Fraction) -> Column:
     """Whether postings ``x`` and ``y`` can be the first shared token of two similar lines."""
     part, whole = threshold.as_integer_ratio()
-    sizes = F.col("x.size") + F.col("y.size")
+    sizes = _size("x") + _size("y")
+    rests = (F.col(f"{side}.extent").bitwiseAND((1 << _REST_BITS) - 1) for side in "xy")
     differing = sum(F.bit_count(F.col(f"x.{n}").bitwiseXOR(F.col(f"y.{n}"))) for n in _BITMAPS)
-    by_length = whole * F.least("x.size", "y.size") >= part * F.greatest("x.size", "y.size")
-    by_position = (whole + part) * F.least("x.rest", "y.rest") >= part * sizes
+    by_length = (whole + part) * F.least(_size("x"), _size("y")) >= part * sizes
+    by_position = (whole + part) * F.least(*rests) >= part * sizes
     by_bitmap = (whole + part) * differing <= (whole - part) * sizes
     return by_bitmap & by_length & by_position
 
@@ -193,18 +203,24 @@ def _may_match(threshold: Fraction) -> Column:
 def _suspects(sets: DataFrame, threshold: Fraction, lines_per_task: int) -> DataFrame:
     """The postings under which a line may meet a similar one. A semi-join stops at the first.
 
-    A posting is a ``token`` of a line's prefix, with the number of tokens from it on as ``rest``.
-    Those of a word too common for one task stay out of this join, and are all suspects.
+    A posting is a ``token`` of a line's prefix. Its ``extent`` packs the line's size and the number
+    of its tokens from this one on. The postings of a word too common for one task are all suspects,
+    so they are scattered by their ids and each only meets itself.
     """
+    token, size = F.col("token"), F.col("size")
+    common = _grade(F.lit(lines_per_task))
+    own_bits = F.col("id").bitwiseAND((1 << _HASH_BITS) - 1)
+    scattered = F.when(token >= common, token.bitwiseXOR(own_bits)).otherwise(token)
+    extent = F.shiftleft(size, _REST_BITS) + size - F.col("position")
     each = sets.select("*", F.posexplode("prefix").alias("position", "token"))
-    each = each.withColumn("rest", F.col("size") - F.col("position"))
+    each = each.withColumns({"token": scattered, "extent": extent})
     # Without nulls to filter out the two sides get the same plan, and so share one shuffle.
     postings = each.select(*(F.coalesce(n, F.lit(0)).alias(n) for n in ("token", *_POSTED)))
-    is_common = F.col("token") >= _grade(F.lit(lines_per_task))
-    rare = postings.where(~is_common)
-    meet = (F.col("x.token") == F.col("y.token")) & _may_match(threshold)
-    meet &= F.col("x.id") != F.col("y.id")
-    return rare.alias("x").join(rare.alias("y"), meet, "left_semi").union(postings.where(is_common))
+
+    partners = _may_match(threshold) & (F.col("x.id") != F.col("y.id"))
+    meet = (F.col("x.token") == F.col("y.token")) & (partners | (F.col("x.token") >= common))
+    suspects = postings.alias("x").join(postings.alias("y"), meet, "left_semi")
+    return suspects.withColumn("token", scattered).hint("rebalance", "id")
 
 
 def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
@@ -242,7 +258,7 @@ class _Matcher:
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """Each line ``x`` whose words are truly similar to those of some ``y``."""
-        sizes = (F.col("x.size") + F.col("y.size")).alias("sizes")
+        sizes = (_size("x") + _size("y")).alias("sizes")
         pairs = candidates.select("x.id", "x.place", F.col("y.id").alias("earlier"), sizes)
         pairs, earlier = stored(pairs.distinct()), self.lines.toDF("earlier", "earlier_line")
         counts = pairs.groupBy("earlier").count()

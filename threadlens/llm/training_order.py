@@ -192,7 +192,8 @@ class _Lane:
         first_docs, last_docs = np.searchsorted(self.doc_ends, [starts, stops - 1], side="right")
         counts = last_docs - first_docs + 1
         doc_ids = self.doc_ids.take(ranges(first_docs, counts))
-        padded = np.pad(self.ids[:tokens], (0, -tokens % length), constant_values=self.layout.pad_id)
+        missing = -tokens % length
+        padded = np.pad(self.ids[:tokens], (0, missing), constant_values=self.layout.pad_id)
         batch = pa.record_batch(
             {
                 "lane": np.full(len(starts), self.lane, np.int32),
