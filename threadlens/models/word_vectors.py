@@ -7,7 +7,7 @@ neighbours, less the mean of all, over their covariance. An epoch moves every ve
 which is one join and one aggregation. Vectors keep unit length, so that a few rare words that only
 ever meet each other cannot take over a dimension.
 
-Each term has its own row in a table of vectors. Only their mean and covariance reach the driver.
+Each term has its own row in a table of vectors. Only their mean and covariance are collected.
 """
 
 from __future__ import annotations

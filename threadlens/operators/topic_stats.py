@@ -41,7 +41,7 @@ def relevant_terms(
     """
     count = F.col("n_occurrences")
     share_of_term = count / F.sum(count).over(Window.partitionBy("term"))
-    shares = _with_shares(topic_terms).withColumn("lift", share_of_term / F.col("prevalence"))
+    shares = _with_shares(topic_terms).withColumn("lift", F.try_divide(share_of_term, "prevalence"))
     mix = F.col("lambda_percent") / 100
     scored = shares.withColumn("lambda_percent", F.explode(F.lit(list(lambda_percents)))).select(
         "topic",
@@ -104,7 +104,7 @@ def _with_shares(topic_terms: DataFrame) -> DataFrame:
     """Add the topic's ``prevalence`` and ``phi``, the term's share of the topic."""
     # The broadcast has one row per topic.
     sized = topic_terms.join(F.broadcast(prevalence(topic_terms)), "topic")
-    return sized.withColumn("phi", F.col("n_occurrences") / F.col("topic_size"))
+    return sized.withColumn("phi", F.try_divide("n_occurrences", "topic_size"))
 
 
 def _co_occurrences(lists: DataFrame, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
