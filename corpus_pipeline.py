@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.llm.decontamination import drop_leaking
-from threadlens.llm.frames import stored
+from threadlens.llm.frames import stored, unused_name
 from threadlens.llm.jobs import packing_list, read_table
 from threadlens.llm.line_dedup import remove_similar_lines
 from threadlens.llm.near_dedup import drop_near_duplicates
 from threadlens.llm.quality import QualityClassifier
+from threadlens.workspace import release, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,13 +27,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that nearly repeat earlier ones, and documents that thereby lose every word.
 
-    ``n_chars`` follows a changed text. A document that had no words to begin with stays. An extra
-    column named ``removed_lines`` is dropped.
+    ``n_chars`` follows a changed text. A document that had no words to begin with stays.
     """
-    changed = F.col("removed_lines") > 0
-    rows = remove_similar_lines(docs).where(~changed | F.col("text").rlike(r"\S"))
+    count = unused_name(docs, "removed_lines")
+    changed = F.col(count) > 0
+    rows = remove_similar_lines(docs, count_as=count).where(~changed | F.col("text").rlike(r"\S"))
     recounted = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
-    return rows.withColumn("n_chars", recounted).drop("removed_lines")
+    return rows.withColumn("n_chars", recounted).drop(count)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +62,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, handing over through Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = source = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        with scratch_scope() as keep:
+            given, docs = docs, keep(stored(stage(spark, docs, sf_dir)))
+        if given is not source:
+            release(given)
     return docs
