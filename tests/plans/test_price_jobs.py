@@ -41,7 +41,7 @@ def test_three_forests_fit_their_training_rows_and_are_saved(spark, awkward_dir,
             assert row.accuracy >= max(row.n_up, row.n_rows - row.n_up) / row.n_rows
             assert row.roc_area > 0.6
 
-    largest = Outputs(spark, tmp_path).load_model("rf3").stages[-2]
+    largest = forests.TrendForest.load(Outputs(spark, tmp_path), "rf3").pipeline.stages[-2]
     assert (largest.getNumTrees, largest.getMaxDepth()) == (500, 10)
     assert len(published(spark, tmp_path, "validation_confusion")) == 3 * 4
     assert sorted(published(spark, tmp_path, "top_features")["rank"]) == [1, 2, 3, 4, 5]

@@ -11,7 +11,7 @@ WITH names AS (
     SELECT (trade_date, comment_score, submission_weekday, comment_sentiment) AS grain,
         unnest([feature, CASE WHEN slot = 0 THEN 'stock_trend_ix' END]) AS name,
         unnest([feature_value, label_index]) AS value
-    FROM encode_trend_features WHERE side = 'train'
+    FROM encode_trend_features WHERE side = 'train' AND feature NOT LIKE 'weekday%'
 ), correlated AS (
     SELECT a.name AS x, b.name AS y, corr(a.value, b.value) AS r
     FROM observed a JOIN observed b USING (grain)
