@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.samples import DOCS, edited, keeps_clashing_columns, with_clashing_columns, words
+from threadlens.llm import near_dedup
 from threadlens.llm.components import connected_components
 from threadlens.llm.hyperminhash import ShingleSets, estimate_jaccard, expected_collisions
 from threadlens.llm.near_dedup import NearRule, drop_near_duplicates, near_duplicate_groups
@@ -59,6 +60,22 @@ def test_matches_brute_force_on_chains_and_a_large_borderline_group(table):
     assert sorted(groups.collect()) == brute_force(texts, 85)
 
 
+def test_a_bucket_of_filled_in_templates_is_not_compared_pair_by_pair(table, monkeypatch):
+    rng, sent, links = random.Random(2), [], near_dedup._links
+    template = words(rng, 100)
+    lists = [template + words(rng, 25) for _ in range(600)]
+    texts = [" ".join(each) for each in [*lists, lists[7][:-3]]]
+
+    def counted_links(tiles, *others):
+        sent.append(tiles.count())
+        return links(tiles, *others)
+
+    monkeypatch.setattr(near_dedup, "_links", counted_links)
+    groups = near_duplicate_groups(table(DOCS, enumerate(texts)), NearRule(0.85, block_rows=20))
+    assert sorted(groups.collect()) == brute_force(texts, 85)
+    assert len(sent) == 2 and sent[1] < 100
+
+
 def test_odd_rows_and_the_exact_threshold(table):
     cases = [
         (1, None, 0, 1),

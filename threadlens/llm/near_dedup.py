@@ -6,7 +6,8 @@
 3. Members are compared with their hub, which links a group of any size at linear cost, and with
    those in the same block that they are not yet connected to.
 4. In a neighbourhood of several blocks, the members still apart from their hub are compared with
-   all the rest, so no pair that shares a bucket and could join two groups is skipped.
+   all the rest, so no pair that shares a bucket and could join two groups is skipped. Those with
+   too many shingles of their own to link with anything, such as filled-in templates, are spared.
 
 Comparisons run in tiles of bounded size. A tile estimates similarities from the sketches, confirms
 the plausible ones on the full sets, and returns only the links that connect something new.
@@ -19,6 +20,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
 from statistics import NormalDist
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ from threadlens.llm.frames import broadcast_if_few, id_and_text, split_join, sto
 from threadlens.llm.hyperminhash import Overlaps, ShingleSets
 from threadlens.workspace import scratch_scope
 
+Sizes = TypeVar("Sizes", Column, np.ndarray)
+
 _SKETCHES = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>"
 
 
@@ -50,13 +54,18 @@ class NearRule:
     similarity: float = 0.8
     shingle_words: int = 5
     max_miss: float = 1e-5
-    block_rows: int = 1024
+    block_rows: int = 128
     block_shingles: int = 1_000_000
 
     def __post_init__(self) -> None:
         if not 0 < self.similarity <= 1 or self.shingle_words < 1:
             raise ValueError(f"{self} needs a similarity above 0 and up to 1, and a word")
 
+    def links(self, shared: Sizes, either: Sizes) -> Sizes:
+        """Whether an intersection and a union of these sizes are similar enough, in integers."""
+        part, whole = Fraction(self.similarity).limit_denominator(10_000).as_integer_ratio()
+        return whole * shared >= part * either
+
 
 def near_duplicate_groups(docs: DataFrame, rule: NearRule = NearRule()) -> DataFrame:
     """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
@@ -91,11 +100,13 @@ def _groups(texts: DataFrame, rule: NearRule) -> DataFrame:
     involved = members.select(F.explode(F.array("hub", "doc_id")).alias("doc_id")).distinct()
     involved = stored(texts.join(broadcast_if_few(stored(involved)), "doc_id", "left_semi"))
     roots = connected_components(_links(_hub_tiles(members, rule), involved, rule))
-    remaining = stored(_remaining_tiles(members, roots, rule))
-    if not remaining.isEmpty():
+    unsettled = stored(_unsettled(members, roots, rule))
+    if not unsettled.isEmpty():
+        hopeful = unsettled.join(_loners(unsettled, involved, rule), "doc_id", "left_anti")
+        remaining = stored(_remaining_tiles(stored(hopeful), rule))
         roots = connected_components(roots.union(_links(remaining, involved, rule)))
 
-    groups = _with_root(sets, roots, "doc_id", "root").select("fingerprint", "root")
+    groups = _with_root(sets, roots).select("fingerprint", "root")
     unlinkable = F.col("fingerprint").isNull() | F.col("doc_id").isNull()
     linked = split_join(rows.where(~unlinkable), groups, "fingerprint", "doc_id", sets)
     component = F.coalesce("root", "doc_id")
@@ -151,17 +162,45 @@ def _hub_tiles(members: DataFrame, rule: NearRule) -> DataFrame:
     return stored(placed.unionByName(hubs)).withColumns(roles)
 
 
-def _remaining_tiles(members: DataFrame, roots: DataFrame, rule: NearRule) -> DataFrame:
+def _unsettled(members: DataFrame, roots: DataFrame, rule: NearRule) -> DataFrame:
+    """The members of those neighbourhoods of several blocks in which some are still ``outside``."""
+    of_hubs = roots.toDF("hub", "hub_root")
+    both = split_join(_with_root(members, roots), of_hubs, "hub", "doc_id", how="left")
+    labelled = stored(both.withColumn("outside", F.col("root") != F.coalesce("hub_root", "hub")))
+    sized = _with_block_counts(labelled, rule, blocks=F.lit(True), outer=F.col("outside"))
+    return sized.where("blocks > 1 AND outer > 0").select(*labelled.columns)
+
+
+def _loners(members: DataFrame, texts: DataFrame, rule: NearRule) -> DataFrame:
+    """Each ``doc_id`` that falls short of a link even with all the other members taken together."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sets = ShingleSets.of(batch["text"], rule.shingle_words)
+            holders = np.repeat(batch["doc_id"].to_numpy(), sets.sizes())
+            # The shingles of a template are in every text, but leave the batch only once.
+            each = pa.table({"shingle": sets.hashes.view(np.int64), "id": holders})
+            held = each.group_by("shingle", use_threads=False)
+            yield from held.aggregate([("id", "min"), ("id", "max")]).to_batches()
+
+    sizes = stored(members.select("doc_id", "n_shingles").distinct())
+    theirs = texts.join(broadcast_if_few(sizes), "doc_id", "left_semi")
+    shingles = theirs.mapInArrow(list_shingles, "shingle long, id_min long, id_max long")
+    holders = F.min("id_min").alias("doc_id"), F.max("id_max").alias("last")
+    held = shingles.groupBy("shingle").agg(*holders)
+    unshared = held.where("doc_id = last").groupBy("doc_id").count().join(sizes, "doc_id")
+    size = F.col("n_shingles")
+    return unshared.where(~rule.links(size - F.col("count"), size)).select("doc_id")
+
+
+def _remaining_tiles(members: DataFrame, rule: NearRule) -> DataFrame:
     """Tiles in which a block of members apart from their hub probes itself or a later block."""
-    labelled = _with_root(_with_root(members, roots, "doc_id", "root"), roots, "hub", "hub_root")
-    outside = F.col("root") != F.col("hub_root")
-    sides = {"blocks": F.lit(True), "outer": outside, "inner": ~outside}
-    sized = _with_block_counts(stored(labelled), rule, **sides)
+    outside = F.col("outside")
+    sized = _with_block_counts(members, rule, outer=outside, inner=~outside)
     outer, inner = F.col("outer"), F.col("inner")
     own = F.when(outside, _block_among(outer)).otherwise(outer + _block_among(inner))
     partners = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
-    paired = sized.where((outer > 0) & (F.col("blocks") > 1))
-    paired = paired.withColumn("own", own).withColumn("partner", F.explode(partners))
+    paired = sized.where(outer > 0).withColumn("own", own).withColumn("partner", F.explode(partners))
     return paired.select(
         "hub",
         (F.least("own", "partner") * (outer + inner) + F.greatest("own", "partner")).alias("tile"),
@@ -172,9 +211,9 @@ def _remaining_tiles(members: DataFrame, roots: DataFrame, rule: NearRule) -> Da
     )
 
 
-def _with_root(rows: DataFrame, roots: DataFrame, id_column: str, name: str) -> DataFrame:
-    joined = rows.join(roots.toDF(id_column, name), id_column, "left")
-    return joined.withColumn(name, F.coalesce(name, id_column))
+def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = rows.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    return joined.withColumn("root", F.coalesce("root", "doc_id"))
 
 
 def _with_block_counts(members: DataFrame, rule: NearRule, **chosen: Column) -> DataFrame:
@@ -204,7 +243,6 @@ def _link_tile(tile: pa.Table, rule: NearRule) -> pa.Table:
     """Merge the components that the tile's links connect, and return each one's new root."""
     sets = ShingleSets.of(tile["text"].combine_chunks(), rule.shingle_words)
     registers, sizes, overlaps = sets.registers(), sets.sizes(), Overlaps(sets)
-    part, whole = Fraction(rule.similarity).limit_denominator(10_000).as_integer_ratio()
     spread = NormalDist().inv_cdf(1 - rule.max_miss) / 2
 
     before, is_probed = tile["root"].to_numpy(), tile["is_probed"].to_numpy() & (sizes > 0)
@@ -220,7 +258,7 @@ def _link_tile(tile: pa.Table, rule: NearRule) -> pa.Table:
             others = others[estimates >= rule.similarity - spread / np.sqrt(buckets)]
         if len(others):
             shared = overlaps.between(one, others)
-            linked = others[whole * shared >= part * (sizes[one] + sizes[others] - shared)]
+            linked = others[rule.links(shared, sizes[one] + sizes[others] - shared)]
             merged = np.append(roots[linked], roots[one])
             roots[np.isin(roots, merged)] = merged.min()
     return pa.table({"node": before[roots != before], "root": roots[roots != before]})
