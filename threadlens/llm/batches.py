@@ -11,18 +11,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 # The odd number nearest to 2 ** 64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into a few megabytes of ``text`` each, to bound working memory."""
+    """Cut batches between rows into a megabyte of ``text`` each, to bound working memory.
+
+    At the end that memory is handed back, since the worker process outlives the task.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // SLICE_BYTES, prepend=-1))
         for first, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(first, stop - first)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
