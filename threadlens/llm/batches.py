@@ -16,14 +16,16 @@ SLICE_BYTES = 1 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into a megabyte of ``text`` each, to bound working memory.
+def text_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into about ``slice_bytes`` of ``text`` each, to bound working memory.
 
     At the end that memory is handed back, since the worker process outlives the task.
     """
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // SLICE_BYTES, prepend=-1))
+        cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // slice_bytes, prepend=-1))
         for first, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(first, stop - first)
     pa.default_memory_pool().release_unused()

@@ -44,14 +44,16 @@ def unused_name(rows: DataFrame, wish: str) -> str:
     return unused_name(rows, f"{wish}_") if wish in map(str.lower, rows.columns) else wish
 
 
-def stored(rows: DataFrame, compression: str = "snappy") -> DataFrame:
+def stored(
+    rows: DataFrame, compression: str = "snappy", batch_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffles behind them, and scan the table."""
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.parquet.compression.codec": compression,
         # Texts and hashes hardly ever repeat within a file.
         "parquet.enable.dictionary": "false",
-        "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes),
     }
     with default_settings(rows.sparkSession, settings):
         return materialize(rows)

@@ -31,6 +31,8 @@ FEISTEL_STEPS = 6
 DOCUMENTS_PER_LANE = 1024
 # Bounds the broadcast table of lanes. Beyond it lanes grow longer, and they are read as streams.
 MAX_LANES = 1 << 20
+# A whole lane of usual size is tokenised at once, so that each of its words is looked up once.
+LANE_SLICE_BYTES = 6 << 20
 MANIFEST = "manifest.json"
 
 _SEQUENCES = "lane int, number long, n_tokens int, doc_ids array<long>, ids binary"
@@ -93,14 +95,14 @@ def concatenate_documents(
     lanes = min(max(math.ceil(docs.count() / documents_per_lane), 1), MAX_LANES)
 
     def cut_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lane, parts in _grouped_by(text_slices(batches), "lane"):
+        for lane, parts in _grouped_by(text_slices(batches, LANE_SLICE_BYTES), "lane"):
             yield from _Lane(lane, layout).sequences(parts, shared.value)
 
     turn = F.xxhash64("doc_id", "text")
     dealt = id_and_text(docs).withColumn("turn", turn)
     dealt = dealt.withColumn("lane", F.pmod("turn", F.lit(lanes)).cast("int"))
     in_order = dealt.repartition("lane").sortWithinPartitions("lane", "turn", "doc_id")
-    sequences = stored(in_order.mapInArrow(cut_lanes, _SEQUENCES), compression="zstd")
+    sequences = stored(in_order.mapInArrow(cut_lanes, _SEQUENCES), "zstd", LANE_SLICE_BYTES)
 
     first = F.sum("count").over(Window.orderBy("lane")) - F.col("count")
     firsts = sequences.groupBy("lane").count().select("lane", first.alias("first"))
