@@ -30,6 +30,25 @@ def test_recall_over_several_segments_and_blocks(table, clustered):
     assert [row.score for row in found] == pytest.approx([scores[r[0], r[2]] for r in found])
 
 
+@pytest.mark.parametrize("segment_rows", [300, 1200])
+def test_every_query_among_near_copies_gets_all_its_neighbours(table, segment_rows):
+    rng = np.random.default_rng(7)
+    # Groups of 30 unit vectors whose cosines are about 0.93.
+    centres = np.repeat(rng.standard_normal((40, 64)), 30, axis=0)
+    points = 0.93**0.5 * centres + 0.07**0.5 * rng.standard_normal(centres.shape)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = table(VECTORS, enumerate(points.tolist()))
+    found = PrefixForest.build(vectors, segment_rows=segment_rows).search(vectors, 20).collect()
+
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    best = {(query, other) for query in range(1200) for other in np.argsort(-scores[query])[:20]}
+    pairs = {(row.query_id, row.vec_id) for row in found}
+    assert len(found) == len(pairs) == len(best)
+    assert {row[:2] for row in found} == {(q, rank) for q in range(1200) for rank in range(1, 21)}
+    assert len(best & pairs) >= 0.95 * len(best)
+
+
 def test_ties_among_many_copies_go_to_the_smaller_id(table):
     vectors = table(VECTORS, [(n, [0.1, 0.7, -0.3]) for n in range(500)])
     found = PrefixForest.build(vectors, segment_rows=100).search(vectors.where("vec_id = 2"), 4)

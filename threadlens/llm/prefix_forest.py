@@ -89,6 +89,7 @@ class PrefixForest:
 
         A first, shallow sweep gives each query a score to beat. That lets every segment stop as
         early as one forest over all vectors would, although few segments hold a near neighbour.
+        The second sweep may stop before it meets the first one's finds again, so both are ranked.
         """
         asked = stored(_usable(queries).distinct().withColumnRenamed("vec_id", "query_id"))
         blocks = task_count(asked.count(), block_rows, MAX_BLOCK_ROWS)
@@ -97,7 +98,8 @@ class PrefixForest:
         floors = glimpsed.where(F.col("rank") == k).select("query_id", "score")
         floored = asked.join(floors, "query_id", "left")
         floored = floored.withColumn("floor", F.coalesce("score", no_floor)).drop("score")
-        return self._sweep(floored, blocks, k, recall)
+        found = glimpsed.unionByName(self._sweep(floored, blocks, k, recall))
+        return _best(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
 
     def _sweep(self, queries: DataFrame, blocks: int, k: int, recall: float) -> DataFrame:
         seed = self.seed
@@ -113,7 +115,7 @@ class PrefixForest:
         queries = queries.withColumn("segment", _each_of(self.segments))
         found = entries.groupBy(*tile).cogroup(queries.groupBy(*tile))
         found = found.applyInArrow(search_segment, "query_id long, vec_id long, score double")
-        return top_rows(found, k, [F.desc("score"), "vec_id"], per=["query_id"])
+        return _best(found, k)
 
 
 class _Segment:
@@ -203,6 +205,10 @@ class _Neighbours(NamedTuple):
         return _Neighbours(owners[kept], ids[kept], scores[kept]), ranks[ranks <= k]
 
 
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return top_rows(found, k, [F.desc("score"), "vec_id"], per=["query_id"])
+
+
 def _inner_products(
     queries: np.ndarray, owners: np.ndarray, vectors: np.ndarray, places: np.ndarray
 ) -> np.ndarray:
