@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from tests.llm.samples import DOCS, keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.samples import DOCS, keeps_clashing_columns, prose, with_clashing_columns, words
 from threadlens.llm.sentence_spans import SpanRule, remove_repeated_spans
 
 
@@ -53,6 +53,25 @@ def test_a_shared_passage_stays_only_in_its_first_document(table):
     assert cleaned(table, texts) == [texts[0], f"{b}\n\n{c}", texts[2], *[""] * 51]
 
 
+def test_a_passage_that_starts_and_ends_inside_sentences_is_removed(table):
+    rng = random.Random(7)
+    passages = [words(rng, size) for size in [50, 58, 76, 300] * 10]
+    for passage in passages[1::4]:
+        for place in (19, 23, 28, 32, 37):
+            passage[place] += "."
+    given = [[f"Start{n}", *passage, f"end{n}."] for n, passage in enumerate(passages * 2)]
+    results = [text.split() for text in cleaned(table, map(" ".join, given))]
+    assert results[:40] == given[:40]
+    for before, after in zip(given[40:], results[40:]):
+        ends = range(1, 22)
+        assert any(after == before[:head] + before[-tail:] for head in ends for tail in ends)
+
+
+def test_a_run_of_words_that_is_also_a_sentence_does_not_repeat_itself(table):
+    text = prose(random.Random(8), 200, 30)
+    assert cleaned(table, [text]) == [text]
+
+
 def test_spans_of_a_fixed_number_of_sentences(table):
     rule = SpanRule(sentences=2, min_words=1, enough_words=1000)
     texts = ["One. Two! Three?", 'Zero. Two! Three? "Four." One.']

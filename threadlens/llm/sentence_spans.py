@@ -1,13 +1,16 @@
 """Removing repeated passages by sliding spans of sentences (after Raffel et al., 2020).
 
-Every run of a few consecutive sentences is hashed. The hashes are grouped over the whole corpus,
-and each span that is not the first of its kind takes its sentences out of its document.
+Every run of a few consecutive sentences is hashed. So are runs of words chosen by their content
+(winnowing, Schleimer et al., 2003), for passages that start or end inside a sentence. The hashes
+are grouped over the whole corpus, and each span that is not the first of its kind is taken out of
+its document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,20 +30,27 @@ _CUT_TEXT = "text string, removed_spans array<struct<start int, end int>>"
 
 @dataclass(frozen=True)
 class SpanRule:
-    """When a run of sentences is long enough to be a span.
+    """Which runs of sentences or words are spans.
 
     A span has ``sentences`` sentences. It takes in more until it has ``min_words`` words, because
     a few very short sentences repeat by chance. It makes do with fewer once it has ``enough_words``
     words, so that a passage of one or two long sentences is found too.
+
+    Regardless of sentences, of every ``stride`` consecutive runs of ``enough_words`` words the one
+    with the least hash is a span. A repeat of ``enough_words + stride - 1`` words or more is thus
+    found wherever it starts, and fewer than ``stride`` of its words stay at either end.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    stride: int = 21
 
     def __post_init__(self) -> None:
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
             raise ValueError(f"{self} needs 1 <= sentences and 1 <= min_words <= enough_words")
+        if self.stride < 1:
+            raise ValueError(f"{self} needs 1 <= stride")
 
     def runs(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The shortest span from and to each of the sentence ``bounds``, as pairs of bounds."""
@@ -52,13 +62,28 @@ class SpanRule:
         first = np.append(own[forward], starts[backward])
         return bounds[first], bounds[np.append(ends[forward], own[backward])]
 
+    def word_runs(self, hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Where the spans that ignore sentences start, given each word's hash and text."""
+        reach = self.enough_words + self.stride - 2
+        count = len(hashes) - reach
+        if count <= 0:
+            return np.empty(0, np.int64)
+        first = np.arange(count + self.stride - 1)
+        # With its place in the low bits, the least key tells where its run starts.
+        place_bits = (1 << 32) - 1
+        keys = run_hashes(hashes, first, first + self.enough_words).view(np.int64)
+        keys = keys & ~place_bits | first
+        least = reduce(np.minimum, (keys[n : n + count] for n in range(self.stride)))
+        chosen = least[owners[:count] == owners[reach:]] & place_bits
+        return chosen[np.diff(chosen, prepend=-1) > 0]
+
     def _reach(self, bounds: np.ndarray) -> np.ndarray:
         least, most = np.searchsorted(bounds, [bounds + self.min_words, bounds + self.enough_words])
         return np.clip(np.arange(len(bounds)) + self.sentences, least, most)
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Take every sentence that a repeated span covers out of ``text``.
+    """Take every word that a repeated span covers out of ``text``.
 
     Adds ``removed_spans``, the ranges of UTF-8 bytes taken out of the original text. Of the white
     space on the two sides of a gap, the side with more line breaks stays. A text that is repeated
@@ -113,7 +138,13 @@ def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     inside = owners[first] == owners[stop - 1]
     first, stop = first[inside], stop[inside]
 
-    hashes = run_hashes(words.hashes(), first, stop)
+    word_hashes = words.hashes()
+    # A run that is listed twice would count as a repeat of itself.
+    listed = first[stop - first == rule.enough_words]
+    more = np.setdiff1d(rule.word_runs(word_hashes, owners), listed, assume_unique=True)
+    first, stop = np.append(first, more), np.append(stop, more + rule.enough_words)
+
+    hashes = run_hashes(word_hashes, first, stop)
     order = np.lexsort((first, hashes, owners[first]))
     first, stop, hashes = first[order], stop[order], hashes[order]
     owner = owners[first]
