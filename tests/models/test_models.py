@@ -127,16 +127,20 @@ def test_a_network_learns_what_no_linear_model_can_whatever_the_cores(spark, mon
     assert classify(networks[0], rows).where("predicted <> actual").isEmpty()
 
 
-def test_the_passes_of_one_run_lead_to_the_fitted_classifier(spark):
+def test_every_pass_is_that_of_the_fitted_classifier(spark):
     random = np.random.default_rng(1)
     labels = random.integers(3, size=300)
     slots = [{0, *random.integers(3 * label, 3 * label + 6, 3).tolist()} for label in labels]
     vectors = [Vectors.sparse(14, dict.fromkeys(filled, 1)) for filled in slots]
     names = [CLASSES[label] for label in labels]
     rows = spark.createDataFrame(zip(vectors, names), ["features", "actual"])
-    first, *_, last = coefficients_by_pass(rows, 14, penalty=0.3, passes=12)
+    first, *_, last = history = coefficients_by_pass(rows, penalty=0.3, passes=12)
     fitted = fit_classifier(rows, penalty=0.3, passes=50).coefficientMatrix.toArray().T
     assert last[:-1] == pytest.approx(fitted, abs=1e-3) != first[:-1]
+    for passes in (1, 2, 5):
+        model = fit_classifier(rows, penalty=0.3, passes=passes)
+        assert history[passes - 1][:-1] == pytest.approx(model.coefficientMatrix.toArray().T)
+        assert history[passes - 1][-1] == pytest.approx(model.interceptVector.toArray())
 
 
 @pytest.mark.parametrize("max_broadcast_grams", [0, 100])

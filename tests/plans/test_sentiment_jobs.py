@@ -69,7 +69,7 @@ def test_the_classifier_and_the_end_of_its_learning_curve(spark, medium_dir, spl
     sizes = (len(split) - len(results), len(results))
     assert [row[:3] for row in epochs] == [(epoch, *sizes) for epoch in range(1, 16)]
     assert epochs[-1].train_accuracy > epochs[-1].test_accuracy
-    assert epochs[-1].test_accuracy == pytest.approx(accuracy.expected, abs=0.02)
+    assert epochs[-1].test_accuracy == accuracy
     assert epochs[-1].train_accuracy > epochs[0].train_accuracy
 
 

@@ -1,54 +1,33 @@
-"""The sentiment classifier's coefficients after each pass of a single training run.
+"""The sentiment classifier's coefficients after each pass of its training.
 
-MLlib keeps no snapshots of a fit and cannot continue one. So this minimises the objective of
-``classifier.fit_classifier`` by the same method, L-BFGS on standardised features, with each pass a
-Spark aggregation of the exact gradient by slot.
+MLlib keeps no snapshots of a fit and cannot continue one. But a fit has no random part, so one
+that is stopped after some passes is where a longer one stood at that time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.matrices import to_lists, to_matrix
-from threadlens.functions.numbers import vector_sum
-from threadlens.functions.sentiment import CLASSES, class_index
+from threadlens.functions.matrices import to_lists
+from threadlens.models.classifier import fit_classifier
 from threadlens.operators.ngrams import filled_slots
 from threadlens.session import cached
 
 
-def coefficients_by_pass(
-    training: DataFrame, n_slots: int, penalty: float, passes: int
-) -> list[np.ndarray]:
-    """Learn ``actual`` from 0/1 ``features``. Each result is ``[slot, class]``, intercepts last."""
-    slots = F.array_append(filled_slots(F.col("features")), n_slots).alias("slots")
-    with cached(training.select(slots, class_index(F.col("actual")).alias("label"))) as examples:
-        labels = F.array(*((F.col("label") == n).cast("double") for n in range(len(CLASSES))))
-        by_class = _sum_by_slot(examples, labels, (n_slots + 1, len(CLASSES)))
-        n_rows, filled = by_class[-1].sum(), by_class.sum(axis=1, keepdims=True)
-        variance = filled * (1 - filled / n_rows) / max(n_rows - 1, 1)
-        scale = np.divide(1, np.sqrt(variance), out=np.zeros_like(variance), where=variance > 0)
-        scale[-1], penalties = 1, penalty * (variance > 0)
-
-        def unscaled(point: np.ndarray) -> np.ndarray:
-            coefficients = point * scale
-            coefficients[-1] -= (filled * coefficients)[:-1].sum(axis=0) / n_rows
-            return coefficients
-
-        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            shape = (n_slots + 1, len(CLASSES) + 1)
-            means = _sum_by_slot(examples, _errors_and_loss(unscaled(point)), shape) / n_rows
-            gradient, loss = means[:, :-1], means[-1, -1]
-            gradient[:-1] -= filled[:-1] / n_rows * gradient[-1]
-            return loss + (penalties * point**2).sum() / 2, gradient * scale + penalties * point
-
-        start = np.zeros_like(by_class)
-        start[-1] = np.log1p(by_class[-1])
-        return list(map(unscaled, _minimise(objective, start, passes)))
+def coefficients_by_pass(training: DataFrame, penalty: float, passes: int) -> list[np.ndarray]:
+    """The classifier after 1 to ``passes`` passes, each as ``[slot, class]``, intercepts last."""
+    with cached(training.select("features", "actual")) as examples:
+        # One at a time, since every running fit caches its own copy of the rows.
+        models = (fit_classifier(examples, penalty, count) for count in range(1, passes + 1))
+        return [
+            np.vstack([model.coefficientMatrix.toArray().T, model.interceptVector.toArray()])
+            for model in models
+        ]
 
 
 def predicted_by_each(history: Sequence[np.ndarray], features: Column) -> Column:
@@ -61,62 +40,6 @@ def predicted_by_each(history: Sequence[np.ndarray], features: Column) -> Column
     return predicted_classes(F.array_append(filled_slots(features), len(history[0]) - 1))
 
 
-def _minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, passes: int
-) -> Iterator[np.ndarray]:
-    """The best point after each evaluation. A step that does not lower the loss is halved."""
-    (loss, gradient), moves, length = objective(point), [], 1.0
-    for _ in range(passes):
-        step = -length * _newton_direction(gradient, moves)
-        new_loss, new_gradient = objective(point + step)
-        if np.vdot(step, new_gradient - gradient) > 1e-20:
-            moves.append((step, new_gradient - gradient))
-        if new_loss <= loss:
-            point, loss, gradient, length = point + step, new_loss, new_gradient, 1.0
-        else:
-            length /= 2
-        yield point
-
-
-def _newton_direction(
-    gradient: np.ndarray, moves: Sequence[tuple[np.ndarray, np.ndarray]]
-) -> np.ndarray:
-    """Divide by the curvature that earlier steps, and their changes of gradient, have shown."""
-    if not moves:
-        return gradient / max(np.linalg.norm(gradient), 1)
-    shares = []
-    for step, change in reversed(moves):
-        shares.append(np.vdot(step, gradient) / np.vdot(step, change))
-        gradient = gradient - shares[-1] * change
-    direction = gradient * np.vdot(*moves[-1]) / np.vdot(moves[-1][1], moves[-1][1])
-    for (step, change), share in zip(moves, reversed(shares)):
-        direction += (share - np.vdot(change, direction) / np.vdot(step, change)) * step
-    return direction
-
-
-def _sum_by_slot(examples: DataFrame, values: Column, shape: tuple[int, int]) -> np.ndarray:
-    """For each of the vocabulary's fixed slots, the summed ``values`` of the rows that fill it."""
-    cells = examples.select(values.alias("values"), "slots")
-    cells = cells.select("values", F.explode("slots").alias("slot"))
-    found = cells.groupBy("slot").agg(vector_sum("values", shape[1]).alias("sums")).toArrow()
-    sums = np.zeros(shape)
-    sums[found["slot"]] = to_matrix(found["sums"])
-    return sums
-
-
-def _errors_and_loss(coefficients: np.ndarray) -> Column:
-    """Each class's probability less its truth, followed by the row's cross-entropy."""
-
-    @F.arrow_udf("array<double>")
-    def errors_and_loss(slot_lists: pa.Array, labels: pa.Array) -> pa.Array:
-        margins = _margins(coefficients, slot_lists)
-        logs = margins - np.logaddexp.reduce(margins, axis=1, keepdims=True)
-        truth = np.eye(len(CLASSES))[labels.to_numpy()]
-        return to_lists(np.column_stack([np.exp(logs) - truth, -(logs * truth).sum(axis=1)]))
-
-    return errors_and_loss("slots", "label")
-
-
 def _margins(coefficients: np.ndarray, slot_lists: pa.Array) -> np.ndarray:
     lengths = slot_lists.value_lengths().to_numpy()
     return np.add.reduceat(coefficients[slot_lists.flatten()], np.cumsum(lengths) - lengths)

@@ -109,15 +109,15 @@ def train_sentiment_classifier(
 def sentiment_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the classifier's accuracy on both sides over its training passes.
 
-    One row per pass of a single training run. A test accuracy that stalls while the training
+    One row per pass of the classifier's own fit. A test accuracy that stalls while the training
     accuracy still rises shows where the model begins to overfit.
     """
     tables = Tables(spark, data_dir)
-    posts, vocabulary = _encoded_posts(tables, word_cleaner(tables))
+    posts, _ = _encoded_posts(tables, word_cleaner(tables))
     if _side(posts, TRAIN).isEmpty():
         columns = "epoch int, n_train bigint, n_test bigint, train_accuracy double"
         return local_table(spark, [], f"{columns}, test_accuracy double")
-    history = coefficients_by_pass(_side(posts, TRAIN), len(vocabulary), GRAM_PENALTY, PASSES)
+    history = coefficients_by_pass(_side(posts, TRAIN), GRAM_PENALTY, PASSES)
     by_pass = F.posexplode_outer(predicted_by_each(history, F.col("features")))
     results = posts.select("side", "actual", by_pass.alias("place", "predicted"))
     correct = (F.col("predicted") == class_index(F.col("actual"))).cast("int")
