@@ -1,28 +1,43 @@
-"""Feed-forward sentiment networks: MLlib's multilayer perceptron, from a well-scaled start."""
+"""Feed-forward sentiment networks over sparse features, fitted from a well-scaled start.
+
+The results are MLlib's multilayer perceptrons, but MLlib does not train them: it would cache and
+multiply every row as a dense vector, 48 KB for a text that fills a few dozen of 6,000 slots. Here
+tasks work out the gradient from the filled slots alone, and Spark adds it up piece by piece.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+from pyspark.ml import Transformer
 from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
 )
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from threadlens.functions.sentiment import CLASSES
+from threadlens.functions.matrices import to_lists
+from threadlens.functions.sentiment import CLASSES, class_index
 from threadlens.models.classifier import labelled_features
+from threadlens.models.descent import minimise
 from threadlens.models.partitions import deal, task_count
-from threadlens.session import cached, concurrently
+from threadlens.session import cached, concurrently, short_lived_shuffles
 
 PASSES = 15
 SEED = 42
 
 # A sigmoid unit rests at one half, where its slope is one quarter.
 _REST, _SLOPE = 0.5, 0.25
+_ROWS_PER_STACK = 128
+_NUMBERS_PER_PIECE = 50_000
+_PIECES = "piece int, numbers binary"
 
 
 def fit_networks(
@@ -38,17 +53,171 @@ def fit_networks(
     Every pass follows the gradient over all rows, whose partitions depend on their number and
     their unique ``key`` alone. So a seed gives the same networks on any cluster.
     """
-    count = task_count(training.count(), least=400, most=200_000)
+    spark, n_rows = training.sparkSession, training.count()
+    count = task_count(n_rows, least=2_500, most=200_000)
+    layers = [[n_features, *hidden, len(CLASSES)] for hidden in shapes.values()]
+
+    def fit(sizes: Sequence[int]) -> np.ndarray:
+        loss_at = partial(_cross_entropy, examples, count, sizes)
+        return minimise(loss_at, _initial_weights(sizes, seed), passes)
+
+    with cached(deal(_sparse_examples(training, key, n_rows), ["key"], count)) as examples:
+        examples.count()
+        with short_lived_shuffles(spark):
+            weights = concurrently(spark, fit, layers)
+    return dict(zip(shapes, map(partial(_as_model, training), layers, weights)))
+
+
+class SparseScorer(Transformer):
+    """Adds a network's ``probability`` like the network itself, but skips the empty slots."""
+
+    def __init__(self, network: MultilayerPerceptronClassificationModel) -> None:
+        super().__init__()
+        self.network = network
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        weights = _layers(self.network.weights.toArray(), self.network.getLayers())
+        shipped = rows.sparkSession.sparkContext.broadcast(weights)
+
+        @F.arrow_udf("array<double>")
+        def probabilities(slots: pa.Array, values: pa.Array) -> pa.Array:
+            # Each row is a matrix of its own, so that equal rows are rounded alike in any batch.
+            signal = _first_signal(len(slots), _cells(slots, values), shipped.value[0])[:, None]
+            return to_lists(np.exp(_forward(signal, shipped.value[1:])[-1][:, 0]))
+
+        return rows.withColumn("probability", array_to_vector(probabilities(*_filled("features"))))
+
+
+def _filled(features: str) -> tuple[Column, Column]:
+    """The ``slots`` that a sparse or dense vector stores, and their ``values``."""
+    vector = F.unwrap_udt(features)
+    all_slots = F.sequence(F.lit(0), F.size(vector["values"]) - 1)
+    return F.coalesce(vector["indices"], all_slots).alias("slots"), vector["values"].alias("values")
+
+
+def _sparse_examples(training: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Each row's ``key``, filled ``slots``, their ``values``, ``label`` and ``share`` of the loss.
+
+    As in MLlib's perceptron, the loss is a mean over stacks of rows, of each stack's own mean.
+    """
+    pile = F.pmod(F.hash(key), F.lit(task_count(n_rows, least=400, most=200_000)))
+    in_pile = Window.partitionBy(pile)
+    place = F.row_number().over(in_pile.orderBy(F.xxhash64(key), key)) - 1
+    from_stack_on = F.count("*").over(in_pile) - place + place % _ROWS_PER_STACK
+    return training.select(
+        F.col(key).alias("key"),
+        *_filled("features"),
+        class_index(F.col("actual")).alias("label"),
+        (1 / F.least(from_stack_on, F.lit(_ROWS_PER_STACK))).alias("share"),
+    )
+
+
+def _cross_entropy(
+    examples: DataFrame, n_tasks: int, layers: Sequence[int], weights: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The loss over all examples, and its gradient. Only one gradient reaches the driver."""
+    shipped = examples.sparkSession.sparkContext.broadcast(weights)
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(2 + len(shipped.value))
+        for batch in batches:
+            sums[0] += batch["share"].to_numpy().sum()
+            sums[1] += _propagate(batch, _layers(shipped.value, layers), _layers(sums[2:], layers))
+        for piece, start in enumerate(range(0, len(sums), _NUMBERS_PER_PIECE)):
+            yield _piece(piece, sums[start : start + _NUMBERS_PER_PIECE])
+
+    def add_up(pieces: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(numbers.as_buffer()) for numbers in pieces["numbers"])
+        return pa.table(_piece(pieces["piece"][0].as_py(), total))
+
+    try:
+        pieces = examples.drop("key").mapInArrow(of_task, _PIECES)
+        added = pieces.repartitionById(n_tasks // 4 + 1, "piece").groupBy("piece")
+        totals = added.applyInArrow(add_up, _PIECES).toArrow().sort_by("piece")
+    finally:
+        shipped.destroy()
+    sums = np.frombuffer(b"".join(totals["numbers"].to_pylist()))
+    return sums[1] / sums[0], sums[2:] / sums[0]
+
+
+def _piece(piece: int, numbers: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"piece": pa.array([piece], pa.int32()), "numbers": [numbers.tobytes()]})
+
+
+def _propagate(
+    batch: pa.RecordBatch, weights: Sequence[np.ndarray], gradients: Sequence[np.ndarray]
+) -> float:
+    """Return the loss of a batch of examples, and add its gradient to each layer's."""
+    rows, slots, values = cells = _cells(batch["slots"], batch["values"])
+    actual, shares = (np.arange(len(batch)), batch["label"].to_numpy()), batch["share"].to_numpy()
+    *activations, logs = _forward(_first_signal(len(batch), cells, weights[0]), weights[1:])
+
+    error = np.exp(logs) * shares[:, None]
+    error[actual] -= shares
+    for layer, gradient, below in zip(weights[::-1], gradients[::-1], activations[::-1]):
+        gradient[:-1] += below.T @ error
+        gradient[-1] += error.sum(axis=0)
+        error = error @ layer[:-1].T * below * (1 - below)
+    _add_product(gradients[0], slots, rows, values, error)
+    gradients[0][-1] += error.sum(axis=0)
+    return -shares @ logs[actual]
+
+
+def _cells(slots: pa.Array, values: pa.Array) -> list[np.ndarray]:
+    """The row, the slot and the value of each filled cell of a batch."""
+    parts = (slots.value_parent_indices(), slots.flatten(), values.flatten())
+    return [part.to_numpy() for part in parts]
+
+
+def _first_signal(n_rows: int, cells: Sequence[np.ndarray], layer: np.ndarray) -> np.ndarray:
+    signal = np.tile(layer[-1], (n_rows, 1))
+    _add_product(signal, *cells, layer)
+    return signal
+
+
+def _forward(signal: np.ndarray, later_layers: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The activations of each hidden layer, and last the log probabilities of the classes."""
+    activations = []
+    for layer in later_layers:
+        activations.append(1 / (1 + np.exp(np.minimum(-signal, 700))))
+        signal = activations[-1] @ layer[:-1] + layer[-1]
+    return [*activations, signal - np.logaddexp.reduce(signal, axis=-1, keepdims=True)]
+
+
+def _add_product(
+    target: np.ndarray, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray
+) -> None:
+    """Add the product of a sparse matrix, given by its filled cells, with a ``dense`` one.
+
+    Rows with equally many cells are multiplied together, few enough to fit the processor's cache.
+    """
+    order, lengths = np.argsort(rows, kind="stable"), np.bincount(rows)
+    starts = np.cumsum(lengths) - lengths
+    for length in np.unique(lengths[lengths > 0]):
+        alike, at_once = np.flatnonzero(lengths == length), 256 // length + 1
+        cells = order[starts[alike, None] + np.arange(length)]
+        factors, places = values[cells][:, None], columns[cells]
+        for first in range(0, len(alike), at_once):
+            some = slice(first, first + at_once)
+            target[alike[some]] += (factors[some] @ dense.take(places[some], axis=0))[:, 0]
+
+
+def _layers(weights: np.ndarray, layers: Sequence[int]) -> list[np.ndarray]:
+    """Views of flat weights as ``[input, unit]`` for each layer, with the biases as last row."""
+    ends = np.cumsum([(n_in + 1) * n_out for n_in, n_out in pairwise(layers)])
+    return [part.reshape(-1, n_out) for part, n_out in zip(np.split(weights, ends), layers[1:])]
 
-    def fit(hidden: Sequence[int]) -> MultilayerPerceptronClassificationModel:
-        layers = [n_features, *hidden, len(CLASSES)]
-        start = Vectors.dense(_initial_weights(layers, seed))
-        return MultilayerPerceptronClassifier(
-            layers=layers, initialWeights=start, maxIter=passes, seed=seed
-        ).fit(examples)
 
-    with cached(labelled_features(deal(training, [key], count))) as examples:
-        return dict(zip(shapes, concurrently(training.sparkSession, fit, shapes.values())))
+def _as_model(
+    training: DataFrame, layers: Sequence[int], weights: np.ndarray
+) -> MultilayerPerceptronClassificationModel:
+    """MLlib makes a model of given weights only by a fit, here one that takes no step."""
+    model = MultilayerPerceptronClassifier(
+        layers=layers, initialWeights=Vectors.dense(weights), solver="gd", maxIter=0
+    ).fit(labelled_features(training.limit(1)))
+    # Otherwise the weights would be shipped twice, and saved a second time as text.
+    model.clear(model.initialWeights)
+    return model
 
 
 def _initial_weights(layers: Sequence[int], seed: int) -> np.ndarray:

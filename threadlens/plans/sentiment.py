@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.sentiment import CLASSES, class_index, predicted_class
 from threadlens.models.classifier import PASSES, classify, fit_classifier
-from threadlens.models.networks import fit_networks
+from threadlens.models.networks import SparseScorer, fit_networks
 from threadlens.models.pretrained import PretrainedSentiment
 from threadlens.models.training_history import coefficients_by_pass, predicted_by_each
 from threadlens.operators import curves, evaluation
@@ -145,7 +145,8 @@ def compare_sentiment_networks(
     results = []
     for name, network in networks.items():
         outputs.save_model(f"{name}_network", PipelineModel([network]), vocabulary.to_table(spark))
-        results.append(classify(network, _side(posts, TEST)).withColumn("network", F.lit(name)))
+        verdicts = classify(SparseScorer(network), _side(posts, TEST))
+        results.append(verdicts.withColumn("network", F.lit(name)))
     return _publish_test_results(outputs, "network", reduce(DataFrame.union, results), ["network"])
 
 
