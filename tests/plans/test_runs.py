@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import logging
 import re
 from collections import Counter
@@ -167,6 +168,21 @@ def test_a_converted_corpus_is_never_overwritten(spark, empty_dir, tmp_path):
         ingest.convert_cleaned_corpus(spark, empty_dir, tmp_path)
 
 
+def test_the_hand_off_stores_a_much_discussed_post_compactly(spark, tmp_path):
+    post = " ".join(f"word{a}{b}" for a in "abcdefghij" for b in "klmnopqrst")
+    data_dir = write_tables(tmp_path / "in", threads=[(n, 1, post) for n in range(500)])
+    converted = ingest.convert_cleaned_corpus(spark, data_dir, tmp_path / "out")
+    restored = converted.select("comment_id", "content", "n_submission_words")
+    assert_same_rows(restored, [(n, post, 100) for n in range(500)])
+
+    files, contents = list((tmp_path / "out" / "cleaned_csv").rglob("part-*")), []
+    assert sum(path.stat().st_size for path in files) < 500 * len(post) / 5
+    for path in files:
+        with gzip.open(path, "rt", newline="") as file:
+            contents += [record["content"] for record in csv.DictReader(file)]
+    assert contents == [post] * 500
+
+
 def test_deliveries_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     rows = awkward.tables()["submissions"]
     deliveries = [write_tables(tmp_path / f"in{n}", submissions=rows[n::3]) for n in range(3)]

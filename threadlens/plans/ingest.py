@@ -57,14 +57,15 @@ def convert_cleaned_corpus(
     """Hand the cleaned corpus off as indexed CSV and convert that to typed Parquet.
 
     Returns the main columns of the Parquet table and the sizes of its restored word lists. Fails
-    rather than overwrite an earlier conversion in ``out_dir``.
+    rather than overwrite an earlier conversion in ``out_dir``. The CSV files are gzipped, since
+    they spell a post out three times beside each of its comments.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
     target = outputs.folder / "cleaned.parquet"
     if target.exists():
         raise FileExistsError(target.path)
     cleaned = clean_threads(tables.read("threads"), sentiment_cleaner(tables))
-    hand_off = outputs.write_csv("cleaned_csv", to_indexed_layout(cleaned))
+    hand_off = outputs.write_csv("cleaned_csv", to_indexed_layout(cleaned), compressed=True)
     return csv_to_parquet(spark, hand_off, target.path, CLEANED_THREADS).select(
         "comment_id",
         "content",

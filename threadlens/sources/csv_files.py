@@ -28,10 +28,13 @@ _INDEX_NAME = re.compile(r"|_c0|Unnamed: \d+(\.\d+)*")
 _LISTED_WORD = "'([^']*+)'"
 
 
-def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
-    """Write a new CSV folder. Nulls and empty strings both become empty fields."""
+def write_csv(rows: DataFrame, path: str, header: bool = True, compressed: bool = False) -> None:
+    """Write a new CSV folder. Nulls and empty strings both become empty fields.
+
+    ``compressed`` files are gzipped and end in ``.csv.gz``, by which readers recognise them.
+    """
     writer = rows.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.csv(path, header=header)
+    writer.csv(path, header=header, compression="gzip" if compressed else None)
 
 
 def read_csv(

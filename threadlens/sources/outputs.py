@@ -52,9 +52,12 @@ class Outputs:
         missing = {name: rows for name, rows in tables.items() if name not in finished}
         return finished | self.write_all(**missing)
 
-    def write_csv(self, name: str, rows: DataFrame, header: bool = True) -> str:
+    def write_csv(
+        self, name: str, rows: DataFrame, header: bool = True, compressed: bool = False
+    ) -> str:
         """Store a CSV folder and return its path."""
-        return Versions(self.folder / name).add(lambda path: write_csv(rows, path, header)).path
+        versions = Versions(self.folder / name)
+        return versions.add(lambda path: write_csv(rows, path, header, compressed)).path
 
     def save_model(self, name: str, model: PipelineModel, encoding: DataFrame) -> None:
         """Store a model together with the table by which its input is encoded."""
