@@ -1,7 +1,13 @@
-"""Summary tables of labelled thread rows. Every input row counts, so drop repeats first."""
+"""Summary tables of labelled thread rows. Every input row counts, so drop repeats first.
+
+Where a ``weight`` column is named, such as the ``n_rows`` of a ``tally``, a row counts that often.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +17,21 @@ from threadlens.operators.rows import stack
 from threadlens.operators.threads import TEXTS
 
 
-def sentiment_counts(sentiment: str) -> list[Column]:
+def tally(rows: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
+    """The ``n_rows`` by each of several ``groups`` that share no column, counted in one pass.
+
+    A row of the result belongs to one group, and is null in the columns of the others.
+    """
+    return rows.groupingSets(groups, *chain(*groups)).agg(F.count("*").alias("n_rows"))
+
+
+def sentiment_counts(sentiment: str, weight: str | None = None) -> list[Column]:
     """Aggregates that pivot a sentiment column into one count per class, 0 if it is absent."""
-    return [F.count_if(F.col(sentiment) == name).alias(name) for name in CLASSES]
+
+    def count_if(matches: Column) -> Column:
+        return F.sum(F.when(matches, F.col(weight)).otherwise(0)) if weight else F.count_if(matches)
+
+    return [count_if(F.col(sentiment) == name).alias(name) for name in CLASSES]
 
 
 def total() -> Column:
@@ -26,13 +44,13 @@ def positive_rate() -> Column:
     return F.try_divide(F.col("positive"), total())
 
 
-def sentiment_by(rows: DataFrame, key: str, sentiment: str) -> DataFrame:
+def sentiment_by(rows: DataFrame, key: str, sentiment: str, weight: str | None = None) -> DataFrame:
     """Class counts and ``pos_rate`` for each non-null value of ``key``."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(*sentiment_counts(sentiment))
-    return counts.withColumn("pos_rate", positive_rate())
+    groups = rows.where(F.col(key).isNotNull()).groupBy(key)
+    return groups.agg(*sentiment_counts(sentiment, weight)).withColumn("pos_rate", positive_rate())
 
 
-def sentiment_by_weekday(rows: DataFrame) -> DataFrame:
+def sentiment_by_weekday(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """Class counts of posts by the post's weekday and of comments by the comment's."""
     halves = (
         {
@@ -42,7 +60,8 @@ def sentiment_by_weekday(rows: DataFrame) -> DataFrame:
         }
         for kind in TEXTS
     )
-    counts = stack(rows, [], halves).groupBy("kind", "weekday").agg(*sentiment_counts("sentiment"))
+    texts = stack(rows, [weight] if weight else [], halves)
+    counts = texts.groupBy("kind", "weekday").agg(*sentiment_counts("sentiment", weight))
     return counts.select(
         "kind",
         "weekday",
@@ -62,12 +81,15 @@ def sentiment_by_daypart(hourly: DataFrame) -> DataFrame:
     )
 
 
-def length_distribution(rows: DataFrame, bin_width: int = 1) -> DataFrame:
+def length_distribution(
+    rows: DataFrame, bin_width: int = 1, weight: str | None = None
+) -> DataFrame:
     """Rows per stored post length and comment length. ``text_length`` is a bin's lower edge."""
     halves = ({"kind": F.lit(kind), "length": F.col(f"{kind}_length")} for kind in TEXTS)
-    lengths = stack(rows, [], halves).where(F.col("length").isNotNull())
+    lengths = stack(rows, [weight] if weight else [], halves).where(F.col("length").isNotNull())
     lower_edge = (F.col("length") - F.pmod("length", F.lit(bin_width))).alias("text_length")
-    return lengths.groupBy("kind", lower_edge).agg(F.count("*").alias("n_rows"))
+    n_rows = F.sum(weight) if weight else F.count("*")
+    return lengths.groupBy("kind", lower_edge).agg(n_rows.alias("n_rows"))
 
 
 def describe_groups(rows: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:

@@ -20,9 +20,16 @@ from threadlens.sources.csv_files import read_quotes_csv
 from threadlens.sources.export_records import accepted_threads, read_thread_files
 from threadlens.sources.outputs import Outputs
 from threadlens.sources.tables import Tables
-from threadlens.workspace import materialize
+from threadlens.workspace import materialize, scratch_scope
 
 _DICTIONARIES = ("stop_words", "lemmas", "lexicon")
+# What the summary tables count rows by. No id is among these, so their tally stays small.
+_SUMMARY_GROUPS = (
+    ("submission_length",),
+    ("comment_length",),
+    ("trade_date", "open_price", "submission_weekday", "submission_sentiment"),
+    ("comment_weekday", "comment_hour", "comment_sentiment"),
+)
 
 
 def clean_and_label_threads(
@@ -67,7 +74,10 @@ def enrich_threads(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
     priced = _priced(_cleaned(tables), studio_quotes(tables))
     enriched = outputs.write("enriched", _enriched(priced))
-    outputs.write_all(**_summary_tables(enriched))
+    with scratch_scope():
+        tally = materialize(summaries.tally(enriched, _SUMMARY_GROUPS))
+        hourly = outputs.write_all(**_summary_tables(tally))["sentiment_by_hour"]
+    outputs.write("sentiment_by_daypart", summaries.sentiment_by_daypart(hourly))
     return enriched.select(
         "comment_id",
         "is_movie",
@@ -164,8 +174,14 @@ def _run_stages(threads: DataFrame, tables: Tables, outputs: Outputs) -> dict[st
     )
     priced = outputs.write_missing(priced=_priced(stored["cleaned"], stored["quotes"]))["priced"]
     enriched = outputs.write_missing(enriched=_enriched(priced))["enriched"]
-    reports = {"daily_totals": _daily_totals(enriched), **_summary_tables(enriched)}
-    return {"enriched": enriched, **outputs.write_missing(**reports)}
+    with scratch_scope():
+        tally = summaries.tally(enriched, _SUMMARY_GROUPS)
+        if not all(outputs.table(name).exists() for name in _summary_tables(tally)):
+            tally = materialize(tally)
+        reports = {"daily_totals": _daily_totals(enriched), **_summary_tables(tally)}
+        reports = outputs.write_missing(**reports)
+    dayparts = summaries.sentiment_by_daypart(reports["sentiment_by_hour"])
+    return {"enriched": enriched, **reports, **outputs.write_missing(sentiment_by_daypart=dayparts)}
 
 
 def _cleaned(tables: Tables) -> DataFrame:
@@ -191,12 +207,12 @@ def _daily_totals(enriched: DataFrame) -> DataFrame:
     )
 
 
-def _summary_tables(enriched: DataFrame) -> dict[str, DataFrame]:
-    hourly = summaries.sentiment_by(enriched, "comment_hour", "comment_sentiment")
+def _summary_tables(tally: DataFrame) -> dict[str, DataFrame]:
+    """Each table leaves out null keys, and with them the tally's rows of the other groups."""
+    hourly = summaries.sentiment_by(tally, "comment_hour", "comment_sentiment", weight="n_rows")
     return {
-        "length_distribution": summaries.length_distribution(enriched),
-        "price_series": quotes.price_series(enriched),
-        "sentiment_by_weekday": summaries.sentiment_by_weekday(enriched),
+        "length_distribution": summaries.length_distribution(tally, weight="n_rows"),
+        "price_series": quotes.price_series(tally),
+        "sentiment_by_weekday": summaries.sentiment_by_weekday(tally, weight="n_rows"),
         "sentiment_by_hour": hourly,
-        "sentiment_by_daypart": summaries.sentiment_by_daypart(hourly),
     }
