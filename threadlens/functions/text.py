label_with_pretrained_network: shuffle texts in their smallest form

Symptom: Labelling 0.07 GB of thread rows wrote and read 294 MB of shuffle.
Evidence: 120 MB were the 64 summed numbers of each comment, sent to another task only to be scored. Raw comment bodies took 63 MB, and the post texts were shuffled a second time (24 MB) just to meet their counts.
Fix: Comments are cleaned where they are read and partitioned by id as cleaned text, so one task sums and scores them; the number of tasks grows with the comments. Posts are labelled before their counts are joined. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1219 -> 1010 s, shuffle 3.04 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 38 -> 17 s, peak JVM execution memory of a task 404 -> 109 MB; at 6 GB of input CPU 4635 -> 4396 s, shuffle 18.32 -> 11.15 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 5.98 GB, longest task 42 -> 44 s, peak JVM execution memory of a task 437 -> 336 MB; with hot keys, at 1 GB of input CPU 1233 -> 1124 s, shuffle 3.35 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 39 -> 25 s, peak JVM execution memory of a task 404 -> 113 MB.

@@ -46,6 +46,11 @@ def join_filled(*texts: Column) -> Column:
     return F.nullif(F.concat_ws(" ", *(F.nullif(text, empty) for text in texts)), empty)
 
 
+def split_words(cleaned: Column) -> Column:
+    """The words of a cleaned text, which joins them with single spaces."""
+    return F.when(cleaned == "", F.array()).otherwise(F.split(cleaned, " "))
+
+
 def word_pairs(words: Column) -> Column:
     """Every two neighbouring words joined by a space, in order."""
     seconds = F.slice(words, 2, F.size(words))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -32,11 +33,15 @@ class Corpus:
         """The same corpus with its list of documents written, so that no use rereads the posts."""
         return replace(self, documents=materialize(self.documents))
 
-    def texts(self) -> DataFrame:
-        """``TEXT_KEY``, ``content`` and ``copies``, its number of documents."""
-        texts = self.threads.select("submission_id", "content").distinct()
+    def texts(self, condense: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """``TEXT_KEY``, ``content`` and ``copies``, its number of documents.
+
+        ``condense`` may replace ``content`` by values derived from it. It runs before the copies
+        are joined, so that the join shuffles only those values.
+        """
+        texts = self.threads.select("submission_id", "content").distinct().select("*", text_hash())
         copies = self.documents.groupBy(*TEXT_KEY).agg(F.count("*").alias("copies"))
-        return texts.select("*", text_hash()).join(copies, list(TEXT_KEY))
+        return (condense(texts) if condense else texts).join(copies, list(TEXT_KEY))
 
     def per_document(self, per_text: DataFrame, texts: DataFrame) -> DataFrame:
         """Repeat results keyed by ``TEXT_KEY`` for each ``comment_id`` that shows the text."""

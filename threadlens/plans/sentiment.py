@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -10,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.sentiment import CLASSES, class_index, predicted_class
+from threadlens.functions.text import split_words
 from threadlens.models.classifier import PASSES, classify, fit_classifier
 from threadlens.models.networks import SparseScorer, fit_networks
+from threadlens.models.partitions import task_count
 from threadlens.models.pretrained import PretrainedSentiment
 from threadlens.models.training_history import coefficients_by_pass, predicted_by_each
 from threadlens.operators import curves, evaluation
@@ -20,7 +23,7 @@ from threadlens.operators.joins import salted_join
 from threadlens.operators.ngrams import GramVocabulary, filled_slots
 from threadlens.operators.rows import stack
 from threadlens.operators.splits import TEST, TRAIN, stratified_split
-from threadlens.operators.threads import TEXTS, latest_fetches, once_per_comment, post_texts
+from threadlens.operators.threads import TEXT_KEY, latest_fetches, once_per_comment, post_texts
 from threadlens.plans.inputs import post_corpus, post_vectors, sentiment_cleaner, word_cleaner
 from threadlens.session import cached
 from threadlens.sources.outputs import Outputs
@@ -32,6 +35,8 @@ SPLIT_SEED = 42
 GRAM_PENALTY, VECTOR_PENALTY = 0.3, 0.01
 # The hidden layers of the networks that are compared.
 NETWORKS = {"narrow": (128, 32, 8), "wide": (256, 128, 64)}
+# A task holds some 1,200 bytes of sums for each comment that it encodes.
+MIN_COMMENTS_PER_TASK, MAX_COMMENTS_PER_TASK = 1_000, 40_000
 
 _PREDICTION_COLUMNS = (
     "submission_id bigint, actual string, predicted string, "
@@ -159,17 +164,27 @@ def label_with_pretrained_network(spark: SparkSession, data_dir: str) -> DataFra
     tables = Tables(spark, data_dir)
     model, cleaner, corpus = _pretrained(tables), word_cleaner(tables), post_corpus(tables).stored()
 
-    def labelled(rows: DataFrame, kind: str) -> DataFrame:
-        keys = rows.drop(TEXTS[kind]).columns
-        scored = model.probabilities(cleaner.annotate(rows, TEXTS[kind], words="words"), keys)
+    def labelled(rows: DataFrame, keys: Sequence[str], kind: str) -> DataFrame:
+        scored = model.probabilities(rows, keys)
         sentiment = predicted_class(F.col("probs")).alias(f"{kind}_sentiment")
         return scored.select(*keys, sentiment, F.array_max("probs").alias(f"{kind}_confidence"))
 
+    def labelled_posts(rows: DataFrame) -> DataFrame:
+        return labelled(cleaner.annotate(rows, "content", words="words"), TEXT_KEY, "submission")
+
     # A post passes through the network once, however many comments it has.
-    texts = materialize(labelled(corpus.texts(), "submission"))
+    texts = materialize(corpus.texts(labelled_posts))
     posts = corpus.per_document(texts.drop("copies"), texts)
-    bodies = once_per_comment(corpus.threads, "submission_id", "comment_body")
-    comments = labelled(bodies, "comment")
+
+    # Comments travel as cleaned text, which is far shorter than a vector. Partitioned by id, their
+    # vectors are summed and scored in the task that looks them up.
+    ids = ["comment_id", "submission_id"]
+    n_comments = texts.agg(F.sum("copies")).first()[0] or 0
+    n_tasks = task_count(n_comments, MIN_COMMENTS_PER_TASK, MAX_COMMENTS_PER_TASK)
+    bodies = corpus.threads.select(*ids, "comment_body")
+    cleaned = cleaner.annotate(bodies, "comment_body", cleaned="cleaned")
+    dealt = once_per_comment(cleaned, "submission_id", "cleaned").repartition(n_tasks, *ids)
+    comments = labelled(dealt.withColumn("words", split_words(F.col("cleaned"))), ids, "comment")
     both = posts.join(comments, "comment_id")
     return both.select("comment_id", "submission_id", *posts.columns[1:], *comments.columns[2:])
 
