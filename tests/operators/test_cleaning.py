@@ -79,6 +79,21 @@ def test_a_post_is_cleaned_once_and_a_hot_one_is_still_split(spark, dictionaries
     assert len(tasks) == 80_000 and max(Counter(tasks).values()) < 25_000
 
 
+@pytest.mark.parametrize("max_shipped_entries", [5, cleaning.MAX_SHIPPED_ENTRIES])
+def test_each_distinct_row_of_a_post_is_cleaned_whole(table, dictionaries, max_shipped_entries):
+    texts = [None, "", "?!", *awkward.TEXTS]
+    rows = [(n, n % 3, text, texts[-n]) for n, text in enumerate(texts)]
+    rows += [(None, 1, "great plot", "bad"), (0, 0, None, "the same id with another text")]
+    columns = "comment_id bigint, submission_id bigint, content string, comment_body string"
+    threads = table(columns, [*rows, *rows[::2], (1, None, "of no post", "good")])
+
+    def parts(text):
+        return " ".join(RULES.words(text)), RULES.words(text), RULES.sentiment(text)
+
+    cleaned = clean_threads(threads, TextCleaner(*dictionaries, max_shipped_entries))
+    assert_same_rows(cleaned, [(*row, *parts(row[2]), *parts(row[3])) for row in rows])
+
+
 def test_sentiment_needs_a_lexicon(table, dictionaries):
     with pytest.raises(ValueError, match="lexicon"):
         TextCleaner(*dictionaries[:2]).annotate(table("text string", []), "text", sentiment="mood")

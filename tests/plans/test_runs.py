@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_same_rows, published, run_sql
 from tests.folders import write_tables
+from tests.traffic import stages_of
 from threadlens import cli
 from threadlens.operators.quotes import QUOTE_COLUMNS
 from threadlens.plans import direction, ingest, stages, updates
@@ -183,6 +184,13 @@ def test_the_hand_off_stores_a_much_discussed_post_compactly(spark, tmp_path):
     assert contents == [post] * 500
 
 
+def test_a_conversion_scans_the_threads_once_for_posts_and_once_for_comments(spark, tmp_path):
+    rows = [(n, n % 5, "good") for n in range(200)] * 2
+    data_dir = write_tables(tmp_path / "in", threads=rows)
+    ran = stages_of(spark, lambda: ingest.convert_cleaned_corpus(spark, data_dir, tmp_path / "out"))
+    assert sum(stage.rows_read == len(rows) for stage in ran) == 2
+
+
 def test_deliveries_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     rows = awkward.tables()["submissions"]
     deliveries = [write_tables(tmp_path / f"in{n}", submissions=rows[n::3]) for n in range(3)]

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.text import join_filled, keyword_flag
+from threadlens.functions.text import join_filled, keyword_flag, split_words
 from threadlens.functions.times import event_time, time_text, weekday_name
 from threadlens.operators.cleaning import TextCleaner
-from threadlens.operators.joins import salted_join
+from threadlens.operators.joins import ROWS_PER_SALT, salted_join
 from threadlens.operators.rows import first_of_repeats, last_per_key
 from threadlens.sources.schemas import THREADS
 
@@ -88,22 +88,27 @@ def clean_threads(threads: DataFrame, cleaner: TextCleaner) -> DataFrame:
     """The distinct rows with the cleaned text, words and sentiment of post and comment.
 
     A post's text is shuffled and cleaned once, not once per comment, and joined back at the end.
+    Its words cross that join as the cleaned text alone, since a list of them is far bulkier.
     """
-
-    def annotated(rows: DataFrame, kind: str) -> DataFrame:
-        return cleaner.annotate(rows, TEXTS[kind], **_cleaned_names(kind))
-
-    posts = threads.select("submission_id", "content").distinct().select("*", text_hash())
+    counted = threads.groupBy("submission_id", "content").count()
+    hot_texts = counted.where(F.col("count") > ROWS_PER_SALT)
+    # This drops no row. Only if both uses of ``counted`` read the count do they share one scan.
+    posts = counted.where(F.col("count") > 0).select("submission_id", "content", text_hash())
+    posts = cleaner.annotate(
+        posts, "content", cleaned="cleaned_submission", sentiment="submission_sentiment"
+    )
     comments = threads.select(*threads.drop("content").columns, text_hash()).distinct()
     rows = salted_join(
         comments,
-        annotated(posts, "submission"),
+        posts,
         TEXT_KEY,
         spread_by=["comment_id"],
-        key_counts=threads.groupBy("submission_id").count(),
+        key_counts=hot_texts.groupBy("submission_id").agg(F.max("count").alias("count")),
     )
+    rows = cleaner.annotate(rows, "comment_body", **_cleaned_names("comment"))
+    rows = rows.withColumn("submission_words", split_words(F.col("cleaned_submission")))
     added = (name for kind in TEXTS for name in _cleaned_names(kind).values())
-    return annotated(rows, "comment").select(*threads.columns, *added)
+    return rows.select(*threads.columns, *added)
 
 
 def label_threads(threads: DataFrame, cleaner: TextCleaner) -> DataFrame:
