@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_same_rows, published, run_sql
 from tests.folders import write_tables
-from tests.traffic import stages_of
+from tests.traffic import shuffle_files, stages_of
 from threadlens import cli
 from threadlens.operators.quotes import QUOTE_COLUMNS
 from threadlens.plans import direction, ingest, stages, updates
@@ -191,6 +191,12 @@ def test_a_conversion_scans_the_threads_once_for_posts_and_once_for_comments(spa
     assert sum(stage.rows_read == len(rows) for stage in ran) == 2
 
 
+def test_a_conversion_keeps_no_shuffle_files_beside_its_results(spark, awkward_dir, tmp_path):
+    earlier = shuffle_files(spark)
+    assert ingest.convert_cleaned_corpus(spark, awkward_dir, tmp_path).collect()
+    assert shuffle_files(spark).keys() <= earlier.keys()
+
+
 def test_deliveries_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     rows = awkward.tables()["submissions"]
     deliveries = [write_tables(tmp_path / f"in{n}", submissions=rows[n::3]) for n in range(3)]

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
+from glob import glob
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,3 +31,13 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list[Stage]:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = map(store.lastStageAttempt, {number for job in jobs for number in job.stageIds})
     return [Stage(stage.inputRecords(), stage.shuffleWriteBytes()) for stage in stages]
+
+
+def shuffle_files(spark: SparkSession) -> dict[str, int]:
+    """The size of each shuffle file that is on disk now."""
+    disks, sizes = spark._jsc.sc().env().blockManager().diskBlockManager(), {}
+    for folder in disks.localDirs():
+        for path in glob(f"{folder.getPath()}/*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = os.path.getsize(path)
+    return sizes

@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.folders import Folder
-from threadlens.session import concurrently
+from threadlens.session import concurrently, short_lived_shuffles
 from threadlens.sources.csv_files import write_csv
 from threadlens.sources.stored import StoredTable, Versions
 from threadlens.workspace import shared_folder
@@ -55,9 +55,10 @@ class Outputs:
     def write_csv(
         self, name: str, rows: DataFrame, header: bool = True, compressed: bool = False
     ) -> str:
-        """Store a CSV folder and return its path."""
+        """Store a CSV folder, free the shuffle files that this took, and return its path."""
         versions = Versions(self.folder / name)
-        return versions.add(lambda path: write_csv(rows, path, header, compressed)).path
+        with short_lived_shuffles(self.folder.spark):
+            return versions.add(lambda path: write_csv(rows, path, header, compressed)).path
 
     def save_model(self, name: str, model: PipelineModel, encoding: DataFrame) -> None:
         """Store a model together with the table by which its input is encoded."""
