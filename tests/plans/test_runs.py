@@ -189,6 +189,7 @@ def test_a_conversion_scans_the_threads_once_for_posts_and_once_for_comments(spa
     data_dir = write_tables(tmp_path / "in", threads=rows)
     ran = stages_of(spark, lambda: ingest.convert_cleaned_corpus(spark, data_dir, tmp_path / "out"))
     assert sum(stage.rows_read == len(rows) for stage in ran) == 2
+    assert sum(stage.bytes_fetched for stage in ran) <= sum(stage.bytes_shuffled for stage in ran)
 
 
 def test_a_conversion_keeps_no_shuffle_files_beside_its_results(spark, awkward_dir, tmp_path):

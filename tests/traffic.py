@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 class Stage:
     rows_read: int
     bytes_shuffled: int
+    bytes_fetched: int
 
 
 def stages_of(spark: SparkSession, action: Callable[[], object]) -> list[Stage]:
@@ -30,7 +31,7 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list[Stage]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = map(store.lastStageAttempt, {number for job in jobs for number in job.stageIds})
-    return [Stage(stage.inputRecords(), stage.shuffleWriteBytes()) for stage in stages]
+    return [Stage(s.inputRecords(), s.shuffleWriteBytes(), s.shuffleReadBytes()) for s in stages]
 
 
 def shuffle_files(spark: SparkSession) -> dict[str, int]:

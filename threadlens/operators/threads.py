@@ -13,6 +13,7 @@ from threadlens.operators.cleaning import TextCleaner
 from threadlens.operators.joins import ROWS_PER_SALT, salted_join
 from threadlens.operators.rows import first_of_repeats, last_per_key
 from threadlens.sources.schemas import THREADS
+from threadlens.workspace import materialize
 
 # The two halves of a thread row, which prefix their column names, and the text of each.
 TEXTS = {"submission": "content", "comment": "comment_body"}
@@ -89,11 +90,11 @@ def clean_threads(threads: DataFrame, cleaner: TextCleaner) -> DataFrame:
 
     A post's text is shuffled and cleaned once, not once per comment, and joined back at the end.
     Its words cross that join as the cleaned text alone, since a list of them is far bulkier.
+    The call itself scans ``threads``, to store the distinct posts with their numbers of rows.
     """
-    counted = threads.groupBy("submission_id", "content").count()
+    counted = materialize(threads.groupBy("submission_id", "content").count())
     hot_texts = counted.where(F.col("count") > ROWS_PER_SALT)
-    # This drops no row. Only if both uses of ``counted`` read the count do they share one scan.
-    posts = counted.where(F.col("count") > 0).select("submission_id", "content", text_hash())
+    posts = counted.select("submission_id", "content", text_hash())
     posts = cleaner.annotate(
         posts, "content", cleaned="cleaned_submission", sentiment="submission_sentiment"
     )

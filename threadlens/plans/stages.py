@@ -72,9 +72,9 @@ def enrich_threads(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     the day.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
-    priced = _priced(_cleaned(tables), studio_quotes(tables))
-    enriched = outputs.write("enriched", _enriched(priced))
     with scratch_scope():
+        priced = _priced(_cleaned(tables), studio_quotes(tables))
+        enriched = outputs.write("enriched", _enriched(priced))
         tally = materialize(summaries.tally(enriched, _SUMMARY_GROUPS))
         hourly = outputs.write_all(**_summary_tables(tally))["sentiment_by_hour"]
     outputs.write("sentiment_by_daypart", summaries.sentiment_by_daypart(hourly))
@@ -167,11 +167,13 @@ def label_and_price_csv_files(
 
 
 def _run_stages(threads: DataFrame, tables: Tables, outputs: Outputs) -> dict[str, DataFrame]:
-    stored = outputs.write_missing(
-        cleaned=clean_threads(threads, sentiment_cleaner(tables)),
-        quotes=studio_quotes(tables),
-        quote_problems=quotes.date_problems(tables.read("daily_quotes")),
-    )
+    earlier, cleaner = outputs.table("cleaned"), sentiment_cleaner(tables)
+    with scratch_scope():
+        stored = outputs.write_missing(
+            cleaned=earlier.read() if earlier.exists() else clean_threads(threads, cleaner),
+            quotes=studio_quotes(tables),
+            quote_problems=quotes.date_problems(tables.read("daily_quotes")),
+        )
     priced = outputs.write_missing(priced=_priced(stored["cleaned"], stored["quotes"]))["priced"]
     enriched = outputs.write_missing(enriched=_enriched(priced))["enriched"]
     with scratch_scope():
